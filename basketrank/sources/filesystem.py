@@ -1,0 +1,30 @@
+"""Marker files on any filesystem that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop filesystem and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    filesystem, path = resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, which has no half-written state. Fails if it is already there."""
+    filesystem, path = resolve(spark, location)
+    filesystem.create(path, False).close()
