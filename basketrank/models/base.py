@@ -22,6 +22,7 @@ from basketrank.operators.baskets import distinct_customers
 from basketrank.operators.ratings import MEAN, TOTAL, Ratings, as_ratings
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.scratch import materialize
 
 LIST_LENGTH = 10
 BASIS = "basis"
@@ -155,8 +156,9 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         """The distinct customers asked for, and their part of the history."""
         if customers is None:
             return distinct_customers(self.history), self.history
-        audience = distinct_customers(customers.select(F.col(self.getCustomerCol()).alias(CUSTOMER)))
-        return audience, lookup_join(self.history, audience, CUSTOMER, "left_semi")
+        named = customers.select(F.col(self.getCustomerCol()).alias(CUSTOMER))
+        audience = distinct_customers(named)
+        return audience, materialize(lookup_join(self.history, audience, CUSTOMER, "left_semi"))
 
     def _with_means(self, pairs: DataFrame) -> DataFrame:
         """Add the estimates ``_product``, the product's mean, and ``_global``, that of all pairs."""

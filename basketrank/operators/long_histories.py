@@ -66,7 +66,8 @@ class LongHistories:
             terms = {name: term(x, y) for name, term in rule.terms.items()} | {SUPPORT: 1.0}
             return {name: cells[name] + zero_unless_present(x, terms[name]) for name in terms}
 
-        return left, right.where(~is_deferred), replace(rule, amend=add_deferred)
+        opening = right.where(~is_deferred)
+        return materialize(left), materialize(opening), replace(rule, amend=add_deferred)
 
 
 def find(entries: DataFrame) -> LongHistories | None:

@@ -25,6 +25,7 @@ from basketrank.operators import long_histories
 from basketrank.operators.ratings import HIGHEST, LOWEST, SQUARES, Ratings
 from basketrank.plans.cells import COLUMN, KEY, ROW, CellRule, Cells, X, Y
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.scratch import materialize
 from basketrank.plans.sparse_product import top_cells
 
 # A variance below this share of the sum of squares is rounding residue of equal values.
@@ -105,7 +106,7 @@ def nearest_products(
     right = _matrix(entries, COLUMN, Y, chosen)
     rule = _rule(chosen, min_similarity, min_support)
     if sources is not None:
-        left = lookup_join(left, sources.select(F.col(PRODUCT).alias(ROW)), ROW, "left_semi")
+        left = materialize(lookup_join(left, sources.select(PRODUCT).toDF(ROW), ROW, "left_semi"))
 
     if long := long_histories.find(entries):
         if min_support > 1:
@@ -125,7 +126,8 @@ def _eligible_entries(ratings: Ratings, measure: Measure, min_support: int) -> D
     products = ratings.products.where(F.col(BUYERS) >= min_support)
     if measure.needs_variance:
         products = products.where(F.col(LOWEST) < F.col(HIGHEST))
-    return lookup_join(ratings.rows, products.select(PRODUCT, BUYERS, SQUARES), PRODUCT)
+    statistics = products.select(PRODUCT, BUYERS, SQUARES)
+    return materialize(lookup_join(ratings.rows, statistics, PRODUCT))
 
 
 def _matrix(entries: DataFrame, axis: str, value: str, measure: Measure) -> DataFrame:

@@ -1,7 +1,7 @@
 """The best products for each query vector, without scoring the whole catalogue.
 
-Product vectors are grouped into cells around sampled directions. A query visits only the few cells
-that point its way, so a good product in another cell can be missed.
+Product vectors are grouped into cells by direction. A query visits only the few cells that point
+its way, so a good product in another cell can be missed.
 """
 
 from math import ceil
@@ -25,6 +25,7 @@ _CELL, _WANTED = "cell", "wanted"
 
 # Bounds the directions that are collected and sent to every task.
 _MAX_CELLS = 4_096
+_CENTRING_PASSES = 2
 _SCORES_PER_TILE = 4_000_000
 
 
@@ -42,9 +43,7 @@ def best_matches(
     :param products: ``product_id, vector``.
     :param excluded: ``query, product_id`` pairs that must not be returned.
     """
-    cells = min(ceil(products.count() / cell_size), _MAX_CELLS)
-    sample = products.orderBy(uniform_draw([PRODUCT]), PRODUCT).take(cells)
-    directions = _unit_rows(np.array([row[VECTOR] for row in sample], dtype=np.float32, ndmin=2))
+    directions = _cell_directions(products, min(ceil(products.count() / cell_size), _MAX_CELLS))
     placed = materialize(products.withColumn(_CELL, _nearest_cells(directions, 1)[0]))
 
     # Asking a cell for one more product per exclusion leaves k after the exclusions are removed.
@@ -70,6 +69,18 @@ def unit_length(vector: Column) -> Column:
     return F.zip_with(vector, lengths, lambda part, whole: F.zeroifnull(F.try_divide(part, whole)))
 
 
+def _cell_directions(products: DataFrame, cells: int) -> np.ndarray:
+    """Sampled products' directions, evened out by a few passes of spherical k-means."""
+    sample = products.orderBy(uniform_draw([PRODUCT]), PRODUCT).take(cells)
+    directions = np.array([row[VECTOR] for row in sample], ndmin=2)
+    for _ in range(_CENTRING_PASSES):
+        cell = _nearest_cells(_unit_rows(directions), 1)[0].alias(_CELL)
+        parts = products.select(cell, VECTOR).select(_CELL, F.posexplode(VECTOR))
+        for number, axis, total in parts.groupBy(_CELL, "pos").sum("col").collect():
+            directions[number, axis] = total
+    return _unit_rows(directions)
+
+
 def _nearest_cells(directions: np.ndarray, n: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:

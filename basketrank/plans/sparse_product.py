@@ -9,7 +9,8 @@ the block. Only the kept cells ever become Spark rows.
 A row too heavy for a block, such as a product that a third of all customers bought, takes the
 plain route instead: a tiled join and an aggregate, which spread it over the whole cluster.
 
-See ``plans.cells`` for the shape of the two matrices.
+See ``plans.cells`` for the shape of the two matrices. Both are read several times, so they should
+be stored tables or cheap projections of them.
 """
 
 from math import ceil
@@ -31,8 +32,8 @@ from basketrank.plans.scratch import materialize
 
 _BLOCK, _LOAD = "block", "load"
 
-# A block of fewer left entries than this is not worth a task.
-_SMALLEST_BLOCK = 8_000
+# A right matrix that fits one block is copied whole to at most this many.
+_MAX_COPIES = 32
 
 # A row is heavy when it alone would fill this share of a block.
 _HEAVY_SHARE = 0.25
@@ -54,7 +55,7 @@ def top_cells(
 def wanted_cells(left: DataFrame, right: DataFrame, rule: CellRule, wanted: DataFrame) -> DataFrame:
     """Those cells of ``wanted(row, column)`` that have a score: ``row, column, score, support``."""
     marks = wanted.select(ROW, F.col(COLUMN).cast(right.schema[COLUMN].dataType).alias(MARK))
-    marked = left.unionByName(marks.dropna().distinct(), allowMissingColumns=True)
+    marked = left.unionByName(materialize(marks.dropna().distinct()), allowMissingColumns=True)
     return _multiply(marked, right, rule, Selection(k=None, marked=True))
 
 
@@ -65,7 +66,7 @@ def _multiply(left: DataFrame, right: DataFrame, rule: CellRule, selection: Sele
         return _multiply_large(left, right, rule, selection, right_fits=n_right <= capacity)
 
     # No row can overflow a block, and sending every list costs less than finding those needed.
-    blocks = max(1, min(n_left // _SMALLEST_BLOCK, cores(left)))
+    blocks = min(cores(left), _MAX_COPIES)
     lists = _lists(right).withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return _by_blocks(left.withColumn(_BLOCK, bucket([ROW], blocks)), lists, blocks, rule, selection)
 
@@ -80,7 +81,6 @@ def _multiply_large(
     """
     capacity = BLOCK_ENTRIES.of(left)
     is_heavy = F.col(_LOAD) > capacity * _HEAVY_SHARE
-    left, right = materialize(left), materialize(right)
     if right_fits:
         weighed, shippable = left.withColumn(_LOAD, F.lit(1)), right
     else:
@@ -126,8 +126,11 @@ def _by_blocks(
 
     # Blocks are dealt out in turn: hashing so few numbers would leave some partitions empty.
     partitions = min(blocks, shuffle_width(left))
-    rows, needed = (side.repartitionById(partitions, _BLOCK) for side in (left, lists))
-    cells = rows.groupBy(_BLOCK).cogroup(needed.groupBy(_BLOCK)).applyInArrow(multiply, schema)
+    rows, needed = (
+        side.toDF(*side.columns).repartitionById(partitions, _BLOCK).groupBy(_BLOCK)
+        for side in (left, lists)
+    )
+    cells = rows.cogroup(needed).applyInArrow(multiply, schema)
     return cells.drop(RANK) if selection.k is None else cells
 
 

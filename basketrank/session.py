@@ -23,6 +23,8 @@ def local_session(
         "spark.sql.session.timeZone": "UTC",
         # Jobs fit several models with the same plans, whose generated code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every column expression slows down building plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
