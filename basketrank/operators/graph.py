@@ -1,8 +1,12 @@
 """The catalogue as a graph of similar products: its connected families, and where walks end up."""
 
 from fractions import Fraction
+from itertools import pairwise
+from math import inf
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrank.columns import BUYERS, DUMMY, PRODUCT, SIMILAR, SIMILARITY, SUPPORT
@@ -22,10 +26,11 @@ _STEPS_PER_PASS = 8
 
 
 def strong_links(bought: Ratings, min_support: int, min_cosine: Fraction) -> DataFrame:
-    """``product_id, similar_id`` of the pairs whose bought-or-not cosine reaches the bar exactly."""
-    near = nearest_products(
-        bought, max_neighbours=None, min_similarity=float(min_cosine) - 1e-6, min_support=min_support
-    )
+    """``product_id, similar_id`` of the pairs whose bought-or-not cosine reaches the bar.
+
+    Pairs near the bar are found in floating point and then decided in whole numbers.
+    """
+    near = nearest_products(bought, "cosine", None, float(min_cosine) - 1e-6, min_support)
     links = materialize(near.where(F.col(PRODUCT) > F.col(SIMILAR)))
     for end in (PRODUCT, SIMILAR):
         buyers = bought.products.select(PRODUCT, BUYERS).toDF(end, f"{end}_buyers")
@@ -99,15 +104,13 @@ def walk_shares(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
     moves = _moves(products, neighbours)
-    visits = products.select(PRODUCT, F.lit(1.0).alias(_VISITS))
-    while True:
+    visits, change = products.select(PRODUCT, F.lit(1.0).alias(_VISITS)), inf
+    while change > tolerance:
+        trail = visits
         for _ in range(_STEPS_PER_PASS):
-            visits = _step(visits, moves, damping)
-        visits = materialize(visits)
-        change = F.max(F.abs(F.col("previous") / F.col(_VISITS) - 1))
-        total, largest_change = visits.agg(F.sum(_VISITS), F.zeroifnull(change)).first()
-        if largest_change <= tolerance:
-            break
+            trail = _step(trail, moves, damping)
+        visits, change = _leap_ahead(materialize(trail))
+    total = visits.agg(F.sum(_VISITS)).first()[0]
     listings = neighbours.groupBy(F.col(SIMILAR).alias(PRODUCT)).count()
     return visits.join(listings, PRODUCT, "left").select(
         PRODUCT,
@@ -117,19 +120,46 @@ def walk_shares(
 
 
 def _moves(products: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each link's chance. A link from every product to itself, never taken, keeps it in the walk."""
+    """Each link's chance. A product's link to itself, never taken, carries its trail along."""
     totals = neighbours.groupBy(PRODUCT).agg(F.sum(SIMILARITY).alias("total"))
     chance = (F.col(SIMILARITY) / F.col("total")).alias(_CHANCE)
     links = neighbours.join(totals, PRODUCT).select(PRODUCT, SIMILAR, chance)
     return materialize(links.union(products.select(PRODUCT, PRODUCT, F.lit(0.0))))
 
 
-def _step(visits: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
-    arrivals = F.sum(F.col(_VISITS) * F.col(_CHANCE))
-    own = F.max(F.when(F.col(PRODUCT) == F.col(SIMILAR), F.col(_VISITS)))
-    return (
-        visits.join(moves, PRODUCT)
-        .groupBy(SIMILAR)
-        .agg((1 - damping + damping * arrivals).alias(_VISITS), own.alias("previous"))
-        .withColumnRenamed(SIMILAR, PRODUCT)
-    )
+def _step(trail: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """Add a column to ``trail``, which holds each product's visits after every step so far."""
+    steps = trail.columns[1:]
+    is_own = F.col(PRODUCT) == F.col(SIMILAR)
+    earlier = [F.max(F.when(is_own, F.col(name))) for name in steps]
+    visits = 1 - damping + damping * F.sum(F.col(steps[-1]) * F.col(_CHANCE))
+    arrived = trail.join(moves, PRODUCT).groupBy(SIMILAR).agg(*earlier, visits)
+    return arrived.toDF(PRODUCT, *steps, f"step_{len(steps)}")
+
+
+def _leap_ahead(trail: DataFrame) -> tuple[DataFrame, float]:
+    """The visits to go on from, and the largest share by which their last step changed any.
+
+    The mix of the steps whose changes cancel best lies far closer to the end than the last step
+    does (reduced rank extrapolation; Sidi, 2008). It is used only if it does change less, so the
+    walk never settles more slowly than plain steps would.
+    """
+    steps = [F.col(name) for name in trail.columns[1:]]
+    changes = [after - before for before, after in pairwise(steps)]
+    sums = trail.agg(*(F.zeroifnull(F.sum(a * b)) for a in changes for b in changes)).first()
+    gram = np.reshape(sums, (len(changes), -1))
+    steadied = gram / (gram.max() or 1) + 1e-13 * np.eye(len(changes))
+    weights = np.linalg.solve(steadied, np.ones(len(changes)))
+
+    def mix(columns: list[Column]) -> Column:
+        return sum(column * float(w / weights.sum()) for column, w in zip(columns, weights))
+
+    options = [(steps[-1], changes[-1]), (mix(steps[1:]), mix(changes))]
+    sizes = trail.agg(
+        *(
+            F.array(F.sum(F.abs(change)), F.max(F.abs(F.try_divide(change, visits))))
+            for visits, change in options
+        )
+    ).first()
+    (_, largest_change), (visits, _) = min(zip(sizes, options), key=itemgetter(0))
+    return trail.select(PRODUCT, visits.alias(_VISITS)), largest_change or 0.0

@@ -52,7 +52,12 @@ class Ratings:
     @classmethod
     def of(cls, interactions: DataFrame, target_col: str = COUNT) -> "Ratings":
         """Compute and store both tables."""
-        rows = materialize(as_ratings(interactions, target_col))
+        return cls.over(materialize(as_ratings(interactions, target_col)), VALUE)
+
+    @classmethod
+    def over(cls, stored: DataFrame, target_col: str = COUNT) -> "Ratings":
+        """Like :meth:`of`, for interactions that are stored already and need no copy."""
+        rows = as_ratings(stored, target_col)
         return cls(rows, materialize(product_statistics(rows)))
 
     def strongest(self, products_per_customer: int) -> "Ratings":

@@ -25,17 +25,18 @@ _COUNTER_ERROR = 3.5
 def estimate_profile(purchases: DataFrame) -> DataFrame:
     """One row with the matrix's dimensions and percentiles of the history lengths.
 
-    Codes travel as 64-bit fingerprints, and products are counted by a sketch on the way, so there
-    is no grouping by product and no sort.
+    Each customer's products are kept as a sketch, which is as good as exact for a usual history and
+    stays small for any. The only shuffle is by customer; pairs and products are never grouped.
     """
-    cells = purchases.groupBy(CUSTOMER, F.xxhash64(PRODUCT).alias(PRODUCT)).count()
-    histories = cells.groupBy(CUSTOMER).agg(
-        F.count("*").alias("length"), F.sum("count").alias("purchases")
+    histories = purchases.groupBy(CUSTOMER).agg(
+        F.count("*").alias("purchases"),
+        # Hashed first, because a sketch would skip the empty code.
+        F.hll_sketch_agg(F.xxhash64(PRODUCT), _REGISTER_BITS).alias("sketch"),
     )
-    totals = histories.unionByName(cells, allowMissingColumns=True).agg(
-        F.zeroifnull(F.sum("count")).alias("n_purchases"),
-        F.count("purchases").alias("n_customers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(PRODUCT, _REGISTER_BITS)).alias("n_products"),
+    totals = histories.withColumn("length", F.hll_sketch_estimate("sketch")).agg(
+        F.zeroifnull(F.sum("purchases")).alias("n_purchases"),
+        F.count("*").alias("n_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_products"),
         F.zeroifnull(F.sum("length")).alias("n_interactions"),
         F.percentile_approx("length", [p / 100 for p in _PERCENTILES], _RANK_ACCURACY).alias("at"),
     )
@@ -74,7 +75,7 @@ def frequent_products(purchases: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.001 <= share <= 1:
         raise ValueError(f"share must lie between 0.001 and 1, not {share}")
     bar, counters = 0.75 * share, ceil(_COUNTER_ERROR / (0.25 * share))
-    leaders = F.call_function("approx_top_k", F.col(PRODUCT), F.lit(ceil(2 / share)), F.lit(counters))
+    leaders = F.expr(f"approx_top_k({PRODUCT}, {ceil(2 / share)}, {counters})")
     return (
         purchases.agg(leaders.alias("leaders"), F.count("*").alias("all_purchases"))
         .select(F.inline("leaders").alias(PRODUCT, "estimated_purchases"), "all_purchases")

@@ -9,21 +9,20 @@ import pyarrow.compute as pc
 from basketrank.columns import RANK, SCORE, SUPPORT
 from basketrank.plans.cells import COLUMN, KEY, MARK, ROW, ROW_SIZE, CellRule, Selection, X, Y
 
-# The right matrix arrives as one row per key, with that key's entries in a list of this name.
-ENTRIES = "entries"
-
 # Rows are multiplied in batches of about this many terms, which fit the processor's cache.
-_BATCH_TERMS = 1 << 15
+_BATCH_TERMS = 1 << 16
 
 
 class Block:
     """Whole rows of the left matrix, with the lists of the right matrix that they refer to.
 
-    Ids become positions in their sorted order, so that a smaller position is a smaller id.
+    ``lists`` has one row per key, and in each other column a list with a value per entry. Ids
+    become positions in their sorted order, so that a smaller position is a smaller id.
     """
 
     def __init__(self, left: pa.Table, lists: pa.Table):
-        right = pa.Table.from_struct_array(pc.list_flatten(lists[ENTRIES]))
+        listed = lists.drop_columns(KEY)
+        right = pa.table([pc.list_flatten(values) for values in listed], listed.column_names)
         self.row_ids, row = _encode(left[ROW])
         self.column_ids, self.column = _encode(right[COLUMN])
         self.width = len(self.column_ids)
@@ -42,7 +41,7 @@ class Block:
         used = np.flatnonzero(key >= 0)
         used = used[np.argsort(row[used] * len(key_ids) + key[used])]
         own_list = np.argsort(list_key)[key[used]]
-        lengths = pc.list_value_length(lists[ENTRIES]).to_numpy().astype(np.int64)
+        lengths = pc.list_value_length(lists[COLUMN]).to_numpy().astype(np.int64)
         self.row, self.x = row[used], _numbers(left[X])[used]
         self.list_start, self.list_length = _starts(lengths)[own_list], lengths[own_list]
 
@@ -131,8 +130,11 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
 
 def _encode(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in ascending order, and each value's position among them."""
-    ids = pc.unique(values).sort()
-    return ids, _positions(values, ids)
+    encoded = values.dictionary_encode()
+    distinct = encoded.chunks[-1].dictionary
+    indices = np.concatenate([chunk.indices for chunk in encoded.chunks])
+    order = pc.sort_indices(distinct)
+    return distinct.take(order), np.argsort(order)[indices]
 
 
 def _positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:

@@ -32,7 +32,8 @@ def top_per_group(
 
 def first_rows(frame: DataFrame, order: Order, n: int, rank: str = RANK) -> DataFrame:
     """The table's first ``n`` rows, ranked from 1. Each partition hands on at most ``n``."""
-    head = frame.orderBy(*order).limit(n)
+    # The optimizer drops a limit that cannot bite, so the n rows are gathered explicitly.
+    head = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
     return head.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 

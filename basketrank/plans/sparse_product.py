@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from basketrank.columns import RANK, SCORE, SUPPORT
 from basketrank.functions.hashing import bucket
-from basketrank.plans.block_kernel import ENTRIES, Block
+from basketrank.plans.block_kernel import Block
 from basketrank.plans.cells import COLUMN, KEY, MARK, ROW, ROW_SIZE, CellRule, Selection, X, Y
 from basketrank.plans.joins import lookup_join, tiled_join
 from basketrank.plans.limits import BLOCK_ENTRIES, cores, shuffle_width
@@ -68,7 +68,8 @@ def _multiply(left: DataFrame, right: DataFrame, rule: CellRule, selection: Sele
     # No row can overflow a block, and sending every list costs less than finding those needed.
     blocks = min(cores(left), _MAX_COPIES)
     lists = _lists(right).withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return _by_blocks(left.withColumn(_BLOCK, bucket([ROW], blocks)), lists, blocks, rule, selection)
+    left = left.withColumn(_BLOCK, bucket([ROW], blocks))
+    return _by_blocks(left, lists, blocks, rule, selection)
 
 
 def _multiply_large(
@@ -96,7 +97,8 @@ def _multiply_large(
     heavy_rows = materialize(loads.where(is_heavy).drop(_LOAD))
 
     blocks = max(ceil((light_load or 0) / capacity), cores(left))
-    light = lookup_join(left, heavy_rows, ROW, "left_anti").withColumn(_BLOCK, bucket([ROW], blocks))
+    light = lookup_join(left, heavy_rows, ROW, "left_anti")
+    light = light.withColumn(_BLOCK, bucket([ROW], blocks))
     lists = _lists(shippable).hint("merge").join(light.select(KEY, _BLOCK).distinct(), KEY)
     cells = _by_blocks(light, lists, blocks, rule, selection)
     if not n_heavy:
@@ -121,8 +123,9 @@ def _by_blocks(
     def multiply(rows: pa.Table, needed: pa.Table) -> pa.Table:
         if not rows.num_rows or not needed.num_rows:
             return arrow_schema.empty_table()
-        batches = Block(rows.drop_columns(_BLOCK), needed).multiply(rule, selection)
-        return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+        block = Block(rows.drop_columns(_BLOCK), needed.drop_columns(_BLOCK))
+        cells = pa.Table.from_batches(block.multiply(rule, selection), arrow_schema)
+        return cells.combine_chunks()
 
     # Blocks are dealt out in turn: hashing so few numbers would leave some partitions empty.
     partitions = min(blocks, shuffle_width(left))
@@ -154,8 +157,9 @@ def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, selection: Selec
 
 def _lists(right: DataFrame) -> DataFrame:
     """One row per key with its entries. Callers make sure that each list fits a block."""
-    entry = F.struct(*right.drop(KEY).columns)
-    return right.repartition(KEY).groupBy(KEY).agg(F.collect_list(entry).alias(ENTRIES))
+    names = right.drop(KEY).columns
+    grouped = right.repartition(KEY).groupBy(KEY).agg(F.collect_list(F.struct(names)).alias("all"))
+    return grouped.select(KEY, *(F.col("all")[name].alias(name) for name in names))
 
 
 def _count_both(left: DataFrame, right: DataFrame) -> tuple[int, int]:

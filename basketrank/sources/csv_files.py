@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketrank.columns import BASKET, CUSTOMER
 from basketrank.functions.csv_fields import covers_line, raw_fields, unquote, whole_number
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.scratch import materialize
 
 FILE, LINE, PROBLEM = "file_name", "line", "problem"
 
@@ -49,21 +50,26 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
 
 
 def lines_of_files(spark: SparkSession, location: str) -> DataFrame:
-    """The record lines of the CSV files at ``location``. Large files are read in parallel splits."""
-    lines = (
+    """The record lines of the CSV files at ``location``. A large file is read by many tasks."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = materialize(
         spark.read.text(location, lineSep="\n")
-        .select(
-            F.col("_metadata.file_path").alias(FILE),
-            F.regexp_replace("value", r"\r\z", "").alias(LINE),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias(_PLACE),
-        )
+        .select("_metadata.file_path", F.regexp_replace("value", r"\r\z", ""), place)
+        .toDF(FILE, LINE, _PLACE)
         .where(F.col(LINE) != "")
     )
     headers = lines.groupBy(FILE).agg(
         _header_names(F.min_by(LINE, _PLACE)).alias(_HEADER), F.min(_PLACE).alias("header_place")
     )
-    records = lookup_join(lines, headers, FILE).where(F.col(_PLACE) != F.col("header_place"))
-    return records.select(FILE, _HEADER, LINE)
+    headed = lookup_join(lines, materialize(headers), FILE)
+    return headed.where(F.col(_PLACE) != F.col("header_place")).select(FILE, _HEADER, LINE)
+
+
+def watch_folder(spark: SparkSession, location: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The files that arrive at ``location``, as a stream of ``file_name, csv_text``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    files = reader.text(location, wholetext=True)
+    return files.select("_metadata.file_path", "value").toDF(FILE, "csv_text")
 
 
 def purchase_records(lines: DataFrame) -> DataFrame:

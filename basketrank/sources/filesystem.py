@@ -10,12 +10,6 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    filesystem, path = resolve(spark, location)
-    return filesystem.exists(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = resolve(spark, folder)

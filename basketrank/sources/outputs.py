@@ -42,7 +42,9 @@ class Outputs:
         rows.write.options(**_CSV_DIALECT).csv(self.location(name), mode="overwrite")
         return self.read_csv(rows.sparkSession, [name], rows.schema)
 
-    def read_csv(self, spark: SparkSession, names: list[str], schema: StructType | str) -> DataFrame:
-        """The rows of the named exports. CSV cannot tell null from empty text: both read as empty."""
+    def read_csv(
+        self, spark: SparkSession, names: list[str], schema: StructType | str
+    ) -> DataFrame:
+        """The rows of the named exports. An empty field reads as empty text, never as null."""
         reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST").schema(schema)
         return reader.csv([self.location(name) for name in names]).fillna("")

@@ -4,9 +4,9 @@ Every change is written to a new folder under ``data/`` and then made visible by
 file under ``commits/``. A job that stops in between leaves a folder that nobody reads. A job that
 repeats a change finds its label among the markers and does nothing.
 
-An upsert stores only the changed rows, and readers take each key's newest row. After a few upserts
-the table is written out whole, which keeps reads short. A table has one writer at a time. Nothing
-is ever deleted: folders before the last whole copy can be left to a retention rule.
+An upsert stores only the changed rows, and readers take each key's newest row. Once upserts have
+piled up, the table is written out whole, which keeps reads short. A table has one writer at a time.
+Nothing is ever deleted: data folders before the last whole copy can be left to a retention rule.
 """
 
 import uuid
@@ -17,6 +17,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrank.plans.limits import estimated_bytes
 from basketrank.plans.ranking import top_per_group
 from basketrank.sources import filesystem
 
@@ -24,7 +25,10 @@ from basketrank.sources import filesystem
 DELETED = "_deleted"
 
 _WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
-_UPSERTS_BETWEEN_COPIES = 8
+
+# Between these numbers of upserts, a whole copy is made once they outweigh half the last one. So
+# the cost of copying follows the size of the changes rather than that of the table.
+_MIN_UPSERTS, _MAX_UPSERTS = 8, 200
 
 
 @dataclass(frozen=True)
@@ -68,27 +72,21 @@ class StoredTable:
         """The current rows, or the rows as they were before the change labelled ``before``."""
         commits = self._commits()
         labels = [commit.label for commit in commits]
-        live = _live(commits[: labels.index(before)] if before in labels else commits)
-        base = self._scan([commit for commit in live if commit.kind != _UPSERT]).drop(DELETED)
-        upserts = [commit for commit in live if commit.kind == _UPSERT]
-        if not upserts:
-            return base
-        changed = newest = self._scan(upserts)
-        if len(upserts) > 1:
-            located = changed.withColumn("_file", F.col("_metadata.file_path"))
-            newest = top_per_group(located, self.keys, [F.desc("_file")], 1, rank="_age")
-        kept = newest.where(~F.col(DELETED).eqNullSafe(True)).select(base.columns)
-        return kept.unionByName(base.join(changed, list(self.keys), "left_anti"))
+        base, upserts = _live(commits[: labels.index(before)] if before in labels else commits)
+        rows = self._scan(base)
+        if upserts:
+            changed = newest = self._scan(upserts)
+            if len(upserts) > 1:
+                located = changed.withColumn("_file", F.col("_metadata.file_path"))
+                newest = top_per_group(located, self.keys, [F.desc("_file")], 1, rank="_age")
+            unchanged = rows.join(changed, list(self.keys), "left_anti")
+            rows = newest.select(rows.columns).unionByName(unchanged)
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the labelled change wrote, with their ``_deleted`` flags."""
         return self._scan([commit for commit in self._commits() if commit.label == label][:1])
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table."""
-        if not self.has(label):
-            self._commit(rows, _WHOLE, label)
-
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to a table without keys."""
         if self.keys:
@@ -102,8 +100,8 @@ class StoredTable:
             raise ValueError("A table without keys takes appends, not upserts")
         if self.has(label):
             return
-        self._commit(rows, _UPSERT, label)
-        if len(_live(self._commits())) > _UPSERTS_BETWEEN_COPIES:
+        self._commit(rows, _UPSERT if self._commits() else _WHOLE, label)
+        if self._needs_copy():
             self._commit(self.read(), _WHOLE, label)
 
     def add(self, increments: DataFrame, label: str) -> None:
@@ -116,6 +114,12 @@ class StoredTable:
         ]
         self.upsert(joined.select(*keys, *totals), label)
 
+    def _needs_copy(self) -> bool:
+        base, upserts = _live(self._commits())
+        if not _MIN_UPSERTS <= len(upserts) < _MAX_UPSERTS:
+            return len(upserts) >= _MAX_UPSERTS
+        return 2 * estimated_bytes(self._scan(upserts)) >= estimated_bytes(self._scan(base))
+
     def _commits(self) -> list[_Commit]:
         markers = filesystem.list_names(self.spark, f"{self.path}/commits")
         return [_Commit.parse(marker) for marker in markers]
@@ -133,7 +137,9 @@ class StoredTable:
         filesystem.mark(self.spark, f"{self.path}/commits/{commit.marker}")
 
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits from the last whole copy on."""
+def _live(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
+    """The commits that hold the current rows: the last copy or all appends, and later upserts."""
     copies = [n for n, commit in enumerate(commits) if commit.kind == _WHOLE]
-    return commits[max(copies, default=0) :]
+    live = commits[max(copies, default=0) :]
+    upserts = [commit for commit in live if commit.kind == _UPSERT]
+    return [commit for commit in live if commit.kind != _UPSERT], upserts

@@ -19,15 +19,17 @@ from basketrank.operators.copurchase import added_support
 from basketrank.plans.scratch import materialize
 from basketrank.sources.csv_files import FILE, accepted, lines_of_texts, purchase_records, rejected
 from basketrank.sources.stored_table import StoredTable
-from basketrank.streaming.job import StreamJob, append_rows, for_each_batch
+from basketrank.streaming.job import StreamJob, first_arrivals
 
 _PAIR_SCHEMA = "customer_id long, product_id string"
 
 
 def drop_resent_baskets(purchases: DataFrame, folder: str) -> StreamJob:
-    """Append each basket once. A copy has the same invoice, customer and text, whenever it comes."""
-    baskets = purchases.select(INVOICE, CUSTOMER, BASKET).dropDuplicates()
-    return append_rows(baskets, folder, "baskets")
+    """Append each basket once. A copy has the same invoice, customer and text, however late."""
+    schema = "invoice_id long, customer_id long, products string"
+    table = StoredTable(purchases.sparkSession, f"{folder}/baskets", schema)
+    baskets = first_arrivals(purchases, [INVOICE, CUSTOMER, BASKET])
+    return StreamJob(baskets, folder, table.append, table)
 
 
 def keep_counts(purchases: DataFrame, folder: str) -> StreamJob:
@@ -36,13 +38,14 @@ def keep_counts(purchases: DataFrame, folder: str) -> StreamJob:
     table = StoredTable(purchases.sparkSession, f"{folder}/counts", schema, PAIR)
     last_day = F.max(F.to_date(PURCHASED_AT)).alias("last_purchased_on")
     counts = explode_baskets(purchases).groupBy(PAIR).agg(F.count("*").alias(COUNT), last_day)
-    return for_each_batch(counts, folder, table.upsert, table)
+    return StreamJob(counts, folder, table.upsert, table)
 
 
 def keep_counts_from_files(files: DataFrame, folder: str) -> StreamJob:
     """Keep ``purchase_count`` and ``n_files`` current from arriving ``file_name, csv_text`` rows.
 
-    Each file name is taken once. Unreadable records go to the folder's quarantine.
+    ``sources.csv_files.watch_folder`` gives such a stream. Each file name is taken once, and
+    unreadable records go to the job's quarantine.
     """
     spark = files.sparkSession
     schema = f"{_PAIR_SCHEMA}, purchase_count long, n_files long"
@@ -55,7 +58,7 @@ def keep_counts_from_files(files: DataFrame, folder: str) -> StreamJob:
         added = by_pair.agg(F.count("*").alias(COUNT), F.count_distinct(FILE).alias("n_files"))
         table.add(added, label)
 
-    return for_each_batch(files.dropDuplicates([FILE]), folder, apply, table)
+    return StreamJob(files.dropDuplicates([FILE]), folder, apply, table)
 
 
 def keep_pair_support(purchases: DataFrame, folder: str) -> StreamJob:
@@ -72,5 +75,4 @@ def keep_pair_support(purchases: DataFrame, folder: str) -> StreamJob:
         pairs.add(added_support(history.read(before=label), first_purchases), label)
         history.append(first_purchases, label)
 
-    firsts = explode_baskets(purchases).select(PAIR).dropDuplicates()
-    return for_each_batch(firsts, folder, apply, pairs)
+    return StreamJob(first_arrivals(explode_baskets(purchases), PAIR), folder, apply, pairs)

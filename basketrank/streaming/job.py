@@ -6,75 +6,85 @@ replays an unfinished batch under the same number, and the tables take each numb
 No job uses a watermark: a purchase counts however late it comes, so state never expires.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from basketrank.plans.limits import cores
 from basketrank.plans.scratch import materialize, scratch_scope
 from basketrank.sources.stored_table import StoredTable
 
-# State grows with the data, so it is kept on disk unless the session has chosen otherwise.
-_STATE_SETTINGS = {
+SEEN, IS_NEW = "seen", "is_new"
+
+# State grows with the data, so it is kept on disk.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = Lock()
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. ``read()`` gives its stored result at any time."""
+    """Keeps ``result`` current by calling ``apply(rows, label)`` with each batch's changed rows."""
 
-    spark: SparkSession
-    writer: DataStreamWriter
-    read: Callable[[], DataFrame]
+    stream: DataFrame
+    folder: str
+    apply: Callable[[DataFrame, str], None]
+    result: StoredTable
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        writer, conf = self.writer.trigger(**trigger) if trigger else self.writer, self.spark.conf
-        # A query copies the session's settings when it starts, so they can be taken back at once.
-        with _starting:
-            unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
-            try:
-                return writer.start()
-            finally:
-                for key in unset:
-                    conf.unset(key)
+        """Start the stream, with a trigger such as ``processingTime="1 minute"``."""
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle)
+        writer = writer.trigger(**trigger) if trigger else writer
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores(self.stream))}
+        with _unless_chosen(self.stream.sparkSession, defaults):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
-        return self.read()
-
-
-def for_each_batch(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None], result: StoredTable
-) -> StreamJob:
-    """A job that calls ``apply(rows, label)`` for each batch and keeps ``result`` current."""
-    spark = stream.sparkSession
+        return self.result.read()
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        spark = self.stream.sparkSession
         # Stored first, so that stateful steps run once however often, or little, rows are read.
         with scratch_scope(spark):
-            apply(materialize(batch, spark), f"batch-{number}")
+            self.apply(materialize(batch, spark), f"batch-{number}")
 
-    writer = _checkpointed(stream, folder).outputMode("update").foreachBatch(handle)
-    return StreamJob(spark, writer, result.read)
 
+def tally(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of a batch, how often it has been ``seen`` so far, and whether it ``is_new``."""
+    stamped = stream.select(*keys, F.current_timestamp().alias("batch_time"))
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*keys).agg(F.count("*").alias(SEEN), is_new.alias(IS_NEW))
 
-def append_rows(stream: DataFrame, folder: str, name: str) -> StreamJob:
-    """A job that appends the stream to the Parquet table ``name`` through Spark's file sink."""
-    spark, path = stream.sparkSession, f"{folder}/{name}"
-    writer = _checkpointed(stream, folder).format("parquet").option("path", path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(path))
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each different key once, in the batch that first holds it.
 
-def _checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    Unlike ``dropDuplicates``, this merges copies before the shuffle, so a flood of copies of one
+    row does not land on one task.
+    """
+    return tally(stream, keys).where(IS_NEW).select(*keys)
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query copies them when it starts."""
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import PAIR, PRODUCT, PURCHASED_AT, RANK, SCORE
+from basketrank.columns import CUSTOMER, PAIR, PRODUCT, PURCHASED_AT, RANK, SCORE
 from basketrank.models.base import LIST_LENGTH
 from basketrank.operators.baskets import explode_baskets
 from basketrank.operators.sketches import TOTAL_PURCHASES
 from basketrank.plans.ranking import top_per_group
 from basketrank.sources.stored_table import StoredTable
-from basketrank.streaming.job import StreamJob, for_each_batch
+from basketrank.streaming.job import IS_NEW, SEEN, StreamJob, tally
 
 _WEEK = "week_start"
 
@@ -21,15 +21,22 @@ def keep_popularity(purchases: DataFrame, folder: str) -> StreamJob:
     """
     schema = "product_id string, total_purchases long, n_users long, score double"
     table = StoredTable(purchases.sparkSession, f"{folder}/popularity", schema, [PRODUCT])
-    pairs = explode_baskets(purchases).select(PAIR)
-    events = pairs.withColumn("first", F.lit(False)).unionByName(
-        pairs.dropDuplicates().withColumn("first", F.lit(True))
-    )
-    totals = events.groupBy(PRODUCT).agg(
-        F.count_if(~F.col("first")).alias(TOTAL_PURCHASES), F.count_if("first").alias("n_users")
-    )
-    model = totals.withColumn(SCORE, F.col(TOTAL_PURCHASES) / F.col("n_users"))
-    return for_each_batch(model, folder, table.upsert, table)
+
+    def apply(tallies: DataFrame, label: str) -> None:
+        changed = tallies.groupBy(PRODUCT).agg(
+            F.max(F.when(F.col(CUSTOMER).isNull(), F.col(SEEN))).alias(TOTAL_PURCHASES),
+            F.count_if(F.col(CUSTOMER).isNotNull() & F.col(IS_NEW)).alias("new_users"),
+        )
+        users = F.col("new_users") + F.zeroifnull("n_users")
+        model = changed.join(table.read().select(PRODUCT, "n_users"), PRODUCT, "left").withColumns(
+            {"n_users": users, SCORE: F.col(TOTAL_PURCHASES) / users}
+        )
+        table.upsert(model, label)
+
+    # Each purchase is tallied for its customer, and under a null customer for the whole product.
+    both = F.explode(F.array(CUSTOMER, F.lit(None)))
+    twice = explode_baskets(purchases).withColumn(CUSTOMER, both)
+    return StreamJob(tally(twice, PAIR), folder, apply, table)
 
 
 def keep_weekly_best_sellers(purchases: DataFrame, folder: str, k: int = LIST_LENGTH) -> StreamJob:
@@ -50,4 +57,4 @@ def keep_weekly_best_sellers(purchases: DataFrame, folder: str, k: int = LIST_LE
     week = F.trunc(F.to_date(PURCHASED_AT), "week").alias(_WEEK)
     dated = explode_baskets(purchases.dropna(subset=PURCHASED_AT))
     totals = dated.groupBy(week, PRODUCT).agg(F.count("*").alias(TOTAL_PURCHASES))
-    return for_each_batch(totals, folder, apply, table)
+    return StreamJob(totals, folder, apply, table)

@@ -11,7 +11,7 @@ from basketrank.operators.lists import join_lists, look_up
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.scratch import materialize
 from basketrank.sources.stored_table import StoredTable
-from basketrank.streaming.job import StreamJob, for_each_batch
+from basketrank.streaming.job import StreamJob, first_arrivals
 
 
 def keep_lists(purchases: DataFrame, model: RecommenderModel, folder: str) -> StreamJob:
@@ -25,19 +25,18 @@ def keep_lists(purchases: DataFrame, model: RecommenderModel, folder: str) -> St
         history = materialize(lookup_join(counts.read(), buyers, CUSTOMER, "left_semi"))
         lists.upsert(join_lists(model.with_history(history).recommend(), everyone=buyers), label)
 
-    return for_each_batch(count_purchases(purchases), folder, apply, lists)
+    return StreamJob(count_purchases(purchases), folder, apply, lists)
 
 
 def answer_lookups(requests: DataFrame, lists: DataFrame, folder: str) -> StreamJob:
-    """Append one answer per ``request_id`` from the stored ``lists``, however often it is sent."""
+    """Append one answer per request from the stored ``lists``, however often it is repeated."""
     schema = "request_id long, customer_id long, found boolean, recommended_products string"
     answers = StoredTable(requests.sparkSession, f"{folder}/answers", schema)
 
     def apply(new: DataFrame, label: str) -> None:
         answers.append(look_up(new, lists), label)
 
-    once = requests.select("request_id", CUSTOMER).dropDuplicates(["request_id"])
-    return for_each_batch(once, folder, apply, answers)
+    return StreamJob(first_arrivals(requests, ["request_id", CUSTOMER]), folder, apply, answers)
 
 
 def suggest_for_guests(purchases: DataFrame, model: ItemSimilarityModel, folder: str) -> StreamJob:
@@ -56,4 +55,4 @@ def suggest_for_guests(purchases: DataFrame, model: ItemSimilarityModel, folder:
         suggestions.append(lookup_join(arrived, by_basket, BASKET, "left"), label)
 
     anonymous = purchases.where(F.col(CUSTOMER).isNull() & F.col(BASKET).isNotNull())
-    return for_each_batch(anonymous.select(INVOICE, BASKET), folder, apply, suggestions)
+    return StreamJob(anonymous.select(INVOICE, BASKET), folder, apply, suggestions)

@@ -44,12 +44,11 @@ matrices = st.dictionaries(st.tuples(ids, ids), st.integers(-2, 3).map(float), m
 @given(matrices, matrices, st.sampled_from([None, 1, 3]), st.booleans(), st.integers(1, 40))
 def test_a_block_keeps_exactly_the_selected_cells(left, right, k, marked, batch_terms):
     entries = [{"row": row, "key": key, "x": x, "mark": key} for (row, key), x in left.items()]
-    lists = defaultdict(list)
+    lists = {key: {"key": key, "column": [], "y": []} for key, _ in right}
     for (key, column), y in right.items():
-        lists[key].append({"column": column, "y": y})
-    block = block_kernel.Block(
-        pa.Table.from_pylist(entries), pa.table({"key": list(lists), "entries": [*lists.values()]})
-    )
+        lists[key]["column"].append(column)
+        lists[key]["y"].append(y)
+    block = block_kernel.Block(*map(pa.Table.from_pylist, (entries, list(lists.values()))))
     with mock.patch.object(block_kernel, "_BATCH_TERMS", batch_terms):
         batches = list(block.multiply(RULE, Selection(k, marked)))
     cells = sorted(tuple(cell.values()) for batch in batches for cell in batch.to_pylist())
