@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ from basketrank.queries import all_queries
 from basketrank.session import local_session
 from basketrank.sources.outputs import Outputs
 
-_VARIANTS = {f"{name}/{target}": Variant(name, target) for name in MODEL_NAMES for target in TARGETS}
+_VARIANTS = {"/".join(names): Variant(*names) for names in product(MODEL_NAMES, TARGETS)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +55,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     locations = arguments.purchases, arguments.customers, arguments.output
-    run_from_files(_session(arguments), *locations, arguments.k, _VARIANTS.get(arguments.lists_from))
+    lists_from = _VARIANTS.get(arguments.lists_from)
+    run_from_files(_session(arguments), *locations, arguments.k, lists_from)
 
 
 def _query(arguments: argparse.Namespace) -> None:

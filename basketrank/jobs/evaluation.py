@@ -41,8 +41,9 @@ def try_out(
     lists = model.recommend(holdout, k).toDF(*PAIR, SCORE, RANK)
     if not with_error:
         return outcomes(holdout.select(keys).toDF(*PAIR), lists)
-    predicted = model.transform(holdout).select(*keys, model.getTargetCol(), model.getPredictionCol())
-    return outcomes(predicted.toDF(*PAIR, VALUE, PREDICTION), lists, VALUE)
+    values = [model.getTargetCol(), model.getPredictionCol()]
+    predicted = model.transform(holdout).select(*keys, *values).toDF(*PAIR, VALUE, PREDICTION)
+    return outcomes(predicted, lists, VALUE)
 
 
 def evaluate(
@@ -92,7 +93,7 @@ def sweep_neighbours(
 def backtest(
     recommender: Recommender, transactions: DataFrame, start: datetime, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Fit on the purchases before ``start``, and judge by what customers first bought afterwards."""
+    """Fit on the purchases before ``start``, and test on what customers first bought later."""
     earlier, later = map(count_purchases, split_at(transactions, PURCHASED_AT, start))
     model = recommender.fit(earlier)
     first_purchases = materialize(later.join(model.history, PAIR, "left_anti"))

@@ -7,10 +7,20 @@ the same delivery before the next one. The first delivery builds the state.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketrank.columns import COUNT, CUSTOMER, LIST, PAIR, PRODUCT, RANK, SCALED, SIMILAR, SIMILARITY
+from basketrank.columns import (
+    COUNT,
+    CUSTOMER,
+    LIST,
+    PAIR,
+    PRODUCT,
+    RANK,
+    SCALED,
+    SIMILAR,
+    SIMILARITY,
+)
 from basketrank.models import ItemSimilarity, ItemSimilarityModel
 from basketrank.operators.baskets import count_purchases, distinct_customers
 from basketrank.operators.ratings import Ratings
@@ -143,19 +153,19 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _as_fractions(counts: DataFrame) -> DataFrame:
-    ranged = lookup_join(counts, materialize(count_ranges(counts).where("NOT is_constant")), PRODUCT)
+    """The scaled target of ``counts``, with each value's numerator and denominator."""
+    ranges = materialize(count_ranges(counts).where(~F.col("is_constant")))
+    ranged = lookup_join(counts, ranges, PRODUCT)
     above, span = (F.col(name) - F.col(MIN_COUNT) for name in (COUNT, MAX_COUNT))
     return ranged.select(*PAIR, above / span, above, span).toDF(*PAIR, SCALED, *_FRACTION)
 
 
 def _moved(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The upsert that turns ``stored`` into ``fresh``."""
-
-    def cross(numerator: str, denominator: str) -> Column:
-        return F.col(f"{numerator}.numerator").cast("decimal(19,0)") * F.col(f"{denominator}.denominator")
-
     both = fresh.alias("new").join(stored.alias("old"), PAIR, "full")
-    return both.where(F.coalesce(cross("new", "old") != cross("old", "new"), F.lit(True))).select(
+    new_side = F.col("new.numerator").cast("decimal(19,0)") * F.col("old.denominator")
+    old_side = F.col("old.numerator").cast("decimal(19,0)") * F.col("new.denominator")
+    return both.where(F.coalesce(new_side != old_side, F.lit(True))).select(
         *PAIR,
         *(f"new.{name}" for name in (SCALED, *_FRACTION)),
         F.col(f"new.{SCALED}").isNull().alias(DELETED),

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from basketrank.columns import CUSTOMER
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.scratch import materialize, scratch_scope
-from basketrank.sources.csv_files import FILE, accepted, customer_records, purchase_records, rejected
+from basketrank.sources.csv_files import (
+    FILE,
+    accepted,
+    customer_records,
+    purchase_records,
+    rejected,
+)
 from basketrank.sources.outputs import Outputs
 from basketrank.sources.stored_table import StoredTable
 
@@ -21,7 +27,8 @@ def transactions_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
     """The purchase records that could not be loaded into ``folder``."""
-    return StoredTable(spark, f"{folder}/quarantine", "file_name string, reason string, line string")
+    schema = "file_name string, reason string, line string"
+    return StoredTable(spark, f"{folder}/quarantine", schema)
 
 
 def load_purchases(lines: DataFrame, folder: str) -> DataFrame:

@@ -161,7 +161,7 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         return audience, materialize(lookup_join(self.history, audience, CUSTOMER, "left_semi"))
 
     def _with_means(self, pairs: DataFrame) -> DataFrame:
-        """Add the estimates ``_product``, the product's mean, and ``_global``, that of all pairs."""
+        """Add the estimates ``_product``, the product's mean, and ``_global``, the overall one."""
         overall = self.products.agg(F.try_divide(F.sum(TOTAL), F.sum(BUYERS))).first()[0]
         means = self.products.select(PRODUCT, MEAN).toDF(self.getProductCol(), "_product")
         joined = lookup_join(pairs, means, self.getProductCol(), "left")
@@ -192,13 +192,16 @@ class _ModelWriter(DefaultParamsWriter):
     """Writes the tables first and the parameters last, so a half-saved model does not load."""
 
     def saveImpl(self, path: str) -> None:
-        tables = self.instance.tables
-        run_each(self.sparkSession, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables)
+        def write(name: str) -> None:
+            self.instance.tables[name].write.parquet(f"{path}/{name}")
+
+        run_each(self.sparkSession, write, self.instance.TABLES)
         super().saveImpl(path)
 
 
 class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> RecommenderModel:
         model = super().load(path)
-        model.tables = {name: self.sparkSession.read.parquet(f"{path}/{name}") for name in model.TABLES}
+        for name in model.TABLES:
+            model.tables[name] = self.sparkSession.read.parquet(f"{path}/{name}")
         return model

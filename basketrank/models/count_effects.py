@@ -46,7 +46,8 @@ class CountEffects:
 
     def _estimate(self, pairs: DataFrame) -> DataFrame:
         rows = pairs.withColumn(_ESTIMATE, F.lit(self.level))
+        with_effect = F.col(_ESTIMATE) + F.zeroifnull(_EFFECT)
         for name, effects in self.effects.items():
             rows = lookup_join(rows, effects, name, "left")
-            rows = rows.withColumn(_ESTIMATE, F.col(_ESTIMATE) + F.zeroifnull(_EFFECT)).drop(_EFFECT)
+            rows = rows.withColumn(_ESTIMATE, with_effect).drop(_EFFECT)
         return rows

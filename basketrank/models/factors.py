@@ -12,7 +12,17 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import BUYERS, CUSTOMER, PAIR, PRODUCT, RANK, SCORE, SIMILAR, SIMILARITY, VALUE
+from basketrank.columns import (
+    BUYERS,
+    CUSTOMER,
+    PAIR,
+    PRODUCT,
+    RANK,
+    SCORE,
+    SIMILAR,
+    SIMILARITY,
+    VALUE,
+)
 from basketrank.functions.hashing import DEFAULT_SEED
 from basketrank.models.base import LIST_LENGTH
 from basketrank.operators.fallback import fill_lists
@@ -25,6 +35,8 @@ from basketrank.plans.scratch import enable_checkpoints, materialize
 
 GROUP = "group_id"
 
+_RATINGS_PER_BLOCK = 20_000_000
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -48,7 +60,8 @@ class TasteModel:
         MLlib numbers customers and products with 32 bits; more of either raise an error.
         """
         ratings = Ratings.of(counts)
-        if ratings.rows.isEmpty():
+        n_ratings = ratings.rows.count()
+        if not n_ratings:
             vector = F.array().cast("array<float>").alias(VECTOR)
             return cls(ratings, *(ratings.rows.select(name, vector) for name in PAIR))
 
@@ -68,7 +81,8 @@ class TasteModel:
             checkpointInterval=5,
             seed=DEFAULT_SEED,
         )
-        fitted = als.setNumBlocks(cores(cells)).fit(materialize(cells.drop(*PAIR)))
+        blocks = max(cores(cells), n_ratings // _RATINGS_PER_BLOCK)
+        fitted = als.setNumBlocks(blocks).fit(materialize(cells.drop(*PAIR)))
 
         def named(factors: DataFrame, name: str) -> DataFrame:
             joined = factors.join(numbers[name], "id")
@@ -89,7 +103,8 @@ class TasteModel:
 
     def group_customers(self, groups: int = 20) -> DataFrame:
         """``customer_id, n_products, group_id``: k-means clusters of the tastes' directions."""
-        tastes = materialize(_directions(self.customers)).withColumn(VECTOR, array_to_vector(VECTOR))
+        directions = materialize(_directions(self.customers))
+        tastes = directions.withColumn(VECTOR, array_to_vector(VECTOR))
         if tastes.isEmpty():
             grouped = tastes.withColumn(GROUP, F.lit(0))
         else:
@@ -108,10 +123,15 @@ class TasteModel:
         self, queries: DataFrame, offered: DataFrame, excluded: DataFrame, k: int
     ) -> DataFrame:
         """Each query's best matches, filled up with widely bought products at score 0."""
-        matches = best_matches(queries.toDF(QUERY, VECTOR), offered, excluded.toDF(QUERY, PRODUCT), k)
+        queries, excluded = queries.toDF(CUSTOMER, VECTOR), excluded.toDF(*PAIR)
+        as_query = {CUSTOMER: QUERY}
+        matches = best_matches(
+            queries.withColumnsRenamed(as_query), offered, excluded.withColumnsRenamed(as_query), k
+        )
         listed = materialize(matches.withColumnRenamed(QUERY, CUSTOMER))
-        ranking = self.ratings.products.join(offered, PRODUCT, "left_semi").withColumnRenamed(BUYERS, SCORE)
-        padding = fill_lists(ranking, queries.toDF(CUSTOMER, VECTOR), k, excluded.toDF(*PAIR), listed)
+        by_buyers = self.ratings.products.withColumnRenamed(BUYERS, SCORE)
+        ranking = by_buyers.join(offered, PRODUCT, "left_semi")
+        padding = fill_lists(ranking, queries, k, excluded, listed)
         return listed.unionByName(padding.withColumn(SCORE, F.lit(0.0)))
 
 

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 
 from basketrank.columns import BUYERS, PAIR, PRODUCT, RANK, SCORE, SIMILAR
 from basketrank.models.base import LIST_LENGTH, Recommender, RecommenderModel, RecommenderParams
-from basketrank.operators import scoring
 from basketrank.operators.fallback import fill_lists
 from basketrank.operators.ratings import Ratings
-from basketrank.operators.scoring import CONTRIBUTORS, HISTORY_MEAN, SCORING_RULES
+from basketrank.operators.scoring import (
+    CONTRIBUTORS,
+    HISTORY_MEAN,
+    SCORING_RULES,
+    best_candidates,
+    score_pairs,
+    strongest_reasons,
+)
 from basketrank.operators.similarity import nearest_products
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.scratch import materialize
@@ -109,9 +115,9 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         return self._in_own_names(self._candidates(history, k))
 
     def reasons(self, customers: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
-        """Each candidate with the purchase it is mostly ``because_of``, and that one's ``share``."""
+        """Each candidate with the purchase it is mostly ``because_of``, and by what ``share``."""
         _, history = self._audience(customers)
-        reasons = scoring.strongest_reasons(self._candidates(history, k), history, self.neighbours)
+        reasons = strongest_reasons(self._candidates(history, k), history, self.neighbours)
         return self._in_own_names(reasons)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         keys = [self.getCustomerCol(), self.getProductCol()]
         _, history = self._audience(pairs)
         wanted = pairs.select(keys).toDF(*PAIR)
-        scores = scoring.score_pairs(wanted, history, self.neighbours, self.getScoring())
+        scores = score_pairs(wanted, history, self.neighbours, self.getScoring())
         scores = materialize(self._in_own_names(scores).withColumnRenamed(SCORE, "_neighbours"))
         scored = lookup_join(pairs, scores, keys, "left").fillna({CONTRIBUTORS: 0})
 
@@ -127,7 +133,8 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
             scored, fallbacks = scored.withColumn("_unrelated", F.lit(0.0)), ["unrelated"]
         else:
             scored, fallbacks = self._with_means(scored), ["product", "global"]
-        return self._first_estimate(scored, ["neighbours", *fallbacks], [*pairs.columns, CONTRIBUTORS])
+        keep = [*pairs.columns, CONTRIBUTORS]
+        return self._first_estimate(scored, ["neighbours", *fallbacks], keep)
 
     def _recommend(
         self, audience: DataFrame, history: DataFrame, k: int, exclude_known: bool
@@ -138,8 +145,8 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         return listed.unionByName(padding.withColumn(SCORE, F.lit(0.0)))
 
     def _candidates(self, history: DataFrame, k: int, exclude_known: bool = True) -> DataFrame:
-        rule = self.getScoring()
-        return materialize(scoring.best_candidates(history, self.neighbours, k, rule, exclude_known))
+        best = best_candidates(history, self.neighbours, k, self.getScoring(), exclude_known)
+        return materialize(best)
 
     def _offering(self, offers: DataFrame) -> "ItemSimilarityModel":
         offered = lookup_join(self.neighbours, offers.toDF(SIMILAR), SIMILAR, "left_semi")

@@ -37,9 +37,8 @@ def added_support(known: DataFrame, new: DataFrame) -> DataFrame:
     partners = earlier.withColumn("is_new", F.lit(False)).union(new.select(*PAIR, F.lit(True)))
     pairs = tiled_join(new.select(PAIR), partners.withColumnRenamed(PRODUCT, "partner"), CUSTOMER)
     once = pairs.where(~F.col("is_new") | (F.col(PRODUCT) < F.col("partner")))
-    return once.groupBy(
-        F.least(PRODUCT, "partner").alias(PRODUCT_A), F.greatest(PRODUCT, "partner").alias(PRODUCT_B)
-    ).agg(F.count("*").alias(SUPPORT))
+    in_order = F.least(PRODUCT, "partner"), F.greatest(PRODUCT, "partner")
+    return once.groupBy(*in_order).count().toDF(PRODUCT_A, PRODUCT_B, SUPPORT)
 
 
 def rules_of_three(

@@ -48,7 +48,10 @@ def fill_lists(
         .where(F.col(_LISTED) | F.col(_POSITION).isNotNull())
         .unionByName(customers.select(CUSTOMER), allowMissingColumns=True)
         .groupBy(CUSTOMER)
-        .agg(F.count_if(_LISTED).cast("int").alias(_LISTED), F.collect_set(_POSITION).alias(_BLOCKED))
+        .agg(
+            F.count_if(_LISTED).cast("int").alias(_LISTED),
+            F.collect_set(_POSITION).alias(_BLOCKED),
+        )
         .where(F.col(_LISTED) < k)
     )
 

@@ -89,7 +89,8 @@ def by_weight(entries: DataFrame, k: int) -> DataFrame:
     """
     weight = F.col("weight")
     weighed = entries.withColumn("weight", F.zeroifnull(F.try_divide(VALUE, F.sqrt(SQUARES))))
-    bars = _nth_entry(weighed, [weight.desc(), PRODUCT], k + 1).select(CUSTOMER, weight.alias("bar"))
+    last_leader = _nth_entry(weighed, [weight.desc(), PRODUCT], k + 1)
+    bars = last_leader.select(CUSTOMER, weight.alias("bar"))
     # A gap this wide survives rounding even against the history's lightest product.
     gaps = weighed.where(weight > 0).groupBy(CUSTOMER).agg((2 / UNIT / F.min(weight)).alias("gap"))
     clearly_lighter = F.coalesce(weight < F.col("bar") - F.col("gap"), F.lit(False))

@@ -19,7 +19,7 @@ MAX_WIDTH = 2_000
 
 
 def index_cells(interactions: DataFrame) -> DataFrame:
-    """Put ``row_index`` and ``column_index`` first: customers and products numbered from 0 by id."""
+    """Add ``row_index`` and ``column_index``: customers and products numbered from 0 by id."""
     indexed = interactions
     for name, index in ((CUSTOMER, "row_index"), (PRODUCT, "column_index")):
         numbers = number_rows(interactions.select(name).distinct(), [name], index, start=0)

@@ -1,4 +1,4 @@
-"""Reports on the input, for sizing a run and for judging what a model can learn from it."""
+"""Reports on the input, for sizing a run and for seeing what a model can learn from it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -50,7 +50,7 @@ def best_candidates(
     scoring: str = HISTORY_MEAN,
     exclude_known: bool = True,
 ) -> DataFrame:
-    """Each customer's ``k`` best products: ``customer_id, product_id, score, contributors, rank``."""
+    """Each customer's ``k`` best products, with ``score``, ``contributors`` and ``rank``."""
     left, right = _matrices(history, neighbours)
     cells = top_cells(left, right, SCORING_RULES[scoring], k, KEY if exclude_known else None)
     return cells.withColumnsRenamed(_CELL_NAMES)
@@ -65,7 +65,9 @@ def score_pairs(
     return cells.withColumnsRenamed(_CELL_NAMES)
 
 
-def strongest_reasons(candidates: DataFrame, history: DataFrame, neighbours: DataFrame) -> DataFrame:
+def strongest_reasons(
+    candidates: DataFrame, history: DataFrame, neighbours: DataFrame
+) -> DataFrame:
     """For each ranked candidate, the purchase with the largest term and that term's share.
 
     A customer has few candidates, so going back from them costs a fraction of scoring.

@@ -42,7 +42,8 @@ def with_scaled(
     bounds = materialize(ranges.select(PRODUCT, MIN_COUNT, MAX_COUNT))
     span = F.col(MAX_COUNT) - F.col(MIN_COUNT)
     scaled = F.when(span == 0, constant_value).otherwise((F.col(COUNT) - F.col(MIN_COUNT)) / span)
-    return lookup_join(counts, bounds, PRODUCT, "left").select(*counts.columns, scaled.alias(SCALED))
+    bounded = lookup_join(counts, bounds, PRODUCT, "left")
+    return bounded.select(*counts.columns, scaled.alias(SCALED))
 
 
 def scale_counts(counts: DataFrame) -> DataFrame:

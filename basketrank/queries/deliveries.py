@@ -6,7 +6,12 @@ one delivery, and reports what that changed.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketrank.jobs.incremental import IncrementalCosine, merge_counts, publish_lists, refresh_scaled
+from basketrank.jobs.incremental import (
+    IncrementalCosine,
+    merge_counts,
+    publish_lists,
+    refresh_scaled,
+)
 from basketrank.models import ItemSimilarity, ItemSimilarityModel
 from basketrank.operators.baskets import count_purchases
 from basketrank.operators.holdout import split_at

@@ -10,7 +10,9 @@ from basketrank.queries import inputs, sql
 from basketrank.sources.shop import Shop
 
 
-def _predict(spark: SparkSession, data_dir: str, recommender: Recommender, detail: str) -> DataFrame:
+def _predict(
+    spark: SparkSession, data_dir: str, recommender: Recommender, detail: str
+) -> DataFrame:
     model = recommender.fit(inputs.counts(spark, data_dir))
     predicted = model.predict(Shop(spark, data_dir).table("score_requests"))
     return predicted.select("request_id", *PAIR, PREDICTION, detail)

@@ -72,7 +72,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     exact = [field.name for field in actual.schema if field.type != pa.float64()]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in actual.drop_columns(exact).column_names:
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=2e-9, err_msg=name)

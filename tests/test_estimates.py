@@ -76,7 +76,8 @@ def test_best_sellers_lie_between_their_two_bars(spark, shop):
 
 def test_best_sellers_stand_out_among_far_more_codes_than_counters(spark):
     row = F.col("id")
-    code = F.when(row % 500 == 0, "spread").when(row < 1_010, "early").when(row % 1_001 == 1, "rare")
+    common = F.when(row % 500 == 0, "spread").when(row < 1_010, "early")
+    code = common.when(row % 1_001 == 1, "rare")
     purchases = spark.range(500_000).select(code.otherwise(row.cast("string")).alias("product_id"))
     found = {code: estimate for code, estimate, _ in rows(sketches.frequent_products(purchases))}
     assert found == pytest.approx({"spread": 1_000, "early": 1_007}, abs=500)

@@ -26,7 +26,8 @@ def read_parts(folder: Path) -> tuple[list[str], list[list[str]]]:
 
 @pytest.fixture
 def awkward_lists(spark):
-    return table(spark, [(n, code, 1) for n, code in enumerate(AWKWARD_CODES)], f"{PAIRS}, rank int")
+    ranked = [(n, code, 1) for n, code in enumerate(AWKWARD_CODES)]
+    return table(spark, ranked, f"{PAIRS}, rank int")
 
 
 def test_top_items_survive_any_csv_reader(awkward_lists, tmp_path):

@@ -64,8 +64,9 @@ def test_the_refreshed_scaled_target_equals_a_fresh_one(spark, tmp_path, deliver
 
 
 def test_the_refreshed_model_equals_a_refit(spark, tmp_path, deliveries, all_counts):
-    saved, refit = incremental.IncrementalCosine(spark, str(tmp_path)), ItemSimilarity().fit(all_counts)
+    saved = incremental.IncrementalCosine(spark, str(tmp_path))
     apply_with_a_stop_and_a_repeat(saved.apply, deliveries, "neighbours")
+    refit = ItemSimilarity().fit(all_counts)
     assert rows(saved.neighbours.read()) == rows(refit.neighbours)
     assert rows(saved.model().candidates()) == rows(refit.candidates())
     assert saved.neighbours.written_by("second").where("product_id IN ('X', 'Y')").isEmpty()

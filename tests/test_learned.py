@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out purchases or against chance."""
+"""Learned models, measured on held-out purchases or against chance."""
 
 from collections import Counter
 
@@ -81,7 +81,7 @@ def test_customers_of_one_group_buy_alike(spark, shop, tmp_path):
     assert np.bincount(group).max() < len(group) / 2
     assert np.nanmean(overlap[group[:, None] == group]) > 3 * np.nanmean(overlap)
 
-    first_group = {row.customer_id: histories[row.customer_id] for row in members if not row.group_id}
+    first_group = {customer: histories[customer] for customer, _, own in members if own == 0}
     favourites = lists_of(spark.read.parquet(f"{tmp_path}/favourites"))
     assert favourites[0] == popular_lists(first_group | {None: set()})[None]
 
@@ -131,10 +131,11 @@ def test_visiting_a_few_cells_finds_most_of_the_best_matches(spark, probes, min_
     rng = np.random.default_rng(0)
     queries, products = rng.normal(size=(50, 4)), rng.normal(size=(400, 4))
     order = np.argsort(-queries @ products.T, axis=1).tolist()
+    excluded = [(query, product) for query, ranked in enumerate(order) for product in ranked[:7]]
     found = best_matches(
         table(spark, list(enumerate(queries.tolist())), "query long, vector array<double>"),
         table(spark, list(enumerate(products.tolist())), "product_id long, vector array<double>"),
-        table(spark, [(q, p) for q in range(50) for p in order[q][:7]], "query long, product_id long"),
+        table(spark, excluded, "query long, product_id long"),
         k=5,
         cell_size=20,
         probes=probes,

@@ -60,7 +60,8 @@ def test_only_offered_products_are_listed(spark, cosine):
 def test_popularity_differs_between_customers_only_by_what_they_own(spark, small_counts):
     model, asking = Popularity().fit(small_counts), customers(spark, 2, 9)
     assert lists_of(model.recommend(asking, 2)) == {2: ["C", "D"], 9: ["B", "A"]}
-    assert lists_of(model.recommend(asking, 2, exclude_known=False)) == {2: ["B", "A"], 9: ["B", "A"]}
+    unfiltered = model.recommend(asking, 2, exclude_known=False)
+    assert lists_of(unfiltered) == {2: ["B", "A"], 9: ["B", "A"]}
 
 
 def test_predictions_say_what_they_rest_on(spark, cosine):

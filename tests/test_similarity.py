@@ -45,8 +45,12 @@ def test_bars_apply_before_ranking_and_sources_limit_the_rows(spark, small_count
 
 
 def test_pearson_finds_nothing_in_constant_values(spark, small_counts):
-    assert nearest_products(Ratings.of(with_dummy(small_counts), "purchase_dummy"), "pearson").isEmpty()
-    thirds = [(u, "A", 1 / 3) for u in range(7)] + [(9, "A", 1.0)] + [(u, "B", u / 7) for u in range(7)]
+    all_ones = Ratings.of(with_dummy(small_counts), "purchase_dummy")
+    assert nearest_products(all_ones, "pearson").isEmpty()
+
+    thirds = [(9, "A", 1.0)]
+    for customer in range(7):
+        thirds += [(customer, "A", 1 / 3), (customer, "B", customer / 7)]
     ratings = Ratings.of(table(spark, thirds, "customer_id long, product_id string, v double"), "v")
     assert nearest_products(ratings, "pearson", min_similarity=-1).isEmpty()
 

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketrank import ItemSimilarity, count_purchases, join_lists
+from basketrank.jobs.ingest import quarantine_table
 from basketrank.plans.scratch import materialize
 from basketrank.queries import inputs, streams
+from basketrank.sources.csv_files import watch_folder
 from basketrank.sources.shop import Shop
 from basketrank.streaming import interactions, popularity, serving
 from tests.failures import stop_before_commit
 from tests.shops import awkward_tables, write_table
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, rows, run_sql
 
 
 @dataclass
@@ -67,7 +69,8 @@ def test_counts_from_files(run_with_restarts):
 
 
 def test_pair_support(run_with_restarts):
-    run_with_restarts(interactions.keep_pair_support, streams.STREAM_COPURCHASE_PAIRS_SQL, "history")
+    job, statement = interactions.keep_pair_support, streams.STREAM_COPURCHASE_PAIRS_SQL
+    run_with_restarts(job, statement, "history")
 
 
 def test_popularity(run_with_restarts):
@@ -124,3 +127,14 @@ def test_input_sent_again_after_a_restart_is_recognised(
         result = query(spark, str(tmp_path), str(tmp_path / "job"))
     assert_same_table(result.toArrow(), run_sql(statement, awkward_shop))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_watched_folder_feeds_the_counts_and_the_quarantine(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    job = interactions.keep_counts_from_files(watch_folder(spark, str(inbox)), folder)
+    (inbox / "monday.csv").write_text("CustomerID,StockCode\n1,A|A\nguest,B\n")
+    assert rows(job.catch_up()) == [(1, "A", 2, 1)]
+    (inbox / "tuesday.csv").write_text("StockCode,CustomerID\nA|B,1\n")
+    assert rows(job.catch_up()) == [(1, "A", 3, 2), (1, "B", 1, 1)]
+    assert rows(quarantine_table(spark, folder).read().drop("file_name")) == [("bad_id", "guest,B")]

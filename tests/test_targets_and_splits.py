@@ -42,7 +42,8 @@ def test_ranges_fitted_elsewhere_do_not_clip(spark, small_counts):
 @pytest.mark.parametrize(("test_size", "seed"), [(0.2, 42), (0.5, 1)])
 def test_a_pairs_side_follows_from_its_hash_alone(spark, test_size, seed):
     counts = sorted(skewed_counts(0))
-    train, test = separate(mark_holdout(table(spark, counts, COUNTS).repartition(5), test_size, seed))
+    shuffled = table(spark, counts, COUNTS).repartition(5)
+    train, test = separate(mark_holdout(shuffled, test_size, seed))
     assert rows(test) == [row for row in counts if draw(*row[:2], seed) < test_size * 2**32]
     assert rows(train.union(test)) == counts
 
