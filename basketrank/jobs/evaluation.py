@@ -15,6 +15,7 @@ from basketrank.operators.holdout import FOLD, mark_folds, split_at
 from basketrank.operators.metrics import (
     outcomes,
     overall_quality,
+    precision_uplift,
     prediction_error,
     quality_by_cutoff,
 )
@@ -37,13 +38,12 @@ def try_out(
 
     ``with_error`` also predicts each held-out value, for the RMSE.
     """
-    keys = [model.getCustomerCol(), model.getProductCol()]
-    lists = model.recommend(holdout, k).toDF(*PAIR, SCORE, RANK)
     if not with_error:
-        return outcomes(holdout.select(keys).toDF(*PAIR), lists)
-    values = [model.getTargetCol(), model.getPredictionCol()]
-    predicted = model.transform(holdout).select(*keys, *values).toDF(*PAIR, VALUE, PREDICTION)
-    return outcomes(predicted, lists, VALUE)
+        lists = model.recommend(holdout, k).toDF(*PAIR, SCORE, RANK)
+        return outcomes(holdout.select(model.getPairCols()).toDF(*PAIR), lists)
+    lists, predicted = model.recommend_and_predict(holdout, k)
+    values = predicted.select(*model.getPairCols(), model.getTargetCol(), model.getPredictionCol())
+    return outcomes(values.toDF(*PAIR, VALUE, PREDICTION), lists.toDF(*PAIR, SCORE, RANK), VALUE)
 
 
 def evaluate(
@@ -64,6 +64,22 @@ def compare_errors(models: Mapping[str, RecommenderModel], holdout: DataFrame) -
     return union_each(holdout.sparkSession, measure, models)
 
 
+def compare_with_baselines(
+    model: RecommenderModel,
+    baselines: Mapping[str, RecommenderModel],
+    holdout: DataFrame,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Per named ``baseline``, the model's gain in precision and the uncertainty of that gain."""
+    own = materialize(try_out(model, holdout, k))
+
+    def measure(name: str) -> DataFrame:
+        uplift = precision_uplift(own, try_out(baselines[name], holdout, k), k)
+        return labelled(uplift, baseline=name)
+
+    return union_each(holdout.sparkSession, measure, baselines)
+
+
 def cross_validate(
     recommender: Recommender, interactions: DataFrame, folds: int = 5, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -70,7 +70,7 @@ class ResumableExport:
 
     def _export(self, model: RecommenderModel, part: str) -> None:
         history = self.spark.read.parquet(self.outputs.location(f"history/{part}"))
-        roles = model.getCustomerCol(), model.getProductCol(), model.getTargetCol()
+        roles = [*model.getPairCols(), model.getTargetCol()]
         with scratch_scope(self.spark):
             ranked = model.with_history(history.toDF(*roles)).recommend()
             lists = join_lists(ranked.withColumnsRenamed(dict(zip(roles, history.columns))))

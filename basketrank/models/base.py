@@ -45,12 +45,14 @@ class RecommenderParams(HasPredictionCol):
     def getProductCol(self) -> str:
         return self.getOrDefault(self.productCol)
 
+    def getPairCols(self) -> list[str]:
+        return [self.getCustomerCol(), self.getProductCol()]
+
     def getTargetCol(self) -> str:
         return self.getOrDefault(self.targetCol)
 
     def _ratings_in(self, interactions: DataFrame) -> DataFrame:
-        roles = self.getTargetCol(), self.getCustomerCol(), self.getProductCol()
-        return as_ratings(interactions, *roles)
+        return as_ratings(interactions, self.getTargetCol(), *self.getPairCols())
 
     def _choice(self, param: Param, options: Collection[str]) -> str:
         value = self.getOrDefault(param)
@@ -132,6 +134,10 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         A row without a customer or a product gets null, with basis ``none``.
         """
 
+    def recommend_and_predict(self, pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Lists for the customers in ``pairs`` and predictions for its rows, sharing any work."""
+        return self.recommend(pairs, k), self.predict(pairs)
+
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)
 
@@ -179,7 +185,7 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         )
 
     def _in_own_names(self, rows: DataFrame) -> DataFrame:
-        names = {CUSTOMER: self.getCustomerCol(), PRODUCT: self.getProductCol()}
+        names = dict(zip(PAIR, self.getPairCols()))
         return rows.toDF(*(names.get(name, name) for name in rows.columns))
 
     def _with_tables(self, **tables: DataFrame) -> "RecommenderModel":

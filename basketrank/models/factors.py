@@ -25,7 +25,7 @@ from basketrank.columns import (
 )
 from basketrank.functions.hashing import DEFAULT_SEED
 from basketrank.models.base import LIST_LENGTH
-from basketrank.operators.fallback import fill_lists
+from basketrank.operators.fallback import pad_lists
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import QUERY, VECTOR, best_matches, unit_length
 from basketrank.plans.joins import lookup_join
@@ -129,10 +129,8 @@ class TasteModel:
             queries.withColumnsRenamed(as_query), offered, excluded.withColumnsRenamed(as_query), k
         )
         listed = materialize(matches.withColumnRenamed(QUERY, CUSTOMER))
-        by_buyers = self.ratings.products.withColumnRenamed(BUYERS, SCORE)
-        ranking = by_buyers.join(offered, PRODUCT, "left_semi")
-        padding = fill_lists(ranking, queries, k, excluded, listed)
-        return listed.unionByName(padding.withColumn(SCORE, F.lit(0.0)))
+        on_offer = self.ratings.products.join(offered, PRODUCT, "left_semi")
+        return pad_lists(listed, on_offer, queries, k, known=excluded)
 
 
 def _directions(vectors: DataFrame) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import BUYERS, PAIR, PRODUCT, RANK, SCORE, SIMILAR
+from basketrank.columns import PAIR, RANK, SCORE, SIMILAR
 from basketrank.models.base import LIST_LENGTH, Recommender, RecommenderModel, RecommenderParams
-from basketrank.operators.fallback import fill_lists
+from basketrank.operators.fallback import pad_lists
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.scoring import (
     CONTRIBUTORS,
     HISTORY_MEAN,
     SCORING_RULES,
-    best_candidates,
-    score_pairs,
+    Scores,
+    score_products,
     strongest_reasons,
 )
 from basketrank.operators.similarity import nearest_products
@@ -112,23 +112,45 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
     def candidates(self, customers: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
         """The personal part of each list, not filled up, with its number of ``contributors``."""
         _, history = self._audience(customers)
-        return self._in_own_names(self._candidates(history, k))
+        return self._in_own_names(self._score(history, k).best)
 
     def reasons(self, customers: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
         """Each candidate with the purchase it is mostly ``because_of``, and by what ``share``."""
         _, history = self._audience(customers)
-        reasons = strongest_reasons(self._candidates(history, k), history, self.neighbours)
+        reasons = strongest_reasons(self._score(history, k).best, history, self.neighbours)
         return self._in_own_names(reasons)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the prediction, its ``basis`` and its number of ``contributors`` to each row."""
-        keys = [self.getCustomerCol(), self.getProductCol()]
         _, history = self._audience(pairs)
-        wanted = pairs.select(keys).toDF(*PAIR)
-        scores = score_pairs(wanted, history, self.neighbours, self.getScoring())
-        scores = materialize(self._in_own_names(scores).withColumnRenamed(SCORE, "_neighbours"))
-        scored = lookup_join(pairs, scores, keys, "left").fillna({CONTRIBUTORS: 0})
+        return self._predictions(pairs, self._score(history, k=0, pairs=pairs))
 
+    def recommend_and_predict(self, pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        audience, history = self._audience(pairs)
+        scores = self._score(history, k, pairs=pairs)
+        lists = self._filled(scores, audience, k, known=history)
+        return self._in_own_names(lists), self._predictions(pairs, scores)
+
+    def _recommend(
+        self, audience: DataFrame, history: DataFrame, k: int, exclude_known: bool
+    ) -> DataFrame:
+        scores = self._score(history, k, exclude_known)
+        return self._filled(scores, audience, k, known=history if exclude_known else None)
+
+    def _score(
+        self, history: DataFrame, k: int, exclude_known: bool = True, pairs: DataFrame | None = None
+    ) -> Scores:
+        asked = None if pairs is None else pairs.select(self.getPairCols()).toDF(*PAIR)
+        return score_products(history, self.neighbours, k, self.getScoring(), exclude_known, asked)
+
+    def _filled(
+        self, scores: Scores, audience: DataFrame, k: int, known: DataFrame | None
+    ) -> DataFrame:
+        return pad_lists(scores.best.drop(CONTRIBUTORS), self.products, audience, k, known)
+
+    def _predictions(self, pairs: DataFrame, scores: Scores) -> DataFrame:
+        asked = self._in_own_names(scores.asked).withColumnRenamed(SCORE, "_neighbours")
+        scored = lookup_join(pairs, asked, self.getPairCols(), "left").fillna({CONTRIBUTORS: 0})
         if self.getScoring() == HISTORY_MEAN:
             scored, fallbacks = scored.withColumn("_unrelated", F.lit(0.0)), ["unrelated"]
         else:
@@ -136,18 +158,6 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         keep = [*pairs.columns, CONTRIBUTORS]
         return self._first_estimate(scored, ["neighbours", *fallbacks], keep)
 
-    def _recommend(
-        self, audience: DataFrame, history: DataFrame, k: int, exclude_known: bool
-    ) -> DataFrame:
-        listed = self._candidates(history, k, exclude_known).drop(CONTRIBUTORS)
-        by_buyers = self.products.select(PRODUCT, F.col(BUYERS).alias(SCORE))
-        padding = fill_lists(by_buyers, audience, k, history if exclude_known else None, listed)
-        return listed.unionByName(padding.withColumn(SCORE, F.lit(0.0)))
-
-    def _candidates(self, history: DataFrame, k: int, exclude_known: bool = True) -> DataFrame:
-        best = best_candidates(history, self.neighbours, k, self.getScoring(), exclude_known)
-        return materialize(best)
-
     def _offering(self, offers: DataFrame) -> "ItemSimilarityModel":
         offered = lookup_join(self.neighbours, offers.toDF(SIMILAR), SIMILAR, "left_semi")
-        return super()._offering(offers)._with_tables(neighbours=offered)
+        return super()._offering(offers)._with_tables(neighbours=materialize(offered))

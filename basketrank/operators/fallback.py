@@ -8,7 +8,7 @@ than their own history is long.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import CUSTOMER, PAIR, PRODUCT, RANK, SCORE
+from basketrank.columns import BUYERS, CUSTOMER, PAIR, PRODUCT, RANK, SCORE
 from basketrank.functions.numeric import fixed_point
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.limits import RANKING_HEAD, shuffle_width
@@ -24,6 +24,15 @@ def best_first(score: str = SCORE) -> list[Column]:
     return [fixed_point(F.col(score)).desc(), F.col(PRODUCT)]
 
 
+def pad_lists(
+    listed: DataFrame, products: DataFrame, customers: DataFrame, k: int, known: DataFrame | None
+) -> DataFrame:
+    """The ``listed`` rows, followed at score 0 by the ``products`` with most ``buyers``."""
+    by_buyers = products.select(PRODUCT, F.col(BUYERS).alias(SCORE))
+    padding = fill_lists(by_buyers, customers, k, known, listed)
+    return listed.unionByName(padding.withColumn(SCORE, F.lit(0.0)))
+
+
 def fill_lists(
     ranking: DataFrame,
     customers: DataFrame,

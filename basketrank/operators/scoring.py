@@ -10,14 +10,17 @@ customer's value for it. The two rules differ in what they divide the sum by.
     By the sum of the similarities, which estimates the value itself.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import CUSTOMER, PAIR, PRODUCT, RANK, SIMILAR, SIMILARITY, SUPPORT, VALUE
+from basketrank.columns import CUSTOMER, PAIR, PRODUCT, RANK, SCORE, SIMILAR, SIMILARITY, VALUE
 from basketrank.functions.numeric import UNIT, Numbers, fixed_point, magnitude, ratio
-from basketrank.plans.cells import COLUMN, KEY, ROW, ROW_SIZE, CellRule, X, Y
+from basketrank.plans.cells import COLUMN, KEY, ROW, ROW_SIZE, WANTED_RANK, CellRule, X, Y
 from basketrank.plans.joins import lookup_join, tiled_join
-from basketrank.plans.sparse_product import top_cells, wanted_cells
+from basketrank.plans.scratch import materialize
+from basketrank.plans.sparse_product import top_cells
 
 CONTRIBUTORS = "contributors"
 HISTORY_MEAN, WEIGHTED_AVG = "history_mean", "weighted_avg"
@@ -40,29 +43,38 @@ SCORING_RULES = {
     ),
 }
 
-_CELL_NAMES = {ROW: CUSTOMER, COLUMN: PRODUCT, SUPPORT: CONTRIBUTORS}
 
+class Scores(NamedTuple):
+    """Scored pairs, each with its ``score`` and its number of ``contributors``."""
+
+    best: DataFrame
+    asked: DataFrame
 
-def best_candidates(
+
+def score_products(
     history: DataFrame,
     neighbours: DataFrame,
     k: int,
     scoring: str = HISTORY_MEAN,
     exclude_known: bool = True,
-) -> DataFrame:
-    """Each customer's ``k`` best products, with ``score``, ``contributors`` and ``rank``."""
-    left, right = _matrices(history, neighbours)
-    cells = top_cells(left, right, SCORING_RULES[scoring], k, KEY if exclude_known else None)
-    return cells.withColumnsRenamed(_CELL_NAMES)
+    pairs: DataFrame | None = None,
+) -> Scores:
+    """In one pass, each customer's ``k`` best products, ranked, and the asked ``pairs``.
 
-
-def score_pairs(
-    pairs: DataFrame, history: DataFrame, neighbours: DataFrame, scoring: str = HISTORY_MEAN
-) -> DataFrame:
-    """``score`` and ``contributors`` of each distinct pair that any purchase contributes to."""
-    wanted = pairs.select(PAIR).toDF(ROW, COLUMN)
-    cells = wanted_cells(*_matrices(history, neighbours), SCORING_RULES[scoring], wanted)
-    return cells.withColumnsRenamed(_CELL_NAMES)
+    A pair that no purchase contributes to has no row.
+    """
+    wanted = None if pairs is None else materialize(pairs.select(PAIR).distinct()).toDF(ROW, COLUMN)
+    cells = top_cells(
+        history.select(CUSTOMER, PRODUCT, VALUE).toDF(ROW, KEY, X),
+        neighbours.select(PRODUCT, SIMILAR, SIMILARITY).toDF(KEY, COLUMN, Y),
+        SCORING_RULES[scoring],
+        k,
+        exclude=KEY if exclude_known else None,
+        wanted=wanted,
+    )
+    scores = materialize(cells.toDF(*PAIR, SCORE, CONTRIBUTORS, RANK))
+    was_asked = F.col(RANK) == WANTED_RANK
+    return Scores(scores.where(~was_asked), scores.where(was_asked).drop(RANK))
 
 
 def strongest_reasons(
@@ -85,10 +97,3 @@ def strongest_reasons(
             F.count("*").alias(CONTRIBUTORS),
         )
     )
-
-
-def _matrices(history: DataFrame, neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        history.select(CUSTOMER, PRODUCT, VALUE).toDF(ROW, KEY, X),
-        neighbours.select(PRODUCT, SIMILAR, SIMILARITY).toDF(KEY, COLUMN, Y),
-    )

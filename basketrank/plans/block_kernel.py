@@ -7,7 +7,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from basketrank.columns import RANK, SCORE, SUPPORT
-from basketrank.plans.cells import COLUMN, KEY, MARK, ROW, ROW_SIZE, CellRule, Selection, X, Y
+from basketrank.plans.cells import (
+    COLUMN,
+    EXCLUDED,
+    KEY,
+    ROW,
+    ROW_SIZE,
+    WANTED,
+    WANTED_RANK,
+    CellRule,
+    X,
+    Y,
+)
 
 # Rows are multiplied in batches of about this many terms, which fit the processor's cache.
 _BATCH_TERMS = 1 << 16
@@ -17,7 +28,8 @@ class Block:
     """Whole rows of the left matrix, with the lists of the right matrix that they refer to.
 
     ``lists`` has one row per key, and in each other column a list with a value per entry. Ids
-    become positions in their sorted order, so that a smaller position is a smaller id.
+    become positions in their sorted order, so that a smaller position is a smaller id. A cell is
+    numbered ``row * width + column``.
     """
 
     def __init__(self, left: pa.Table, lists: pa.Table):
@@ -28,12 +40,11 @@ class Block:
         self.width = len(self.column_ids)
         self.y = _numbers(right[Y])
 
-        self.row_attributes = _attributes(left.drop_columns([ROW, KEY, X, MARK]), row)
+        self.row_attributes = _attributes(left.drop_columns([ROW, KEY, X, EXCLUDED, WANTED]), row)
         self.row_attributes[ROW_SIZE] = np.bincount(row, _numbers(left[KEY].is_valid()))
         self.column_attributes = _attributes(right.drop_columns([COLUMN, Y]), self.column)
-
-        mark = _positions(left[MARK], self.column_ids)
-        self.marked = np.sort((row * self.width + mark)[mark >= 0])
+        self.excluded = self._cells_named(row, left[EXCLUDED])
+        self.wanted = self._cells_named(row, left[WANTED])
 
         # Taking a row's entries in key order makes floating-point sums repeatable.
         key_ids, list_key = _encode(lists[KEY])
@@ -45,28 +56,33 @@ class Block:
         self.row, self.x = row[used], _numbers(left[X])[used]
         self.list_start, self.list_length = _starts(lengths)[own_list], lengths[own_list]
 
-    def multiply(self, rule: CellRule, selection: Selection) -> Iterator[pa.RecordBatch]:
-        """The selected cells as ``row, column, score, support, rank``."""
+    def multiply(self, rule: CellRule, k: int | None) -> Iterator[pa.RecordBatch]:
+        """Each row's ``k`` best cells, and the wanted ones."""
         for entries in self._batches():
             row, column, sums = self._sum_terms(entries, rule)
             sums |= {name: values[row] for name, values in self.row_attributes.items()}
             sums |= {name: values[column] for name, values in self.column_attributes.items()}
             score, support = rule.evaluate(sums)
 
-            marked = self._is_marked(row * self.width + column)
-            allowed = np.flatnonzero(~np.isnan(score) & (marked == selection.marked))
-            best, rank = _best_per_row(row[allowed], rule.comparable(score[allowed]), selection.k)
-            kept = allowed[best]
+            cell, scored = row * self.width + column, ~np.isnan(score)
+            allowed = np.flatnonzero(scored & ~_among(cell, self.excluded))
+            wanted = np.flatnonzero(scored & _among(cell, self.wanted))
+            best, rank = _best_per_row(row[allowed], rule.comparable(score[allowed]), k)
+            kept = np.append(allowed[best], wanted)
             yield pa.record_batch(
                 {
                     ROW: self.row_ids.take(row[kept]),
                     COLUMN: self.column_ids.take(column[kept]),
                     SCORE: score[kept],
                     SUPPORT: support[kept].astype(np.int64),
-                    RANK: rank.astype(np.int32),
+                    RANK: np.append(rank, np.full(len(wanted), WANTED_RANK)).astype(np.int32),
                 }
             )
 
+    def _cells_named(self, row: np.ndarray, column_ids: pa.ChunkedArray) -> np.ndarray:
+        column = _positions(column_ids, self.column_ids)
+        return np.sort((row * self.width + column)[column >= 0])
+
     def _batches(self) -> Iterator[slice]:
         """Runs of left entries that hold whole rows."""
         row_starts, _ = _runs(self.row)
@@ -94,14 +110,6 @@ class Block:
         local_row, column = np.divmod(cell[starts], self.width)
         return rows[local_row], column, sums | {SUPPORT: sizes.astype(np.float64)}
 
-    def _is_marked(self, cell: np.ndarray) -> np.ndarray:
-        first, last = np.searchsorted(self.marked, [cell[0], cell[-1] + 1])
-        marks = self.marked[first:last]
-        place = np.searchsorted(cell, marks)
-        flags = np.zeros(len(cell), dtype=bool)
-        flags[place[cell[place] == marks]] = True
-        return flags
-
 
 def _best_per_row(row: np.ndarray, score: np.ndarray, k: int | None) -> tuple[np.ndarray, ...]:
     """Where each row's ``k`` highest scores are, and their ranks. Ties keep their given order."""
@@ -109,13 +117,22 @@ def _best_per_row(row: np.ndarray, score: np.ndarray, k: int | None) -> tuple[np
     starts, sizes = _runs(row)
     bar = np.full(len(starts), -np.inf)
     for n in np.flatnonzero(sizes > k):
-        bar[n] = np.partition(score[starts[n] : starts[n] + sizes[n]], -k)[-k]
+        bar[n] = np.partition(score[starts[n] : starts[n] + sizes[n]], -k)[-k] if k else np.inf
     contenders = np.flatnonzero(score >= np.repeat(bar, sizes))
     ordered = contenders[np.lexsort((-score[contenders], row[contenders]))]
     rank = np.arange(1, len(ordered) + 1) - np.repeat(*_runs(row[ordered]))
     return ordered[rank <= k], rank[rank <= k]
 
 
+def _among(cells: np.ndarray, named: np.ndarray) -> np.ndarray:
+    """Which of the cells are named. Both are ascending, which is quicker than ``np.isin``."""
+    first, last = np.searchsorted(named, [cells[0], cells[-1] + 1])
+    place = np.searchsorted(cells, named[first:last])
+    flags = np.zeros(len(cells), dtype=bool)
+    flags[place[cells[place] == named[first:last]]] = True
+    return flags
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
     is_start = np.ones(len(values), dtype=bool)

@@ -14,8 +14,10 @@ from basketrank.functions.numeric import Numbers, fixed_point
 ROW, KEY, COLUMN = "row", "key", "column"
 X, Y = "x", "y"
 
-# In the left table, names a column of the product: the cell (row, mark) is marked.
-MARK = "mark"
+# Beside a row in the left table, these name a column of the product: the cell is to be left out of
+# the ranking, or to be returned whatever its rank. A wanted cell comes back with the rank below.
+EXCLUDED, WANTED = "excluded", "wanted"
+WANTED_RANK = 0
 
 # An attribute that every row has: its number of entries in the left matrix.
 ROW_SIZE = "row_size"
@@ -49,15 +51,3 @@ class CellRule:
     def comparable(self, score: Numbers) -> Numbers:
         """The value by which scores are ranked."""
         return score if self.decimals is None else fixed_point(score, self.decimals)
-
-
-@dataclass(frozen=True)
-class Selection:
-    """Which scored cells are returned.
-
-    :param k: how many of each row's best cells, or all of them if ``None``.
-    :param marked: choose among the marked cells, rather than among the others.
-    """
-
-    k: int | None
-    marked: bool = False

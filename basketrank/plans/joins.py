@@ -3,6 +3,9 @@
 Adaptive execution splits a join partition by the size of its input. It cannot see a small input
 that multiplies, such as one long history joined with itself, and it leaves a join alone whose side
 comes straight from an aggregate. These joins measure their keys and split the hot ones.
+
+A hot key's matches form a rectangle, left rows by right rows, which is cut into tiles. Each row
+picks a strip of its own side by hash and is copied along it, so two rows meet in exactly one tile.
 """
 
 from collections.abc import Sequence
@@ -10,68 +13,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.functions.hashing import bucket
+from basketrank.functions.hashing import DEFAULT_SEED, bucket
 from basketrank.plans.limits import TILE_ROWS, cores, estimated_bytes, fits_broadcast, shuffle_width
+from basketrank.plans.scratch import materialize
+
+# On a row, the strips that make up its tile. In a table of hot keys, how many strips there are.
+_LEFT, _RIGHT = TILE = ("_left_strip", "_right_strip")
+_HOT_KEY = "_hot_key"
 
-# Bounds the broadcast list of hot keys. A key beyond it is joined whole, and produces less than
+# Bounds the broadcast table of hot keys. A key beyond it is joined whole, and produces less than
 # one part in this many of the result.
 _MAX_HOT_KEYS = 50_000
 
+# Facts are sampled at a rate that shows a key this many times for each tile it fills.
+_SIGHTINGS_PER_TILE = 50
+
 # Input bytes per partition of a join that multiplies its rows.
 _PARTITION_BYTES = 1 << 20
 
-_LEFT, _RIGHT = TILE = ("_left_strip", "_right_strip")
-
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join possibly skewed ``facts`` with a table that has few rows per key.
 
-    The table is broadcast if its size allows, and otherwise the hot keys are split.
+    The table is broadcast if its size allows. Otherwise a sample of the facts' keys shows which
+    ones to split; the sample shapes the plan only, and every row is joined.
+
+    :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how!r} join")
     keys = _as_list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return tiled_join(facts, table, keys, how)
 
+    tile_rows = TILE_ROWS.of(facts)
+    rate = min(1.0, _SIGHTINGS_PER_TILE / tile_rows)
+    sightings = facts.select(keys).sample(rate, seed=DEFAULT_SEED).groupBy(keys).count()
+    strips = F.least(F.ceil(F.col("count") / rate / tile_rows), F.lit(4 * shuffle_width(facts)))
+    hot = materialize(_hot_keys(sightings, keys, strips, F.lit(1)))
+    if not hot.count():
+        return facts.join(table, keys, how)
+    return _join_tiles(*_spread_both(facts, table, hot, keys), keys, how)
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which a key with many matches is shared among many tasks.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Both sides are read twice.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"Cannot tile a {how!r} join")
+def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice."""
     keys = _as_list(on)
-    left, right = tile(left, right, keys, TILE_ROWS.of(left), split_right=how == "inner")
-    return left.join(right.hint("merge"), [*keys, *TILE], how).drop(*TILE)
-
-
-def tile(
-    left: DataFrame, right: DataFrame, keys: list[str], size: int, split_right: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables partitioned by the keys and the ``TILE`` columns, about ``size`` matches a tile.
-
-    A hot key's matches form a rectangle, left rows by right rows, which is cut into tiles. Each
-    row picks its own strip by hash and is copied along it, so two rows meet in exactly one tile.
-    """
-    hot = _hot_keys(left, right, keys, size, split_right)
-    # An explicit count keeps adaptive execution from merging partitions that are small on input.
-    wanted = (estimated_bytes(left) + estimated_bytes(right)) // _PARTITION_BYTES
-    partitions = min(max(wanted, cores(left)), shuffle_width(left))
-    return (
-        _spread(left, hot, keys, own=_LEFT, other=_RIGHT).repartition(partitions, *keys, *TILE),
-        _spread(right, hot, keys, own=_RIGHT, other=_LEFT).repartition(partitions, *keys, *TILE),
-    )
+    return _join_tiles(*tile(left, right, keys, TILE_ROWS.of(left)), keys, "inner")
 
 
 def pairs_within(rows: DataFrame, group: str | Sequence[str], member: str) -> DataFrame:
     """Each unordered pair of a group's members once, the smaller member first.
 
-    Every column but the group's appears twice, with the suffixes ``_a`` and ``_b``.
+    Every column but the group's appears twice, with the suffixes ``_a`` and ``_b``. This is for
+    groups that were pruned beforehand, or whose pairs are themselves the result.
     """
     keys = _as_list(group)
     others = [name for name in rows.columns if name not in keys]
@@ -80,44 +77,54 @@ def pairs_within(rows: DataFrame, group: str | Sequence[str], member: str) -> Da
     return tiled_join(first, second, keys).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int, split_right: bool
-) -> DataFrame:
-    """The keys that overflow a tile, each with the number of strips on either side."""
-    key = F.struct(*keys).alias("_hot_key")
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").cast("double").alias("_n_left"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).cast("double").alias("_n_right"),
+def tile(
+    left: DataFrame, right: DataFrame, keys: list[str], size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, partitioned by the keys and the ``TILE`` columns into about ``size`` matches."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
     )
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
-
-    def strips(own: Column, other: Column) -> Column:
-        return F.ceil(own / F.greatest(F.lit(tile_rows**0.5), tile_rows / other)).cast("int")
-
-    return (
-        sizes.where(n_left * n_right > tile_rows)
-        .orderBy((n_left * n_right).desc(), *keys)
-        .limit(_MAX_HOT_KEYS)
-        .select(
-            key,
-            strips(n_left, n_right).alias(_LEFT),
-            (strips(n_right, n_left) if split_right else F.lit(1)).alias(_RIGHT),
-        )
+    sizes = sides.groupBy(keys).agg(
+        F.greatest(F.count_if("_is_left"), F.lit(1)).alias("_n_left"),
+        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_n_right"),
     )
 
+    def strips(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.lit(size**0.5), size / F.col(other)))
 
-def _spread(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Put each row in one strip of its own side, with a copy for every strip of the other."""
-    key = F.struct(*keys).cast(hot.schema["_hot_key"].dataType)
-    sized = rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
-    return sized.select(
-        *rows.columns,
-        F.coalesce(bucket(rows.columns, F.col(own)), F.lit(0)).alias(own),
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other) - 1, F.lit(0)))).alias(other),
-    )
+    hot = _hot_keys(sizes, keys, strips("_n_left", "_n_right"), strips("_n_right", "_n_left"))
+    return _spread_both(left, right, hot, keys)
+
+
+def _hot_keys(sizes: DataFrame, keys: list[str], left: Column, right: Column) -> DataFrame:
+    """The keys that need more than one tile, each with its numbers of strips."""
+    strips = sizes.select(F.struct(keys), left.cast("int"), right.cast("int")).toDF(_HOT_KEY, *TILE)
+    tiles = F.col(_LEFT).cast("long") * F.col(_RIGHT)
+    return strips.where(tiles > 1).orderBy(tiles.desc(), _HOT_KEY).limit(_MAX_HOT_KEYS)
+
+
+def _spread_both(
+    left: DataFrame, right: DataFrame, hot: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    # An explicit count keeps adaptive execution from merging partitions that are small on input.
+    wanted = (estimated_bytes(left) + estimated_bytes(right)) // _PARTITION_BYTES
+    partitions = min(max(wanted, cores(left)), shuffle_width(left))
+    is_hot = F.struct(keys).cast(hot.schema[_HOT_KEY].dataType) == F.col(_HOT_KEY)
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(F.broadcast(hot), is_hot, "left").fillna(dict.fromkeys(TILE, 1))
+        return sized.select(
+            *rows.columns,
+            bucket(rows.columns, F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        ).repartition(partitions, *keys, *TILE)
+
+    return spread(left, _LEFT, _RIGHT), spread(right, _RIGHT, _LEFT)
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # Size estimates do not count the copies, so they must not lead to a broadcast.
+    return left.join(right.hint("merge"), [*keys, *TILE], how).drop(*TILE)
 
 
 def _as_list(names: str | Sequence[str]) -> list[str]:

@@ -24,7 +24,18 @@ from pyspark.sql.types import StructType
 from basketrank.columns import RANK, SCORE, SUPPORT
 from basketrank.functions.hashing import bucket
 from basketrank.plans.block_kernel import Block
-from basketrank.plans.cells import COLUMN, KEY, MARK, ROW, ROW_SIZE, CellRule, Selection, X, Y
+from basketrank.plans.cells import (
+    COLUMN,
+    EXCLUDED,
+    KEY,
+    ROW,
+    ROW_SIZE,
+    WANTED,
+    WANTED_RANK,
+    CellRule,
+    X,
+    Y,
+)
 from basketrank.plans.joins import lookup_join, tiled_join
 from basketrank.plans.limits import BLOCK_ENTRIES, cores, shuffle_width
 from basketrank.plans.ranking import top_per_group
@@ -40,40 +51,49 @@ _HEAVY_SHARE = 0.25
 
 
 def top_cells(
-    left: DataFrame, right: DataFrame, rule: CellRule, k: int | None, exclude: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    rule: CellRule,
+    k: int | None,
+    exclude: str | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Each row's ``k`` best cells as ``row, column, score, support, rank``.
 
     Ties go to the smaller column. With ``k=None`` all scored cells are returned, without a rank.
-    ``exclude`` names a column of ``left`` whose values a row may not have as its columns.
-    """
-    mark = F.col(exclude) if exclude else F.lit(None)
-    marked = left.withColumn(MARK, mark.cast(right.schema[COLUMN].dataType))
-    return _multiply(marked, right, rule, Selection(k))
-
-
-def wanted_cells(left: DataFrame, right: DataFrame, rule: CellRule, wanted: DataFrame) -> DataFrame:
-    """Those cells of ``wanted(row, column)`` that have a score: ``row, column, score, support``."""
-    marks = wanted.select(ROW, F.col(COLUMN).cast(right.schema[COLUMN].dataType).alias(MARK))
-    marked = left.unionByName(materialize(marks.dropna().distinct()), allowMissingColumns=True)
-    return _multiply(marked, right, rule, Selection(k=None, marked=True))
 
+    :param exclude: a column of ``left`` whose values a row may not have among its best columns.
+    :param wanted: distinct ``row, column`` cells. Those with a score are added with rank 0,
+        whether or not they are among the best as well.
+    """
+    column_type = right.schema[COLUMN].dataType
+    nothing = F.lit(None).cast(column_type)
+    excluded = F.col(exclude).cast(column_type) if exclude else nothing
+    left = left.withColumns({EXCLUDED: excluded, WANTED: nothing})
+    if wanted is not None:
+        wishes = wanted.select(ROW, F.col(COLUMN).cast(column_type).alias(WANTED)).dropna()
+        left = left.unionByName(wishes, allowMissingColumns=True)
 
-def _multiply(left: DataFrame, right: DataFrame, rule: CellRule, selection: Selection) -> DataFrame:
     capacity = BLOCK_ENTRIES.of(left)
     n_left, n_right = _count_both(left, right)
-    if max(n_left, n_right) > capacity:
-        return _multiply_large(left, right, rule, selection, right_fits=n_right <= capacity)
+    if not n_left or not n_right:
+        cells = _multiply_small(left, right, rule, k).limit(0)
+    elif max(n_left, n_right) <= capacity:
+        cells = _multiply_small(left, right, rule, k)
+    else:
+        cells = _multiply_large(left, right, rule, k, right_fits=n_right <= capacity)
+    return cells.drop(RANK) if k is None else cells
 
-    # No row can overflow a block, and sending every list costs less than finding those needed.
+
+def _multiply_small(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -> DataFrame:
+    """No row can overflow a block, and sending every list costs less than finding those needed."""
     blocks = min(cores(left), _MAX_COPIES)
-    lists = _lists(right).withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    left = left.withColumn(_BLOCK, bucket([ROW], blocks))
-    return _by_blocks(left, lists, blocks, rule, selection)
+    lists = _lists(right, blocks).withColumn(_BLOCK, F.explode(F.lit(list(range(blocks)))))
+    return _by_blocks(left.withColumn(_BLOCK, bucket([ROW], blocks)), lists, blocks, rule, k)
 
 
 def _multiply_large(
-    left: DataFrame, right: DataFrame, rule: CellRule, selection: Selection, right_fits: bool
+    left: DataFrame, right: DataFrame, rule: CellRule, k: int | None, right_fits: bool
 ) -> DataFrame:
     """Weigh the rows, then send the light ones through blocks and the heavy ones through a join.
 
@@ -87,7 +107,7 @@ def _multiply_large(
     else:
         lengths = materialize(right.groupBy(KEY).agg(F.count("*").alias(_LOAD)))
         weighed = lookup_join(left, lengths, KEY, "left").fillna({_LOAD: 1})
-        shippable = lookup_join(right, lengths.where(is_heavy), KEY, "left_anti")
+        shippable = lookup_join(right, materialize(lengths.where(is_heavy)), KEY, "left_anti")
     loads = materialize(
         weighed.groupBy(ROW).agg(F.sum(_LOAD).alias(_LOAD), F.count(KEY).alias(ROW_SIZE))
     )
@@ -96,24 +116,26 @@ def _multiply_large(
     ).first()
     heavy_rows = materialize(loads.where(is_heavy).drop(_LOAD))
 
-    blocks = max(ceil((light_load or 0) / capacity), cores(left))
+    blocks = max(ceil((light_load or 0) / capacity), min(cores(left), _MAX_COPIES))
     light = lookup_join(left, heavy_rows, ROW, "left_anti")
     light = light.withColumn(_BLOCK, bucket([ROW], blocks))
-    lists = _lists(shippable).hint("merge").join(light.select(KEY, _BLOCK).distinct(), KEY)
-    cells = _by_blocks(light, lists, blocks, rule, selection)
+    needs = light.select(KEY, _BLOCK).distinct()
+    lists = _lists(shippable, shuffle_width(right)).hint("merge").join(needs, KEY)
+    cells = _by_blocks(light, lists, blocks, rule, k)
     if not n_heavy:
         return cells
-    return cells.unionByName(_by_join(lookup_join(left, heavy_rows, ROW), right, rule, selection))
+    heavy = materialize(lookup_join(left, heavy_rows, ROW))
+    return cells.unionByName(_by_join(heavy, right, rule, k), allowMissingColumns=True)
 
 
 def _by_blocks(
-    left: DataFrame, lists: DataFrame, blocks: int, rule: CellRule, selection: Selection
+    left: DataFrame, lists: DataFrame, blocks: int, rule: CellRule, k: int | None
 ) -> DataFrame:
     """Bring each block's rows and lists together and multiply them in one task."""
     schema = (
         StructType()
         .add(ROW, left.schema[ROW].dataType)
-        .add(COLUMN, left.schema[MARK].dataType)
+        .add(COLUMN, left.schema[WANTED].dataType)
         .add(SCORE, "double")
         .add(SUPPORT, "long")
         .add(RANK, "integer")
@@ -124,42 +146,45 @@ def _by_blocks(
         if not rows.num_rows or not needed.num_rows:
             return arrow_schema.empty_table()
         block = Block(rows.drop_columns(_BLOCK), needed.drop_columns(_BLOCK))
-        cells = pa.Table.from_batches(block.multiply(rule, selection), arrow_schema)
-        return cells.combine_chunks()
+        return pa.Table.from_batches(block.multiply(rule, k), arrow_schema).combine_chunks()
 
-    # Blocks are dealt out in turn: hashing so few numbers would leave some partitions empty.
+    # Blocks are dealt out in turn, since hashing so few numbers would leave partitions empty. The
+    # sides may share their origin, so each gets columns of its own.
     partitions = min(blocks, shuffle_width(left))
     rows, needed = (
         side.toDF(*side.columns).repartitionById(partitions, _BLOCK).groupBy(_BLOCK)
         for side in (left, lists)
     )
-    cells = rows.cogroup(needed).applyInArrow(multiply, schema)
-    return cells.drop(RANK) if selection.k is None else cells
+    return rows.cogroup(needed).applyInArrow(multiply, schema)
 
 
-def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, selection: Selection) -> DataFrame:
+def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -> DataFrame:
     """The same product as a join and an aggregate, which no row is too heavy for."""
-    terms = tiled_join(left.drop(MARK), right, KEY)
+    terms = tiled_join(left.drop(EXCLUDED, WANTED), right, KEY)
     sums = terms.groupBy(*terms.drop(KEY, X, Y).columns).agg(
         F.count("*").cast("double").alias(SUPPORT),
         *(F.sum(term(F.col(X), F.col(Y))).alias(name) for name, term in rule.terms.items()),
     )
     score, support = rule.evaluate({name: F.col(name) for name in sums.columns})
-    scored = sums.select(ROW, COLUMN, score.alias(SCORE), support.cast("long").alias(SUPPORT))
-    marks = left.select(ROW, F.col(MARK).alias(COLUMN)).distinct()
-    cells = scored.where(F.col(SCORE).isNotNull()).join(
-        marks, [ROW, COLUMN], "left_semi" if selection.marked else "left_anti"
-    )
-    if selection.k is None:
-        return cells
-    return top_per_group(cells, [ROW], [rule.comparable(F.col(SCORE)).desc(), COLUMN], selection.k)
+    cells = sums.select(ROW, COLUMN, score.alias(SCORE), support.cast("long").alias(SUPPORT))
+
+    def named_in(name: str, how: str) -> DataFrame:
+        named = left.select(ROW, F.col(name).alias(COLUMN)).distinct()
+        return cells.dropna(subset=SCORE).join(named, [ROW, COLUMN], how)
+
+    best = named_in(EXCLUDED, "left_anti")
+    if k is not None:
+        best = top_per_group(best, [ROW], [rule.comparable(F.col(SCORE)).desc(), COLUMN], k)
+    wanted = named_in(WANTED, "left_semi").withColumn(RANK, F.lit(WANTED_RANK))
+    return wanted.unionByName(best, allowMissingColumns=True)
 
 
-def _lists(right: DataFrame) -> DataFrame:
+def _lists(right: DataFrame, partitions: int) -> DataFrame:
     """One row per key with its entries. Callers make sure that each list fits a block."""
     names = right.drop(KEY).columns
-    grouped = right.repartition(KEY).groupBy(KEY).agg(F.collect_list(F.struct(names)).alias("all"))
-    return grouped.select(KEY, *(F.col("all")[name].alias(name) for name in names))
+    by_key = right.repartition(partitions, KEY).groupBy(KEY)
+    lists = by_key.agg(F.collect_list(F.struct(names)).alias("entries"))
+    return lists.select(KEY, *(F.col("entries")[name].alias(name) for name in names))
 
 
 def _count_both(left: DataFrame, right: DataFrame) -> tuple[int, int]:

@@ -21,9 +21,26 @@ def sides(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_tiled_join_equals_a_plain_one(sides, how):
+def test_a_lookup_with_split_keys_equals_a_plain_join(sides, how):
     left, right = sides
-    assert rows(tiled_join(left, right, "key", how)) == rows(left.join(right, "key", how))
+    assert rows(lookup_join(left, right, "key", how)) == rows(left.join(right, "key", how))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_tiled_join_equals_a_plain_one(sides):
+    left, right = sides
+    assert rows(tiled_join(left, right, "key")) == rows(left.join(right, "key"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_key_with_a_third_of_the_facts_is_spread_over_all_tasks(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    facts, lookup = spark.range(9_000).select(key, "id"), spark.range(9_000).toDF("key")
+    joined = lookup_join(facts, lookup, "key", "left")
+    per_task = [n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 9_000
+    assert max(per_task) < 9_000 / 5
 
 
 def test_no_tile_holds_much_of_a_hot_key(spark):

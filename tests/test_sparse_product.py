@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from basketrank.functions.numeric import keep_if
 from basketrank.plans import block_kernel, limits
-from basketrank.plans.cells import CellRule, Selection
-from basketrank.plans.sparse_product import top_cells, wanted_cells
+from basketrank.plans.cells import CellRule
+from basketrank.plans.sparse_product import top_cells
 from tests.support import rows, table
 
 # Uses a sum, the row size and a missing score.
@@ -22,37 +22,45 @@ RULE = CellRule(
 )
 
 
-def brute_force(left, right, k, allowed):
+def brute_force(left, right, k, wanted):
+    """The best cells that are not entries of ``left`` themselves, and the wanted ones at rank 0."""
     sizes, terms = Counter(row for row, _ in left), defaultdict(list)
     for (row, key), x in left.items():
         for (other, column), y in right.items():
-            if key == other and allowed(row, column):
+            if key == other:
                 terms[row, column].append(x * y)
     ranks, cells = Counter(), []
     for (row, column), values in sorted(terms.items(), key=lambda cell: (-sum(cell[1]), cell[0])):
-        if sum(values) and (k is None or ranks[row] < k):
+        cell = (row, column, sum(values) / sizes[row], len(values))
+        if sum(values) and (row, column) in wanted:
+            cells.append((*cell, 0))
+        if sum(values) and (row, column) not in left and (k is None or ranks[row] < k):
             ranks[row] += 1
-            cells.append((row, column, sum(values) / sizes[row], len(values), ranks[row]))
+            cells.append((*cell, ranks[row]))
     return sorted(cells)
 
 
-ids = st.integers(-3, 6)
-matrices = st.dictionaries(st.tuples(ids, ids), st.integers(-2, 3).map(float), min_size=1)
+places = st.tuples(st.integers(-3, 6), st.integers(-3, 6))
+matrices = st.dictionaries(places, st.integers(-2, 3).map(float), min_size=1)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(matrices, matrices, st.sampled_from([None, 1, 3]), st.booleans(), st.integers(1, 40))
-def test_a_block_keeps_exactly_the_selected_cells(left, right, k, marked, batch_terms):
-    entries = [{"row": row, "key": key, "x": x, "mark": key} for (row, key), x in left.items()]
+@given(matrices, matrices, st.sampled_from([None, 0, 1, 3]), st.sets(places), st.integers(1, 40))
+def test_a_block_keeps_exactly_the_chosen_cells(left, right, k, wanted, batch_terms):
+    entries = [(row, key, x, key, None) for (row, key), x in left.items()]
+    entries += [(row, None, None, None, column) for row, column in {*wanted, (99, 99)}]
+    names = ["row", "key", "x", "excluded", "wanted"]
     lists = {key: {"key": key, "column": [], "y": []} for key, _ in right}
     for (key, column), y in right.items():
         lists[key]["column"].append(column)
         lists[key]["y"].append(y)
-    block = block_kernel.Block(*map(pa.Table.from_pylist, (entries, list(lists.values()))))
+    block = block_kernel.Block(
+        pa.table(list(zip(*entries)), names), pa.Table.from_pylist(list(lists.values()))
+    )
     with mock.patch.object(block_kernel, "_BATCH_TERMS", batch_terms):
-        batches = list(block.multiply(RULE, Selection(k, marked)))
+        batches = list(block.multiply(RULE, k))
     cells = sorted(tuple(cell.values()) for batch in batches for cell in batch.to_pylist())
-    assert cells == brute_force(left, right, k, lambda *cell: (cell in left) == marked)
+    assert cells == brute_force(left, right, k, wanted)
 
 
 def skewed_matrix(seed, entries):
@@ -77,10 +85,8 @@ def test_every_route_gives_the_same_cells(spark, configure, capacity, right_entr
         table(spark, [(*at, x) for at, x in left.items()], "row long, key long, x double"),
         table(spark, [(*at, y) for at, y in right.items()], "key long, column long, y double"),
     )
-    best = top_cells(*frames, RULE, k=3, exclude="key")
-    assert rows(best) == brute_force(left, right, 3, lambda *cell: cell not in left)
-
-    wanted = [*skewed_matrix(3, 200), (0, 0), (99, 0), (None, 0), (0, None)]
-    found = wanted_cells(*frames, RULE, table(spark, wanted, "row long, column long"))
-    expected = brute_force(left, right, None, lambda *cell: cell in wanted)
-    assert rows(found) == [cell[:-1] for cell in expected]
+    wanted = {*skewed_matrix(3, 200), (99, 0), (None, 0), (0, None)}
+    wishes = table(spark, list(wanted), "row long, column long")
+    for k in (0, 3):
+        found = top_cells(*frames, RULE, k, exclude="key", wanted=wishes)
+        assert rows(found) == brute_force(left, right, k, wanted)
