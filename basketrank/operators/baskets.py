@@ -60,4 +60,4 @@ def spread_baskets(transactions: DataFrame, width: int, separator: str = SEPARAT
 
 def distinct_customers(rows: DataFrame) -> DataFrame:
     """Each ``customer_id`` that is not null, once."""
-    return rows.select(CUSTOMER).dropna().distinct()
+    return rows.select(CUSTOMER).where(F.col(CUSTOMER).isNotNull()).distinct()

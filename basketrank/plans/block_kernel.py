@@ -24,12 +24,24 @@ from basketrank.plans.cells import (
 _BATCH_TERMS = 1 << 16
 
 
-class Block:
+def multiply_block(left: pa.Table, lists: pa.Table, rule: CellRule, k: int | None) -> pa.Table:
+    """Each row's ``k`` best cells and the wanted ones, as ``row, column, score, support, rank``.
+
+    :param left: all entries of some rows of the left matrix.
+    :param lists: the right matrix for their keys: one row per key, with a list in each column.
+    """
+    types = [left[ROW].type, left[WANTED].type, pa.float64(), pa.int64(), pa.int32()]
+    schema = pa.schema(zip([ROW, COLUMN, SCORE, SUPPORT, RANK], types))
+    found = _Block(left, lists).multiply(rule, k) if left.num_rows and lists.num_rows else []
+    batches = [pa.record_batch(columns, schema=schema) for columns in found]
+    return pa.Table.from_batches(batches, schema).combine_chunks()
+
+
+class _Block:
     """Whole rows of the left matrix, with the lists of the right matrix that they refer to.
 
-    ``lists`` has one row per key, and in each other column a list with a value per entry. Ids
-    become positions in their sorted order, so that a smaller position is a smaller id. A cell is
-    numbered ``row * width + column``.
+    Ids become positions in their sorted order, so that a smaller position is a smaller id. A cell
+    is numbered ``row * width + column``.
     """
 
     def __init__(self, left: pa.Table, lists: pa.Table):
@@ -56,8 +68,8 @@ class Block:
         self.row, self.x = row[used], _numbers(left[X])[used]
         self.list_start, self.list_length = _starts(lengths)[own_list], lengths[own_list]
 
-    def multiply(self, rule: CellRule, k: int | None) -> Iterator[pa.RecordBatch]:
-        """Each row's ``k`` best cells, and the wanted ones."""
+    def multiply(self, rule: CellRule, k: int | None) -> Iterator[list]:
+        """The result's columns, batch by batch."""
         for entries in self._batches():
             row, column, sums = self._sum_terms(entries, rule)
             sums |= {name: values[row] for name, values in self.row_attributes.items()}
@@ -69,15 +81,9 @@ class Block:
             wanted = np.flatnonzero(scored & _among(cell, self.wanted))
             best, rank = _best_per_row(row[allowed], rule.comparable(score[allowed]), k)
             kept = np.append(allowed[best], wanted)
-            yield pa.record_batch(
-                {
-                    ROW: self.row_ids.take(row[kept]),
-                    COLUMN: self.column_ids.take(column[kept]),
-                    SCORE: score[kept],
-                    SUPPORT: support[kept].astype(np.int64),
-                    RANK: np.append(rank, np.full(len(wanted), WANTED_RANK)).astype(np.int32),
-                }
-            )
+            rank = np.append(rank, np.full(len(wanted), WANTED_RANK))
+            ids = self.row_ids.take(row[kept]), self.column_ids.take(column[kept])
+            yield [*ids, score[kept], support[kept], rank]
 
     def _cells_named(self, row: np.ndarray, column_ids: pa.ChunkedArray) -> np.ndarray:
         column = _positions(column_ids, self.column_ids)

@@ -18,12 +18,11 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketrank.columns import RANK, SCORE, SUPPORT
 from basketrank.functions.hashing import bucket
-from basketrank.plans.block_kernel import Block
+from basketrank.plans.block_kernel import multiply_block
 from basketrank.plans.cells import (
     COLUMN,
     EXCLUDED,
@@ -140,13 +139,9 @@ def _by_blocks(
         .add(SUPPORT, "long")
         .add(RANK, "integer")
     )
-    arrow_schema = to_arrow_schema(schema)
 
     def multiply(rows: pa.Table, needed: pa.Table) -> pa.Table:
-        if not rows.num_rows or not needed.num_rows:
-            return arrow_schema.empty_table()
-        block = Block(rows.drop_columns(_BLOCK), needed.drop_columns(_BLOCK))
-        return pa.Table.from_batches(block.multiply(rule, k), arrow_schema).combine_chunks()
+        return multiply_block(rows.drop_columns(_BLOCK), needed.drop_columns(_BLOCK), rule, k)
 
     # Blocks are dealt out in turn, since hashing so few numbers would leave partitions empty. The
     # sides may share their origin, so each gets columns of its own.

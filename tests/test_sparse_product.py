@@ -54,12 +54,10 @@ def test_a_block_keeps_exactly_the_chosen_cells(left, right, k, wanted, batch_te
     for (key, column), y in right.items():
         lists[key]["column"].append(column)
         lists[key]["y"].append(y)
-    block = block_kernel.Block(
-        pa.table(list(zip(*entries)), names), pa.Table.from_pylist(list(lists.values()))
-    )
+    block = pa.table(list(zip(*entries)), names), pa.Table.from_pylist(list(lists.values()))
     with mock.patch.object(block_kernel, "_BATCH_TERMS", batch_terms):
-        batches = list(block.multiply(RULE, k))
-    cells = sorted(tuple(cell.values()) for batch in batches for cell in batch.to_pylist())
+        found = block_kernel.multiply_block(*block, RULE, k)
+    cells = sorted(tuple(cell.values()) for cell in found.to_pylist())
     assert cells == brute_force(left, right, k, wanted)
 
 
