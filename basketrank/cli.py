@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from basketrank.columns import TARGETS
 from basketrank.jobs.full_run import run_from_files
 from basketrank.jobs.grid import Variant
+from basketrank.jobs.incremental import IncrementalCosine, refresh_scaled
 from basketrank.models import MODEL_NAMES
 from basketrank.models.base import LIST_LENGTH
 from basketrank.queries import all_queries
@@ -40,6 +41,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lists-from", choices=_VARIANTS, help="model for the two list exports")
     run.set_defaults(command=_run)
 
+    deliver = commands.add_parser("deliver", help="add purchases to stored counts and models")
+    deliver.add_argument("--purchases", required=True, help="Parquet with customer_id and products")
+    deliver.add_argument("--state", required=True, help="folder of the stored tables")
+    deliver.add_argument("--label", required=True, help="the delivery's name; a repeat is ignored")
+    deliver.set_defaults(command=_deliver)
+
     query = commands.add_parser("query", help="one query over a folder of shop tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with purchases.parquet and the rest")
@@ -59,6 +66,13 @@ def _run(arguments: argparse.Namespace) -> None:
     run_from_files(_session(arguments), *locations, arguments.k, lists_from)
 
 
+def _deliver(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    delivery = spark.read.parquet(arguments.purchases)
+    refresh_scaled(delivery, arguments.state, arguments.label)
+    IncrementalCosine(spark, arguments.state).apply(delivery, arguments.label)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     stores_results = "output_dir" in inspect.signature(query).parameters

@@ -2,7 +2,8 @@
 
 Every job keeps its state in a folder and never reads earlier deliveries again. A delivery has a
 label: applying the same label twice changes nothing, and a job that stopped is called again with
-the same delivery before the next one. The first delivery builds the state.
+the same delivery before the next one. The first delivery builds the state. Jobs that share a
+folder share its purchase counts, and must all be given every delivery.
 """
 
 from dataclasses import dataclass

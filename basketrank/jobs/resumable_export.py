@@ -11,13 +11,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketrank import filesystem
 from basketrank.columns import CUSTOMER, LIST
 from basketrank.functions.hashing import bucket
 from basketrank.jobs.exports import LIST_HEADER
 from basketrank.models import RecommenderModel
 from basketrank.operators.lists import join_lists
 from basketrank.plans.scratch import scratch_scope
-from basketrank.sources import filesystem
 from basketrank.sources.outputs import Outputs
 
 _PART = "part"

@@ -26,11 +26,12 @@ from basketrank.columns import (
 from basketrank.functions.hashing import DEFAULT_SEED
 from basketrank.models.base import LIST_LENGTH
 from basketrank.operators.fallback import pad_lists
+from basketrank.operators.matrix import COLUMN_INDEX, ROW_INDEX, index_cells
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import QUERY, VECTOR, best_matches, unit_length
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.limits import cores
-from basketrank.plans.ranking import number_rows, top_per_group
+from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import enable_checkpoints, materialize
 
 GROUP = "group_id"
@@ -65,14 +66,12 @@ class TasteModel:
             vector = F.array().cast("array<float>").alias(VECTOR)
             return cls(ratings, *(ratings.rows.select(name, vector) for name in PAIR))
 
-        cells, numbers = ratings.rows.withColumn(VALUE, F.log1p(VALUE)), {}
-        for name, index in ((CUSTOMER, "user"), (PRODUCT, "item")):
-            numbers[name] = number_rows(ratings.rows.select(name).distinct(), [name], "id")
-            cells = lookup_join(cells, numbers[name].withColumnRenamed("id", index), name)
-
+        cells = materialize(index_cells(ratings.rows.withColumn(VALUE, F.log1p(VALUE))))
         enable_checkpoints(counts.sparkSession)
         als = ALS(
             implicitPrefs=True,
+            userCol=ROW_INDEX,
+            itemCol=COLUMN_INDEX,
             ratingCol=VALUE,
             rank=rank,
             maxIter=iterations,
@@ -81,14 +80,14 @@ class TasteModel:
             checkpointInterval=5,
             seed=DEFAULT_SEED,
         )
-        blocks = max(cores(cells), n_ratings // _RATINGS_PER_BLOCK)
-        fitted = als.setNumBlocks(blocks).fit(materialize(cells.drop(*PAIR)))
+        fitted = als.setNumBlocks(max(cores(cells), n_ratings // _RATINGS_PER_BLOCK)).fit(cells)
 
-        def named(factors: DataFrame, name: str) -> DataFrame:
-            joined = factors.join(numbers[name], "id")
-            return materialize(joined.select(name, F.col("features").alias(VECTOR)))
+        def named(factors: DataFrame, name: str, index: str) -> DataFrame:
+            ids = cells.select(index, name).distinct()
+            return materialize(ids.join(factors.toDF(index, VECTOR), index).drop(index))
 
-        return cls(ratings, named(fitted.userFactors, CUSTOMER), named(fitted.itemFactors, PRODUCT))
+        customers = named(fitted.userFactors, CUSTOMER, ROW_INDEX)
+        return cls(ratings, customers, named(fitted.itemFactors, PRODUCT, COLUMN_INDEX))
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
         """Every customer's ``k`` best unbought products, with ``score`` and ``rank``."""

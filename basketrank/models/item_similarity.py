@@ -18,7 +18,7 @@ from basketrank.operators.scoring import (
 )
 from basketrank.operators.similarity import nearest_products
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.scratch import materialize
+from basketrank.plans.scratch import keep_only_result, materialize
 
 
 class _ItemSimilarityParams(RecommenderParams):
@@ -67,8 +67,10 @@ class ItemSimilarity(Recommender, _ItemSimilarityParams):
     """
 
     def fit_ratings(self, ratings: Ratings) -> "ItemSimilarityModel":
-        self.getScoring()
-        return self.model_from(ratings, materialize(self.find_neighbours(ratings)))
+        self._choice(self.scoring, SCORING_RULES)
+        spark = ratings.rows.sparkSession
+        neighbours = keep_only_result(spark, lambda: self.find_neighbours(ratings))
+        return self.model_from(ratings, neighbours)
 
     def find_neighbours(self, ratings: Ratings, sources: DataFrame | None = None) -> DataFrame:
         """The neighbours of all products, or of those in ``sources``."""
@@ -137,6 +139,11 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         scores = self._score(history, k, exclude_known)
         return self._filled(scores, audience, k, known=history if exclude_known else None)
 
+    def _audience(self, customers: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Scoring reads the history several times, so a selection from it is stored."""
+        audience, history = super()._audience(customers)
+        return audience, history if customers is None else materialize(history)
+
     def _score(
         self, history: DataFrame, k: int, exclude_known: bool = True, pairs: DataFrame | None = None
     ) -> Scores:

@@ -27,7 +27,12 @@ def explode_baskets(transactions: DataFrame, separator: str = SEPARATOR) -> Data
 
 def count_purchases(transactions: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """``customer_id, product_id, purchase_count``. A code twice in one basket counts twice."""
-    return explode_baskets(transactions, separator).groupBy(PAIR).agg(F.count("*").alias(COUNT))
+    return count_pairs(explode_baskets(transactions, separator))
+
+
+def count_pairs(purchases: DataFrame) -> DataFrame:
+    """Purchase counts from a table that already has one row per purchase."""
+    return purchases.groupBy(PAIR).agg(F.count("*").alias(COUNT))
 
 
 def count_order_lines(orders: DataFrame, lines: DataFrame, order_col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from basketrank.operators.ratings import Ratings
 from basketrank.operators.similarity import nearest_products
 from basketrank.operators.targets import with_dummy
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.scratch import materialize
+from basketrank.plans.scratch import keep_only_result, materialize
 
 FAMILY = "family_id"
 
@@ -51,7 +51,10 @@ def families(
     A family is named after its smallest code. An unlinked product is a family of one.
     """
     bought = Ratings.of(with_dummy(interactions), DUMMY)
-    roots = smallest_connected(strong_links(bought, min_support, min_cosine))
+    roots = keep_only_result(
+        interactions.sparkSession,
+        lambda: smallest_connected(strong_links(bought, min_support, min_cosine)),
+    )
     members = materialize(
         bought.products.join(roots.toDF(PRODUCT, FAMILY), PRODUCT, "left").select(
             PRODUCT, F.coalesce(FAMILY, PRODUCT).alias(FAMILY)

@@ -15,16 +15,17 @@ from basketrank.plans.ranking import Order, number_rows
 
 Legend = Mapping[str, str | None]
 
+ROW_INDEX, COLUMN_INDEX = "row_index", "column_index"
 MAX_WIDTH = 2_000
 
 
 def index_cells(interactions: DataFrame) -> DataFrame:
     """Add ``row_index`` and ``column_index``: customers and products numbered from 0 by id."""
     indexed = interactions
-    for name, index in ((CUSTOMER, "row_index"), (PRODUCT, "column_index")):
+    for name, index in ((CUSTOMER, ROW_INDEX), (PRODUCT, COLUMN_INDEX)):
         numbers = number_rows(interactions.select(name).distinct(), [name], index, start=0)
         indexed = lookup_join(indexed, numbers, name)
-    return indexed.select("row_index", "column_index", *interactions.columns)
+    return indexed.select(ROW_INDEX, COLUMN_INDEX, *interactions.columns)
 
 
 def legend_of_leaders(products: DataFrame, order: Order, width: int, prefix: str) -> Legend:
@@ -46,6 +47,11 @@ def legend_table(spark: SparkSession, legend: Legend) -> DataFrame:
     return spark.range(1).select(F.explode(_as_map(legend)).alias("column_name", PRODUCT))
 
 
+def blank_unlisted(rows: DataFrame, legend: Legend) -> DataFrame:
+    """Null the codes outside the legend. They then group as one, and their customers stay."""
+    return rows.withColumn(PRODUCT, F.when(F.col(PRODUCT).isin([*legend.values()]), F.col(PRODUCT)))
+
+
 def to_wide(
     interactions: DataFrame,
     value_col: str,

@@ -9,7 +9,6 @@ from basketrank.operators.baskets import POSITION, distinct_customers
 from basketrank.operators.holdout import Split
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.scratch import materialize
-from basketrank.sources.csv_files import FILE, PROBLEM, PROBLEMS
 
 
 def profile_transactions(transactions: DataFrame) -> DataFrame:
@@ -75,19 +74,3 @@ def unseen_in_training(split: Split) -> DataFrame:
     )
     all_pairs = groups.agg(F.sum("n_pairs")).first()[0]
     return groups.withColumn("share", F.col("n_pairs") / all_pairs)
-
-
-def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Per purchase file, how many records it has, how many are usable, and why the rest are not."""
-    complete = F.col(CUSTOMER).isNotNull() & F.col(BASKET).isNotNull()
-    verdict = F.coalesce(PROBLEM, F.when(complete, "usable").otherwise("incomplete"))
-    verdicts = records.select(FILE, verdict.alias("verdict")).unionByName(
-        files.select(FILE), allowMissingColumns=True
-    )
-    return verdicts.groupBy(FILE).agg(
-        F.count("verdict").alias("records"),
-        *(
-            F.count_if(F.col("verdict") == name).alias(name)
-            for name in (*PROBLEMS, "incomplete", "usable")
-        ),
-    )

@@ -7,13 +7,13 @@ executors, cuts the lineage, and tells the optimizer its real size.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketrank.sources.filesystem import resolve
+from basketrank.filesystem import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,9 +51,14 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     The table lasts until the application ends, or the enclosing :func:`scratch_scope` does.
     """
     spark = spark or frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, spark, _scratch_folder(spark))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and drop the tables that it made on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), spark, folder)
 
 
 @contextmanager
@@ -69,6 +74,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+def _store(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     """The current scope's folder, or the one that this process makes for itself."""
     if scoped := _scope.get():

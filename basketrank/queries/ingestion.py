@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketrank.jobs.ingest import load_customers, load_purchases
-from basketrank.operators.profile import audit_files
 from basketrank.plans.scratch import output_folder
 from basketrank.queries import sql
-from basketrank.sources.csv_files import lines_of_texts, purchase_records
+from basketrank.sources.csv_files import audit_files, lines_of_texts, purchase_records
 from basketrank.sources.outputs import Outputs
 from basketrank.sources.shop import Shop
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from basketrank.columns import BUYERS, COUNT, SCALED
 from basketrank.operators import matrix
+from basketrank.operators.baskets import count_pairs, explode_baskets
 from basketrank.operators.fallback import best_first
 from basketrank.operators.targets import count_ranges, with_scaled
-from basketrank.plans.scratch import output_folder
+from basketrank.plans.scratch import materialize, output_folder
 from basketrank.queries import inputs, sql
 from basketrank.sources.outputs import Outputs
 from basketrank.sources.shop import Shop
@@ -54,7 +55,8 @@ def matrix_scale_unpivot(
     featured = Shop(spark, data_dir).table("core_range").where("featured")
     legend = matrix.legend_of_list(featured, "featured")
     outputs.table("legend", matrix.legend_table(spark, legend))
-    scaled = with_scaled(inputs.stored_counts(spark, data_dir))
+    purchases = matrix.blank_unlisted(explode_baskets(inputs.purchases(spark, data_dir)), legend)
+    scaled = with_scaled(materialize(count_pairs(purchases)))
     written = outputs.table("matrix", matrix.to_wide(scaled, SCALED, legend))
     return matrix.to_long(written, SCALED, legend)
 

@@ -17,9 +17,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrank import filesystem
 from basketrank.plans.limits import estimated_bytes
 from basketrank.plans.ranking import top_per_group
-from basketrank.sources import filesystem
 
 # In the rows of an upsert, true for a key that leaves the table.
 DELETED = "_deleted"

@@ -50,7 +50,7 @@ def suggest_for_guests(purchases: DataFrame, model: ItemSimilarityModel, folder:
     def apply(arrived: DataFrame, label: str) -> None:
         different = arrived.select(BASKET).distinct()
         guests = materialize(different.withColumn(CUSTOMER, F.monotonically_increasing_id()))
-        lists = join_lists(model.with_history(count_purchases(guests)).candidates())
+        lists = join_lists(model.with_history(materialize(count_purchases(guests))).candidates())
         by_basket = materialize(guests.join(lists, CUSTOMER).select(BASKET, LIST))
         suggestions.append(lookup_join(arrived, by_basket, BASKET, "left"), label)
 

@@ -3,7 +3,7 @@
 from contextlib import AbstractContextManager
 from unittest import mock
 
-from basketrank.sources import filesystem
+from basketrank import filesystem
 
 
 class Stopped(Exception):

@@ -1,12 +1,14 @@
 import pytest
 
-from basketrank import ItemSimilarity
+from basketrank import ItemSimilarity, RecommenderModel
 from basketrank.jobs.evaluation import estimate_quality, evaluate, try_out
 from basketrank.jobs.grid import ModelGrid, Variant, best_variant, rank_models
 from basketrank.operators.holdout import Split
 from basketrank.operators.metrics import outcomes, overall_quality
-from basketrank.queries import inputs
-from tests.support import COUNTS, PAIRS, rows, table
+from basketrank.queries import inputs, sql
+from basketrank.queries.evaluation import PRECISION_RECALL_CUTOFFS_SQL, sampled_precision_recall
+from basketrank.sources.outputs import Outputs
+from tests.support import COUNTS, PAIRS, rows, sql_rows, table
 
 COMPARISON = "model string, target string, cutoff int, precision double, recall double, rmse double"
 
@@ -40,6 +42,13 @@ def test_a_sample_of_customers_estimates_the_quality_for_all(spark, data_root):
     assert estimate.recall == pytest.approx(truth.recall, abs=0.03)
 
 
+def test_a_sample_of_everyone_gives_the_exact_quality(spark, awkward_shop):
+    exact = f"SELECT precision, recall FROM ({PRECISION_RECALL_CUTOFFS_SQL}) WHERE cutoff = 10"
+    everyone = sql_rows(sql.customers_of(sql.held_out(sql.COUNTS)), awkward_shop)
+    (estimate,) = rows(sampled_precision_recall(spark, awkward_shop))
+    assert estimate == pytest.approx((len(everyone), *sql_rows(exact, awkward_shop)[0]))
+
+
 def test_precision_decides_and_names_break_ties(spark):
     figures = [
         ("popularity", "b", 10, 0.2 + 1e-12, 0.9, 0.0),
@@ -58,3 +67,10 @@ def test_precision_decides_and_names_break_ties(spark):
 def test_the_grid_refuses_an_unknown_model(spark, small_counts):
     with pytest.raises(ValueError, match="Unknown model"):
         ModelGrid.fit(spark, {"purchase_count": Split(small_counts, small_counts)}, ["jaccard"])
+
+
+def test_the_grids_models_can_be_saved_and_loaded(spark, small_counts, tmp_path):
+    grid = ModelGrid.fit(spark, {"purchase_count": Split(small_counts, small_counts)}, ["pearson"])
+    grid.save(Outputs(str(tmp_path)))
+    loaded = RecommenderModel.load(f"{tmp_path}/models/pearson/purchase_count")
+    assert rows(loaded.neighbours.select("product_id", "similar_id")) == [("A", "C"), ("C", "A")]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from basketrank import ItemSimilarity, count_purchases
+from basketrank.cli import main
 from basketrank.jobs import incremental
 from basketrank.operators.targets import scale_counts
 from tests.failures import Stopped, stop_before_commit
@@ -72,6 +73,17 @@ def test_the_refreshed_model_equals_a_refit(spark, tmp_path, deliveries, all_cou
     assert saved.neighbours.written_by("second").where("product_id IN ('X', 'Y')").isEmpty()
 
 
+def test_deliveries_from_the_command_line_count_once(spark, tmp_path, deliveries, all_counts):
+    state = str(tmp_path / "state")
+    for label, delivery in zip("ab", deliveries):
+        delivery.write.parquet(str(tmp_path / label))
+    for label in "aba":
+        main(["deliver", "--purchases", str(tmp_path / label), "--state", state, "--label", label])
+    assert rows(incremental.counts_table(spark, state).read()) == rows(all_counts)
+    assert incremental.scaled_table(spark, state).has("b")
+    assert incremental.IncrementalCosine(spark, state).neighbours.has("b")
+
+
 def test_only_new_and_changed_lists_are_written(spark, tmp_path):
     old = table(spark, [(1, "A|B"), (2, "A"), (3, "")], LISTS)
     new = table(spark, [(1, "B|A"), (3, ""), (4, "C")], LISTS)

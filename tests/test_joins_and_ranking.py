@@ -79,3 +79,8 @@ def test_rows_are_numbered_across_partitions(spark, configure):
 def test_first_rows_are_ranked_in_order(spark):
     first = first_rows(spark.range(1_000).repartition(7), [F.desc("id")], 3)
     assert rows(first) == [(997, 3), (998, 2), (999, 1)]
+
+
+def test_first_rows_of_a_shorter_table_are_ranked_without_gaps(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert rows(first_rows(spark.range(3), [F.desc("id")], 10)) == [(0, 3), (1, 2), (2, 1)]

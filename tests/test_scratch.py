@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from basketrank.plans.concurrency import run_each
-from basketrank.plans.scratch import materialize, scratch_scope, shared_folder
+from basketrank.plans.scratch import keep_only_result, materialize, scratch_scope, shared_folder
 
 
 def file_of(frame) -> Path:
@@ -32,3 +32,14 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert not any(path.exists() for path in made)
     assert kept.count() == 3
     assert file_of(kept).is_relative_to(urlparse(shared_folder(spark)).path)
+
+
+def test_a_result_outlives_the_tables_it_was_made_from(spark):
+    made = []
+
+    def compute():
+        made.append(materialize(spark.range(3)))
+        return made[0].where("id > 0")
+
+    assert keep_only_result(spark, compute).count() == 2
+    assert not file_of(made[0]).exists()
