@@ -14,7 +14,8 @@ from tests.support import TRANSACTIONS, table
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    few_partitions = {"spark.default.parallelism": "3", "spark.sql.shuffle.partitions": "3"}
+    session = local_session(settings=few_partitions)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -34,7 +34,8 @@ def test_a_tiled_join_equals_a_plain_one(sides):
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_facts_is_spread_over_all_tasks(spark, hot_key):
+def test_a_key_with_a_third_of_the_facts_is_spread_over_all_tasks(spark, configure, hot_key):
+    configure({"spark.sql.shuffle.partitions": 8})
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     facts, lookup = spark.range(9_000).select(key, "id"), spark.range(9_000).toDF("key")
     joined = lookup_join(facts, lookup, "key", "left")
