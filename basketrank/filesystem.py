@@ -15,7 +15,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Joined in the JVM, because a call per entry is slow once there are thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def mark(spark: SparkSession, location: str) -> None:

@@ -10,6 +10,7 @@ every cell that another buyer opens. At most one entry per product is deferred,
 lost are those with that one common buyer, and an entry is deferred only if they cannot matter.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -25,6 +26,8 @@ from basketrank.plans.limits import LONG_HISTORY
 from basketrank.plans.ranking import Order, top_per_group
 from basketrank.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Picks the entries whose single-buyer pairs rank behind k others, whatever the other product is.
 Outranked = Callable[[DataFrame, int], DataFrame]
 
@@ -76,6 +79,7 @@ def find(entries: DataFrame) -> LongHistories | None:
     longest = sizes.orderBy(F.desc("count"), CUSTOMER).take(_MAX_HISTORIES)
     if not longest:
         return None
+    log.info("Found long histories of %s products", [row["count"] for row in longest])
     customers = [row[CUSTOMER] for row in longest]
     return LongHistories(customers, materialize(entries.where(F.col(CUSTOMER).isin(customers))))
 

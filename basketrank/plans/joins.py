@@ -8,6 +8,7 @@ A hot key's matches form a rectangle, left rows by right rows, which is cut into
 picks a strip of its own side by hash and is copied along it, so two rows meet in exactly one tile.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from basketrank.functions.hashing import DEFAULT_SEED, bucket
 from basketrank.plans.limits import TILE_ROWS, cores, estimated_bytes, fits_broadcast, shuffle_width
 from basketrank.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # On a row, the strips that make up its tile. In a table of hot keys, how many strips there are.
 _LEFT, _RIGHT = TILE = ("_left_strip", "_right_strip")
 _HOT_KEY = "_hot_key"
@@ -53,8 +56,9 @@ def lookup_join(
     sightings = facts.select(keys).sample(rate, seed=DEFAULT_SEED).groupBy(keys).count()
     strips = F.least(F.ceil(F.col("count") / rate / tile_rows), F.lit(4 * shuffle_width(facts)))
     hot = materialize(_hot_keys(sightings, keys, strips, F.lit(1)))
-    if not hot.count():
+    if not (n_hot := hot.count()):
         return facts.join(table, keys, how)
+    log.info("Splitting %d hot keys of a join on %s", n_hot, keys)
     return _join_tiles(*_spread_both(facts, table, hot, keys), keys, how)
 
 

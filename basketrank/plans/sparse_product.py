@@ -13,6 +13,7 @@ See ``plans.cells`` for the shape of the two matrices. Both are read several tim
 be stored tables or cheap projections of them.
 """
 
+import logging
 from math import ceil
 
 import pyarrow as pa
@@ -40,6 +41,8 @@ from basketrank.plans.limits import BLOCK_ENTRIES, cores, shuffle_width
 from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _BLOCK, _LOAD = "block", "load"
 
 # A right matrix that fits one block is copied whole to at most this many.
@@ -116,6 +119,7 @@ def _multiply_large(
     heavy_rows = materialize(loads.where(is_heavy).drop(_LOAD))
 
     blocks = max(ceil((light_load or 0) / capacity), min(cores(left), _MAX_COPIES))
+    log.info("Multiplying in %d blocks; %d heavy rows go through a join", blocks, n_heavy)
     light = lookup_join(left, heavy_rows, ROW, "left_anti")
     light = light.withColumn(_BLOCK, bucket([ROW], blocks))
     needs = light.select(KEY, _BLOCK).distinct()

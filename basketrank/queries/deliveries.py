@@ -1,9 +1,11 @@
 """Bringing stored results up to date with a new delivery of purchases.
 
-Each query builds its stored state from what arrived before ``DELIVERY_START``, applies the rest as
-one delivery, and reports what that changed.
+Each query builds its stored state from what arrived before ``since``, applies the rest as one
+delivery, and reports what that changed. For further deliveries, call ``jobs.incremental`` itself.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketrank.jobs.incremental import (
@@ -22,16 +24,19 @@ from basketrank.queries import inputs, sql
 from basketrank.queries.inputs import DELIVERY_START
 from basketrank.sources.outputs import Outputs
 
-_STORED, _DELIVERY = f"before-{DELIVERY_START:%Y-%m-%d}", f"from-{DELIVERY_START:%Y-%m-%d}"
+_STORED, _DELIVERY = "stored", "delivery"
 _STORED_COUNTS_SQL = sql.counts(where=inputs.STORED_ROWS_SQL)
 
 
 def merge_purchase_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Merge the delivery into the stored interaction table instead of recounting all history."""
     folder = output_folder(spark, output_dir)
-    stored, delivery = inputs.stored_and_delivered(spark, data_dir)
+    stored, delivery = inputs.stored_and_delivered(spark, data_dir, since)
     merge_counts(stored, folder, _STORED)
     return merge_counts(delivery, folder, _DELIVERY)
 
@@ -44,11 +49,14 @@ MERGE_PURCHASE_COUNTS_SQL = f"""
 
 
 def refresh_scaled_target(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Update the stored scaled target, and return the rows that the delivery moved."""
     folder = output_folder(spark, output_dir)
-    stored, delivery = inputs.stored_and_delivered(spark, data_dir)
+    stored, delivery = inputs.stored_and_delivered(spark, data_dir, since)
     refresh_scaled(stored, folder, _STORED)
     return refresh_scaled(delivery, folder, _DELIVERY)
 
@@ -62,11 +70,14 @@ REFRESH_SCALED_TARGET_SQL = f"""
 
 
 def refresh_cosine_neighbours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Update a saved cosine model with the delivery; the neighbours equal a full refit's."""
     saved = IncrementalCosine(spark, output_folder(spark, output_dir))
-    stored, delivery = inputs.stored_and_delivered(spark, data_dir)
+    stored, delivery = inputs.stored_and_delivered(spark, data_dir, since)
     saved.apply(stored, _STORED)
     return saved.apply(delivery, _DELIVERY)
 
@@ -81,13 +92,16 @@ REFRESH_COSINE_NEIGHBOURS_SQL = sql.statement(
 
 
 def upsert_recommendation_lists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Upsert the retrained lists into the serving table, and tell whose list is new or changed."""
     folder = output_folder(spark, output_dir)
     customers = inputs.target_customers(spark, data_dir)
-    stored, _ = inputs.stored_and_delivered(spark, data_dir)
-    listed_earlier, _ = split_at(customers, "listed_at", DELIVERY_START)
+    stored, _ = inputs.stored_and_delivered(spark, data_dir, since)
+    listed_earlier, _ = split_at(customers, "listed_at", since)
 
     def lists_from(tables: tuple[DataFrame, DataFrame]) -> DataFrame:
         transactions, audience = tables
@@ -119,11 +133,14 @@ UPSERT_RECOMMENDATION_LISTS_SQL = sql.statement(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Load the cosine model saved before the delivery, and recommend from current histories."""
     location = Outputs(output_folder(spark, output_dir)).location("model")
-    stored, _ = inputs.stored_and_delivered(spark, data_dir)
+    stored, _ = inputs.stored_and_delivered(spark, data_dir, since)
     ItemSimilarity().fit(count_purchases(stored)).write().overwrite().save(location)
 
     model = ItemSimilarityModel.load(location).with_history(inputs.stored_counts(spark, data_dir))

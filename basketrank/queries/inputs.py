@@ -41,6 +41,8 @@ def holdout(spark: SparkSession, data_dir: str) -> Split:
     return separate(with_dummy(materialize(mark_holdout(counts(spark, data_dir)))))
 
 
-def stored_and_delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The transactions that arrived before ``DELIVERY_START``, and the rest."""
-    return split_at(purchases(spark, data_dir), RECEIVED_AT, DELIVERY_START)
+def stored_and_delivered(
+    spark: SparkSession, data_dir: str, since: datetime = DELIVERY_START
+) -> tuple[DataFrame, DataFrame]:
+    """The transactions that arrived before ``since``, and the rest."""
+    return split_at(purchases(spark, data_dir), RECEIVED_AT, since)

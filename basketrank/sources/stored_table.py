@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank import filesystem
-from basketrank.plans.limits import estimated_bytes
+from basketrank.plans.limits import estimated_bytes, fits_broadcast
 from basketrank.plans.ranking import top_per_group
+from basketrank.plans.scratch import materialize
 
 # In the rows of an upsert, true for a key that leaves the table.
 DELETED = "_deleted"
+STORED = "stored"
 
 _WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
 
@@ -83,6 +85,17 @@ class StoredTable:
             rows = newest.select(rows.columns).unionByName(unchanged)
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Add to ``rows`` the struct ``stored``: their key's current values, or null.
+
+        If the rows are few, the table is only scanned for their keys and not shuffled.
+        """
+        keys, table = list(self.keys), self.read()
+        if fits_broadcast(rows.select(keys)):
+            table = table.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+        values = F.struct(table.drop(*keys).columns).alias(STORED)
+        return rows.join(table.select(*keys, values), keys, "left")
+
     def written_by(self, label: str) -> DataFrame:
         """The rows that the labelled change wrote, with their ``_deleted`` flags."""
         return self._scan([commit for commit in self._commits() if commit.label == label][:1])
@@ -106,13 +119,13 @@ class StoredTable:
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add ``increments``, one row per key, to the stored numbers. New keys start from 0."""
-        keys = list(self.keys)
-        joined = increments.alias("new").join(self.read().alias("old"), keys, "left")
-        totals = [
-            (F.col(f"new.{name}") + F.zeroifnull(F.col(f"old.{name}"))).alias(name)
-            for name in increments.drop(*keys).columns
-        ]
-        self.upsert(joined.select(*keys, *totals), label)
+        if self._commits() and not self.has(label):
+            totals = {
+                name: F.col(name) + F.zeroifnull(F.col(STORED)[name])
+                for name in increments.drop(*self.keys).columns
+            }
+            increments = self.beside(materialize(increments)).withColumns(totals)
+        self.upsert(increments, label)
 
     def _needs_copy(self) -> bool:
         base, upserts = _live(self._commits())

@@ -8,7 +8,7 @@ from basketrank.models.base import LIST_LENGTH
 from basketrank.operators.baskets import explode_baskets
 from basketrank.operators.sketches import TOTAL_PURCHASES
 from basketrank.plans.ranking import top_per_group
-from basketrank.sources.stored_table import StoredTable
+from basketrank.sources.stored_table import STORED, StoredTable
 from basketrank.streaming.job import IS_NEW, SEEN, StreamJob, tally
 
 _WEEK = "week_start"
@@ -27,11 +27,9 @@ def keep_popularity(purchases: DataFrame, folder: str) -> StreamJob:
             F.max(F.when(F.col(CUSTOMER).isNull(), F.col(SEEN))).alias(TOTAL_PURCHASES),
             F.count_if(F.col(CUSTOMER).isNotNull() & F.col(IS_NEW)).alias("new_users"),
         )
-        users = F.col("new_users") + F.zeroifnull("n_users")
-        model = changed.join(table.read().select(PRODUCT, "n_users"), PRODUCT, "left").withColumns(
-            {"n_users": users, SCORE: F.col(TOTAL_PURCHASES) / users}
-        )
-        table.upsert(model, label)
+        users = F.col("new_users") + F.zeroifnull(F.col(STORED)["n_users"])
+        model = {"n_users": users, SCORE: F.col(TOTAL_PURCHASES) / users}
+        table.upsert(table.beside(changed).withColumns(model), label)
 
     # Each purchase is tallied for its customer, and under a null customer for the whole product.
     both = F.explode(F.array(CUSTOMER, F.lit(None)))
