@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketrank.columns import BUYERS, CUSTOMER, PAIR, PRODUCT, RANK, SCORE
 from basketrank.functions.numeric import fixed_point
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.limits import RANKING_HEAD, shuffle_width
+from basketrank.plans.limits import RANKING_HEAD, partitions_to_multiply
 from basketrank.plans.ranking import first_rows, number_rows, top_per_group
 from basketrank.plans.scratch import materialize
 
@@ -101,7 +101,7 @@ def _search_whole_ranking(ranking: DataFrame, taken: DataFrame, k: int) -> DataF
     # Positions are counted out page by page, so one customer's are shared among many tasks.
     pages = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
     page = F.sequence("first", F.least(F.col("first") + _PAGE - 1, "depth"))
-    slots = pages.repartition(shuffle_width(pages), CUSTOMER, "first").select(
+    slots = pages.repartition(partitions_to_multiply(taken), CUSTOMER, "first").select(
         CUSTOMER, _LISTED, F.explode(page).alias(_POSITION)
     )
     free = lookup_join(slots, numbered, _POSITION).join(taken, PAIR, "left_anti")

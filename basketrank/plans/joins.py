@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrank.functions.hashing import DEFAULT_SEED, bucket
-from basketrank.plans.limits import TILE_ROWS, cores, estimated_bytes, fits_broadcast, shuffle_width
+from basketrank.plans.limits import TILE_ROWS, fits_broadcast, partitions_to_multiply, shuffle_width
 from basketrank.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,6 @@ _MAX_HOT_KEYS = 50_000
 # Facts are sampled at a rate that shows a key this many times for each tile it fills.
 _SIGHTINGS_PER_TILE = 50
 
-# Input bytes per partition of a join that multiplies its rows.
-_PARTITION_BYTES = 1 << 20
-
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -110,9 +107,7 @@ def _hot_keys(sizes: DataFrame, keys: list[str], left: Column, right: Column) ->
 def _spread_both(
     left: DataFrame, right: DataFrame, hot: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
-    # An explicit count keeps adaptive execution from merging partitions that are small on input.
-    wanted = (estimated_bytes(left) + estimated_bytes(right)) // _PARTITION_BYTES
-    partitions = min(max(wanted, cores(left)), shuffle_width(left))
+    partitions = partitions_to_multiply(left, right)
     is_hot = F.struct(keys).cast(hot.schema[_HOT_KEY].dataType) == F.col(_HOT_KEY)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:

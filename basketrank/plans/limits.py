@@ -35,6 +35,8 @@ RANKING_HEAD = Limit("spark.basketrank.rankingHead", 1_000)
 # Products in one history beyond which they are no longer all paired with each other.
 LONG_HISTORY = Limit("spark.basketrank.longHistory", 5_000)
 
+_MULTIPLYING_PARTITION_BYTES = 1 << 20
+
 
 def cores(frame: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
@@ -51,6 +53,15 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_to_multiply(*frames: DataFrame) -> int:
+    """Partitions for a stage that makes many rows of each one in ``frames``.
+
+    An explicit count keeps adaptive execution from merging partitions that are small on input.
+    """
+    wanted = sum(map(estimated_bytes, frames)) // _MULTIPLYING_PARTITION_BYTES
+    return min(max(wanted, cores(frames[0])), shuffle_width(frames[0]))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

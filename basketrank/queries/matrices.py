@@ -57,7 +57,7 @@ def matrix_scale_unpivot(
     outputs.table("legend", matrix.legend_table(spark, legend))
     purchases = matrix.blank_unlisted(explode_baskets(inputs.purchases(spark, data_dir)), legend)
     scaled = with_scaled(materialize(count_pairs(purchases)))
-    written = outputs.table("matrix", matrix.to_wide(scaled, SCALED, legend))
+    written = outputs.table("matrix", matrix.to_wide(scaled, SCALED, legend, combine=F.max))
     return matrix.to_long(written, SCALED, legend)
 
 

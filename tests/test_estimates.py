@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketrank.operators import sketches
+from basketrank.operators import close_pairs, sketches
 from basketrank.operators.close_pairs import close_customers, close_products
 from basketrank.queries import estimates, sql
 from tests.support import PAIRS, rows, sets_by, sql_rows, table
@@ -107,3 +107,21 @@ def test_customers_with_equal_histories_are_all_paired(spark):
     found = rows(close_customers(bought))
     assert_finds_close_customers(found, histories)
     assert len(found) == 66
+
+
+def test_customers_who_share_only_staples_are_not_all_compared(spark, monkeypatch):
+    staples = {f"staple{n}" for n in range(4)}
+    histories = {
+        u: staples | {f"own{u}", *(f"household{u // 2}.{n}" for n in range(4))}
+        for u in range(1_500)
+    }
+    bought = table(spark, [(u, i) for u, history in histories.items() for i in history], PAIRS)
+    compared, count_shared = [], close_pairs._count_shared
+
+    def recording(pairs, sets):
+        compared.append(pairs.count())
+        return count_shared(pairs, sets)
+
+    monkeypatch.setattr(close_pairs, "_count_shared", recording)
+    assert_finds_close_customers(rows(close_customers(bought)), histories)
+    assert compared[0] < 0.01 * 1_500**2 / 2
