@@ -102,10 +102,18 @@ def refresh_scaled(delivery: DataFrame, folder: str, label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class IncrementalCosine:
-    """A saved cosine model on purchase counts that always equals a fit on all its deliveries."""
+    """A saved cosine model on purchase counts that always equals a fit on all its deliveries.
+
+    ``max_neighbours`` must stay the same for the life of the folder.
+    """
 
     spark: SparkSession
     folder: str
+    max_neighbours: int = 50
+
+    @property
+    def recommender(self) -> ItemSimilarity:
+        return ItemSimilarity(measure="cosine", maxNeighbours=self.max_neighbours)
 
     @property
     def neighbours(self) -> StoredTable:
@@ -115,7 +123,7 @@ class IncrementalCosine:
     def model(self) -> ItemSimilarityModel:
         """The current model, ready to recommend."""
         ratings = Ratings.of(counts_table(self.spark, self.folder).read())
-        return ItemSimilarity().model_from(ratings, self.neighbours.read())
+        return self.recommender.model_from(ratings, self.neighbours.read())
 
     def apply(self, delivery: DataFrame, label: str) -> DataFrame:
         """Take in a delivery, and find new neighbours for the products whose lists it can change.
@@ -128,7 +136,7 @@ class IncrementalCosine:
             with scratch_scope(self.spark):
                 ratings, stored = Ratings.of(counts.read()), neighbours.read()
                 affected = materialize(_affected(counts.written_by(label), ratings.rows, stored))
-                fresh = ItemSimilarity().find_neighbours(ratings, affected)
+                fresh = self.recommender.find_neighbours(ratings, affected)
                 places = _among(stored, affected).select(PRODUCT, RANK)
                 changes = fresh.join(places, [PRODUCT, RANK], "full")
                 neighbours.upsert(changes.withColumn(DELETED, F.col(SIMILAR).isNull()), label)

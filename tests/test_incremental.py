@@ -73,6 +73,14 @@ def test_the_refreshed_model_equals_a_refit(spark, tmp_path, deliveries, all_cou
     assert saved.neighbours.written_by("second").where("product_id IN ('X', 'Y')").isEmpty()
 
 
+def test_a_product_absent_from_the_delivery_can_get_a_new_neighbour(spark, tmp_path):
+    saved = incremental.IncrementalCosine(spark, str(tmp_path), max_neighbours=1)
+    saved.apply(table(spark, [(1, "A|B|C"), (2, "A|B")], TRANSACTIONS), "first")
+    report = saved.apply(table(spark, [(3, "B|B|B")], TRANSACTIONS), "second")
+    of_a = report.where("product_id = 'A'").select("similar_id", "rank", "previous_rank")
+    assert rows(of_a) == [("C", 1, None)]
+
+
 def test_deliveries_from_the_command_line_count_once(spark, tmp_path, deliveries, all_counts):
     state = str(tmp_path / "state")
     for label, delivery in zip("ab", deliveries):
