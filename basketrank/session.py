@@ -20,6 +20,8 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
+        # Interactions compress so well that a megabyte of them is worth several cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         # Jobs fit several models with the same plans, whose generated code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "2000",
