@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from basketrank.columns import PRODUCT, SCORE
 from basketrank.functions.hashing import uniform_draw
+from basketrank.plans.cogroups import apply_to_cogroups
 from basketrank.plans.joins import TILE, lookup_join, tile
 from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import materialize
@@ -57,7 +58,7 @@ def best_matches(
         side.groupBy(_CELL, *TILE) for side in tile(visits, placed, [_CELL], _SCORES_PER_TILE)
     )
     schema = StructType([visits.schema[QUERY], placed.schema[PRODUCT]]).add(SCORE, "double")
-    scored = asking.cogroup(offered).applyInArrow(_score_tile, schema)
+    scored = apply_to_cogroups(asking, offered, _score_tile, schema)
     allowed = scored.join(excluded, [QUERY, PRODUCT], "left_anti")
     return top_per_group(allowed, [QUERY], [F.desc(SCORE), PRODUCT], k)
 

@@ -36,6 +36,7 @@ from basketrank.plans.cells import (
     X,
     Y,
 )
+from basketrank.plans.cogroups import apply_to_cogroups
 from basketrank.plans.joins import lookup_join, tiled_join
 from basketrank.plans.limits import BLOCK_ENTRIES, cores, shuffle_width
 from basketrank.plans.ranking import top_per_group
@@ -154,7 +155,7 @@ def _by_blocks(
         side.toDF(*side.columns).repartitionById(partitions, _BLOCK).groupBy(_BLOCK)
         for side in (left, lists)
     )
-    return rows.cogroup(needed).applyInArrow(multiply, schema)
+    return apply_to_cogroups(rows, needed, multiply, schema)
 
 
 def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -> DataFrame:

@@ -112,6 +112,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert rows(first.candidates()) == rows(second.candidates())
 
 
+def test_results_do_not_depend_on_the_sessions_type_settings(small_counts, cosine, configure):
+    expected = rows(cosine.recommend())
+    configure({"spark.sql.ansi.enabled": False, "spark.sql.execution.arrow.useLargeVarTypes": True})
+    assert rows(ItemSimilarity().fit(small_counts).recommend()) == expected
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", ["popularity", "cosine"])
 def test_plans_for_huge_skewed_input_give_exact_lists(spark, name):
