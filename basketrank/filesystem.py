@@ -10,6 +10,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, which means the same in every process."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = resolve(spark, folder)

@@ -45,6 +45,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/basketrank-output/{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new location for files that last as long as a materialized table would."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` now and return it as a stored table, in its own session or in ``spark``.
 
@@ -64,7 +69,7 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables materialized in the block when it ends, so that long jobs pile up none."""
-    folder = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    folder = scratch_path(spark)
     token = _scope.set(folder)
     try:
         yield
