@@ -10,6 +10,7 @@ picks a strip of its own side by hash and is copied along it, so two rows meet i
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ _MAX_HOT_KEYS = 50_000
 # Facts are sampled at a rate that shows a key this many times for each tile it fills.
 _SIGHTINGS_PER_TILE = 50
 
+# A sieve has a 64-bit word for every two keys, up to this many. It is of no use once a word stands
+# for more keys than the second number.
+_MAX_SIEVE_WORDS, _MAX_KEYS_PER_WORD = 1 << 21, 16
+
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -59,6 +64,39 @@ def lookup_join(
     return _join_tiles(*_spread_both(facts, table, hot, keys), keys, how)
 
 
+def sieve(facts: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the facts whose key may be in the stored ``table``, and all others.
+
+    The table's keys go into a Bloom filter of bounded size, which is broadcast. The key must have
+    the same type on both sides.
+    """
+    n_keys = table.count()
+    if n_keys > _MAX_SIEVE_WORDS * _MAX_KEYS_PER_WORD:
+        return facts, facts.limit(0)
+    hashed = F.xxhash64(on)
+    word = F.pmod(F.shiftright(hashed, 18), min(n_keys // 2 + 1, _MAX_SIEVE_WORDS))
+    bits = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, n).bitwiseAND(63))
+        for n in (0, 6, 12)
+    )
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(marked.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
+def sparse_join(facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` for bulky facts of which few have a match. The others stay in place."""
+    if fits_broadcast(table):
+        return lookup_join(facts, table, on, how)
+    likely, unmatched = sieve(facts, table, on)
+    joined = lookup_join(likely, table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Both are read twice."""
     keys = _as_list(on)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketrank.filesystem import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PROCESS_ID = uuid.uuid4().hex
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -79,6 +80,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _store(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     frame.write.parquet(path)

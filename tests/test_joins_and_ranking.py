@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from basketrank.plans.joins import TILE, lookup_join, pairs_within, tile, tiled_join
+from basketrank.plans.joins import lookup_join, pairs_within, sieve, sparse_join, tiled_join
 from basketrank.plans.ranking import first_rows, number_rows
 from basketrank.plans.scratch import materialize
 from tests.support import rows, table
@@ -85,3 +85,11 @@ def test_first_rows_are_ranked_in_order(spark):
 def test_first_rows_of_a_shorter_table_are_ranked_without_gaps(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert rows(first_rows(spark.range(3), [F.desc("id")], 10)) == [(0, 3), (1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_loses_nothing_and_shuffles_few_unmatched_facts(spark, as_if_huge, how):
+    facts = spark.range(3000).select(F.nullif("id", F.lit(7)).alias("key"), F.col("id").alias("n"))
+    few = spark.range(0, 4000, 40).select(F.col("id").alias("key"), F.lit("x").alias("note"))
+    assert rows(sparse_join(facts, few, "key", how)) == rows(facts.join(few, "key", how))
+    assert sieve(facts, few, "key")[0].count() < 100
