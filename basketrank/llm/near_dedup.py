@@ -37,7 +37,7 @@ from basketrank.llm.documents import (
 )
 from basketrank.llm.minhash import JaccardTest
 from basketrank.operators.graph import smallest_connected
-from basketrank.plans.joins import lookup_join
+from basketrank.plans.joins import lookup_join, sieve, sparse_join
 from basketrank.plans.limits import Limit, shuffle_width
 from basketrank.plans.scratch import keep_only_result, materialize
 
@@ -122,7 +122,7 @@ def _plausible_meetings(nodes: DataFrame, test: JaccardTest) -> DataFrame:
     entries = nodes.select(_NODE, F.explode("buckets").alias(_BUCKET))
     buckets = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"), F.min(_NODE).alias("least"))
     shared = materialize(buckets.where(F.col("size") > 1))
-    members = materialize(lookup_join(entries, shared, _BUCKET))
+    members = materialize(sparse_join(entries, shared, _BUCKET))
     placed = _place_in_blocks(nodes, members)
 
     n_strips = F.ceil(F.col("size") / TILE_TEXTS.of(nodes))
@@ -148,7 +148,7 @@ def _place_in_blocks(nodes: DataFrame, members: DataFrame) -> DataFrame:
 
 def _verified_links(meetings: DataFrame, texts: DataFrame, test: JaccardTest) -> DataFrame:
     """``key, n_links, linked_to`` for each node in each tile where it has links."""
-    needed = texts.join(meetings.select(KEY), KEY, "left_semi").dropDuplicates([KEY])
+    needed = sieve(texts, meetings, KEY)[0].dropDuplicates([KEY])
     sides = F.col(_BLOCK), F.col(_PARTNER)
     tiles = _tiles(needed.join(meetings, KEY), [], *sides, [KEY, COPIES, TEXT], F.length(TEXT))
     schema = f"{KEY} {KEY_TYPE}, {_N_LINKS} long, linked_to {KEY_TYPE}"
