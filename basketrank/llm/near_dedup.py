@@ -129,10 +129,13 @@ def _plausible_meetings(nodes: DataFrame, test: JaccardTest) -> DataFrame:
     crossed = members.join(placed, _NODE).withColumn(
         "other_strip", F.explode(F.sequence(F.lit(0), n_strips - 1))
     )
-    sides = F.pmod(F.xxhash64(_NODE, _BUCKET), n_strips), F.col("other_strip")
+    # A strip holds whole blocks, so that a node hears of each block once per bucket.
+    sides = F.pmod(F.xxhash64(_BLOCK, _BUCKET), n_strips), F.col("other_strip")
     tiles = _tiles(crossed, [_BUCKET], *sides, [_NODE, _BLOCK], F.length(_SIGNATURE))
-    meetings = tiles.mapInArrow(partial(_find_meetings, test), f"{_NODE} long, {_PARTNER} long")
-    return materialize(meetings.distinct().join(placed, _NODE))
+    reports = tiles.mapInArrow(partial(_find_meetings, test), f"{_NODE} long, partners array<long>")
+    partners = F.array_distinct(F.flatten(F.collect_list("partners")))
+    merged = reports.groupBy(_NODE).agg(partners.alias(_PARTNER)).join(placed, _NODE)
+    return materialize(merged.withColumn(_PARTNER, F.explode(_PARTNER)))
 
 
 def _place_in_blocks(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -218,8 +221,9 @@ def _find_meetings(
         nodes, blocks = (members.field(name).to_numpy() for name in (_NODE, _BLOCK))
         for left, right in _plausible_pairs(test, tiles):
             both_ways = {_NODE: nodes[np.r_[left, right]], _PARTNER: blocks[np.r_[right, left]]}
-            meetings = pa.table(both_ways).group_by(list(both_ways), use_threads=False)
-            yield from meetings.aggregate([]).to_batches()
+            by_node = pa.table(both_ways).group_by(_NODE, use_threads=False)
+            reports = by_node.aggregate([(_PARTNER, "distinct")])
+            yield from reports.rename_columns([_NODE, "partners"]).to_batches()
 
 
 def _find_links(test: JaccardTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
