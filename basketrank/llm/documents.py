@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketrank.plans.joins import sparse_join
+from basketrank.plans.scratch import materialize
+
 DOC_ID, TEXT, LANG, SOURCE, N_CHARS = "doc_id", "text", "lang", "source", "n_chars"
 KEY, ROW, COPIES, KEPT = "key", "row", "copies", "kept"
 
@@ -54,9 +57,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each kept key in the stored table ``key, copies, kept``."""
     keyed = docs.select(document_key(), whole_row())
     kept, repeated = F.col(KEPT), F.col(COPIES) > 1
-    rows = keyed.join(verdicts.where(~kept | repeated).select(KEY), KEY, "left_anti")
+    exceptions = materialize(verdicts.where(~kept | repeated).select(KEY))
+    rows = sparse_join(keyed, exceptions, KEY, "left_anti")
     kept_once = verdicts.where(kept & repeated).select(KEY)
     if not kept_once.isEmpty():
         first = F.min_by(ROW, F.to_json(ROW)).alias(ROW)
-        rows = rows.union(keyed.join(kept_once, KEY, "left_semi").groupBy(KEY).agg(first))
+        rows = rows.union(sparse_join(keyed, kept_once, KEY, "left_semi").groupBy(KEY).agg(first))
     return rows.select(f"{ROW}.*")

@@ -22,8 +22,7 @@ from pyspark.sql.types import StructType
 
 from basketrank.llm.arrays import small_batches
 from basketrank.llm.documents import DOC_ID, N_CHARS, ROW, TEXT, whole_row, whole_text
-from basketrank.plans.joins import lookup_join
-from basketrank.plans.limits import fits_broadcast
+from basketrank.plans.joins import lookup_join, sieve, sparse_join
 from basketrank.plans.scratch import materialize, scratch_scope
 from basketrank.sources.stored_table import StoredTable
 
@@ -121,10 +120,8 @@ class SecretLedger:
             )
             n_pairs = pending.agg(F.sum(F.size(_RULES))).first()[0] or 0
             if n_pairs:
-                if fits_broadcast(pending):
-                    blobs = blobs.join(F.broadcast(pending), _BLOB, "left_semi")
                 # Copies of a blob are merged before the shuffle, so a hot one costs no more.
-                work = blobs.dropDuplicates([_BLOB]).join(pending, _BLOB)
+                work = sieve(blobs, pending, _BLOB)[0].dropDuplicates([_BLOB]).join(pending, _BLOB)
                 scan = partial(_scan, self._rules, to_arrow_schema(StructType.fromDDL(_LEDGER)))
                 self._table.append(work.mapInArrow(scan, _LEDGER), uuid.uuid4().hex)
         return n_pairs
@@ -149,7 +146,7 @@ class SecretLedger:
         such a column. Everything else stays as it is, null texts too.
         """
         self.update(docs)
-        found = docs.select(whole_row(), _address()).join(self._findings(), _BLOB, "left")
+        found = sparse_join(docs.select(whole_row(), _address()), self._findings(), _BLOB, "left")
         row, masked = F.col(ROW), F.col("masked")
         changed = row.withField(TEXT, masked)
         if N_CHARS in docs.columns:
