@@ -4,7 +4,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from basketrank.plans.joins import lookup_join, pairs_within, sieve, sparse_join, tiled_join
+from basketrank.plans.joins import (
+    TILE,
+    lookup_join,
+    pairs_within,
+    sieve,
+    sparse_join,
+    tile,
+    tiled_join,
+)
 from basketrank.plans.ranking import first_rows, number_rows
 from basketrank.plans.scratch import materialize
 from tests.support import rows, table
