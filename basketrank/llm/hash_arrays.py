@@ -1,8 +1,9 @@
 """Tables from 64-bit hashes to rows of counts, kept as sorted arrays that tasks map into memory.
 
-A table is cut into shards by the leading bits of the hash, and a shard is a file of 64-bit numbers:
-a header, the rows of counts and the sorted keys. Few different rows occur among n-grams, so their
-shards list each row once and put its number in a key's lowest bits (Pauls and Klein, ACL 2011).
+A table is cut into shards by the leading bits of the hash. A shard is one file: a header, the rows
+of counts, an index by the keys' leading bytes, and the remaining bytes of the sorted keys. Few
+different rows occur among n-grams, so their shards list each row once and put its number in a key's
+lowest bits (Pauls and Klein, ACL 2011). An n-gram then takes about six bytes.
 """
 
 import os
@@ -18,7 +19,7 @@ from pyspark import SparkFiles
 
 from basketrank.llm.arrays import number_distinct_rows, runs
 
-_WORD = np.dtype("<u8")
+_WORD, _OFFSET = np.dtype("<u8"), np.dtype("<u4")
 _MAPPED_SHARDS = 4096
 
 
@@ -42,15 +43,48 @@ def write_shard(
         rows, row_bits = rows[holders], len(holders).bit_length()
         keys = keys >> row_bits << row_bits | numbers.astype(np.uint64)
 
+    # The index gets as many leading bytes as leave it at least four keys per entry.
+    index_bits = max(len(keys).bit_length() - 3, 0) // 8 * 8
+    index = np.searchsorted(keys >> 64 - index_bits, np.arange(2**index_bits + 1, dtype=np.uint64))
+    tails = keys.astype(_WORD).view(np.uint8).reshape(-1, 8)[:, : 8 - index_bits // 8]
+
     store, path = arrow_fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     name = f"{uuid.uuid4().hex}.hashes"
     with store.open_output_stream(f"{path}/{name}") as file:
-        for part in ([len(rows), row_bits], rows, keys):
+        for part in ([*rows.shape, row_bits, index_bits], rows):
             file.write(np.ascontiguousarray(part, _WORD))
+        file.write(index.astype(_OFFSET).tobytes() + tails.tobytes() + bytes(_WORD.itemsize))
     return name
 
 
+class _Shard:
+    """The arrays of one mapped file."""
+
+    def __init__(self, data: pa.Buffer) -> None:
+        n_rows, width, self._row_bits, self._index_bits = np.frombuffer(data, _WORD, 4).tolist()
+        start = 4 * _WORD.itemsize
+        self._rows = np.ndarray((n_rows, width), _WORD, data, start)
+        start += self._rows.nbytes
+        self._index = np.ndarray(2**self._index_bits + 1, _OFFSET, data, start)
+        start += self._index.nbytes
+        # Keys are read as overlapping words; a shift drops the bytes of the next key.
+        stride = 8 - self._index_bits // 8
+        self._tails = np.ndarray(self._index[-1] + 1, _WORD, data, start, (stride,))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are here, and the rows of those. All are bisected side by side."""
+        index_bits, row_bits = self._index_bits, self._row_bits
+        heads, sought = keys >> 64 - index_bits, keys >> row_bits << row_bits << index_bits
+        at, end = self._index[heads].astype(np.int64), self._index[heads + 1].astype(np.int64)
+        for power in reversed(range(int((end - at).max()).bit_length())):
+            probe = np.minimum(at + 2**power, end)
+            at = np.where(self._tails[probe - 1] << index_bits < sought, probe, at)
+        rest = (self._tails[at] << index_bits ^ sought) >> index_bits
+        hits = (at < end) & (rest >> row_bits == 0)
+        return hits, self._rows[(rest if row_bits else at)[hits]]
+
+
 class HashArrays:
     """A task's view of one table, whose ``files`` lie in ``folder`` by shard.
 
@@ -70,21 +104,14 @@ class HashArrays:
         shards = shard_of(wanted, self._shard_bits)
         for some in runs(shards):
             if (shard := int(shards[some.start])) in self._files:
-                keys, rows, row_bits = self._shard(shard)
-                sought = wanted[some] << self._shard_bits >> row_bits << row_bits
-                at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-                rest = keys[at] ^ sought
-                hits = rest >> row_bits == 0
-                found[some][hits] = rows[(rest if row_bits else at)[hits]]
+                hits, rows = self._shard(shard).find(wanted[some] << self._shard_bits)
+                found[some][hits] = rows
         return found.take(places, axis=0)
 
-    def _map_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def _map_shard(self, shard: int) -> _Shard:
         store, path = arrow_fs.FileSystem.from_uri(f"{self._folder}/{self._files[shard]}")
         with pa.memory_map(mappable_path(store, path)) as file:
-            words = np.frombuffer(file.read_buffer(), _WORD)
-        n_rows, row_bits = words[:2].tolist()
-        rows, keys = np.split(words[2:], [n_rows * self._width])
-        return keys, rows.reshape(n_rows, self._width), row_bits
+            return _Shard(file.read_buffer())
 
 
 def mappable_path(store: arrow_fs.FileSystem, path: str) -> str:

@@ -33,7 +33,7 @@ from basketrank.llm.arrays import (
 from basketrank.llm.documents import TEXT, text_bytes
 from basketrank.llm.hash_arrays import HashArrays, shard_of, write_shard
 from basketrank.plans.limits import cores
-from basketrank.plans.scratch import materialize, scratch_scope
+from basketrank.plans.scratch import materialize, scratch_scope, short_lived_shuffles
 
 Columns = list[np.ndarray]
 
@@ -124,7 +124,7 @@ class NgramCounts:
 def count_ngrams(docs: DataFrame, folder: str, order: int, shard_tokens: int) -> NgramCounts:
     """Count all texts, and store the counts in ``folder`` in one shard per ``shard_tokens``."""
     texts, schema = docs.select(text_bytes()), from_arrow_schema(_MESSAGES)
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
         partial_counts = texts.mapInArrow(_count_words, "word long, count long")
         words = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         n_tokens = words.agg(F.sum("count")).first()[0] or 0

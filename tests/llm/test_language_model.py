@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.fs as arrow_fs
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from basketrank.llm.arrays import hash_words
-from basketrank.llm.hash_arrays import mappable_path
+from basketrank.llm.arrays import hash_words, mix
+from basketrank.llm.hash_arrays import HashArrays, mappable_path, write_shard
 from basketrank.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel
 from basketrank.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, nulls_first
@@ -109,6 +110,16 @@ def test_word_hashes_are_equal_exactly_for_equal_words(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
 
 
+@pytest.mark.parametrize("size", [1, 50, 5000, 300_000])
+@pytest.mark.parametrize("share_rows", [False, True])
+def test_a_shard_finds_its_hashes_and_no_others(tmp_path, size, share_rows):
+    known, unknown = np.sort(mix(np.arange(2 * size, dtype=np.uint64)).reshape(2, -1) >> 1)
+    counts = known % 700 + 1
+    file = write_shard(tmp_path.as_uri(), known, [counts], 1, share_rows)
+    found = HashArrays(tmp_path.as_uri(), {0: file}, 1, 1).find(np.r_[unknown, ~known, known])
+    assert found[:, 0].tolist() == [0] * 2 * size + counts.tolist()
+
+
 def test_a_shard_in_a_remote_store_is_fetched_before_it_is_mapped(spark, tmp_path):
     (tmp_path / "shard.hashes").write_bytes(b"12345678")
     remote = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
