@@ -1,8 +1,8 @@
 """Tokenizing each distinct stretch of text only once per task.
 
 The usual byte-level split pattern never matches across the point where white space follows anything
-else. Cutting texts at such points gives chunks, mostly a space and a word, whose tokens do not
-depend on their surroundings.
+else, or punctuation a letter. Cutting texts at such points gives chunks, mostly a space and a word,
+whose tokens do not depend on their surroundings.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,7 +59,10 @@ def _split(texts: Sequence[bytes]) -> tuple[pa.LargeStringArray, np.ndarray]:
     data = np.frombuffer(joined, np.uint8)
     text_offsets = offsets_of([len(text) for text in texts])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_MAY_END_SPACE[data[:-1]]
+    before, after = data[:-1], data[1:]
+    starts_space = ((after == ord(" ")) | (after == ord("\n"))) & ~_MAY_END_SPACE[before]
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut[1:-1] = starts_space | is_letter & ((after == ord(".")) | (after == ord(",")))
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, joined)))

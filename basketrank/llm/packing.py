@@ -5,6 +5,7 @@ a sequence of that class is closed as soon as it holds ``k`` pieces. No class ne
 another, nor any task, so a corpus is tokenized and packed in one pass without a shuffle.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched, count
@@ -40,6 +41,7 @@ _SEQUENCES = pa.schema(
 # A sequence's id holds its partition above this many bits of its number there.
 _SEQUENCE_BITS = 33
 _TOKENS_PER_BATCH = 1 << 20
+_TEXTS_PER_CALL = 256
 
 
 class Piece(NamedTuple):
@@ -152,6 +154,8 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _cached(tokenizer: Tokenizer) -> ChunkCache:
+    # Spark gives a task one core, so threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
@@ -165,6 +169,10 @@ def _cached(tokenizer: Tokenizer) -> ChunkCache:
     )
 
     def encode_all(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return [
+            encoding.ids
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     return ChunkCache(encode_all, may_cut=splits_as_usual)
