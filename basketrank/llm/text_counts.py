@@ -1,11 +1,14 @@
 """Counts that describe a text, computed row by row with built-in functions only."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrank.llm.documents import TEXT, whole_text
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+# Java matches a class that lists its characters faster than one with ranges.
+_WHITE_SPACE = r"\x20\t\n\x0B\f\r"
 _WINDOW = ("first", "second", "third")
 
 
@@ -22,21 +25,27 @@ def count_text(docs: DataFrame, *carried: Column | str) -> DataFrame:
     - ``n_repeat_words``, the words inside a three-word window that occurs more than once
     """
     names = docs.select(*carried).columns
-    words, lines = F.col("_words"), F.col("_lines")
+    words, lines, unusual = F.col("_words"), F.col("_lines"), F.col("_unusual")
     # Each array is a column of its own, so that no lambda computes it anew for every element.
     split = (
         docs.select(*carried, whole_text())
-        .withColumn("_words", F.array_remove(F.split(TEXT, f"[{_WHITE_SPACE}]"), ""))
-        .withColumn("_lines", F.filter(F.split(TEXT, "\n"), _has_word))
-        .withColumn("_windows", _sorted_windows(words))
+        .withColumns(
+            {
+                "_words": F.array_remove(F.split(TEXT, f"[{_WHITE_SPACE}]"), ""),
+                "_lines": F.filter(F.split(TEXT, "\n"), _has_word),
+                "_unusual": F.regexp_replace(TEXT, f"[{ascii_lowercase}{_WHITE_SPACE}]+", ""),
+            }
+        )
+        .withColumn("_hashed", _hashed_windows(words))
+        .withColumn("_windows", _likely_repeats(words, F.col("_hashed")))
     )
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(TEXT, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(TEXT, F.lit(r"\p{Lu}")),
-        "n_marks": F.regexp_count(TEXT, F.lit(r"[^\p{L}\p{M}\p{N}\s]")),
+        "n_symbols": F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+        "n_marks": F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}\p{N}]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("_windows")),
@@ -53,12 +62,29 @@ def _has_word(line: Column) -> Column:
     return line.rlike(f"[^{_WHITE_SPACE}]")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each three-word window with its position, equal windows next to each other."""
+def _hashed_windows(words: Column) -> Column:
+    """Sorted numbers that each hold a window's hash above 32 bits of its position."""
     n_windows = F.greatest(F.size(words) - len(_WINDOW) + 1, F.lit(0))
-    shifted = [F.slice(words, n, n_windows).alias(name) for n, name in enumerate(_WINDOW, 1)]
-    positions = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows).alias("position")
-    return F.sort_array(F.arrays_zip(*shifted, positions))
+    windows = F.arrays_zip(*(F.slice(words, n + 1, n_windows) for n in range(len(_WINDOW))))
+    return F.sort_array(F.transform(windows, lambda own, at: F.shiftleft(F.xxhash64(own), 32) + at))
+
+
+def _likely_repeats(words: Column, hashed: Column) -> Column:
+    """The windows whose hash repeats, with their positions, equal windows next to each other.
+
+    Sorting numbers is far cheaper than sorting words, and leaves few words to compare.
+    """
+
+    def has_twin(own: Column, n: Column) -> Column:
+        before, after = (F.shiftright(F.get(hashed, n + step), 32) for step in (-1, 1))
+        return F.shiftright(own, 32).isin(before, after)
+
+    def spelled(own: Column) -> Column:
+        at = own.bitwiseAND(2**32 - 1).cast("int")
+        parts = [F.get(words, at + n).alias(name) for n, name in enumerate(_WINDOW)]
+        return F.struct(*parts, at.alias("position"))
+
+    return F.sort_array(F.transform(F.filter(hashed, has_twin), spelled))
 
 
 def _words_in_repeats(windows: Column) -> Column:
