@@ -21,14 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.llm.arrays import small_batches
-from basketrank.llm.chunk_cache import BATCH_BYTES, ChunkCache
+from basketrank.llm.chunk_cache import BATCH_BYTES, SPLIT_PATTERN, ChunkCache
 from basketrank.llm.documents import DOC_ID, TEXT, doc_id, text_bytes
 
 IDS = "ids"
 
-# Contractions, words, numbers, other characters and white space, each encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 Ids = tuple[int, ...]
 
 _LEAF_BYTES = 4

@@ -5,11 +5,9 @@ a sequence of that class is closed as soon as it holds ``k`` pieces. No class ne
 another, nor any task, so a corpus is tokenized and packed in one pass without a shuffle.
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched, count
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from basketrank.llm.arrays import small_batches
 from basketrank.llm.chunk_cache import BATCH_BYTES, ChunkCache
 from basketrank.llm.documents import DOC_ID, TEXT, doc_id, text_bytes
+from basketrank.llm.tokenizer_files import TokenizerFile
 
 # How ids are stored: end to end, as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -41,7 +38,6 @@ _SEQUENCES = pa.schema(
 # A sequence's id holds its partition above this many bits of its number there.
 _SEQUENCE_BITS = 33
 _TOKENS_PER_BATCH = 1 << 20
-_TEXTS_PER_CALL = 256
 
 
 class Piece(NamedTuple):
@@ -81,10 +77,10 @@ class HarmonicPacker:
 
         Each partition is packed in order of id and text, so a retried task repeats its result.
         """
-        definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+        fields = docs.sparkSession.sparkContext.broadcast(vars(TokenizerFile.read(tokenizer_file)))
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = self._pieces(batches, _cached(Tokenizer.from_buffer(definition.value)))
+            pieces = self._pieces(batches, TokenizerFile(**fields.value).encoder())
             numbers = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
             sequences = map(self._sequence, numbers, self.fill(pieces))
             for rows in batched(sequences, _TOKENS_PER_BATCH // self.capacity + 1):
@@ -151,28 +147,3 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     placed = sequences.select(F.inline("pieces"), "sequence_id", "ids")
     first, size = (F.col(name).cast("int") * ID_TYPE.itemsize for name in ("offset", "length"))
     return placed.withColumn("ids", F.substring("ids", first + 1, size))
-
-
-def _cached(tokenizer: Tokenizer) -> ChunkCache:
-    # Spark gives a task one core, so threads would only compete with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    splitter = tokenizer.pre_tokenizer
-    splits_as_usual = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-    def encode_all(texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    return ChunkCache(encode_all, may_cut=splits_as_usual)

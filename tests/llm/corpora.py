@@ -32,6 +32,14 @@ def prose(n_words: int, seed: int, syllables: int = 3) -> str:
     return "\n".join(" ".join(words[n : n + 12]) for n in range(0, n_words, 12))
 
 
+def tricky_texts() -> list[str]:
+    """Made-up jumbles of whatever a tokenizer's split pattern treats specially."""
+    parts = [*"ab1.,'éà😀漢 \n\r\t\0\x1c\x85\xa0\xad\u0301\u180e\u2003\u3000"]
+    parts += ["  ", "'s", "the", "ing"]
+    chance = random.Random(1)
+    return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(2000)]
+
+
 def documents(spark: SparkSession, values: list[tuple]) -> DataFrame:
     """A table from ``(doc_id, text)`` or ``(doc_id, text, lang, source)``."""
     filled = [(*row, "en", "web")[:4] for row in values]

@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import random
 from pathlib import Path
 
 import pytest
@@ -15,12 +14,10 @@ from pyspark.errors import PythonException
 from basketrank.llm import chunk_cache
 from basketrank.llm.bpe import SPLIT_PATTERN, BytePairCodec, TreeEncoder
 from basketrank.llm.queries import token_digests, vocabulary_file
-from tests.llm.corpora import ODD_ROWS, documents, nulls_first
+from tests.llm.corpora import ODD_ROWS, documents, nulls_first, tricky_texts
 from tests.support import rows, table
 
 RANKS = "byte_bpe_50k.tiktoken"
-TRICKY = ["a", "b", " ", "  ", "\n", "\r", "\t", "'s", "'", "1", ".", "é", "à", "😀", "\u00a0"]
-TRICKY += ["\u0085", "\u2028", "\u3000", "\x1c", "the", "ing", "漢", "\u0301", "\u180e"]
 
 
 def tiktoken_encoder(name=RANKS):
@@ -45,10 +42,8 @@ def test_the_sample_gets_tiktokens_ids_and_decodes_to_itself(spark, sample_dir,
 
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_and_long_matches_round_trip(spark, odd_docs, name):
-    chance = random.Random(1)
-    tricky = ["".join(chance.choices(TRICKY, k=chance.randrange(30))) for _ in range(2000)]
     long_matches = [" " + "a" * 20_001, "ab" * 5000, " " * 3001 + "x", "0" * 777, "é" * 4000]
-    more = list(enumerate(tricky + long_matches, 100))
+    more = list(enumerate(tricky_texts() + long_matches, 100))
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
     codec, encode = BytePairCodec(spark, vocabulary_file(name)), tiktoken_encoder(name)
     texts = [(doc, text or "") for doc, text, *_ in ODD_ROWS + more]

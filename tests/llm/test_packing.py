@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from basketrank.llm.packing import ID_TYPE, HarmonicPacker, Piece, pieces_of
 from basketrank.llm.queries import packed_pieces, vocabulary_file
-from tests.llm.corpora import ODD_ROWS, documents
+from basketrank.llm.tokenizer_files import TokenizerFile
+from tests.llm.corpora import ODD_ROWS, documents, tricky_texts
 from tests.support import rows
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -57,6 +58,14 @@ def test_odd_rows_are_all_packed(odd_docs, name):
     assert max(gapless_lengths(pieces, "sequence_id", "offset").values()) <= 100
 
 
+def test_cached_chunks_give_the_ids_of_whole_texts():
+    texts = [*tricky_texts(), *(f"a{chr(n)}a 1{chr(n)}. {chr(n)}" for n in range(0x600)), "a" * 999]
+    tokenizer = TokenizerFile.read(vocabulary_file(BYTE_LEVEL))
+    assert len(tokenizer.ranks) == 50_256
+    encoded = tokenizer.encoder().encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == [ids[:-1].tolist() for ids in encode_all(texts)]
+
+
 def test_a_class_closes_its_sequence_at_a_fixed_count():
     packer = HarmonicPacker(capacity=12, max_padding=1)
     pieces = [Piece(n, 0, length, length, b"") for n, length in enumerate([5, 4, 7, 6, 4, 3, 4, 5])]
