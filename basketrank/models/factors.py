@@ -25,7 +25,6 @@ from basketrank.columns import (
 )
 from basketrank.functions.hashing import DEFAULT_SEED
 from basketrank.models.base import LIST_LENGTH
-from basketrank.operators.fallback import pad_lists
 from basketrank.operators.matrix import COLUMN_INDEX, ROW_INDEX, index_cells
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import QUERY, VECTOR, best_matches, unit_length
@@ -91,13 +90,13 @@ class TasteModel:
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
         """Every customer's ``k`` best unbought products, with ``score`` and ``rank``."""
-        return self._full_lists(self.customers, self.products, self.ratings.rows.select(PAIR), k)
+        return _best_lists(self.customers, self.products, self.ratings.rows.select(PAIR), k)
 
     def similar_products(self, k: int = LIST_LENGTH, min_buyers: int = 5) -> DataFrame:
         """Among the products with enough buyers, each one's ``k`` nearest by angle."""
         known = self.ratings.products.where(F.col(BUYERS) >= min_buyers)
         directions = materialize(_directions(self.products.join(known, PRODUCT, "left_semi")))
-        lists = self._full_lists(directions, directions, directions.select(PRODUCT, PRODUCT), k)
+        lists = _best_lists(directions, directions, directions.select(PRODUCT, PRODUCT), k)
         return lists.select(CUSTOMER, RANK, PRODUCT, SCORE).toDF(PRODUCT, RANK, SIMILAR, SIMILARITY)
 
     def group_customers(self, groups: int = 20) -> DataFrame:
@@ -118,18 +117,10 @@ class TasteModel:
         buyers = bought.groupBy(GROUP, PRODUCT).agg(F.count("*").alias(BUYERS))
         return top_per_group(buyers, [GROUP], [F.desc(BUYERS), PRODUCT], k)
 
-    def _full_lists(
-        self, queries: DataFrame, offered: DataFrame, excluded: DataFrame, k: int
-    ) -> DataFrame:
-        """Each query's best matches, filled up with widely bought products at score 0."""
-        queries, excluded = queries.toDF(CUSTOMER, VECTOR), excluded.toDF(*PAIR)
-        as_query = {CUSTOMER: QUERY}
-        matches = best_matches(
-            queries.withColumnsRenamed(as_query), offered, excluded.withColumnsRenamed(as_query), k
-        )
-        listed = materialize(matches.withColumnRenamed(QUERY, CUSTOMER))
-        on_offer = self.ratings.products.join(offered, PRODUCT, "left_semi")
-        return pad_lists(listed, on_offer, queries, k, known=excluded)
+
+def _best_lists(queries: DataFrame, offered: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    matches = best_matches(queries.toDF(QUERY, VECTOR), offered, excluded.toDF(QUERY, PRODUCT), k)
+    return materialize(matches.withColumnRenamed(QUERY, CUSTOMER))
 
 
 def _directions(vectors: DataFrame) -> DataFrame:

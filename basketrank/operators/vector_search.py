@@ -1,9 +1,11 @@
-"""The best products for each query vector, without scoring the whole catalogue.
+"""The best products for each query vector, exactly, skipping hopeless parts of the catalogue.
 
-Product vectors are grouped into cells by direction. A query visits only the few cells that point
-its way, so a good product in another cell can be missed.
+Product vectors are grouped into cells by direction. A query first visits the few cells that point
+its way, which gives it a score to beat. It then visits every other cell that could beat that score,
+judged by the cell's angular radius and the lengths of its vectors.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketrank.columns import PRODUCT, SCORE
+from basketrank.columns import PRODUCT, RANK, SCORE
 from basketrank.functions.hashing import uniform_draw
 from basketrank.plans.cogroups import apply_to_cogroups
 from basketrank.plans.joins import TILE, lookup_join, tile
@@ -29,6 +31,9 @@ _MAX_CELLS = 4_096
 _CENTRING_PASSES = 2
 _SCORES_PER_TILE = 4_000_000
 
+# Widens every bound by more than rounding can take from it.
+_SLACK = 1e-6
+
 
 def best_matches(
     queries: DataFrame,
@@ -36,31 +41,44 @@ def best_matches(
     excluded: DataFrame,
     k: int,
     cell_size: int = 500,
-    probes: int = 5,
+    first_cells: int = 2,
 ) -> DataFrame:
-    """``query, product_id, score, rank``: up to ``k`` products with a positive dot product.
+    """``query, product_id, score, rank``: the ``k`` products with the largest dot product.
+
+    ``cell_size`` and ``first_cells`` change the work, never the result.
 
     :param queries: ``query, vector``.
     :param products: ``product_id, vector``.
     :param excluded: ``query, product_id`` pairs that must not be returned.
     """
+    schema = StructType([queries.schema[QUERY], products.schema[PRODUCT]]).add(SCORE, "double")
     directions = _cell_directions(products, min(ceil(products.count() / cell_size), _MAX_CELLS))
     placed = materialize(products.withColumn(_CELL, _nearest_cells(directions, 1)[0]))
-
     # Asking a cell for one more product per exclusion leaves k after the exclusions are removed.
-    blocked = lookup_join(excluded, placed.drop(VECTOR), PRODUCT).groupBy(QUERY, _CELL).count()
-    visits = materialize(
-        queries.withColumn(_CELL, F.explode_outer(_nearest_cells(directions, probes)))
-        .join(blocked, [QUERY, _CELL], "left")
-        .select(QUERY, VECTOR, _CELL, (F.zeroifnull("count") + k).alias(_WANTED))
-    )
-    asking, offered = (
-        side.groupBy(_CELL, *TILE) for side in tile(visits, placed, [_CELL], _SCORES_PER_TILE)
+    blocked = materialize(
+        lookup_join(excluded, placed.drop(VECTOR), PRODUCT).groupBy(QUERY, _CELL).count()
     )
-    schema = StructType([visits.schema[QUERY], placed.schema[PRODUCT]]).add(SCORE, "double")
-    scored = apply_to_cogroups(asking, offered, _score_tile, schema)
-    allowed = scored.join(excluded, [QUERY, PRODUCT], "left_anti")
-    return top_per_group(allowed, [QUERY], [F.desc(SCORE), PRODUCT], k)
+
+    def search(asking: DataFrame, cells: Column) -> DataFrame:
+        visits = materialize(
+            asking.withColumn(_CELL, F.explode_outer(cells))
+            .dropna(subset=_CELL)
+            .join(blocked, [QUERY, _CELL], "left")
+            .select(QUERY, VECTOR, _CELL, (F.zeroifnull("count") + k).alias(_WANTED))
+        )
+        tiles = tile(visits, placed, [_CELL], _SCORES_PER_TILE)
+        sides = (side.groupBy(_CELL, *TILE) for side in tiles)
+        scored = apply_to_cogroups(*sides, _score_tile, schema)
+        return scored.join(excluded, [QUERY, PRODUCT], "left_anti")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, [QUERY], [F.desc(SCORE), PRODUCT], k)
+
+    near = materialize(best(search(queries, _nearest_cells(directions, first_cells))))
+    bars = near.where(F.col(RANK) == k).select(QUERY, SCORE)
+    promising = _promising_cells(directions, _cell_extents(placed, directions), first_cells)
+    further = search(queries.join(bars, QUERY, "left"), promising(VECTOR, SCORE))
+    return best(near.drop(RANK).union(further))
 
 
 def unit_length(vector: Column) -> Column:
@@ -91,6 +109,43 @@ def _nearest_cells(directions: np.ndarray, n: int) -> Column:
     return nearest(VECTOR)
 
 
+def _cell_extents(placed: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """For each cell, its widest angle, and its shortest and longest vector's length."""
+
+    @F.arrow_udf("array<double>")
+    def angle_and_length(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        matrix = _as_matrix(vectors)
+        cosines = (_unit_rows(matrix) * directions[cells.to_numpy()]).sum(axis=1)
+        both = np.arccos(cosines.clip(-1, 1)), np.linalg.norm(matrix, axis=1)
+        return pa.array(np.column_stack(both).tolist())
+
+    measured = placed.select(_CELL, angle_and_length(VECTOR, _CELL).alias("measures"))
+    angle, length = F.col("measures")[0], F.col("measures")[1]
+    extremes = measured.groupBy(_CELL).agg(F.max(angle), F.min(length), F.max(length))
+    extents = np.zeros((len(directions), 3))
+    for cell, *extent in extremes.collect():
+        extents[cell] = extent
+    return extents
+
+
+def _promising_cells(directions: np.ndarray, extents: np.ndarray, visited: int) -> Callable:
+    """Gives the cells, after the ``visited`` nearest, in which a vector may reach its bar."""
+    radius, shortest, longest = extents.T
+
+    @F.arrow_udf("array<int>")
+    def promising(vectors: pa.Array, bars: pa.Array, seen: pa.Array) -> pa.Array:
+        matrix = _as_matrix(vectors)
+        angles = np.arccos((_unit_rows(matrix) @ directions.T).clip(-1, 1))
+        cosines = np.cos(np.maximum(angles - radius, 0)) + _SLACK
+        reach = np.maximum(cosines * shortest, cosines * longest)
+        bounds = np.linalg.norm(matrix, axis=1, keepdims=True) * reach
+        is_open = bounds >= bars.fill_null(-np.inf).to_numpy()[:, None]
+        np.put_along_axis(is_open, _as_matrix(seen).astype(int), False, axis=1)
+        return pa.array([np.flatnonzero(row) for row in is_open], pa.list_(pa.int32()))
+
+    return lambda vector, bar: promising(vector, bar, _nearest_cells(directions, visited))
+
+
 def _score_tile(visits: pa.Table, products: pa.Table) -> pa.Table:
     """Each visit's ``wanted`` best products of one tile."""
     products = products.sort_by(PRODUCT)
@@ -105,7 +160,7 @@ def _score_tile(visits: pa.Table, products: pa.Table) -> pa.Table:
         PRODUCT: products[PRODUCT].take(product),
         SCORE: scores[visit, product],
     }
-    return pa.table(best).filter(pa.array(best[SCORE] > 0))
+    return pa.table(best)
 
 
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

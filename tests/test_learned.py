@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 
 from basketrank import ItemSimilarity
-from basketrank.models.blend import Blend
+from basketrank.models.blend import Blend, blend_features
 from basketrank.operators.holdout import mark_holdout, separate
+from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import best_matches
 from basketrank.plans.concurrency import run_each
+from basketrank.plans.scratch import materialize
 from basketrank.queries import inputs, learned, sql
-from tests.support import lists_of, sets_by, sql_rows, table
+from tests.shops import skewed_counts
+from tests.support import COUNTS, lists_of, sets_by, sql_rows, table
 
 TRAIN, TEST = sql.train(sql.COUNTS), sql.held_out(sql.COUNTS)
 
@@ -126,19 +129,27 @@ def test_awkward_and_empty_shops_get_whole_answers(spark, awkward_shop, empty_sh
     assert counts.where("prediction >= 1").count() == len(sql_rows(TEST, awkward_shop))
 
 
-@pytest.mark.parametrize(("probes", "min_recall"), [(20, 1.0), (5, 0.85)])
-def test_visiting_a_few_cells_finds_most_of_the_best_matches(spark, probes, min_recall):
+def test_blend_features_are_the_members_real_scores(spark):
+    ratings = Ratings.of(table(spark, skewed_counts(0), COUNTS))
+    features = materialize(blend_features(ratings, ratings.rows, 10))
+    for member in ("cosine", "pearson"):
+        model = ItemSimilarity(measure=member).fit_ratings(ratings)
+        scored = model.transform(features).toPandas()
+        np.testing.assert_allclose(np.expm1(scored[f"{member}_score"]), scored.prediction)
+        assert (scored.prediction > 0).sum() == model.candidates(k=1000).count()
+
+
+@pytest.mark.parametrize(("size", "centre"), [(4, 0), (24, 0), (4, -3)])
+def test_the_search_finds_the_true_best_matches_even_with_negative_scores(spark, size, centre):
     rng = np.random.default_rng(0)
-    queries, products = rng.normal(size=(50, 4)), rng.normal(size=(400, 4))
+    queries, products = rng.normal(centre, size=(50, size)), rng.normal(-centre, size=(3000, size))
     order = np.argsort(-queries @ products.T, axis=1).tolist()
     excluded = [(query, product) for query, ranked in enumerate(order) for product in ranked[:7]]
     found = best_matches(
         table(spark, list(enumerate(queries.tolist())), "query long, vector array<double>"),
         table(spark, list(enumerate(products.tolist())), "product_id long, vector array<double>"),
         table(spark, excluded, "query long, product_id long"),
-        k=5,
-        cell_size=20,
-        probes=probes,
+        k=10,
+        cell_size=50,
     )
-    best_allowed = {query: set(ranked[7:12]) for query, ranked in enumerate(order)}
-    assert hits(lists_of(found), best_allowed) >= min_recall * 50 * 5
+    assert lists_of(found) == {query: ranked[7:17] for query, ranked in enumerate(order)}
