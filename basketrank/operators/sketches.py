@@ -21,6 +21,10 @@ _RANK_ACCURACY = 10_000
 # A frequent-items sketch with m counters is wrong by at most this many m-ths of the total.
 _COUNTER_ERROR = 3.5
 
+# Partitions' sketches are first merged in this many groups, so that no task gets them all. The
+# bound above holds for any order of merging.
+_MERGE_GROUPS = 1_024
+
 
 def estimate_profile(purchases: DataFrame) -> DataFrame:
     """One row with the matrix's dimensions and percentiles of the history lengths.
@@ -75,9 +79,16 @@ def frequent_products(purchases: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.001 <= share <= 1:
         raise ValueError(f"share must lie between 0.001 and 1, not {share}")
     bar, counters = 0.75 * share, ceil(_COUNTER_ERROR / (0.25 * share))
-    leaders = F.expr(f"approx_top_k({PRODUCT}, {ceil(2 / share)}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate({PRODUCT}, {counters})").alias("sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / share)})").alias("leaders")
     return (
-        purchases.agg(leaders.alias("leaders"), F.count("*").alias("all_purchases"))
+        purchases.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch, F.count("*").alias("purchases"))
+        .groupBy(F.lit(True))
+        .agg(merged, F.sum("purchases").alias("all_purchases"))
+        .select(leaders, "all_purchases")
         .select(F.inline("leaders").alias(PRODUCT, "estimated_purchases"), "all_purchases")
         .where(F.col("estimated_purchases") >= bar * F.col("all_purchases"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketrank.operators import close_pairs, sketches
 from basketrank.operators.close_pairs import close_customers, close_products
+from basketrank.plans import limits
 from basketrank.queries import estimates, sql
 from tests.support import PAIRS, rows, sets_by, sql_rows, table
 
@@ -55,9 +56,14 @@ def test_the_profile_is_near_the_truth(spark, shop):
         assert np.mean(lengths < value) - 0.005 <= share <= np.mean(lengths <= value) + 0.005
 
 
-def test_monthly_summaries_count_a_returning_buyer_once(spark, shop):
+def test_monthly_summaries_count_a_returning_buyer_once(spark, shop, tmp_path):
     totals, buyers = totals_of(shop), sets_by("i", "u", shop)
-    found = estimates.approx_item_popularity(spark, shop).collect()
+    found = estimates.approx_item_popularity(spark, shop, str(tmp_path)).collect()
+    (stored,) = tmp_path.iterdir()
+    summaries = spark.read.parquet(str(stored))
+    assert rows(sketches.popularity_from_summaries(summaries).select("product_id")) == [
+        (code,) for code in sorted(totals)
+    ]
     assert {row.product_id: row.total_purchases for row in found} == totals
     for row in found:
         assert row.buyers == pytest.approx(len(buyers[row.product_id]), rel=0.03)
@@ -89,11 +95,14 @@ def test_close_products(spark, shop):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_close_products_with_many_buyers_and_a_buyer_of_everything(spark):
+def test_close_products_with_many_buyers_and_a_buyer_of_everything(spark, configure):
     buyers = {f"big{n}": {0, *range(70 * n, 70 * n + 300)} for n in range(10)}
     buyers |= {f"small{n}": {0, *range(2_000 + 3 * n, 2_004 + 3 * n)} for n in range(10)}
     bought = table(spark, [(u, i) for i, group in buyers.items() for u in group], PAIRS)
-    assert_finds_close_products(rows(close_products(bought)), buyers)
+    found = rows(close_products(bought))
+    assert_finds_close_products(found, buyers)
+    configure({limits.LONG_HISTORY.key: 1_000, limits.BLOCK_ENTRIES.key: 100_000})
+    assert rows(close_products(bought)) == found
 
 
 def test_close_customers(spark, shop):
