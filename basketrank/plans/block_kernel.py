@@ -28,7 +28,8 @@ def multiply_block(left: pa.Table, lists: pa.Table, rule: CellRule, k: int | Non
     """Each row's ``k`` best cells and the wanted ones, as ``row, column, score, support, rank``.
 
     :param left: all entries of some rows of the left matrix.
-    :param lists: the right matrix for their keys: one row per key, with a list in each column.
+    :param lists: the right matrix for their keys, with a list in each column. A key's entries may
+        come in several rows.
     """
     types = [left[ROW].type, left[WANTED].type, pa.float64(), pa.int64(), pa.int32()]
     schema = pa.schema(zip([ROW, COLUMN, SCORE, SUPPORT, RANK], types))
@@ -45,7 +46,8 @@ class _Block:
     """
 
     def __init__(self, left: pa.Table, lists: pa.Table):
-        listed = lists.drop_columns(KEY)
+        key_ids, list_key = _encode(lists[KEY])
+        listed = lists.drop_columns(KEY).take(np.argsort(list_key))
         right = pa.table([pc.list_flatten(values) for values in listed], listed.column_names)
         self.row_ids, row = _encode(left[ROW])
         self.column_ids, self.column = _encode(right[COLUMN])
@@ -59,12 +61,12 @@ class _Block:
         self.wanted = self._cells_named(row, left[WANTED])
 
         # Taking a row's entries in key order makes floating-point sums repeatable.
-        key_ids, list_key = _encode(lists[KEY])
         key = _positions(left[KEY], key_ids)
         used = np.flatnonzero(key >= 0)
         used = used[np.argsort(row[used] * len(key_ids) + key[used])]
-        own_list = np.argsort(list_key)[key[used]]
-        lengths = pc.list_value_length(lists[COLUMN]).to_numpy().astype(np.int64)
+        own_list = key[used]
+        parts = pc.list_value_length(lists[COLUMN]).to_numpy()
+        lengths = np.bincount(list_key, parts).astype(np.int64)
         self.row, self.x = row[used], _numbers(left[X])[used]
         self.list_start, self.list_length = _starts(lengths)[own_list], lengths[own_list]
 

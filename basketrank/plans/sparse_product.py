@@ -1,4 +1,4 @@
-"""The best cells of a sparse matrix product, without shuffling the product.
+"""The best cells of a sparse matrix product, without turning the product into rows.
 
 Fitting multiplies products-by-customers with customers-by-products, and scoring multiplies
 customers-by-products with products-by-neighbours. Either product is tens of times larger than its
@@ -37,7 +37,7 @@ from basketrank.plans.cells import (
     Y,
 )
 from basketrank.plans.cogroups import apply_to_cogroups
-from basketrank.plans.joins import lookup_join, tiled_join
+from basketrank.plans.joins import TILE, lookup_join, tile, tiled_join
 from basketrank.plans.limits import BLOCK_ENTRIES, cores, shuffle_width
 from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import materialize
@@ -91,7 +91,8 @@ def top_cells(
 def _multiply_small(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -> DataFrame:
     """No row can overflow a block, and sending every list costs less than finding those needed."""
     blocks = min(cores(left), _MAX_COPIES)
-    lists = _lists(right, blocks).withColumn(_BLOCK, F.explode(F.lit(list(range(blocks)))))
+    everywhere = F.explode(F.lit(list(range(blocks))))
+    lists = _lists(right.repartition(blocks, KEY), KEY).withColumn(_BLOCK, everywhere)
     return _by_blocks(left.withColumn(_BLOCK, bucket([ROW], blocks)), lists, blocks, rule, k)
 
 
@@ -123,9 +124,8 @@ def _multiply_large(
     log.info("Multiplying in %d blocks; %d heavy rows go through a join", blocks, n_heavy)
     light = lookup_join(left, heavy_rows, ROW, "left_anti")
     light = light.withColumn(_BLOCK, bucket([ROW], blocks))
-    needs = light.select(KEY, _BLOCK).distinct()
-    lists = _lists(shippable, shuffle_width(right)).hint("merge").join(needs, KEY)
-    cells = _by_blocks(light, lists, blocks, rule, k)
+    needs = materialize(light.select(KEY, _BLOCK).dropna().distinct())
+    cells = _by_blocks(light, _ship_lists(shippable, needs), blocks, rule, k)
     if not n_heavy:
         return cells
     heavy = materialize(lookup_join(left, heavy_rows, ROW))
@@ -179,12 +179,21 @@ def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -
     return wanted.unionByName(best, allowMissingColumns=True)
 
 
-def _lists(right: DataFrame, partitions: int) -> DataFrame:
-    """One row per key with its entries. Callers make sure that each list fits a block."""
-    names = right.drop(KEY).columns
-    by_key = right.repartition(partitions, KEY).groupBy(KEY)
-    lists = by_key.agg(F.collect_list(F.struct(names)).alias("entries"))
-    return lists.select(KEY, *(F.col("entries")[name].alias(name) for name in names))
+def _ship_lists(right: DataFrame, needs: DataFrame) -> DataFrame:
+    """A copy of each key's list for every block that needs it.
+
+    A long list that many blocks need is copied in tiles, some entries for some blocks, so that no
+    task writes much more than a block's worth of entries for one key.
+    """
+    entries, wishes = tile(right, needs, [KEY], BLOCK_ENTRIES.of(right))
+    return _lists(entries, KEY, *TILE).hint("merge").join(wishes, [KEY, *TILE]).drop(*TILE)
+
+
+def _lists(right: DataFrame, *by: str) -> DataFrame:
+    """One row per group with its entries. Callers make sure that each list fits a block."""
+    names = right.drop(*by).columns
+    lists = right.groupBy(*by).agg(F.collect_list(F.struct(names)).alias("entries"))
+    return lists.select(*by, *(F.col("entries")[name].alias(name) for name in names))
 
 
 def _count_both(left: DataFrame, right: DataFrame) -> tuple[int, int]:

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketrank.functions.numeric import keep_if
-from basketrank.plans import block_kernel, limits
+from basketrank.plans import block_kernel, limits, sparse_product
 from basketrank.plans.cells import CellRule
 from basketrank.plans.sparse_product import top_cells
 from tests.support import rows, table
@@ -88,3 +89,19 @@ def test_every_route_gives_the_same_cells(spark, configure, capacity, right_entr
     for k in (0, 3):
         found = top_cells(*frames, RULE, k, exclude="key", wanted=wishes)
         assert rows(found) == brute_force(left, right, k, wanted)
+
+
+def test_long_lists_are_copied_by_many_tasks_and_stay_exact(spark, configure, monkeypatch):
+    configure({limits.BLOCK_ENTRIES.key: 500})
+    monkeypatch.setattr("basketrank.plans.joins.partitions_to_multiply", lambda *_: 50)
+    right = {(key, 100 + n): float(1 + (key + n) % 7) for key in range(20) for n in range(100)}
+    left = {(row, 0 if row < 200 else row % 20): 1.0 for row in range(400)}
+    frames = (
+        table(spark, [(*at, x) for at, x in left.items()], "row long, key long, x double"),
+        table(spark, [(*at, y) for at, y in right.items()], "key long, column long, y double"),
+    )
+    with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
+        assert rows(top_cells(*frames, RULE, 3)) == brute_force(left, right, 3, set())
+    shipped = spy.call_args.args[1].where("key = 0").withColumn("task", F.spark_partition_id())
+    written = [n for _, n in rows(shipped.groupBy("task").agg(F.sum(F.size("column"))))]
+    assert sum(written) > 6_000 > 3 * max(written)
