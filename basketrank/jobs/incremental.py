@@ -21,6 +21,7 @@ from basketrank.columns import (
     SCALED,
     SIMILAR,
     SIMILARITY,
+    SUPPORT,
 )
 from basketrank.models import ItemSimilarity, ItemSimilarityModel
 from basketrank.operators.baskets import count_purchases, distinct_customers
@@ -137,9 +138,7 @@ class IncrementalCosine:
                 ratings, stored = Ratings.of(counts.read()), neighbours.read()
                 affected = materialize(_affected(counts.written_by(label), ratings.rows, stored))
                 fresh = self.recommender.find_neighbours(ratings, affected)
-                places = _among(stored, affected).select(PRODUCT, RANK)
-                changes = fresh.join(places, [PRODUCT, RANK], "full")
-                neighbours.upsert(changes.withColumn(DELETED, F.col(SIMILAR).isNull()), label)
+                neighbours.upsert(_changed_places(_among(stored, affected), fresh), label)
 
         link = [PRODUCT, SIMILAR]
         previous = neighbours.read(before=label).select(*link, F.col(RANK).alias("previous_rank"))
@@ -157,6 +156,13 @@ def _affected(delivered: DataFrame, ratings: DataFrame, neighbours: DataFrame) -
     return in_histories.select(PRODUCT).union(naming.select(PRODUCT)).distinct()
 
 
+def _changed_places(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The upsert that turns ``stored`` neighbours into ``fresh`` and leaves equal rows alone."""
+    place, content = [PRODUCT, RANK], F.struct(SIMILAR, SIMILARITY, SUPPORT)
+    both = fresh.join(stored.select(*place, content.alias("old")), place, "full")
+    return both.where(~content.eqNullSafe(F.col("old"))).withColumn(DELETED, F.isnull(SIMILAR))
+
+
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys, keys.columns, "left_semi")
 

@@ -4,20 +4,28 @@ Every change is written to a new folder under ``data/`` and then made visible by
 file under ``commits/``. A job that stops in between leaves a folder that nobody reads. A job that
 repeats a change finds its label among the markers and does nothing.
 
-An upsert stores only the changed rows, and readers take each key's newest row. Once upserts have
-piled up, the table is written out whole, which keeps reads short. A table has one writer at a time.
-Nothing is ever deleted: data folders before the last whole copy can be left to a retention rule.
+An upsert stores only the changed rows, and readers take each key's newest row. Once changes have
+piled up, the table is written out whole. That copy starts a new generation with a marker folder of
+its own, so the markers and paths that a call reads stay few. Earlier labels are found by name.
+
+Rows are sorted by a hash bucket of their first key, so that a read of a few keys skips the other
+Parquet pages. A table has one writer at a time. Nothing is ever deleted: data folders before the
+last whole copy can be left to a retention rule.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketrank import filesystem
+from basketrank.functions.hashing import bucket
 from basketrank.plans.limits import estimated_bytes, fits_broadcast
 from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import materialize
@@ -28,9 +36,13 @@ STORED = "stored"
 
 _WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
 
-# Between these numbers of upserts, a whole copy is made once they outweigh half the last one. So
+# Between these numbers of changes, a whole copy is made once they outweigh half the last one. So
 # the cost of copying follows the size of the changes rather than that of the table.
-_MIN_UPSERTS, _MAX_UPSERTS = 8, 200
+_MIN_CHANGES, _MAX_CHANGES = 8, 200
+
+_BUCKET, _BUCKETS = "_bucket", 4_096
+# Parquet tests a longer list of buckets slowly, and would skip little with it.
+_MAX_NAMED_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -57,6 +69,17 @@ class _Commit:
         return f"{self.folder}.{quote(self.label, safe='')}"
 
 
+class _Log(NamedTuple):
+    """The commits of one generation, in order."""
+
+    generation: int
+    commits: list[_Commit]
+
+    @property
+    def labels(self) -> list[str]:
+        return [commit.label for commit in self.commits]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``. With ``keys``, never null, it takes upserts; without, appends."""
@@ -68,91 +91,157 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is already in the table."""
-        return any(commit.label == label for commit in self._commits())
+        return self._log_with(label, self._log()) is not None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the change labelled ``before``."""
-        commits = self._commits()
-        labels = [commit.label for commit in commits]
-        base, upserts = _live(commits[: labels.index(before)] if before in labels else commits)
-        rows = self._scan(base)
-        if upserts:
-            changed = newest = self._scan(upserts)
-            if len(upserts) > 1:
-                located = changed.withColumn("_file", F.col("_metadata.file_path"))
-                newest = top_per_group(located, self.keys, [F.desc("_file")], 1, rank="_age")
-            unchanged = rows.join(changed, list(self.keys), "left_anti")
-            rows = newest.select(rows.columns).unionByName(unchanged)
-        return rows.where(~F.col(DELETED)).drop(DELETED)
+        log = self._log()
+        if before is not None and (then := self._log_with(before, log)):
+            return self._rows(then.commits[: then.labels.index(before)])
+        return self._rows(log.commits)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Current rows that include all those whose first key occurs in ``rows``."""
+        return self._rows(self._log().commits, self._buckets_of(rows))
 
     def beside(self, rows: DataFrame) -> DataFrame:
         """Add to ``rows`` the struct ``stored``: their key's current values, or null.
 
-        If the rows are few, the table is only scanned for their keys and not shuffled.
+        If the rows are few, only their buckets are read and the table is not shuffled.
         """
-        keys, table = list(self.keys), self.read()
-        if fits_broadcast(rows.select(keys)):
-            table = table.join(F.broadcast(rows.select(keys)), keys, "left_semi")
-        values = F.struct(table.drop(*keys).columns).alias(STORED)
-        return rows.join(table.select(*keys, values), keys, "left")
+        return self._beside(rows, self._log())
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the labelled change wrote, with their ``_deleted`` flags."""
-        return self._scan([commit for commit in self._commits() if commit.label == label][:1])
+        then = self._log_with(label, self._log())
+        return self._scan([then.commits[then.labels.index(label)]] if then else [])
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to a table without keys."""
         if self.keys:
             raise ValueError("A table with keys takes upserts, not appends")
-        if not self.has(label):
-            self._commit(rows, _APPEND, label)
+        if not self._log_with(label, log := self._log()):
+            self._change(log, rows, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key. Those flagged ``_deleted`` remove their key."""
-        if not self.keys:
-            raise ValueError("A table without keys takes appends, not upserts")
-        if self.has(label):
-            return
-        self._commit(rows, _UPSERT if self._commits() else _WHOLE, label)
-        if self._needs_copy():
-            self._commit(self.read(), _WHOLE, label)
+        self._require_keys()
+        if not self._log_with(label, log := self._log()):
+            self._change(log, rows, label)
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add ``increments``, one row per key, to the stored numbers. New keys start from 0."""
-        if self._commits() and not self.has(label):
+        self._require_keys()
+        if self._log_with(label, log := self._log()):
+            return
+        if log.commits:
             totals = {
                 name: F.col(name) + F.zeroifnull(F.col(STORED)[name])
                 for name in increments.drop(*self.keys).columns
             }
-            increments = self.beside(materialize(increments)).withColumns(totals)
-        self.upsert(increments, label)
+            increments = self._beside(materialize(increments), log).withColumns(totals)
+        self._change(log, increments, label)
 
-    def _needs_copy(self) -> bool:
-        base, upserts = _live(self._commits())
-        if not _MIN_UPSERTS <= len(upserts) < _MAX_UPSERTS:
-            return len(upserts) >= _MAX_UPSERTS
-        return 2 * estimated_bytes(self._scan(upserts)) >= estimated_bytes(self._scan(base))
+    def _require_keys(self) -> None:
+        if not self.keys:
+            raise ValueError("A table without keys takes appends, not upserts")
 
-    def _commits(self) -> list[_Commit]:
-        markers = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return [_Commit.parse(marker) for marker in markers]
+    def _beside(self, rows: DataFrame, log: _Log) -> DataFrame:
+        keys, table = list(self.keys), self._rows(log.commits, self._buckets_of(rows))
+        if fits_broadcast(rows.select(keys)):
+            table = table.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+        values = F.struct(table.drop(*keys).columns).alias(STORED)
+        return rows.join(table.select(*keys, values), keys, "left")
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
-        rows = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*folders)
-        return rows if folders else rows.limit(0)
+    def _bucket(self) -> Column:
+        return bucket([F.col(self.keys[0]).cast("string")], _BUCKETS)
+
+    def _buckets_of(self, rows: DataFrame) -> list[int] | None:
+        """The buckets of the rows' keys, or ``None`` if they are too many to be worth naming."""
+        found = [number for (number,) in rows.select(self._bucket()).distinct().collect()]
+        return found if len(found) <= _MAX_NAMED_BUCKETS else None
+
+    def _rows(self, commits: list[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        base, changes = _live(commits)
+        if not (self.keys and changes):
+            return self._scan(base + changes, buckets).where(~F.col(DELETED)).drop(DELETED)
+        rows = self._scan(base, buckets)
+        changed = newest = self._scan(changes, buckets)
+        if len(changes) > 1:
+            located = changed.withColumn("_file", F.col("_metadata.file_path"))
+            newest = top_per_group(located, self.keys, [F.desc("_file")], 1, rank="_age")
+        unchanged = rows.join(changed, list(self.keys), "left_anti")
+        rows = newest.select(rows.columns).unionByName(unchanged)
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        version = max((commit.version for commit in self._commits()), default=0) + 1
+    def _scan(self, commits: list[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BUCKET} int")
+        rows = reader.parquet(*folders)
+        if buckets is not None:
+            rows = rows.where(F.col(_BUCKET).isin(buckets) | F.col(_BUCKET).isNull())
+        return (rows if folders else rows.limit(0)).drop(_BUCKET)
+
+    def _change(self, log: _Log, rows: DataFrame, label: str) -> None:
+        kind = _WHOLE if not log.commits else _UPSERT if self.keys else _APPEND
+        log = self._commit(log, log.generation, rows, kind, label)
+        if not self._needs_copy(log):
+            return
+        for earlier in set(log.labels):
+            if not filesystem.list_names(self.spark, self._label_folder(earlier)):
+                filesystem.mark(self.spark, f"{self._label_folder(earlier)}/{log.generation}")
+        whole = self._rows(log.commits)
+        whole = whole.repartitionByRange(self._bucket(), *self.keys) if self.keys else whole
+        self._commit(log, log.generation + 1, whole, _WHOLE, f"copy-{uuid.uuid4().hex}")
+
+    def _needs_copy(self, log: _Log) -> bool:
+        base, changes = _live(log.commits)
+        if not _MIN_CHANGES <= len(changes) < _MAX_CHANGES:
+            return len(changes) >= _MAX_CHANGES
+        return 2 * estimated_bytes(self._scan(changes)) >= estimated_bytes(self._scan(base))
+
+    def _commit(self, log: _Log, generation: int, rows: DataFrame, kind: str, label: str) -> _Log:
+        version = log.commits[-1].version + 1 if log.commits else 1
         commit = _Commit(version, kind, uuid.uuid4().hex, label)
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        flagged.to(self._scan([]).schema).write.parquet(f"{self.path}/data/{commit.folder}")
-        filesystem.mark(self.spark, f"{self.path}/commits/{commit.marker}")
+        stored = flagged.to(StructType.fromDDL(f"{self.schema}, {DELETED} boolean"))
+        if self.keys:
+            stored = stored.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        stored.write.parquet(f"{self.path}/data/{commit.folder}")
+        filesystem.mark(self.spark, f"{self._marker_folder(generation)}/{commit.marker}")
+        return _Log(generation, [*log.commits, commit])
+
+    def _log(self) -> _Log:
+        """The last generation that has a commit, found by doubling and bisecting."""
+
+        def is_unused(generation: int) -> bool:
+            return not filesystem.exists(self.spark, self._marker_folder(generation))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+        log = self._generation(last)
+        return log if log.commits or not last else self._generation(last - 1)
+
+    def _log_with(self, label: str, current: _Log) -> _Log | None:
+        if label in current.labels:
+            return current
+        named = current.generation and filesystem.list_names(self.spark, self._label_folder(label))
+        return self._generation(int(named[0])) if named else None
+
+    def _generation(self, number: int) -> _Log:
+        markers = filesystem.list_names(self.spark, self._marker_folder(number))
+        return _Log(number, [_Commit.parse(marker) for marker in markers])
+
+    def _marker_folder(self, generation: int) -> str:
+        return f"{self.path}/commits-{generation}" if generation else f"{self.path}/commits"
+
+    def _label_folder(self, label: str) -> str:
+        return f"{self.path}/labels/of-{quote(label, safe='')}"
 
 
 def _live(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
-    """The commits that hold the current rows: the last copy or all appends, and later upserts."""
-    copies = [n for n, commit in enumerate(commits) if commit.kind == _WHOLE]
-    live = commits[max(copies, default=0) :]
-    upserts = [commit for commit in live if commit.kind == _UPSERT]
-    return [commit for commit in live if commit.kind != _UPSERT], upserts
+    """The commits that hold the current rows: the last whole copy, and the changes since."""
+    last_copy = max((n for n, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
+    return commits[last_copy : last_copy + 1], commits[last_copy + 1 :]

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from basketrank.sources import stored_table
 from basketrank.sources.stored_table import StoredTable
 from tests.failures import Stopped, stop_before_commit
 from tests.support import rows, table
@@ -55,3 +56,23 @@ def test_a_table_without_keys_keeps_every_appended_row(spark, tmp_path):
     assert rows(log.read()) == [(1, 1), (1, 1)]
     with pytest.raises(ValueError, match="takes appends"):
         log.upsert(row, "c")
+
+
+def test_many_appends_leave_few_paths_and_markers_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MAX_CHANGES", 3)
+    log = StoredTable(spark, str(tmp_path), SCHEMA)
+    for n in [*range(20), 0, 7, 18]:
+        log.append(table(spark, [(n, 1)], SCHEMA), f"batch-{n}")
+    assert rows(log.read()) == [(n, 1) for n in range(20)]
+    assert rows(log.read(before="batch-7")) == [(n, 1) for n in range(7)]
+    assert rows(log.written_by("batch-6")) == [(6, 1, False)]
+    assert len({name.split("/")[-2] for name in log.read().inputFiles()}) == 2
+    assert max(len(list(folder.glob("0*"))) for folder in tmp_path.glob("commits*")) == 4
+
+
+def test_one_key_reads_only_its_bucket(spark, stored):
+    stored.upsert(spark.range(50_000).selectExpr("id", "id AS amount"), "all")
+    around = stored.read_around(table(spark, [(7,)], "id int"))
+    assert (7, 7) in rows(around) and around.count() < 50
+    scan = around._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "EqualTo(_bucket" in scan.metadata().apply("PushedFilters")
