@@ -2,7 +2,6 @@
 
 from fractions import Fraction
 from itertools import pairwise
-from math import inf
 from operator import itemgetter
 
 import numpy as np
@@ -94,7 +93,11 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 
 def walk_shares(
-    products: DataFrame, neighbours: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    products: DataFrame,
+    neighbours: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    max_passes: int = 100,
 ) -> DataFrame:
     """``product_id, visit_share, listed_by``: PageRank over the neighbour lists.
 
@@ -103,16 +106,21 @@ def walk_shares(
     visits are counted per jump and scaled to shares at the end.
 
     :param tolerance: stop once a step changes no product's visits by more than this share.
+    :param max_passes: raise an error if that takes more passes, each of several steps.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
     moves = _moves(products, neighbours)
-    visits, change = products.select(PRODUCT, F.lit(1.0).alias(_VISITS)), inf
-    while change > tolerance:
+    visits = products.select(PRODUCT, F.lit(1.0).alias(_VISITS))
+    for _ in range(max_passes):
         trail = visits
         for _ in range(_STEPS_PER_PASS):
             trail = _step(trail, moves, damping)
         visits, change = _leap_ahead(materialize(trail))
+        if change <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"The walk did not settle within {max_passes} passes")
     total = visits.agg(F.sum(_VISITS)).first()[0]
     listings = neighbours.groupBy(F.col(SIMILAR).alias(PRODUCT)).count()
     return visits.join(listings, PRODUCT, "left").select(

@@ -28,17 +28,19 @@ def index_cells(interactions: DataFrame) -> DataFrame:
     return indexed.select(ROW_INDEX, COLUMN_INDEX, *interactions.columns)
 
 
-def legend_of_leaders(products: DataFrame, order: Order, width: int, prefix: str) -> Legend:
+def legend_of_leaders(
+    products: DataFrame, order: Order, width: int, prefix: str, max_width: int = MAX_WIDTH
+) -> Legend:
     """``width`` columns for the first products in ``order``. Spare columns stand for no product."""
-    _check_width(width)
+    _check_width(width, max_width)
     codes = [row[PRODUCT] for row in products.orderBy(*order).take(width)]
     return _name_columns(codes + [None] * (width - len(codes)), prefix)
 
 
-def legend_of_list(products: DataFrame, prefix: str) -> Legend:
+def legend_of_list(products: DataFrame, prefix: str, max_width: int = MAX_WIDTH) -> Legend:
     """A column for every listed product, in code order. Too long a list is refused."""
-    listed = products.select(PRODUCT).dropna().distinct().orderBy(PRODUCT).take(MAX_WIDTH + 1)
-    _check_width(len(listed))
+    listed = products.select(PRODUCT).dropna().distinct().orderBy(PRODUCT).take(max_width + 1)
+    _check_width(len(listed), max_width)
     return _name_columns([row[PRODUCT] for row in listed], prefix)
 
 
@@ -88,6 +90,6 @@ def _as_map(legend: Legend) -> Column:
     return F.map_from_arrays(names, codes)
 
 
-def _check_width(width: int) -> None:
-    if width > MAX_WIDTH:
-        raise ValueError(f"A wide matrix has at most {MAX_WIDTH} columns; use the sparse form")
+def _check_width(width: int, max_width: int) -> None:
+    if width > max_width:
+        raise ValueError(f"A wide matrix has at most {max_width} columns; use the sparse form")
