@@ -30,6 +30,12 @@ def count_purchases(transactions: DataFrame, separator: str = SEPARATOR) -> Data
     return count_pairs(explode_baskets(transactions, separator))
 
 
+def count_with_visitors(transactions: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """Like :func:`count_purchases`, with a null product for a customer's null baskets."""
+    code = F.explode_outer(split_codes(BASKET, separator)).alias(PRODUCT)
+    return count_pairs(transactions.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER, code))
+
+
 def count_pairs(purchases: DataFrame) -> DataFrame:
     """Purchase counts from a table that already has one row per purchase."""
     return purchases.groupBy(PAIR).agg(F.count("*").alias(COUNT))

@@ -35,6 +35,9 @@ RANKING_HEAD = Limit("spark.basketrank.rankingHead", 1_000)
 # Products in one history beyond which they are no longer all paired with each other.
 LONG_HISTORY = Limit("spark.basketrank.longHistory", 5_000)
 
+# Bytes of one delivered file beyond which its lines are dealt out before they are parsed.
+FILE_BYTES = Limit("spark.basketrank.fileBytes", 16 << 20)
+
 _MULTIPLYING_PARTITION_BYTES = 1 << 20
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from basketrank.columns import BUYERS, COUNT, CUSTOMER, PRODUCT, RANK, SCORE, TARGETS, VALUE
 from basketrank.jobs.training_tables import all_targets
 from basketrank.models import Popularity
-from basketrank.operators.baskets import distinct_customers
+from basketrank.operators.baskets import count_with_visitors, distinct_customers
 from basketrank.operators.fallback import best_first
 from basketrank.operators.holdout import mark_holdout, separate
 from basketrank.operators.ratings import MEAN, TOTAL, product_statistics
 from basketrank.plans.ranking import first_rows, number_rows
+from basketrank.plans.scratch import materialize
 from basketrank.queries import inputs, sql
 
 
@@ -64,8 +65,8 @@ BEST_SELLERS_SQL = sql.statement(
 
 def recommend_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone in the transactions, the unbought products of highest mean training count."""
-    train = separate(mark_holdout(inputs.counts(spark, data_dir))).train
-    return Popularity().fit(train).recommend(inputs.purchases(spark, data_dir))
+    everyone = materialize(count_with_visitors(inputs.purchases(spark, data_dir)))
+    return Popularity().fit(separate(mark_holdout(everyone)).train).recommend(everyone)
 
 
 RECOMMEND_POPULARITY_SQL = sql.popularity_lists(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketrank.columns import BASKET, CUSTOMER
 from basketrank.functions.csv_fields import covers_line, raw_fields, unquote, whole_number
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.limits import FILE_BYTES
 from basketrank.plans.scratch import materialize
 
 FILE, LINE, PROBLEM = "file_name", "line", "problem"
@@ -36,17 +37,20 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The record lines of ``files(file_name, csv_text)``.
 
-    They are dealt out before parsing, so that one huge file does not occupy a single task.
+    They stay where their file was read. Only those of a huge file are dealt out, so that parsing it
+    does not occupy a single task.
     """
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK_AND_EMPTY_LINES, "")
-    return (
-        files.select(FILE, F.split(text, r"\r?\n").alias("lines"))
+    is_huge = F.octet_length("csv_text") > FILE_BYTES.of(files)
+    ordinary, huge = (
+        files.where(chosen)
+        .select(FILE, F.split(text, r"\r?\n").alias("lines"))
         .withColumn(_HEADER, _header_names(F.get("lines", 0)))
         .select(FILE, _HEADER, F.posexplode("lines").alias(_PLACE, LINE))
         .where((F.col(_PLACE) > 0) & (F.col(LINE) != ""))
-        .repartition(FILE, _PLACE)
-        .drop(_PLACE)
+        for chosen in (~is_huge, is_huge)
     )
+    return ordinary.union(huge.repartition(FILE, _PLACE)).drop(_PLACE)
 
 
 def lines_of_files(spark: SparkSession, location: str) -> DataFrame:
