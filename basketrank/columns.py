@@ -10,6 +10,10 @@ BASKET = "products"
 PURCHASED_AT = "purchased_at"
 RECEIVED_AT = "received_at"
 
+# Lookups of a customer's list
+REQUEST = "request_id"
+REQUESTED_AT = "requested_at"
+
 # The three targets that a model can be fitted on, and the name of whichever one is in use
 COUNT = "purchase_count"
 DUMMY = "purchase_dummy"

@@ -13,6 +13,7 @@ from basketrank.operators.scoring import (
     HISTORY_MEAN,
     SCORING_RULES,
     Scores,
+    best_prospects,
     score_products,
     strongest_reasons,
 )
@@ -116,6 +117,13 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         _, history = self._audience(customers)
         return self._in_own_names(self._score(history, k).best)
 
+    def prospects(self, customers: DataFrame | None = None, k: int = 100) -> DataFrame:
+        """For each product, the ``k`` customers with the best score who have not bought it."""
+        if self.getScoring() != HISTORY_MEAN:
+            raise ValueError(f"Prospects are ranked by {HISTORY_MEAN} only")
+        _, history = self._audience(customers)
+        return self._in_own_names(best_prospects(history, self.neighbours, k))
+
     def reasons(self, customers: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
         """Each candidate with the purchase it is mostly ``because_of``, and by what ``share``."""
         _, history = self._audience(customers)

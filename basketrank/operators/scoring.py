@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketrank.columns import CUSTOMER, PAIR, PRODUCT, RANK, SCORE, SIMILAR, SIMILARITY, VALUE
 from basketrank.functions.numeric import UNIT, Numbers, fixed_point, magnitude, ratio
-from basketrank.plans.cells import COLUMN, KEY, ROW, ROW_SIZE, WANTED_RANK, CellRule, X, Y
+from basketrank.plans.cells import COLUMN, EXCLUDED, KEY, ROW, ROW_SIZE, WANTED_RANK, CellRule, X, Y
 from basketrank.plans.joins import lookup_join, tiled_join
 from basketrank.plans.scratch import materialize
 from basketrank.plans.sparse_product import top_cells
@@ -77,6 +77,43 @@ def score_products(
     return Scores(scores.where(~was_asked), scores.where(was_asked).drop(RANK))
 
 
+def best_prospects(history: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """``product_id, customer_id, score, rank``: each product's ``k`` best customers yet to buy it.
+
+    These are the ``history_mean`` scores, cut by product instead of by customer.
+    """
+    sizes = materialize(history.groupBy(CUSTOMER).agg(F.count("*").cast("double").alias("size")))
+    sized = materialize(lookup_join(history, sizes, CUSTOMER))
+    links = neighbours.select(SIMILAR, PRODUCT, SIMILARITY).toDF(ROW, KEY, X)
+    cells = top_cells(
+        _excluding(links, history.select(PRODUCT, CUSTOMER)),
+        sized.select(PRODUCT, CUSTOMER, VALUE, "size").toDF(KEY, COLUMN, Y, "size"),
+        CellRule({"total": _term}, lambda cell: ratio(cell["total"], cell["size"] * UNIT)),
+        k,
+        exclude=EXCLUDED,
+    )
+    return cells.select(ROW, COLUMN, SCORE, RANK).toDF(PRODUCT, CUSTOMER, SCORE, RANK)
+
+
+def products_of_peers(peers: DataFrame, interactions: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` best unbought products by the summed similarity of peers who own them.
+
+    :param peers: a stored table of customer, peer and similarity.
+    """
+    cells = top_cells(
+        _excluding(peers.toDF(ROW, KEY, X), interactions.select(PAIR)),
+        interactions.select(*PAIR, F.lit(1.0)).toDF(KEY, COLUMN, Y),
+        CellRule({"total": _term}, lambda cell: cell["total"] / UNIT),
+        k,
+        exclude=EXCLUDED,
+    )
+    return cells.select(ROW, COLUMN, SCORE, RANK).toDF(*PAIR, SCORE, RANK)
+
+
+def _excluding(left: DataFrame, cells: DataFrame) -> DataFrame:
+    return left.unionByName(cells.toDF(ROW, EXCLUDED), allowMissingColumns=True)
+
+
 def strongest_reasons(
     candidates: DataFrame, history: DataFrame, neighbours: DataFrame
 ) -> DataFrame:

@@ -15,6 +15,10 @@ from basketrank.sources.shop import Shop
 DELIVERY_START = datetime(2025, 12, 1)
 STORED_ROWS_SQL = f"received_at < '{DELIVERY_START}'"
 
+# Queries about a model that has long been in service fit it on what arrived before this moment.
+SERVICE_START = datetime(2025, 10, 1)
+EARLY_ROWS_SQL = f"received_at < '{SERVICE_START}'"
+
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's transactions."""

@@ -47,13 +47,23 @@ def scaled(source: str) -> str:
         WHERE span > 0"""
 
 
+def pair_hash(seed: int = 42) -> str:
+    """The number that decides the side of the pair ``u, i``."""
+    return f"('0x' || substr(md5('{seed}:' || u || ':' || i), 1, 8))::BIGINT"
+
+
+def is_held_out(seed: int = 42) -> str:
+    """Whether the pair ``u, i`` is among the fifth that is held out."""
+    return f"{pair_hash(seed)} <= {0x33333333}"
+
+
 COUNTS = counts()
 BOUGHT = f"SELECT u, i, 1 AS r FROM ({COUNTS})"
 SCALED = scaled(COUNTS)
 BY_TARGET = {"purchase_count": COUNTS, "purchase_dummy": BOUGHT, "scaled_purchase_freq": SCALED}
 
-PAIR_HASH = "('0x' || substr(md5('42:' || u || ':' || i), 1, 8))::BIGINT"
-HELD_OUT = f"{PAIR_HASH} <= {0x33333333}"
+PAIR_HASH = pair_hash()
+HELD_OUT = is_held_out()
 SIDE = f"CASE WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
 
 TARGET_CUSTOMERS = "SELECT DISTINCT customer_id AS u FROM target_customers WHERE u IS NOT NULL"
@@ -150,6 +160,13 @@ def joined(lists: str) -> str:
         FROM ({lists}) GROUP BY customer_id"""
 
 
+def joined_for(audience: str, lists: str) -> str:
+    """Like :func:`joined`, with empty text for a customer of ``audience`` who has no list."""
+    return f"""
+        SELECT u AS customer_id, coalesce(recommended_products, '') AS recommended_products
+        FROM ({audience}) LEFT JOIN ({joined(lists)}) ON u = customer_id"""
+
+
 def answers(lists: str) -> str:
     """Each distinct lookup request with its customer's list."""
     return f"""

@@ -15,7 +15,7 @@ SCHEMAS = {
     "target_customers": "customer_id long, listed_at timestamp_ntz",
     "purchase_files": _DELIVERED_FILES,
     "customer_files": _DELIVERED_FILES,
-    "lookup_requests": "request_id long, customer_id long",
+    "lookup_requests": "request_id long, customer_id long, requested_at timestamp_ntz",
     "score_requests": "request_id long, customer_id long, product_id string",
     "core_range": "product_id string, in_stock boolean, featured boolean",
     "orders": "o_orderkey long, o_custkey long",

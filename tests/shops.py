@@ -1,7 +1,7 @@
 """Small shops that the tests build. Every row, including the corrupted ones, is made up."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -116,11 +116,16 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ]
     asked = [*customers[10:], 77, 78, 99]
     codes = [*AWKWARD_CODES, "UNSOLD", None]
+    leads = [timedelta(0), timedelta(hours=168), timedelta(hours=168, microseconds=1)]
+    lookups = [
+        (n, customer, days[4 + n % 4] - leads[n % 5 % 3])
+        for n, customer in enumerate([*customers, 77, 99] * 3)
+    ]
     flags = [True, True, False, None]
     return {
         "purchases": purchases,
         "target_customers": [(customer, rng.choice(days)) for customer in asked],
-        "lookup_requests": list(enumerate([*customers, 77, 99])) * 2,
+        "lookup_requests": lookups * 2,
         "score_requests": [(n, rng.choice(asked), rng.choice(codes)) for n in range(200)],
         "core_range": [(code, rng.choice(flags), rng.choice(flags)) for code in codes[:-1]],
         "purchase_files": [(name, days[0], text) for name, text in AWKWARD_PURCHASE_FILES.items()],

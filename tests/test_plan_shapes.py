@@ -5,7 +5,23 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from basketrank.queries import deliveries, matrices, popularity, preparation, recommendations
+from basketrank.plans import limits
+from basketrank.queries import (
+    campaigns,
+    deliveries,
+    estimates,
+    ingestion,
+    matrices,
+    neighbours,
+    patterns,
+    popularity,
+    predictions,
+    preparation,
+    recommendations,
+)
+from basketrank.sources.csv_files import lines_of_texts, purchase_records
+from basketrank.sources.shop import Shop
+from tests.support import rows
 
 
 def plan_of(frame) -> str:
@@ -58,3 +74,33 @@ def test_a_merge_reads_each_delivery_once_and_no_other(plans_of):
     stored, delivered = re.findall(r"FileScan.*purchases\.parquet.*", plans)
     assert "LessThan(received_at" in stored
     assert "GreaterThanOrEqual(received_at" in delivered
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        campaigns.attribute_sales_to_lookups,
+        estimates.approx_item_popularity,
+        ingestion.ingest_purchase_files,
+        neighbours.pearson_neighbours,
+        patterns.product_set_rules,
+        predictions.predict_weighted_avg,
+    ],
+)
+def test_the_other_families_cross_and_gather_nothing_either(plans_of, query):
+    forbidden = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
+    assert not re.search(forbidden, plans_of(query))
+
+
+def test_the_popularity_lists_read_the_purchases_once(plans_of):
+    plans = plans_of(popularity.recommend_popularity)
+    assert len(re.findall(r"FileScan.*purchases\.parquet", plans)) == 1
+
+
+def test_only_the_lines_of_huge_files_are_shuffled(spark, awkward_shop, configure):
+    files = Shop(spark, awkward_shop).table("purchase_files")
+    in_place = purchase_records(lines_of_texts(files))
+    expected = rows(in_place)
+    assert "Exchange" not in plan_of(in_place).partition("Initial Plan")[0]
+    configure({limits.FILE_BYTES.key: 60})
+    assert rows(purchase_records(lines_of_texts(files))) == expected

@@ -12,6 +12,7 @@ STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 # Between them, these reach every step that has to cope with having no rows.
 ON_EMPTY_SHOP = [
+    "attribute_sales_to_lookups",
     "best_sellers",
     "customer_lookup",
     "holdout_coverage",
@@ -22,6 +23,7 @@ ON_EMPTY_SHOP = [
     "personalisation_report",
     "predict_history_mean",
     "predict_weighted_avg",
+    "product_audiences",
     "product_families",
     "resumable_list_export",
     "select_refit_export",
