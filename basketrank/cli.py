@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import SparkSession
 
 from basketrank.columns import TARGETS
-from basketrank.jobs.full_run import run_from_files
+from basketrank.jobs.full_run import RunSettings, run_from_files
 from basketrank.jobs.grid import Variant
 from basketrank.jobs.incremental import IncrementalCosine, refresh_scaled
 from basketrank.models import MODEL_NAMES
@@ -39,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the tables and exports")
     run.add_argument("-k", type=int, default=LIST_LENGTH, help="products per customer")
     run.add_argument("--lists-from", choices=_VARIANTS, help="model for the two list exports")
+    run.add_argument(
+        "--final", choices=_VARIANTS, default="/".join(RunSettings.final), help="model to refit"
+    )
+    run.add_argument("--seed", type=int, default=RunSettings.seed, help="seed of the holdout")
+    run.add_argument("--test-size", type=float, default=RunSettings.test_size, help="its share")
     run.set_defaults(command=_run)
 
     deliver = commands.add_parser("deliver", help="add purchases to stored counts and models")
@@ -62,8 +67,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     locations = arguments.purchases, arguments.customers, arguments.output
-    lists_from = _VARIANTS.get(arguments.lists_from)
-    run_from_files(_session(arguments), *locations, arguments.k, lists_from)
+    settings = RunSettings(
+        seed=arguments.seed,
+        test_size=arguments.test_size,
+        k=arguments.k,
+        final=_VARIANTS[arguments.final],
+        lists_from=_VARIANTS.get(arguments.lists_from),
+    )
+    run_from_files(_session(arguments), *locations, settings)
 
 
 def _deliver(arguments: argparse.Namespace) -> None:

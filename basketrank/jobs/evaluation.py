@@ -1,6 +1,6 @@
 """Ways to measure a model on purchases that it has not seen."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from basketrank.operators.metrics import (
 )
 from basketrank.plans.concurrency import union_each
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.scratch import materialize
+from basketrank.plans.scratch import keep_only_result, materialize
 
 CUTOFFS = range(1, LIST_LENGTH + 1)
 
@@ -89,9 +89,9 @@ def cross_validate(
     def measure(fold: int) -> DataFrame:
         model = recommender.fit(marked.where(F.col(FOLD) != fold))
         quality = overall_quality(try_out(model, marked.where(F.col(FOLD) == fold), k), k)
-        return materialize(labelled(quality, fold=fold))
+        return labelled(quality, fold=fold)
 
-    return union_each(marked.sparkSession, measure, range(folds)).where(F.col("n_customers") > 0)
+    return _measure_each(marked, measure, range(folds)).where(F.col("n_customers") > 0)
 
 
 def sweep_neighbours(
@@ -101,9 +101,9 @@ def sweep_neighbours(
 
     def measure(size: int) -> DataFrame:
         quality = overall_quality(try_out(model.with_fewer_neighbours(size), holdout, k), k)
-        return materialize(labelled(quality.drop("n_customers"), max_neighbours=size))
+        return labelled(quality.drop("n_customers"), max_neighbours=size)
 
-    return union_each(holdout.sparkSession, measure, sizes)
+    return _measure_each(holdout, measure, sizes)
 
 
 def backtest(
@@ -124,3 +124,11 @@ def estimate_quality(
     sample = lookup_join(holdout, materialize(shuffled.limit(sample_size)), CUSTOMER, "left_semi")
     quality = overall_quality(try_out(model, materialize(sample), k), k)
     return quality.withColumnRenamed("n_customers", "n_sampled")
+
+
+def _measure_each(
+    data: DataFrame, measure: Callable[[int], DataFrame], cases: Iterable[int]
+) -> DataFrame:
+    """The rows of every case. Each drops its intermediate tables as soon as it is measured."""
+    spark = data.sparkSession
+    return union_each(spark, lambda case: keep_only_result(spark, lambda: measure(case)), cases)
