@@ -17,9 +17,10 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import BUYERS, COUNT, CUSTOMER, PAIR, PRODUCT, RANK, SCORE, VALUE
+from basketrank.columns import BUYERS, COUNT, CUSTOMER, DUMMY, PAIR, PRODUCT, RANK, SCORE, VALUE
 from basketrank.operators.baskets import distinct_customers
 from basketrank.operators.ratings import MEAN, TOTAL, Ratings, as_ratings
+from basketrank.operators.targets import with_dummy
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.joins import lookup_join
 
@@ -101,6 +102,20 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         """The same fitted model, serving customers from other, usually newer, purchases."""
         return self._with_tables(history=self._ratings_in(interactions))
 
+    def with_counts(self, counts: DataFrame) -> "RecommenderModel":
+        """Like :meth:`with_history`, deriving the model's target from plain purchase counts.
+
+        The counts, and so the lists, have the library's usual column names.
+        """
+        self.check_served_from_counts()
+        usual = self.copy({self.customerCol: CUSTOMER, self.productCol: PRODUCT})
+        return usual.with_history(with_dummy(counts))
+
+    def check_served_from_counts(self) -> None:
+        """Refuse a target that does not follow from one customer's counts alone."""
+        if (target := self.getTargetCol()) not in (COUNT, DUMMY):
+            raise ValueError(f"Purchase counts give {COUNT} and {DUMMY}, but not {target}")
+
     def recommend(
         self,
         customers: DataFrame | None = None,

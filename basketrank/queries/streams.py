@@ -4,11 +4,16 @@ Each returns its stored result. Given the same ``output_dir`` again, it takes on
 have arrived since.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from basketrank.columns import COUNT, CUSTOMER, DUMMY, LIST, RECEIVED_AT
 from basketrank.models import ItemSimilarity
 from basketrank.operators.baskets import count_purchases
+from basketrank.operators.holdout import split_at
 from basketrank.operators.lists import join_lists
+from basketrank.operators.targets import with_dummy
 from basketrank.plans.scratch import output_folder
 from basketrank.queries import inputs, sql
 from basketrank.queries.ingestion import INGEST_PURCHASE_FILES_SQL
@@ -110,13 +115,40 @@ def stream_recommendation_lists(
     return serving.keep_lists(baskets, model, output_folder(spark, output_dir)).catch_up()
 
 
-_SERVED_SQL = sql.similarity_lists(
-    sql.counts(where=inputs.STORED_ROWS_SQL), sql.customers_of(sql.COUNTS), history=sql.COUNTS
-)
-STREAM_RECOMMENDATION_LISTS_SQL = f"""
-    SELECT u AS customer_id, coalesce(recommended_products, '') AS recommended_products
-    FROM ({sql.customers_of(sql.COUNTS)}) LEFT JOIN ({sql.joined(_SERVED_SQL)}) ON u = customer_id
-    """
+def _served_sql(ratings: str, history: str) -> str:
+    buyers = sql.customers_of(history)
+    return sql.joined_for(buyers, sql.similarity_lists(ratings, buyers, history=history))
+
+
+STREAM_RECOMMENDATION_LISTS_SQL = _served_sql(sql.counts(where=inputs.STORED_ROWS_SQL), sql.COUNTS)
+
+
+def stream_model_switch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each buyer's served list before and after a bought-or-not model takes over the stream."""
+    folder = output_folder(spark, output_dir)
+    service = serving.ListService(spark, folder)
+    feeds = split_at(Shop(spark, data_dir).stream("purchases"), RECEIVED_AT, inputs.DELIVERY_START)
+    fitted_until = {COUNT: inputs.SERVICE_START, DUMMY: inputs.DELIVERY_START}
+    for (target, until), baskets in zip(fitted_until.items(), feeds):
+        if not service.is_published(target):
+            earlier, _ = inputs.stored_and_delivered(spark, data_dir, until)
+            model = ItemSimilarity(targetCol=target).fit(with_dummy(count_purchases(earlier)))
+            path = f"{folder}/models/{target}-{uuid.uuid4().hex}"
+            model.save(path)
+            service.publish(target, path)
+        service.follow(baskets, feed=target).catch_up()
+    previous = service.lists_before(DUMMY).withColumnRenamed(LIST, "previous_products")
+    return previous.join(service.lists.read(), CUSTOMER, "right")
+
+
+_STORED_SQL = sql.counts(where=inputs.STORED_ROWS_SQL)
+STREAM_MODEL_SWITCH_SQL = f"""
+    SELECT customer_id, old.recommended_products AS previous_products, new.recommended_products
+    FROM ({_served_sql(f"SELECT u, i, 1 AS r FROM ({_STORED_SQL})", sql.BOUGHT)}) new
+    LEFT JOIN ({_served_sql(sql.counts(where=inputs.EARLY_ROWS_SQL), _STORED_SQL)}) old
+    USING (customer_id)"""
 
 
 def stream_customer_lookup(

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketrank.plans.limits import cores
 from basketrank.plans.scratch import materialize, scratch_scope
 from basketrank.sources.stored_table import StoredTable
 
@@ -40,17 +39,24 @@ class StreamJob:
     apply: Callable[[DataFrame, str], None]
     result: StoredTable
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream, with a trigger such as ``processingTime="1 minute"``."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream, with a trigger such as ``processingTime="1 minute"``.
+
+        :param state_partitions: by default the session's number of shuffle partitions. The first
+            start fixes it for good, so choose it for the size that the state will grow to.
+        """
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.trigger(**trigger) if trigger else writer
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores(self.stream))}
-        with _unless_chosen(self.stream.sparkSession, defaults):
+        spark = self.stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _while_starting(spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.result.read()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
@@ -77,14 +83,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query copies them when it starts."""
     with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,33 +1,105 @@
 """Streams that serve recommendations from a model fitted beforehand."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.columns import BASKET, CUSTOMER, INVOICE, LIST
+from basketrank.jobs.evaluation import labelled
 from basketrank.jobs.incremental import counts_table, serving_table
 from basketrank.models import ItemSimilarityModel, RecommenderModel
 from basketrank.operators.baskets import count_purchases, distinct_customers
 from basketrank.operators.lists import join_lists, look_up
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.scratch import materialize
+from basketrank.plans.scratch import materialize, scratch_scope
 from basketrank.sources.stored_table import StoredTable
 from basketrank.streaming.job import StreamJob, first_arrivals
 
 
 def keep_lists(purchases: DataFrame, model: RecommenderModel, folder: str) -> StreamJob:
     """Renew a customer's served list, from their whole history, whenever they buy."""
+    model.check_served_from_counts()
     spark = purchases.sparkSession
     counts, lists = counts_table(spark, folder), serving_table(spark, folder)
 
     def apply(changed: DataFrame, label: str) -> None:
         counts.upsert(changed, label)
-        buyers = materialize(distinct_customers(changed))
-        history = materialize(lookup_join(counts.read(), buyers, CUSTOMER, "left_semi"))
-        lists.upsert(join_lists(model.with_history(history).recommend(), everyone=buyers), label)
+        lists.upsert(_buyers_lists(model, counts, changed), label)
 
     return StreamJob(count_purchases(purchases), folder, apply, lists)
 
 
+@dataclass(frozen=True)
+class ListService:
+    """Served lists that follow both the purchases and whichever model was published last.
+
+    The folder holds the purchase counts, so a new model renews every list without reading a basket
+    again. Stop the running stream before publishing, and call :meth:`follow` again afterwards.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def lists(self) -> StoredTable:
+        return serving_table(self.spark, self.folder)
+
+    def is_published(self, name: str) -> bool:
+        return self._releases.has(name)
+
+    def publish(self, name: str, model_path: str) -> None:
+        """Put a saved model in force and renew all lists. Repeating a name changes nothing."""
+        if not self.is_published(name):
+            RecommenderModel.load(model_path).check_served_from_counts()
+            release = {"number": self._releases.read().count(), "name": name, "path": model_path}
+            self._releases.append(labelled(self.spark.range(1), **release), name)
+        self._model_in_force()
+
+    def lists_before(self, name: str) -> DataFrame:
+        """The lists as they were served when the named model took over."""
+        return self.lists.read(before=f"model/{name}")
+
+    def follow(self, purchases: DataFrame, feed: str = "purchases") -> StreamJob:
+        """The job that counts a stream and renews its buyers' lists. Each feed has a checkpoint."""
+        model, counts = self._model_in_force(), counts_table(self.spark, self.folder)
+
+        def apply(baskets: DataFrame, batch: str) -> None:
+            label = f"feed/{feed}/{batch}"
+            counts.add(count_purchases(baskets), label)
+            self.lists.upsert(_buyers_lists(model, counts, baskets), label)
+
+        baskets = purchases.select(CUSTOMER, BASKET).dropna()
+        return StreamJob(baskets, f"{self.folder}/feeds/{feed}", apply, self.lists)
+
+    @property
+    def _releases(self) -> StoredTable:
+        schema = "number long, name string, path string"
+        return StoredTable(self.spark, f"{self.folder}/releases", schema)
+
+    def _model_in_force(self) -> RecommenderModel:
+        """Load the last published model, and finish its renewal if a stop interrupted that."""
+        release = self._releases.read().orderBy(F.desc("number")).first()
+        if release is None:
+            raise RuntimeError("Publish a model before following purchases")
+        model, label = RecommenderModel.load(release["path"]), f"model/{release['name']}"
+        if not self.lists.has(label):
+            with scratch_scope(self.spark):
+                history = materialize(counts_table(self.spark, self.folder).read())
+                self.lists.upsert(_lists_from(model, history), label)
+        return model
+
+
+def _buyers_lists(model: RecommenderModel, counts: StoredTable, batch: DataFrame) -> DataFrame:
+    buyers = materialize(distinct_customers(batch))
+    history = lookup_join(counts.read_around(buyers), buyers, CUSTOMER, "left_semi")
+    return _lists_from(model, materialize(history))
+
+
+def _lists_from(model: RecommenderModel, history: DataFrame) -> DataFrame:
+    return join_lists(model.with_counts(history).recommend(), distinct_customers(history))
+
+
 def answer_lookups(requests: DataFrame, lists: DataFrame, folder: str) -> StreamJob:
     """Append one answer per request from the stored ``lists``, however often it is repeated."""
     schema = "request_id long, customer_id long, found boolean, recommended_products string"
@@ -44,13 +116,14 @@ def suggest_for_guests(purchases: DataFrame, model: ItemSimilarityModel, folder:
 
     Each different basket stands in for a customer with just that history.
     """
+    model.check_served_from_counts()
     schema = "invoice_id long, products string, recommended_products string"
     suggestions = StoredTable(purchases.sparkSession, f"{folder}/suggestions", schema)
 
     def apply(arrived: DataFrame, label: str) -> None:
         different = arrived.select(BASKET).distinct()
         guests = materialize(different.withColumn(CUSTOMER, F.monotonically_increasing_id()))
-        lists = join_lists(model.with_history(materialize(count_purchases(guests))).candidates())
+        lists = join_lists(model.with_counts(materialize(count_purchases(guests))).candidates())
         by_basket = materialize(guests.join(lists, CUSTOMER).select(BASKET, LIST))
         suggestions.append(lookup_join(arrived, by_basket, BASKET, "left"), label)
 

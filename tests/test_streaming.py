@@ -1,18 +1,20 @@
 """Streams fed in several batches, with restarts and a failure, against their SQL statements."""
 
 from dataclasses import dataclass
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketrank import ItemSimilarity, count_purchases, join_lists
+from basketrank import ItemSimilarity, count_purchases, filesystem, join_lists
 from basketrank.jobs.ingest import quarantine_table
+from basketrank.operators.targets import with_dummy
 from basketrank.plans.scratch import materialize
-from basketrank.queries import inputs, streams
+from basketrank.queries import inputs, sql, streams
 from basketrank.sources.csv_files import watch_folder
 from basketrank.sources.shop import Shop
 from basketrank.streaming import interactions, popularity, serving
-from tests.failures import stop_before_commit
+from tests.failures import Stopped, stop_before_commit
 from tests.shops import awkward_tables, write_table
 from tests.support import assert_same_table, rows, run_sql
 
@@ -138,3 +140,37 @@ def test_a_watched_folder_feeds_the_counts_and_the_quarantine(spark, tmp_path):
     (inbox / "tuesday.csv").write_text("StockCode,CustomerID\nA|B,1\n")
     assert rows(job.catch_up()) == [(1, "A", 3, 2), (1, "B", 1, 1)]
     assert rows(quarantine_table(spark, folder).read().drop("file_name")) == [("bad_id", "guest,B")]
+
+
+def test_a_stream_serves_a_bought_or_not_model_with_the_chosen_state_partitions(
+    spark, awkward_shop, tmp_path
+):
+    counts = inputs.counts(spark, awkward_shop)
+    baskets = Shop(spark, awkward_shop).stream("purchases")
+    model = ItemSimilarity(targetCol="purchase_dummy").fit(with_dummy(counts))
+    lists = serving.keep_lists(baskets, model, str(tmp_path)).catch_up(state_partitions=5)
+    buyers = sql.customers_of(sql.BOUGHT)
+    expected = sql.joined_for(buyers, sql.similarity_lists(sql.BOUGHT, buyers))
+    assert_same_table(lists.toArrow(), run_sql(expected, awkward_shop))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]"))) == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert serving.suggest_for_guests(baskets, model, f"{tmp_path}/guests").catch_up().count()
+
+    scaled = model.copy({model.targetCol: "scaled_purchase_freq"})
+    for job in (serving.keep_lists, serving.suggest_for_guests):
+        with pytest.raises(ValueError, match="not scaled_purchase_freq"):
+            job(baskets, scaled, f"{tmp_path}/refused")
+
+
+def test_a_model_switch_that_was_stopped_goes_on_with_the_new_model(spark, awkward_shop, tmp_path):
+    mark = filesystem.mark
+
+    def stop_the_renewal(session, location):
+        if "/lists/" in location and location.endswith("model%2Fpurchase_dummy"):
+            raise Stopped(location)
+        mark(session, location)
+
+    with mock.patch.object(filesystem, "mark", stop_the_renewal), pytest.raises(Stopped):
+        streams.stream_model_switch(spark, awkward_shop, str(tmp_path))
+    result = streams.stream_model_switch(spark, awkward_shop, str(tmp_path))
+    assert_same_table(result.toArrow(), run_sql(streams.STREAM_MODEL_SWITCH_SQL, awkward_shop))
