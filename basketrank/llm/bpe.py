@@ -30,6 +30,8 @@ Ids = tuple[int, ...]
 
 _LEAF_BYTES = 4
 _LEAF_IDS = 4096
+# The rank of a pair that is no token.
+_NEVER = 2**31
 # How many subtrees and windows are remembered, and up to which length.
 _REMEMBERED, _SHORT = 1 << 16, 32
 
@@ -68,6 +70,22 @@ class TreeEncoder:
 
     def merge(self, data: bytes) -> Ids:
         """Encode a leaf or a window: keep merging the leftmost adjacent pair of lowest rank."""
+        if len(data) > _SHORT:
+            return self._merge_long(data)
+        rank_of, parts = self._ranks.get, [data[n : n + 1] for n in range(len(data))]
+        pairs = [rank_of(data[n : n + 2], _NEVER) for n in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) != _NEVER:
+            n = pairs.index(lowest)
+            parts[n] += parts.pop(n + 1)
+            del pairs[n]
+            if n:
+                pairs[n - 1] = rank_of(parts[n - 1] + parts[n], _NEVER)
+            if n < len(pairs):
+                pairs[n] = rank_of(parts[n] + parts[n + 1], _NEVER)
+        return tuple(map(rank_of, parts))
+
+    def _merge_long(self, data: bytes) -> Ids:
+        """The same merges from a heap, where scanning for each would take quadratic time."""
         ranks, size = self._ranks, len(data)
         end_of = {start: start + 1 for start in range(size)}
         start_of = {end: start for start, end in end_of.items()}
