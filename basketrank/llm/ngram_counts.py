@@ -185,7 +185,7 @@ def _store_ngrams(
     for batch in batches:
         yield batch.filter(batch["receipt"].is_valid())
         arrived = batch.select(["n_grams", "block"]).drop_null().to_pylist()
-        blocks += [[_unpack(own, row["n_grams"]) for own in row["block"]] for row in arrived]
+        blocks += [_unpack_block(row["block"], row["n_grams"]) for row in arrived]
     if not blocks:
         return
     columns = [np.concatenate(parts) for parts in zip(*blocks)]
@@ -227,7 +227,7 @@ def _blocks(words: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatch:
     messages = []
     for some in runs(shards):
         rows = some.start + np.argsort(by_words[some])
-        block = [_pack(column[rows]) for column in (*words, *counts)]
+        block = _pack_block([column[rows] for column in (*words, *counts)])
         messages.append({"shard": int(shards[some.start]), "n_grams": len(rows), "block": block})
     return pa.RecordBatch.from_pylist(messages, _MESSAGES)
 
@@ -236,6 +236,17 @@ def _narrow(column: np.ndarray) -> np.ndarray:
     return column.astype(np.min_scalar_type(column.max()))
 
 
+def _pack_block(columns: Columns) -> list[list[bytes]]:
+    """The first column is sorted, so its differences are stored, which are mostly 0."""
+    steps = np.diff(columns[0].astype(np.uint64), prepend=np.uint64(0))
+    return [_pack(column) for column in (steps, *columns[1:])]
+
+
+def _unpack_block(block: list[list[bytes]], size: int) -> Columns:
+    steps, *others = (_unpack(planes, size) for planes in block)
+    return [_narrow(np.cumsum(steps, dtype=np.uint64)), *others]
+
+
 def _pack(column: np.ndarray) -> list[bytes]:
     """The numbers' lowest bytes, their next bytes and so on, each compressed on their own."""
     shifts = range(0, int(column.max()).bit_length(), 8)
