@@ -1,115 +1,27 @@
-"""Byte-level byte-pair encoding as a tree reduction.
+"""Byte-level byte-pair encoding and decoding of tables, as tree reductions.
 
-Encodings form a monoid: ``join(encode(x), encode(y)) == encode(x + y)``. So each match of the split
-pattern is halved down to short leaves, and neighbouring halves are joined on the way up.
-
-A join need only look near the seam. Tokens are the encoding of their bytes exactly when every two
-adjacent ones encode to themselves, because the first merge across any border would also happen
-between those two alone. If a window around the seam keeps its outermost tokens when encoded anew,
-every adjacent pair lies inside the window or inside one half, and so nothing outside can change.
+Each task encodes the matches that it has not met before by halving them and joining the halves
+(see ``bpe_trees``). Decoding halves the ids and concatenates their bytes on the way up.
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.llm.arrays import small_batches
+from basketrank.llm.bpe_trees import ForestEncoder, merge_table
 from basketrank.llm.chunk_cache import BATCH_BYTES, SPLIT_PATTERN, ChunkCache
 from basketrank.llm.documents import DOC_ID, TEXT, doc_id, text_bytes
 
 IDS = "ids"
 
-Ids = tuple[int, ...]
-
-_LEAF_BYTES = 4
 _LEAF_IDS = 4096
-# The rank of a pair that is no token.
-_NEVER = 2**31
-# How many subtrees and windows are remembered, and up to which length.
-_REMEMBERED, _SHORT = 1 << 16, 32
-
-
-class TreeEncoder:
-    """Encodes byte strings by ``ranks``, in which a token's id is also its merge priority."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = ranks
-        self._tokens = {rank: token for token, rank in ranks.items()}
-        self._reduce_short = lru_cache(_REMEMBERED)(self.reduce)
-        self._redo_short = lru_cache(_REMEMBERED)(self._redo)
-
-    def encode_match(self, data: bytes) -> Ids:
-        """The ids of one match of the split pattern. A match that is a token stays whole."""
-        return (self._ranks[data],) if data in self._ranks else self.reduce(data)
-
-    def reduce(self, data: bytes) -> Ids:
-        """Encode both halves of ``data`` and join them."""
-        if len(data) <= _LEAF_BYTES:
-            return self.merge(data)
-        middle = len(data) // 2
-        encode = self._reduce_short if middle < _SHORT else self.reduce
-        return self.join(encode(data[:middle]), encode(data[middle:]))
-
-    def join(self, left: Ids, right: Ids) -> Ids:
-        """The encoding of the bytes of ``left`` followed by those of ``right``."""
-        reach = 1
-        while True:
-            before, after = left[:-reach], right[reach:]
-            window = left[-reach:] + right[:reach]
-            redone = self._redo_short(window) if reach < _SHORT else self._redo(window)
-            if (not before or redone[0] == window[0]) and (not after or redone[-1] == window[-1]):
-                return before + redone + after
-            reach *= 2
-
-    def merge(self, data: bytes) -> Ids:
-        """Encode a leaf or a window: keep merging the leftmost adjacent pair of lowest rank."""
-        if len(data) > _SHORT:
-            return self._merge_long(data)
-        rank_of, parts = self._ranks.get, [data[n : n + 1] for n in range(len(data))]
-        pairs = [rank_of(data[n : n + 2], _NEVER) for n in range(len(data) - 1)]
-        while pairs and (lowest := min(pairs)) != _NEVER:
-            n = pairs.index(lowest)
-            parts[n] += parts.pop(n + 1)
-            del pairs[n]
-            if n:
-                pairs[n - 1] = rank_of(parts[n - 1] + parts[n], _NEVER)
-            if n < len(pairs):
-                pairs[n] = rank_of(parts[n] + parts[n + 1], _NEVER)
-        return tuple(map(rank_of, parts))
-
-    def _merge_long(self, data: bytes) -> Ids:
-        """The same merges from a heap, where scanning for each would take quadratic time."""
-        ranks, size = self._ranks, len(data)
-        end_of = {start: start + 1 for start in range(size)}
-        start_of = {end: start for start, end in end_of.items()}
-        queue = []
-
-        def offer(border: int) -> None:
-            if 0 < border < size:
-                start, end = start_of[border], end_of[border]
-                if (rank := ranks.get(data[start:end])) is not None:
-                    heapq.heappush(queue, (rank, start, border, end))
-
-        for border in range(1, size):
-            offer(border)
-        while queue:
-            _, start, border, end = heapq.heappop(queue)
-            if end_of.get(start) == border and end_of[border] == end:
-                del end_of[border]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return tuple(ranks[data[start:end]] for start, end in end_of.items())
-
-    def _redo(self, ids: Ids) -> Ids:
-        return self.merge(b"".join([self._tokens[n] for n in ids]))
 
 
 class BytePairCodec:
@@ -125,6 +37,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{ranks_file} lacks a token for some single byte")
         self._ranks = spark.sparkContext.broadcast(ranks)
+        self._merges = spark.sparkContext.broadcast(merge_table(ranks))
         self._pattern = pattern
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -134,13 +47,18 @@ class BytePairCodec:
         two equal pairs the left one merges first. Repeated rows and null ids pass through, other
         columns are left out, and an empty table gives no rows.
         """
-        ranks, pattern = self._ranks, self._pattern
+        ranks, merges, pattern = self._ranks, self._merges, self._pattern
 
         def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode, matches = TreeEncoder(ranks.value).encode_match, regex.compile(pattern).findall
-
-            def encode_all(texts: list[str]) -> list[list[int]]:
-                return [[n for m in matches(text) for n in encode(m.encode())] for text in texts]
+            forest, split = ForestEncoder(ranks.value, merges.value), regex.compile(pattern).findall
+
+            def encode_all(texts: list[str]) -> pa.ListArray:
+                matches, firsts = [], [0]
+                for text in texts:
+                    matches += filter(None, split(text))
+                    firsts.append(len(matches))
+                ids, offsets = forest.encode([match.encode() for match in matches])
+                return pa.ListArray.from_arrays(offsets[firsts], ids.astype(np.int32))
 
             cache = ChunkCache(encode_all, may_cut=pattern == SPLIT_PATTERN)
             for batch in small_batches(batches, TEXT, BATCH_BYTES):

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from basketrank.llm.arrays import offsets_of
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], list[list[int]] | pa.ListArray]
 
 # Contractions, words, numbers, other characters and white space, each encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from basketrank.llm import chunk_cache
-from basketrank.llm.bpe import SPLIT_PATTERN, BytePairCodec, TreeEncoder
+from basketrank.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from basketrank.llm.bpe_trees import ForestEncoder, TreeEncoder, merge_table
 from basketrank.llm.queries import token_digests, vocabulary_file
 from tests.llm.corpora import ODD_ROWS, documents, nulls_first, tricky_texts
 from tests.support import rows, table
@@ -28,6 +30,14 @@ def tiktoken_encoder(name=RANKS):
     ).encode_ordinary
 
 
+def merge_one_by_one(text, ranks):
+    parts = [letter.encode() for letter in text]
+    while ranks.keys() & (pairs := [a + b for a, b in pairwise(parts)]):
+        _, n = min((ranks[pair], n) for n, pair in enumerate(pairs) if pair in ranks)
+        parts[n : n + 2] = [parts[n] + parts[n + 1]]
+    return [ranks[part] for part in parts]
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -59,13 +69,24 @@ def test_odd_rows_and_long_matches_round_trip(spark, odd_docs, name):
 )
 def test_joining_two_encodings_encodes_their_concatenation_for_any_ranks(tokens, x, y):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *tokens])}
-    parts = [letter.encode() for letter in x + y]
-    while ranks.keys() & (pairs := [a + b for a, b in zip(parts, parts[1:])]):
-        _, n = min((ranks[pair], n) for n, pair in enumerate(pairs) if pair in ranks)
-        parts[n : n + 2] = [parts[n] + parts[n + 1]]
     encoder = TreeEncoder(ranks)
     joined = encoder.join(encoder.reduce(x.encode()), encoder.reduce(y.encode()))
-    assert joined == tuple(ranks[part] for part in parts)
+    assert list(joined) == merge_one_by_one(x + y, ranks)
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25),
+    st.lists(st.text("ab", min_size=1) | st.text("ab", min_size=55, max_size=75), max_size=8),
+)
+def test_matches_reduced_side_by_side_do_not_disturb_each_other(tokens, texts):
+    spellings = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(spellings)}
+    ids, offsets = ForestEncoder(ranks, merge_table(ranks)).encode([t.encode() for t in texts])
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [
+        [ranks[text.encode()]] if text in tokens else merge_one_by_one(text, ranks)
+        for text in texts
+    ]
 
 
 def test_a_full_cache_still_encodes_every_chunk(monkeypatch):
