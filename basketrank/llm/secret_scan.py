@@ -192,18 +192,23 @@ def _scan(
 
 
 def _masked(text: Column, findings: Column, mask: str) -> Column:
-    """The text with ``mask`` over the ordered ``findings``; null if those are null."""
+    """The text with ``mask`` over the ordered ``findings``; null if those are null.
 
-    def state(done: Column, end: Column) -> Column:
-        return F.struct(done.alias("done"), end.cast("int").alias("end"))
+    Only texts with findings reach Python. Built-in substrings would read a text from its start for
+    every finding, which a long dump of keys turns into quadratic work.
+    """
 
-    def step(before: Column, finding: Column) -> Column:
-        gap = finding["start"].cast("int") - before["end"]
-        added = F.when(gap >= 0, F.concat(F.substring(text, before["end"] + 1, gap), F.lit(mask)))
-        done = F.concat_ws("", before["done"], added)
-        return state(done, F.greatest(before["end"], finding["end"]))
+    def cover(text: str, findings: list[dict]) -> str:
+        clear, end = [], 0
+        for finding in findings:
+            if finding["start"] >= end:
+                clear.append(text[end : finding["start"]])
+            end = max(end, finding["end"])
+        return mask.join([*clear, text[end:]])
 
-    def finish(last: Column) -> Column:
-        return F.concat(last["done"], F.substr(text, last["end"] + 1))
+    @F.arrow_udf("string")
+    def cover_all(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        rows = ((own.as_py(), found.as_py()) for own, found in zip(texts, findings))
+        return pa.array([own and cover(own, found) for own, found in rows], pa.string())
 
-    return F.aggregate(findings, state(F.lit(""), F.lit(0)), step, finish)
+    return cover_all(F.when(findings.isNotNull(), text), findings)
