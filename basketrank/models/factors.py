@@ -1,6 +1,6 @@
 """Latent tastes: a short vector per customer and per product, learned from purchase counts.
 
-The method is alternating least squares for implicit feedback (Hu, Koren and Volinsky, ICDM 2008).
+The method is alternating least squares for implicit feedback; see ``operators.least_squares``.
 Unlike the neighbour models, it relates products that nobody has bought together.
 """
 
@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +24,15 @@ from basketrank.columns import (
 )
 from basketrank.functions.hashing import DEFAULT_SEED
 from basketrank.models.base import LIST_LENGTH
-from basketrank.operators.matrix import COLUMN_INDEX, ROW_INDEX, index_cells
+from basketrank.operators.least_squares import ImplicitAls
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import QUERY, VECTOR, best_matches, unit_length
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.limits import cores
 from basketrank.plans.ranking import top_per_group
-from basketrank.plans.scratch import enable_checkpoints, materialize
+from basketrank.plans.scratch import materialize
 
 GROUP = "group_id"
 
-_RATINGS_PER_BLOCK = 20_000_000
-
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -47,46 +43,13 @@ class TasteModel:
     products: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        counts: DataFrame,
-        rank: int = 24,
-        iterations: int = 6,
-        regularisation: float = 0.3,
-        confidence: float = 10.0,
-    ) -> "TasteModel":
-        """Learn from the logarithm of the counts, so that the heaviest buyers do not dominate.
-
-        MLlib numbers customers and products with 32 bits; more of either raise an error.
-        """
+    def fit(cls, counts: DataFrame, learner: ImplicitAls = ImplicitAls()) -> "TasteModel":
+        """Learn from the logarithm of the counts, so that the heaviest buyers do not dominate."""
         ratings = Ratings.of(counts)
-        n_ratings = ratings.rows.count()
-        if not n_ratings:
+        if ratings.rows.isEmpty():
             vector = F.array().cast("array<float>").alias(VECTOR)
             return cls(ratings, *(ratings.rows.select(name, vector) for name in PAIR))
-
-        cells = materialize(index_cells(ratings.rows.withColumn(VALUE, F.log1p(VALUE))))
-        enable_checkpoints(counts.sparkSession)
-        als = ALS(
-            implicitPrefs=True,
-            userCol=ROW_INDEX,
-            itemCol=COLUMN_INDEX,
-            ratingCol=VALUE,
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularisation,
-            alpha=confidence,
-            checkpointInterval=5,
-            seed=DEFAULT_SEED,
-        )
-        fitted = als.setNumBlocks(max(cores(cells), n_ratings // _RATINGS_PER_BLOCK)).fit(cells)
-
-        def named(factors: DataFrame, name: str, index: str) -> DataFrame:
-            ids = cells.select(index, name).distinct()
-            return materialize(ids.join(factors.toDF(index, VECTOR), index).drop(index))
-
-        customers = named(fitted.userFactors, CUSTOMER, ROW_INDEX)
-        return cls(ratings, customers, named(fitted.itemFactors, PRODUCT, COLUMN_INDEX))
+        return cls(ratings, *learner.fit(ratings.rows.withColumn(VALUE, F.log1p(VALUE))))
 
     def recommend(self, k: int = LIST_LENGTH) -> DataFrame:
         """Every customer's ``k`` best unbought products, with ``score`` and ``rank``."""

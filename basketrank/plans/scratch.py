@@ -34,13 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """``chosen``, or else a new folder for a job's results, which is kept after the run."""
     return chosen or f"{shared_folder(spark)}/basketrank-output/{uuid.uuid4().hex}"

@@ -7,10 +7,13 @@ import pytest
 
 from basketrank import ItemSimilarity
 from basketrank.models.blend import Blend, blend_features
+from basketrank.operators import least_squares
 from basketrank.operators.holdout import mark_holdout, separate
+from basketrank.operators.least_squares import ImplicitAls
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import best_matches
 from basketrank.plans.concurrency import run_each
+from basketrank.plans.limits import TILE_ROWS
 from basketrank.plans.scratch import materialize
 from basketrank.queries import inputs, learned, sql
 from tests.shops import skewed_counts
@@ -153,3 +156,24 @@ def test_the_search_finds_the_true_best_matches_even_with_negative_scores(spark,
         cell_size=50,
     )
     assert lists_of(found) == {query: ranked[7:17] for query, ranked in enumerate(order)}
+
+
+def test_vectors_solve_their_least_squares_when_hot_ids_are_summed_in_parts(spark, configure):
+    counts = [(customer + 2**40, code, n) for customer, code, n in skewed_counts(0)]
+    ratings = Ratings.of(table(spark, counts, COUNTS)).rows
+    configure({TILE_ROWS.key: 10})
+    customers, products = (dict(side.collect()) for side in ImplicitAls(4, 1).fit(ratings))
+
+    matrix = np.array(list(products.values()))
+    assert customers.keys() == {customer for customer, _, _ in counts}
+    for customer, vector in customers.items():
+        own = {code: n for buyer, code, n in counts if buyer == customer}
+        values = np.array([own.get(code, 0) for code in products])
+        weighted = matrix.T * (1 + 10 * values)
+        system = weighted @ matrix + 0.3 * len(own) * np.eye(4)
+        best = np.linalg.solve(system, weighted @ (values > 0))
+        np.testing.assert_allclose(vector, best, rtol=1e-5)
+
+    for roles in (("customer_id", "product_id"), ("product_id", "customer_id")):
+        parts = least_squares._Side.of(ratings, *roles).rows.groupBy("owner", "part").count()
+        assert max(row["count"] for row in parts.collect()) <= 20
