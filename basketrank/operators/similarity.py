@@ -5,13 +5,24 @@ Recommendation Algorithms" (WWW 2001). Below, x and y are the values that one co
 the two products.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.columns import BUYERS, CUSTOMER, PRODUCT, SCORE, SIMILAR, SIMILARITY, SUPPORT, VALUE
+from basketrank.columns import (
+    BUYERS,
+    CUSTOMER,
+    PAIR,
+    PRODUCT,
+    SCORE,
+    SIMILAR,
+    SIMILARITY,
+    SUPPORT,
+    VALUE,
+)
 from basketrank.functions.numeric import (
     DECIMALS,
     UNIT,
@@ -23,9 +34,9 @@ from basketrank.functions.numeric import (
 )
 from basketrank.operators import long_histories
 from basketrank.operators.ratings import HIGHEST, LOWEST, SQUARES, Ratings
-from basketrank.plans.cells import COLUMN, KEY, ROW, CellRule, Cells, X, Y
+from basketrank.plans.cells import COLUMN, KEY, RANKING, ROW, CellRule, Cells, Score, X, Y
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.scratch import materialize
+from basketrank.plans.scratch import keep_only_result, materialize
 from basketrank.plans.sparse_product import top_cells
 
 # A variance below this share of the sum of squares is rounding residue of equal values.
@@ -35,6 +46,10 @@ _DOT = {"xy": lambda x, y: x * y}
 _SQUARES = {"xx": lambda x, y: x * x, "yy": lambda x, y: y * y}
 _SUMS = {"x_sum": lambda x, y: x, "y_sum": lambda x, y: y}
 
+# A product's values in a rescaled target are its lowest one plus a slope times the shared value.
+_SLOPE = "slope"
+_RESCALING = (LOWEST, _SLOPE, SQUARES)
+
 
 def _cosine(pair: Cells) -> Numbers:
     """Each vector's length is taken over all of that product's buyers."""
@@ -58,6 +73,15 @@ def _pearson(pair: Cells) -> Numbers:
     return ratio(n * pair["xy"] - pair["x_sum"] * pair["y_sum"], square_root(spreads))
 
 
+def _rescaled_cosine(target: int, pair: Cells) -> Numbers:
+    """The cosine of one rescaled target, from the sums of the shared values."""
+    (a, b, row_squares), (c, d, column_squares) = (
+        [pair[f"{axis}_{name}{target}"] for name in _RESCALING] for axis in (ROW, COLUMN)
+    )
+    dot = a * (c * pair[SUPPORT] + d * pair["y_sum"]) + b * (c * pair["x_sum"] + d * pair["xy"])
+    return ratio(dot, square_root(row_squares * column_squares))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A similarity formula, the sums it needs, and what is known about the pairs it rules out."""
@@ -83,6 +107,7 @@ def nearest_products(
     min_similarity: float = 0.0,
     min_support: int = 1,
     sources: DataFrame | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """``product_id, similar_id, similarity, support, rank`` of each product's nearest others.
 
@@ -93,6 +118,7 @@ def nearest_products(
     :param min_similarity: neighbours must be more similar than this.
     :param min_support: neighbours must have this many buyers in common.
     :param sources: a table of ``product_id``; if given, only these products get neighbours.
+    :param among: a table of ``product_id``; if given, only these products can be neighbours.
     """
     if measure not in MEASURES:
         raise ValueError(f"Unknown measure {measure!r}; choose from {sorted(MEASURES)}")
@@ -102,25 +128,84 @@ def nearest_products(
     min_support = max(min_support, 2 if chosen.needs_variance else 1)
 
     entries = _eligible_entries(ratings, chosen, min_support)
-    left = _matrix(entries, ROW, X, chosen)
-    right = _matrix(entries, COLUMN, Y, chosen)
-    rule = _rule(chosen, min_similarity, min_support)
-    if sources is not None:
-        left = materialize(lookup_join(left, sources.select(PRODUCT).toDF(ROW), ROW, "left_semi"))
+    lengths = [SQUARES] if chosen.uses_lengths else []
+    left = _matrix(_only(entries, sources), ROW, X, lengths)
+    right = _matrix(_only(entries, among), COLUMN, Y, lengths)
+    rule = CellRule(chosen.terms, _above(chosen.formula, min_similarity, min_support), DECIMALS)
 
     if long := long_histories.find(entries):
+        offered = _only(long.entries, among)
         if min_support > 1:
-            left, right, rule = long.defer(long.entries, left, right, rule)
+            left, right, rule = long.defer(offered, left, right, rule)
         elif max_neighbours and min_similarity >= 0 and _never_negative(ratings):
-            outranked = chosen.outranked(long.entries, max_neighbours)
+            outranked = chosen.outranked(offered, max_neighbours)
             left, right, rule = long.defer(outranked, left, right, rule)
 
-    cells = top_cells(left, right, rule, max_neighbours, exclude=ROW)
+    return _as_neighbours(top_cells(left, right, rule, max_neighbours, exclude=ROW))
+
+
+def pearson_and_cosines(
+    ratings: Ratings, targets: Sequence[Ratings], max_neighbours: int = 50
+) -> list[DataFrame]:
+    """The Pearson neighbours of ``ratings``, then each target's cosine neighbours, in one pass.
+
+    Within a product, a target must be a linear function of ``ratings`` that neither falls nor is
+    negative, as counts, the bought flag and scaled counts are. It may leave out whole products.
+    The sums that Pearson needs then give every cosine too, so the products are paired only once.
+    """
+    numbers = range(len(targets))
+
+    def compute() -> DataFrame:
+        entries = lookup_join(ratings.rows, _rescalings(ratings, targets), PRODUCT)
+        entries = materialize(entries.withColumn(VALUE, F.col(VALUE) - F.col(LOWEST)))
+        attributes = [f"{name}{n}" for n in numbers for name in _RESCALING]
+        scores = [_above(_pearson), *(_above(partial(_rescaled_cosine, n)) for n in numbers)]
+        rule = CellRule(MEASURES["pearson"].terms, scores, DECIMALS)
+        search = _matrix(entries, ROW, X, attributes), _matrix(entries, COLUMN, Y, attributes), rule
+        if long := long_histories.find(entries):
+            search = long.defer(_outranked_in_all(long.entries, numbers, max_neighbours), *search)
+        return _as_neighbours(top_cells(*search, max_neighbours, exclude=ROW))
+
+    found = keep_only_result(ratings.rows.sparkSession, compute)
+    return [found.where(F.col(RANKING) == n).drop(RANKING) for n in range(len(targets) + 1)]
+
+
+def _rescalings(ratings: Ratings, targets: Sequence[Ratings]) -> DataFrame:
+    """Each product's lowest rating, and how every target follows from what lies above that."""
+    span = F.col(HIGHEST) - F.col(LOWEST)
+    products = ratings.products.select(PRODUCT, LOWEST, span.alias("span"))
+    for n, target in enumerate(targets):
+        own = target.products.select(PRODUCT, LOWEST, span, SQUARES)
+        named = own.toDF(PRODUCT, *(f"{name}{n}" for name in _RESCALING))
+        slope = F.zeroifnull(F.try_divide(f"{_SLOPE}{n}", "span"))
+        products = products.join(named, PRODUCT, "left").withColumn(f"{_SLOPE}{n}", slope)
+    return materialize(products.drop("span"))
+
+
+def _outranked_in_all(entries: DataFrame, targets: Sequence[int], k: int) -> DataFrame:
+    """The entries of long histories that are outranked in every target that has them."""
+    outranked = entries
+    for n in targets:
+        lowest, slope, squares = (F.col(f"{name}{n}") for name in _RESCALING)
+        own = entries.select(*PAIR, lowest + slope * F.col(VALUE), squares)
+        own = own.toDF(*PAIR, VALUE, SQUARES).dropna()
+        leaders = own.join(materialize(long_histories.by_weight(own, k)), PAIR, "left_anti")
+        outranked = outranked.join(leaders, PAIR, "left_anti")
+    return outranked
+
+
+def _as_neighbours(cells: DataFrame) -> DataFrame:
     return cells.withColumnsRenamed({ROW: PRODUCT, COLUMN: SIMILAR, SCORE: SIMILARITY}).withColumn(
         SIMILARITY, F.greatest(F.lit(-1.0), F.least(SIMILARITY, F.lit(1.0)))
     )
 
 
+def _only(entries: DataFrame, products: DataFrame | None) -> DataFrame:
+    if products is None:
+        return entries
+    return materialize(lookup_join(entries, products.select(PRODUCT), PRODUCT, "left_semi"))
+
+
 def _eligible_entries(ratings: Ratings, measure: Measure, min_support: int) -> DataFrame:
     """The ratings of the products that can have a neighbour at all, with their statistics."""
     products = ratings.products.where(F.col(BUYERS) >= min_support)
@@ -130,21 +215,19 @@ def _eligible_entries(ratings: Ratings, measure: Measure, min_support: int) -> D
     return materialize(lookup_join(ratings.rows, statistics, PRODUCT))
 
 
-def _matrix(entries: DataFrame, axis: str, value: str, measure: Measure) -> DataFrame:
-    lengths = [F.col(SQUARES).alias(f"{axis}_squares")] if measure.uses_lengths else []
-    return entries.select(
-        F.col(PRODUCT).alias(axis), F.col(CUSTOMER).alias(KEY), F.col(VALUE).alias(value), *lengths
-    )
+def _matrix(entries: DataFrame, axis: str, value: str, attributes: Sequence[str]) -> DataFrame:
+    own = entries.select(PRODUCT, CUSTOMER, VALUE, *attributes)
+    return own.toDF(axis, KEY, value, *(f"{axis}_{name}" for name in attributes))
 
 
-def _rule(measure: Measure, min_similarity: float, min_support: int) -> CellRule:
-    formula, bar = measure.formula, round(min_similarity * UNIT)
+def _above(formula: Score, min_similarity: float = 0.0, min_support: int = 1) -> Score:
+    bar = round(min_similarity * UNIT)
 
     def score(pair: Cells) -> Numbers:
         similarity = formula(pair)
         return keep_if((fixed_point(similarity) > bar) & (pair[SUPPORT] >= min_support), similarity)
 
-    return CellRule(measure.terms, score, DECIMALS)
+    return score
 
 
 def _never_negative(ratings: Ratings) -> bool:

@@ -11,6 +11,7 @@ from basketrank.plans.cells import (
     COLUMN,
     EXCLUDED,
     KEY,
+    RANKING,
     ROW,
     ROW_SIZE,
     WANTED,
@@ -27,14 +28,18 @@ _BATCH_TERMS = 1 << 16
 def multiply_block(left: pa.Table, lists: pa.Table, rule: CellRule, k: int | None) -> pa.Table:
     """Each row's ``k`` best cells and the wanted ones, as ``row, column, score, support, rank``.
 
+    A rule with several scores adds ``ranking``.
+
     :param left: all entries of some rows of the left matrix.
     :param lists: the right matrix for their keys, with a list in each column. A key's entries may
         come in several rows.
     """
     types = [left[ROW].type, left[WANTED].type, pa.float64(), pa.int64(), pa.int32()]
     schema = pa.schema(zip([ROW, COLUMN, SCORE, SUPPORT, RANK], types))
+    if not callable(rule.score):
+        schema = schema.append(pa.field(RANKING, pa.int32()))
     found = _Block(left, lists).multiply(rule, k) if left.num_rows and lists.num_rows else []
-    batches = [pa.record_batch(columns, schema=schema) for columns in found]
+    batches = [pa.record_batch(columns[: len(schema)], schema=schema) for columns in found]
     return pa.Table.from_batches(batches, schema).combine_chunks()
 
 
@@ -76,16 +81,18 @@ class _Block:
             row, column, sums = self._sum_terms(entries, rule)
             sums |= {name: values[row] for name, values in self.row_attributes.items()}
             sums |= {name: values[column] for name, values in self.column_attributes.items()}
-            score, support = rule.evaluate(sums)
-
-            cell, scored = row * self.width + column, ~np.isnan(score)
-            allowed = np.flatnonzero(scored & ~_among(cell, self.excluded))
-            wanted = np.flatnonzero(scored & _among(cell, self.wanted))
-            best, rank = _best_per_row(row[allowed], rule.comparable(score[allowed]), k)
-            kept = np.append(allowed[best], wanted)
-            rank = np.append(rank, np.full(len(wanted), WANTED_RANK))
-            ids = self.row_ids.take(row[kept]), self.column_ids.take(column[kept])
-            yield [*ids, score[kept], support[kept], rank]
+            scores, support = rule.evaluate(sums)
+
+            cell = row * self.width + column
+            is_allowed, is_wanted = ~_among(cell, self.excluded), _among(cell, self.wanted)
+            for ranking, score in enumerate(scores):
+                scored = ~np.isnan(score)
+                allowed, wanted = map(np.flatnonzero, (scored & is_allowed, scored & is_wanted))
+                best, rank = _best_per_row(row[allowed], rule.comparable(score[allowed]), k)
+                kept = np.append(allowed[best], wanted)
+                rank = np.append(rank, np.full(len(wanted), WANTED_RANK))
+                ids = self.row_ids.take(row[kept]), self.column_ids.take(column[kept])
+                yield [*ids, score[kept], support[kept], rank, np.full(len(kept), ranking)]
 
     def _cells_named(self, row: np.ndarray, column_ids: pa.ChunkedArray) -> np.ndarray:
         column = _positions(column_ids, self.column_ids)

@@ -5,7 +5,7 @@ product has a *cell* for each row and column that share a key. Further numeric c
 table are attributes of its rows or columns, and a cell carries those of both.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from basketrank.columns import SUPPORT
@@ -22,7 +22,11 @@ WANTED_RANK = 0
 # An attribute that every row has: its number of entries in the left matrix.
 ROW_SIZE = "row_size"
 
+# Which of a rule's several scores a returned cell was ranked by, counted from 0.
+RANKING = "ranking"
+
 Cells = Mapping[str, Numbers]
+Score = Callable[[Cells], Numbers]
 
 
 @dataclass(frozen=True)
@@ -33,20 +37,22 @@ class CellRule:
 
     :param terms: what is summed over a cell's shared keys, by name. ``support`` counts the keys.
     :param score: a cell's score from its sums and attributes. A missing score drops the cell.
+        Several scores rank the same sums independently of each other.
     :param decimals: compare scores at this many decimals, or exactly if ``None``.
     :param amend: sums to replace before scoring, for terms that the right matrix leaves out.
     """
 
     terms: Mapping[str, Callable[[Numbers, Numbers], Numbers]]
-    score: Callable[[Cells], Numbers]
+    score: Score | Sequence[Score]
     decimals: int | None = None
     amend: Callable[[Cells], Cells] | None = None
 
-    def evaluate(self, cells: Cells) -> tuple[Numbers, Numbers]:
-        """The cells' scores and supports."""
+    def evaluate(self, cells: Cells) -> tuple[list[Numbers], Numbers]:
+        """The cells' scores for each ranking, and their supports."""
         if self.amend:
             cells = {**cells, **self.amend(cells)}
-        return self.score(cells), cells[SUPPORT]
+        scores = [self.score] if callable(self.score) else self.score
+        return [score(cells) for score in scores], cells[SUPPORT]
 
     def comparable(self, score: Numbers) -> Numbers:
         """The value by which scores are ranked."""

@@ -28,6 +28,7 @@ from basketrank.plans.cells import (
     COLUMN,
     EXCLUDED,
     KEY,
+    RANKING,
     ROW,
     ROW_SIZE,
     WANTED,
@@ -64,6 +65,7 @@ def top_cells(
     """Each row's ``k`` best cells as ``row, column, score, support, rank``.
 
     Ties go to the smaller column. With ``k=None`` all scored cells are returned, without a rank.
+    A rule with several scores gives the best cells by each, told apart by ``ranking``.
 
     :param exclude: a column of ``left`` whose values a row may not have among its best columns.
     :param wanted: distinct ``row, column`` cells. Those with a score are added with rank 0,
@@ -144,6 +146,8 @@ def _by_blocks(
         .add(SUPPORT, "long")
         .add(RANK, "integer")
     )
+    if not callable(rule.score):
+        schema.add(RANKING, "integer")
 
     def multiply(rows: pa.Table, needed: pa.Table) -> pa.Table:
         return multiply_block(rows.drop_columns(_BLOCK), needed.drop_columns(_BLOCK), rule, k)
@@ -165,8 +169,10 @@ def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -
         F.count("*").cast("double").alias(SUPPORT),
         *(F.sum(term(F.col(X), F.col(Y))).alias(name) for name, term in rule.terms.items()),
     )
-    score, support = rule.evaluate({name: F.col(name) for name in sums.columns})
-    cells = sums.select(ROW, COLUMN, score.alias(SCORE), support.cast("long").alias(SUPPORT))
+    scores, support = rule.evaluate({name: F.col(name) for name in sums.columns})
+    each_score = F.posexplode(F.array(scores)).alias(RANKING, SCORE)
+    score = scores[0].alias(SCORE) if callable(rule.score) else each_score
+    cells = sums.select(ROW, COLUMN, score, support.cast("long").alias(SUPPORT))
 
     def named_in(name: str, how: str) -> DataFrame:
         named = left.select(ROW, F.col(name).alias(COLUMN)).distinct()
@@ -174,7 +180,8 @@ def _by_join(left: DataFrame, right: DataFrame, rule: CellRule, k: int | None) -
 
     best = named_in(EXCLUDED, "left_anti")
     if k is not None:
-        best = top_per_group(best, [ROW], [rule.comparable(F.col(SCORE)).desc(), COLUMN], k)
+        group = [ROW] if callable(rule.score) else [ROW, RANKING]
+        best = top_per_group(best, group, [rule.comparable(F.col(SCORE)).desc(), COLUMN], k)
     wanted = named_in(WANTED, "left_semi").withColumn(RANK, F.lit(WANTED_RANK))
     return wanted.unionByName(best, allowMissingColumns=True)
 

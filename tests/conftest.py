@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from basketrank import count_purchases, local_session
+from basketrank.operators import similarity
 from basketrank.plans import limits
 from basketrank.plans.scratch import materialize
 from tests import shops
@@ -75,3 +76,16 @@ def as_if_huge(configure):
             limits.LONG_HISTORY.key: 15,
         }
     )
+
+
+@pytest.fixture
+def pair_passes(monkeypatch) -> list[int]:
+    """For each pass over pairs of products that a test makes, how many terms it sums."""
+    passes, top_cells = [], similarity.top_cells
+
+    def recording(left, right, *args, **kwargs):
+        passes.append(left.select("key").join(right.select("key"), "key").count())
+        return top_cells(left, right, *args, **kwargs)
+
+    monkeypatch.setattr(similarity, "top_cells", recording)
+    return passes
