@@ -8,7 +8,7 @@ folder share its purchase counts, and must all be given every delivery.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.columns import (
@@ -23,11 +23,14 @@ from basketrank.columns import (
     SIMILARITY,
     SUPPORT,
 )
+from basketrank.functions.numeric import fixed_point
 from basketrank.models import ItemSimilarity, ItemSimilarityModel
-from basketrank.operators.baskets import count_purchases, distinct_customers
+from basketrank.operators.baskets import count_purchases
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.targets import MAX_COUNT, MIN_COUNT, count_ranges
+from basketrank.plans.concurrency import union_each
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.ranking import top_per_group
 from basketrank.plans.scratch import materialize, scratch_scope
 from basketrank.sources.stored_table import DELETED, StoredTable
 
@@ -127,7 +130,7 @@ class IncrementalCosine:
         return self.recommender.model_from(ratings, self.neighbours.read())
 
     def apply(self, delivery: DataFrame, label: str) -> DataFrame:
-        """Take in a delivery, and find new neighbours for the products whose lists it can change.
+        """Take in a delivery, and measure anew the pairs that hold a delivered product.
 
         Returns all neighbours, each with its ``previous_rank``.
         """
@@ -136,24 +139,56 @@ class IncrementalCosine:
         if not neighbours.has(label):
             with scratch_scope(self.spark):
                 ratings, stored = Ratings.of(counts.read()), neighbours.read()
-                affected = materialize(_affected(counts.written_by(label), ratings.rows, stored))
-                fresh = self.recommender.find_neighbours(ratings, affected)
-                neighbours.upsert(_changed_places(_among(stored, affected), fresh), label)
+                fresh = self._refreshed(ratings, stored, counts.written_by(label))
+                neighbours.upsert(_changed_places(stored, fresh), label)
 
         link = [PRODUCT, SIMILAR]
         previous = neighbours.read(before=label).select(*link, F.col(RANK).alias("previous_rank"))
         return neighbours.read().select(*link, SIMILARITY, RANK).join(previous, link, "left")
 
+    def _refreshed(self, ratings: Ratings, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """All neighbours after the ``changed`` counts, given those ``stored`` before.
 
-def _affected(delivered: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The products whose neighbour lists a delivery can change.
-
-    A dot product grows only within a delivered customer's history. Elsewhere, similarities to a
-    delivered product only fall as its length grows, which matters only to lists that name it.
-    """
-    in_histories = _among(ratings, distinct_customers(delivered))
-    naming = _among(neighbours, delivered.select(F.col(PRODUCT).alias(SIMILAR)).distinct())
-    return in_histories.select(PRODUCT).union(naming.select(PRODUCT)).distinct()
+        The cosine of two products that were not delivered stays as it is, however long the
+        delivered customers' histories are. So such a product is only compared with the delivered
+        ones, unless a neighbour falls so far that an unlisted product might take its place.
+        """
+        find, k = self.recommender.find_neighbours, self.max_neighbours
+        if stored.isEmpty():
+            return find(ratings)
+        delivered = materialize(changed.select(PRODUCT).distinct())
+
+        def of_delivered() -> DataFrame:
+            return materialize(find(ratings, delivered))
+
+        def of_others() -> DataFrame:
+            others = materialize(_without(ratings.products.select(PRODUCT), delivered))
+            old = materialize(_without(stored, delivered))
+            contenders = _without(old, delivered.toDF(SIMILAR)).unionByName(
+                find(ratings, others, among=delivered)
+            )
+            merged = materialize(top_per_group(contenders, [PRODUCT], [_standing()], k))
+            unsure = materialize(_fallen_short(old, merged, k))
+            if unsure.isEmpty():
+                return merged
+            return _without(merged, unsure).unionByName(find(ratings, unsure))
+
+        return union_each(self.spark, lambda lists: lists(), [of_delivered, of_others])
+
+
+def _standing() -> Column:
+    """What a list is sorted by, best first."""
+    return F.struct((-fixed_point(F.col(SIMILARITY))).alias("distance"), SIMILAR)
+
+
+def _fallen_short(old: DataFrame, merged: DataFrame, k: int) -> DataFrame:
+    """The products whose list was full and now ends lower. All unlisted ones lay below its end."""
+    before, after = (
+        lists.where(F.col(RANK) == k).select(PRODUCT, _standing().alias(name))
+        for lists, name in ((old, "before"), (merged, "after"))
+    )
+    ends = before.join(after, PRODUCT, "left")
+    return ends.where(F.isnull("after") | (F.col("after") > F.col("before"))).select(PRODUCT)
 
 
 def _changed_places(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -167,6 +202,10 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys, keys.columns, "left_semi")
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup_join(rows, keys, keys.columns, "left_anti")
+
+
 def _as_fractions(counts: DataFrame) -> DataFrame:
     """The scaled target of ``counts``, with each value's numerator and denominator."""
     ranges = materialize(count_ranges(counts).where(~F.col("is_constant")))

@@ -73,8 +73,10 @@ class ItemSimilarity(Recommender, _ItemSimilarityParams):
         neighbours = keep_only_result(spark, lambda: self.find_neighbours(ratings))
         return self.model_from(ratings, neighbours)
 
-    def find_neighbours(self, ratings: Ratings, sources: DataFrame | None = None) -> DataFrame:
-        """The neighbours of all products, or of those in ``sources``."""
+    def find_neighbours(
+        self, ratings: Ratings, sources: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The neighbours of the products in ``sources``, chosen ``among`` some; by default all."""
         cap = self.getOrDefault(self.maxProductsPerCustomer)
         return nearest_products(
             ratings if cap is None else ratings.strongest(cap),
@@ -83,6 +85,7 @@ class ItemSimilarity(Recommender, _ItemSimilarityParams):
             min_similarity=self.getOrDefault(self.minSimilarity),
             min_support=self.getOrDefault(self.minSupport),
             sources=sources,
+            among=among,
         )
 
     def model_from(self, ratings: Ratings, neighbours: DataFrame) -> "ItemSimilarityModel":

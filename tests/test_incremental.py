@@ -9,8 +9,9 @@ from basketrank import ItemSimilarity, count_purchases
 from basketrank.cli import main
 from basketrank.jobs import incremental
 from basketrank.operators.targets import scale_counts
+from basketrank.plans.limits import LONG_HISTORY
 from tests.failures import Stopped, stop_before_commit
-from tests.shops import SMALL_BASKETS
+from tests.shops import SMALL_BASKETS, skewed_counts
 from tests.support import TRANSACTIONS, rows, table
 
 LISTS = "customer_id long, recommended_products string"
@@ -81,6 +82,24 @@ def test_a_product_absent_from_the_delivery_can_get_a_new_neighbour(spark, tmp_p
     assert rows(of_a) == [("C", 1, None)]
 
 
+@pytest.mark.parametrize("long_history", [5_000, 15])
+def test_a_small_delivery_for_the_longest_history_pairs_far_less_than_a_refit(
+    spark, tmp_path, configure, pair_passes, long_history
+):
+    first = [(customer, "|".join([code] * n)) for customer, code, n in skewed_counts(1)]
+    second = [(0, "p0|p7|p7|p7|NEW"), (9, "p30|p30")]
+    saved = incremental.IncrementalCosine(spark, str(tmp_path), max_neighbours=3)
+    refit = saved.recommender.fit(count_purchases(table(spark, first + second, TRANSACTIONS)))
+    saved.apply(table(spark, first, TRANSACTIONS), "first")
+    configure({LONG_HISTORY.key: long_history})
+    saved.apply(table(spark, second, TRANSACTIONS), "second")
+
+    before, after = (rows(saved.neighbours.read(before=label)) for label in ("second", None))
+    assert after == rows(refit.neighbours)
+    assert saved.neighbours.written_by("second").count() == len(set(after) - set(before))
+    assert sum(pair_passes[2:]) < pair_passes[0] / 3
+
+
 def test_deliveries_from_the_command_line_count_once(spark, tmp_path, deliveries, all_counts):
     state = str(tmp_path / "state")
     for label, delivery in zip("ab", deliveries):
