@@ -51,6 +51,14 @@ def test_a_walk_settles_despite_dead_ends_islands_and_cycles(spark):
     assert_walk_is_right(walk_shares(products, neighbours), list("ABCDEF"), links)
 
 
+def test_a_walk_that_has_not_settled_raises_instead_of_returning(spark):
+    links = [(f"p{n}", f"p{n + 1}", 1.0) for n in range(40)]
+    neighbours = table(spark, links, "product_id string, similar_id string, similarity double")
+    products = table(spark, [(f"p{n}",) for n in range(41)], "product_id string")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        walk_shares(products, neighbours, max_passes=1)
+
+
 def test_the_walk_over_a_shops_neighbours(spark, awkward_shop):
     links = sql_rows(sql.statement(sql.neighbours(), ratings=sql.COUNTS), awkward_shop)
     products = list(sets_by("i", "u", awkward_shop))
