@@ -63,7 +63,7 @@ def rules_of_three(
     products = frequent(interactions.select(PAIR), BUYERS)
     owned = materialize(lookup_join(interactions.select(PAIR), products, PRODUCT, "left_semi"))
 
-    owned = pairs_within(owned, CUSTOMER, PRODUCT).withColumnsRenamed({_FIRST: _X, _SECOND: _Y})
+    owned = materialize(pairs_within(owned, CUSTOMER, PRODUCT)).toDF(CUSTOMER, _X, _Y)
     pairs = frequent(owned, "pair_buyers")
     owned = materialize(lookup_join(owned, pairs, [_X, _Y], "left_semi"))
 

@@ -108,12 +108,46 @@ def pairs_within(rows: DataFrame, group: str | Sequence[str], member: str) -> Da
 
     Every column but the group's appears twice, with the suffixes ``_a`` and ``_b``. This is for
     groups that were pruned beforehand, or whose pairs are themselves the result.
+
+    A group is cut into strips of bounded size, and every two strips meet in one tile, so no pair is
+    made twice. The rows are read once more to measure the groups.
     """
     keys = _as_list(group)
     others = [name for name in rows.columns if name not in keys]
-    first = rows.withColumnsRenamed({name: f"{name}_a" for name in others})
-    second = rows.withColumnsRenamed({name: f"{name}_b" for name in others})
-    return tiled_join(first, second, keys).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
+    rows = rows.dropna(subset=[*keys, member])
+    strips = F.ceil(F.count("*") / TILE_ROWS.of(rows) ** 0.5).cast("int").alias("_strips")
+    crowded = materialize(rows.groupBy(keys).agg(strips).where(F.col("_strips") > 1))
+
+    n_strips = F.coalesce("_strips", F.lit(1))
+    copies = lookup_join(rows, crowded, keys, "left").select(
+        *keys,
+        F.struct(others).alias("_row"),
+        bucket(rows.columns, n_strips).alias("_own"),
+        F.explode(F.sequence(F.lit(0), n_strips - 1)).alias("_other"),
+    )
+    is_near = F.col("_own") == F.col(_LEFT)
+    tiles = (
+        copies.withColumns({_LEFT: F.least("_own", "_other"), _RIGHT: F.greatest("_own", "_other")})
+        .withColumn("_route", F.xxhash64(*keys, *TILE))
+        .repartition(partitions_to_multiply(rows), "_route")
+        .groupBy("_route", *keys, *TILE)
+        .agg(
+            F.collect_list(F.when(is_near, F.col("_row"))).alias("_near"),
+            F.collect_list(F.when(~is_near, F.col("_row"))).alias("_far"),
+        )
+    )
+
+    behind = F.slice("_near", F.col("_place") + 2, F.size("_near"))
+    partners = F.when(F.col(_LEFT) == F.col(_RIGHT), behind).otherwise(F.col("_far"))
+    one, two = F.col("_one"), F.col("_two")
+    in_order = one[member] < two[member]
+    ends = {"a": F.when(in_order, one).otherwise(two), "b": F.when(in_order, two).otherwise(one)}
+    return (
+        tiles.select("*", F.posexplode("_near").alias("_place", "_one"))
+        .select(*keys, one, F.explode(partners).alias("_two"))
+        .where(one[member] != two[member])
+        .select(*keys, *(ends[end][name].alias(f"{name}_{end}") for end in ends for name in others))
+    )
 
 
 def tile(

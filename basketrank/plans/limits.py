@@ -38,7 +38,8 @@ LONG_HISTORY = Limit("spark.basketrank.longHistory", 5_000)
 # Bytes of one delivered file beyond which its lines are dealt out before they are parsed.
 FILE_BYTES = Limit("spark.basketrank.fileBytes", 16 << 20)
 
-_MULTIPLYING_PARTITION_BYTES = 1 << 20
+# Stored bytes per partition of a multiplying stage: what is aimed at, and the most allowed.
+_MULTIPLYING_PARTITION_BYTES, _MAX_MULTIPLYING_PARTITION_BYTES = 1 << 20, 128 << 20
 
 
 def cores(frame: DataFrame) -> int:
@@ -47,7 +48,7 @@ def cores(frame: DataFrame) -> int:
 
 
 def shuffle_width(frame: DataFrame) -> int:
-    """The most partitions that a stage is spread over."""
+    """How many partitions a stage is spread over, unless its input calls for more."""
     return max(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), cores(frame))
 
 
@@ -60,12 +61,24 @@ def partitions_to_multiply(*frames: DataFrame) -> int:
     """Partitions for a stage that makes many rows of each one in ``frames``.
 
     An explicit count keeps adaptive execution from merging partitions that are small on input.
+    Estimates of joins can be far too high, so only stored bytes take it beyond the shuffle width.
     """
     wanted = sum(map(estimated_bytes, frames)) // _MULTIPLYING_PARTITION_BYTES
-    return min(max(wanted, cores(frames[0])), shuffle_width(frames[0]))
+    widest = shuffle_width(frames[0])
+    if wanted > widest:
+        widest = max(widest, sum(map(_stored_bytes, frames)) // _MAX_MULTIPLYING_PARTITION_BYTES)
+    return min(max(wanted, cores(frames[0])), widest)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def _stored_bytes(frame: DataFrame) -> int:
+    """The size of the tables that ``frame`` reads, as far as Spark knows it."""
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)

@@ -13,6 +13,7 @@ from basketrank.plans.joins import (
     tile,
     tiled_join,
 )
+from basketrank.plans.limits import TILE_ROWS, partitions_to_multiply, shuffle_width
 from basketrank.plans.ranking import first_rows, number_rows
 from basketrank.plans.scratch import materialize
 from tests.support import rows, table
@@ -78,6 +79,30 @@ def test_each_pair_within_a_group_appears_once(spark):
     assert rows(pairs) == [(g, *pair) for g in groups for pair in combinations(groups[g], 2)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_pairs_carry_their_columns_and_skip_nulls_and_equal_members(sides):
+    members = sides[0].withColumn("member", F.nullif(F.col("a") % 30, F.lit(7)))
+    first, second = (members.toDF("key", f"a_{end}", f"member_{end}") for end in "ab")
+    expected = first.join(second, "key").where("member_a < member_b")
+    pairs = pairs_within(members, "key", "member")
+    assert (pairs.columns, rows(pairs)) == (expected.columns, rows(expected))
+
+
+def test_the_pairs_of_one_large_group_are_spread_over_all_tasks(spark, configure):
+    configure({TILE_ROWS.key: 2_500})
+    pairs = pairs_within(spark.range(1_000).withColumn("team", F.lit(1)), "team", "id")
+    per_task = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1_000 * 999 // 2
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_multiplying_stages_widen_with_their_input_but_not_with_join_estimates(spark, sides):
+    small, huge = spark.range(100_000), spark.range(10**11)
+    assert partitions_to_multiply(huge) > 5_000
+    assert partitions_to_multiply(small.join(small, "id")) == shuffle_width(small)
+    assert partitions_to_multiply(*sides) <= shuffle_width(small)
+
+
 def test_rows_are_numbered_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = number_rows(spark.range(1_000).repartition(7), [F.desc("id")], "n", start=0)
