@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketrank.columns import CUSTOMER, PAIR, PREDICTION, PURCHASED_AT, RANK, SCORE, VALUE
 from basketrank.functions.hashing import uniform_draw
 from basketrank.models import ItemSimilarityModel, Recommender, RecommenderModel
-from basketrank.models.base import LIST_LENGTH
+from basketrank.models.base import LIST_LENGTH, Audience
 from basketrank.operators.baskets import count_purchases, distinct_customers
 from basketrank.operators.holdout import FOLD, mark_folds, split_at
 from basketrank.operators.metrics import (
@@ -32,25 +32,34 @@ def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
 
 
 def try_out(
-    model: RecommenderModel, holdout: DataFrame, k: int = LIST_LENGTH, with_error: bool = False
+    model: RecommenderModel,
+    holdout: DataFrame,
+    k: int = LIST_LENGTH,
+    with_error: bool = False,
+    audience: Audience | None = None,
 ) -> DataFrame:
     """Give every holdout customer a list and return the outcomes; see ``operators.metrics``.
 
-    ``with_error`` also predicts each held-out value, for the RMSE.
+    ``with_error`` also predicts each held-out value, for the RMSE. ``audience`` is that of the
+    holdout, if it is stored already.
     """
     if not with_error:
-        lists = model.recommend(holdout, k).toDF(*PAIR, SCORE, RANK)
+        lists = model.recommend(audience or holdout, k).toDF(*PAIR, SCORE, RANK)
         return outcomes(holdout.select(model.getPairCols()).toDF(*PAIR), lists)
-    lists, predicted = model.recommend_and_predict(holdout, k)
+    lists, predicted = model.recommend_and_predict(holdout, k, audience)
     values = predicted.select(*model.getPairCols(), model.getTargetCol(), model.getPredictionCol())
     return outcomes(values.toDF(*PAIR, VALUE, PREDICTION), lists.toDF(*PAIR, SCORE, RANK), VALUE)
 
 
 def evaluate(
-    model: RecommenderModel, holdout: DataFrame, cutoffs: Sequence[int] = CUTOFFS
+    model: RecommenderModel,
+    holdout: DataFrame,
+    cutoffs: Sequence[int] = CUTOFFS,
+    audience: Audience | None = None,
 ) -> DataFrame:
     """``cutoff, precision, recall, rmse`` of one model."""
-    return quality_by_cutoff(try_out(model, holdout, max(cutoffs), with_error=True), cutoffs)
+    tried = try_out(model, holdout, max(cutoffs), with_error=True, audience=audience)
+    return quality_by_cutoff(tried, cutoffs)
 
 
 def compare_errors(models: Mapping[str, RecommenderModel], holdout: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -23,11 +24,19 @@ from basketrank.operators.ratings import MEAN, TOTAL, Ratings, as_ratings
 from basketrank.operators.targets import with_dummy
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.joins import lookup_join
+from basketrank.plans.scratch import materialize
 
 LIST_LENGTH = 10
 BASIS = "basis"
 
 
+class Audience(NamedTuple):
+    """Distinct customers and their part of a model's history."""
+
+    customers: DataFrame
+    history: DataFrame
+
+
 class RecommenderParams(HasPredictionCol):
     """The roles of the columns. Ids may be text or whole numbers."""
 
@@ -85,6 +94,8 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
     """
 
     TABLES = ("history", "products")
+    # Whether scoring reads the history several times, so that a selection from it is worth storing.
+    _REREADS_HISTORY = False
 
     def __init__(self, **tables: DataFrame) -> None:
         super().__init__()
@@ -116,9 +127,13 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         if (target := self.getTargetCol()) not in (COUNT, DUMMY):
             raise ValueError(f"Purchase counts give {COUNT} and {DUMMY}, but not {target}")
 
+    def audience(self, customers: DataFrame) -> Audience:
+        """Store the customers' part of the history, for all models that have this history."""
+        return self._select(materialize(self._distinct(customers)), store=True)
+
     def recommend(
         self,
-        customers: DataFrame | None = None,
+        customers: DataFrame | Audience | None = None,
         k: int = LIST_LENGTH,
         *,
         exclude_known: bool = True,
@@ -128,8 +143,8 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
 
         Unknown customers get a list too, and a list is shorter only if products run out.
 
-        :param customers: a table with the customer column, in which repeats and nulls are ignored;
-            by default everyone with a history.
+        :param customers: a table with the customer column, in which repeats and nulls are ignored,
+            or an :meth:`audience`; by default everyone with a history.
         :param exclude_known: leave out what the customer already bought.
         :param offers: a table with the product column; if given, nothing else is recommended.
         """
@@ -148,9 +163,14 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         A row without a customer or a product gets null, with basis ``none``.
         """
 
-    def recommend_and_predict(self, pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-        """Lists for the customers in ``pairs`` and predictions for its rows, sharing any work."""
-        return self.recommend(pairs, k), self.predict(pairs)
+    def recommend_and_predict(
+        self, pairs: DataFrame, k: int, audience: Audience | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Lists for the customers in ``pairs`` and predictions for its rows, sharing any work.
+
+        :param audience: that of ``pairs``, if it is stored already.
+        """
+        return self.recommend(audience or pairs, k), self.predict(pairs)
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)
@@ -172,13 +192,19 @@ class RecommenderModel(Model, RecommenderParams, MLReadable, MLWritable):
         """A model that can recommend nothing but ``offers``."""
         return self._with_tables(products=self.products.join(offers, PRODUCT, "left_semi"))
 
-    def _audience(self, customers: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """The distinct customers asked for, and their part of the history."""
+    def _audience(self, customers: DataFrame | Audience | None) -> Audience:
         if customers is None:
-            return distinct_customers(self.history), self.history
-        named = customers.select(F.col(self.getCustomerCol()).alias(CUSTOMER))
-        audience = distinct_customers(named)
-        return audience, lookup_join(self.history, audience, CUSTOMER, "left_semi")
+            return Audience(distinct_customers(self.history), self.history)
+        if isinstance(customers, Audience):
+            return customers
+        return self._select(self._distinct(customers), store=self._REREADS_HISTORY)
+
+    def _distinct(self, customers: DataFrame) -> DataFrame:
+        return distinct_customers(customers.select(F.col(self.getCustomerCol()).alias(CUSTOMER)))
+
+    def _select(self, customers: DataFrame, store: bool) -> Audience:
+        history = lookup_join(self.history, customers, CUSTOMER, "left_semi")
+        return Audience(customers, materialize(history) if store else history)
 
     def _with_means(self, pairs: DataFrame) -> DataFrame:
         """Add the estimates ``_product``, the product's mean, and ``_global``, the overall one."""

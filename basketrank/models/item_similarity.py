@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrank.columns import PAIR, RANK, SCORE, SIMILAR
-from basketrank.models.base import LIST_LENGTH, Recommender, RecommenderModel, RecommenderParams
+from basketrank.models.base import (
+    LIST_LENGTH,
+    Audience,
+    Recommender,
+    RecommenderModel,
+    RecommenderParams,
+)
 from basketrank.operators.fallback import pad_lists
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.scoring import (
@@ -102,6 +108,7 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
     """
 
     TABLES = (*RecommenderModel.TABLES, "neighbours")
+    _REREADS_HISTORY = True
 
     @property
     def neighbours(self) -> DataFrame:
@@ -138,10 +145,12 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         _, history = self._audience(pairs)
         return self._predictions(pairs, self._score(history, k=0, pairs=pairs))
 
-    def recommend_and_predict(self, pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-        audience, history = self._audience(pairs)
+    def recommend_and_predict(
+        self, pairs: DataFrame, k: int, audience: Audience | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        customers, history = self._audience(audience or pairs)
         scores = self._score(history, k, pairs=pairs)
-        lists = self._filled(scores, audience, k, known=history)
+        lists = self._filled(scores, customers, k, known=history)
         return self._in_own_names(lists), self._predictions(pairs, scores)
 
     def _recommend(
@@ -150,11 +159,6 @@ class ItemSimilarityModel(RecommenderModel, _ItemSimilarityParams):
         scores = self._score(history, k, exclude_known)
         return self._filled(scores, audience, k, known=history if exclude_known else None)
 
-    def _audience(self, customers: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Scoring reads the history several times, so a selection from it is stored."""
-        audience, history = super()._audience(customers)
-        return audience, history if customers is None else materialize(history)
-
     def _score(
         self, history: DataFrame, k: int, exclude_known: bool = True, pairs: DataFrame | None = None
     ) -> Scores:
