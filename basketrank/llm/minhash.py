@@ -109,21 +109,20 @@ class JaccardTest:
         return [np.unique(own) for own in np.split(numbers, offsets_of(n_shingles)[1:-1])]
 
     def verify(
-        self, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray
+        self, sizes: np.ndarray, unusual: list[np.ndarray], left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of sets that reach the threshold, decided in whole numbers."""
-        sizes = np.array([len(own) for own in sets])
-        is_own = np.zeros(max(own[-1] for own in sets) + 1, bool)
-        common = np.zeros(len(left), np.int64)
-        for pairs in runs(left):
-            own, others = sets[left[pairs.start]], right[pairs]
-            is_own[own] = True
-            shared = is_own[np.concatenate([sets[other] for other in others.tolist()])]
-            common[pairs] = np.add.reduceat(shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            is_own[own] = False
-        union, bar = sizes[left] + sizes[right] - common, self._exact_threshold
-        similar = common * bar.denominator >= union * bar.numerator
-        return left[similar], right[similar]
+        """The pairs of sets that reach the threshold, decided in whole numbers.
+
+        Sets are given by their ``sizes`` and their :func:`departures`. Two sets differ where just
+        one of them departs, so the numbers of departures alone decide most pairs of near copies.
+        """
+        bar, total = self._exact_threshold, sizes[left] + sizes[right]
+        allowed = total * (bar.denominator - bar.numerator) // (bar.denominator + bar.numerator)
+        n_unusual = np.array([len(own) for own in unusual])
+        differing = n_unusual[left] + n_unusual[right]
+        unsure = (differing > allowed) & (abs(n_unusual[left] - n_unusual[right]) <= allowed)
+        differing[unsure] -= 2 * _overlaps(unusual, left[unsure], right[unsure])
+        return left[differing <= allowed], right[differing <= allowed]
 
     @property
     def _exact_threshold(self) -> Fraction:
@@ -137,3 +136,24 @@ class JaccardTest:
         filled[ranges(offsets[:-1], n_words)] = words
         n_shingles = lengths - self.shingle_words + 1
         return filled, ranges(offsets[:-1], n_shingles), n_shingles
+
+
+def departures(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """For each set, the shingles that it holds or lacks unlike the majority of the sets."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    usual = shingles[2 * holders > len(sets)]
+    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+
+
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many numbers each pair of sorted sets shares. No set in a pair is empty."""
+    sizes = np.array([len(own) for own in sets])
+    is_own = np.zeros(max((own[-1] for own in sets if len(own)), default=0) + 1, bool)
+    common = np.zeros(len(left), np.int64)
+    for pairs in runs(left):
+        own, others = sets[left[pairs.start]], right[pairs]
+        is_own[own] = True
+        shared = is_own[np.concatenate([sets[other] for other in others.tolist()])]
+        common[pairs] = np.add.reduceat(shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        is_own[own] = False
+    return common

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrank.llm.arrays import offsets_of, portions, ranges, small_batches
+from basketrank.llm.arrays import portions, runs, small_batches
 from basketrank.llm.documents import (
     COPIES,
     DOC_ID,
@@ -35,7 +35,8 @@ from basketrank.llm.documents import (
     one_row_each,
     text_bytes,
 )
-from basketrank.llm.minhash import JaccardTest
+from basketrank.llm.minhash import JaccardTest, departures
+from basketrank.llm.tile_pairs import Seating
 from basketrank.operators.graph import smallest_connected
 from basketrank.plans.joins import lookup_join, sieve, sparse_join
 from basketrank.plans.limits import Limit, shuffle_width
@@ -47,7 +48,6 @@ TILE_TEXTS = Limit("spark.basketrank.tileTexts", 512)
 # A longer text counts as several, which bounds a tile's bytes too.
 _USUAL_BYTES = 8 << 10
 _SIGNING_BYTES, _TILE_BATCH_BYTES = 1 << 19, 2 << 20
-_PAIRS_AT_ONCE = 1 << 18
 
 _NODE, _BUCKET, _BLOCK, _PARTNER = "node", "bucket", "block", "partner"
 _DIGEST, _SIGNATURE, _N_LINKS = "digest", "signature", "n_links"
@@ -131,7 +131,7 @@ def _plausible_meetings(nodes: DataFrame, test: JaccardTest) -> DataFrame:
     )
     # A strip holds whole blocks, so that a node hears of each block once per bucket.
     sides = F.pmod(F.xxhash64(_BLOCK, _BUCKET), n_strips), F.col("other_strip")
-    tiles = _tiles(crossed, [_BUCKET], *sides, [_NODE, _BLOCK], F.length(_SIGNATURE))
+    tiles = _tiles(crossed, [_BUCKET], *sides, [_BLOCK, _NODE], F.length(_SIGNATURE))
     reports = tiles.mapInArrow(partial(_find_meetings, test), f"{_NODE} long, partners array<long>")
     partners = F.array_distinct(F.flatten(F.collect_list("partners")))
     merged = reports.groupBy(_NODE).agg(partners.alias(_PARTNER)).join(placed, _NODE)
@@ -195,22 +195,16 @@ def _few_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[tiles]
 
 
-def _plausible_pairs(test: JaccardTest, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """The pairs of members that meet in ``tiles`` and survive pruning, a portion at a time."""
-    members, sizes = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
-    joined = b"".join(members.field(_SIGNATURE).to_numpy(zero_copy_only=False))
-    signatures = np.frombuffer(joined, np.uint8).reshape(len(members), -1)
+def _seating(tiles: pa.RecordBatch) -> Seating:
+    sizes = tiles["members"].value_lengths().to_numpy()
+    one_sided = tiles["one_sided"].to_numpy(zero_copy_only=False)
+    is_far = tiles["members"].flatten().field("is_far").to_numpy(zero_copy_only=False)
+    return Seating(np.repeat(np.arange(len(tiles)), sizes), np.repeat(one_sided, sizes), is_far)
+
 
-    # A member's partners end its tile: all members after it, or else the whole far side.
-    is_far = members.field("is_far").to_numpy(zero_copy_only=False)
-    one_sided = np.repeat(tiles["one_sided"].to_numpy(zero_copy_only=False), sizes)
-    offsets, own = offsets_of(sizes), np.arange(len(members))
-    ends = np.repeat(offsets[1:], sizes)
-    n_far = np.repeat(np.add.reduceat(is_far, offsets[:-1], dtype=np.int64), sizes)
-    n_partners = np.where(one_sided, ends - own - 1, n_far * ~is_far)
-    for some in portions(n_partners, _PAIRS_AT_ONCE):
-        n = n_partners[some]
-        yield test.prune(signatures, np.repeat(own[some], n), ranges(ends[some] - n, n))
+def _signatures(members: pa.StructArray) -> np.ndarray:
+    joined = b"".join(members.field(_SIGNATURE).to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(members), -1)
 
 
 def _find_meetings(
@@ -219,7 +213,8 @@ def _find_meetings(
     for tiles in _few_tiles(batches):
         members = tiles["members"].flatten()
         nodes, blocks = (members.field(name).to_numpy() for name in (_NODE, _BLOCK))
-        for left, right in _plausible_pairs(test, tiles):
+        prune = partial(test.prune, _signatures(members))
+        for left, right in _seating(tiles).witnesses(blocks, prune):
             both_ways = {_NODE: nodes[np.r_[left, right]], _PARTNER: blocks[np.r_[right, left]]}
             by_node = pa.table(both_ways).group_by(_NODE, use_threads=False)
             reports = by_node.aggregate([(_PARTNER, "distinct")])
@@ -231,9 +226,12 @@ def _find_links(test: JaccardTest, batches: Iterator[pa.RecordBatch]) -> Iterato
         members = tiles["members"].flatten()
         keys, copies = members.field(KEY), members.field(COPIES).to_numpy()
         sets = test.shingle_sets(members.field(TEXT).to_pylist())
+        seating, signatures = _seating(tiles), _signatures(members)
+        sizes = np.array([len(own) for own in sets])
+        unusual = [own for tile in runs(seating.tile) for own in departures(sets[tile])]
         n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-        for plausible in _plausible_pairs(test, tiles):
-            left, right = test.verify(sets, *plausible)
+        for pairs in seating.pairs():
+            left, right = test.verify(sizes, unusual, *test.prune(signatures, *pairs))
             np.add.at(n_links, np.r_[left, right], copies[np.r_[right, left]])
             roots = _unite(roots, left, right)
         found = pa.record_batch({KEY: keys, _N_LINKS: n_links, "linked_to": keys.take(roots)})
