@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from basketrank.plans.scratch import materialize, scratch_scope, short_lived_shu
 Columns = list[np.ndarray]
 
 BATCH_BYTES = 4 << 20
+# Batches whose n-grams are added up and sent together. Fuller blocks take fewer bytes per n-gram.
+BATCHES_PER_SENDING = 4
 
 # The hash of the token that ends every text.
 _END = 0
@@ -172,10 +175,16 @@ def _send_longest(
     model: NgramCounts, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = model.vocabulary()
-    for batch in small_batches(batches, TEXT, BATCH_BYTES):
+
+    def longest(batch: pa.RecordBatch) -> Columns:
         spelled, positions, _, _ = model.number_tokens(vocabulary, batch[TEXT].to_pylist())
-        words = [_narrow(spelled)[positions - back] for back in reversed(range(model.order))]
-        yield _blocks(words, [np.ones(len(positions), np.uint8)], model.shard_bits)
+        spelled = _narrow(spelled)
+        return [spelled[positions - back] for back in reversed(range(model.order))]
+
+    of_batches = map(longest, small_batches(batches, TEXT, BATCH_BYTES))
+    for several in batched(of_batches, BATCHES_PER_SENDING):
+        words = [np.concatenate(parts) for parts in zip(*several)]
+        yield _blocks(words, [np.ones(len(words[0]), np.uint8)], model.shard_bits)
 
 
 def _store_ngrams(

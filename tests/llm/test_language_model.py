@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from basketrank.llm.arrays import hash_words, mix
 from basketrank.llm.hash_arrays import HashArrays, mappable_path, write_shard
 from basketrank.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel
+from basketrank.llm.ngram_counts import BATCHES_PER_SENDING
 from basketrank.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, nulls_first
 from tests.support import rows
@@ -89,6 +90,16 @@ def test_odd_rows_are_scored_by_a_stored_model_of_any_order(spark, odd_docs, tmp
     assert scored == [(doc, pytest.approx(score, rel=1e-12)) for doc, score in expected]
 
 
+def test_scores_do_not_depend_on_how_texts_are_batched(odd_docs, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    docs = odd_docs.coalesce(1)
+    scored = rows(KneserNeyModel.fit(docs).score(docs).select("doc_id", "score"))
+    plain = PlainModel([row[1] for row in ODD_ROWS], 3)
+    expected = nulls_first([(doc, plain.score(text)) for doc, text, *_ in ODD_ROWS])
+    assert len(ODD_ROWS) > BATCHES_PER_SENDING
+    assert scored == [(doc, pytest.approx(score, rel=1e-12)) for doc, score in expected]
+
+
 @pytest.mark.parametrize("context", [(START, START), (b"ba", b"ce"), (b"new", b"ba"), (b"x", b"y")])
 def test_the_recursion_gives_a_distribution(context):
     plain = PlainModel([row[1] for row in ODD_ROWS], 3)
