@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -85,7 +86,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The lines of one page's content regions."""
-    lines = _LineReader().read(html)
+    lines = _discount_furniture(_LineReader().read(html))
     prose = np.array([line.prose * (_ARTICLE_WEIGHT if line.in_article else 1) for line in lines])
     if not prose.any():
         return ""
@@ -120,13 +121,37 @@ def split_point(ratios: np.ndarray) -> float:
 
 
 class _Line(NamedTuple):
-    """A block of text. ``prose`` counts its characters, and is 0 in menus and other furniture."""
+    """A block of text. ``prose`` counts its characters, and is 0 in a menu.
+
+    ``furniture`` counts the elements around it that look like page furniture.
+    """
 
     text: str
     prose: int
     n_tags: int
     region: int
     in_article: bool
+    furniture: int
+    is_headline: bool
+
+
+def _discount_furniture(lines: list[_Line]) -> list[_Line]:
+    """The lines, with no prose left in furniture.
+
+    Some pages wrap everything in a form, or in a layout named after its sidebar. An article in such
+    a frame counts if it holds the page's headline and more prose than all that lies in the open.
+    """
+
+    def prose_of(chosen: list[bool]) -> int:
+        return sum(line.prose for line in compress(lines, chosen))
+
+    counted = [not line.furniture for line in lines]
+    headlines = [line for line in lines if line.is_headline]
+    framed = [(line.region, line.furniture) for line in headlines if line.in_article]
+    if framed and all(line.furniture for line in headlines):
+        article = [(line.region, line.furniture) == framed[0] for line in lines]
+        counted = max(counted, article, key=prose_of)
+    return [line if counts else line._replace(prose=0) for line, counts in zip(lines, counted)]
 
 
 @dataclass(slots=True)
@@ -137,7 +162,7 @@ class _Scope:
     region: int = 0
     in_article: bool = False
     in_link: bool = False
-    furniture: bool = False
+    furniture: int = 0
     unseen: bool = False
 
 
@@ -191,6 +216,7 @@ class _LineReader(HTMLParser):
         is_main = tag == "main" or attrs.get("role") == "main"
         is_title = tag == "header" and outer.in_article
         named = tag not in ("html", "body") and _names_furniture(attrs)
+        is_furniture = named or (tag in _FURNITURE and not is_title)
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         starts_region = tag in _REGIONS and not outer.in_article
         self._n_regions += starts_region
@@ -201,7 +227,7 @@ class _LineReader(HTMLParser):
                 self._n_regions if starts_region else outer.region,
                 outer.in_article or is_main or tag == "article",
                 outer.in_link or (tag == "a" and "href" in attrs),
-                not is_main and (outer.furniture or named or (tag in _FURNITURE and not is_title)),
+                0 if is_main else outer.furniture + is_furniture,
                 outer.unseen or hidden or tag in _UNSEEN or (named and tag not in _BLOCKS),
             )
         )
@@ -218,8 +244,8 @@ class _LineReader(HTMLParser):
             n_chars = len(text) - len(words) + 1
             is_heading = any(self._open[f"h{level}"] for level in range(1, 7))
             is_menu = self._link_chars > _MAX_LINK_SHARE * n_chars and not is_heading
-            prose = 0 if scope.furniture or is_menu else n_chars
-            self._lines.append(_Line(text, prose, self._n_tags, scope.region, scope.in_article))
+            place = scope.region, scope.in_article, scope.furniture, self._open["h1"] > 0
+            self._lines.append(_Line(text, 0 if is_menu else n_chars, self._n_tags, *place))
             self._n_tags = 0
         self._parts, self._link_chars = [], 0
 

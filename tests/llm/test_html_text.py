@@ -58,6 +58,22 @@ def test_furniture_is_left_out_around_and_inside_the_story(wrapper, furniture):
     assert main_text(f"<header>{OTHER}</header>{furniture}{story}{furniture}") == STORY_TEXT
 
 
+@pytest.mark.parametrize("frame", ["<form>", '<div class="content-sidebar-wrap">'])
+def test_an_article_survives_a_frame_that_looks_like_furniture(frame):
+    story = f'<article>{STORY}<div class="share">{OTHER}</div></article>'
+    comments = f'<div id="comments"><article>{OTHER * 5}</article></div>'
+    page = f"Skip{frame}<header><h1>Site</h1></header>{story}<aside>{OTHER}</aside>{comments}"
+    assert main_text(page) == STORY_TEXT
+
+
+def test_a_teaser_with_its_own_headline_does_not_replace_the_story():
+    def teaser(text):
+        return f"<aside><article><h1>Next</h1><p>{text}</p></article></aside>"
+
+    assert main_text(f"{teaser(OTHER * 5)}<div>{STORY}</div>") == STORY_TEXT
+    assert main_text(f"{teaser('Read on.')}<div><p>{FIRST}</p></div>") == FIRST
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
