@@ -17,7 +17,11 @@ Numbers = Column | np.ndarray
 DECIMALS = 9
 UNIT = 10.0**DECIMALS
 
+# Arrays hold doubles, which keep a whole number of this many bits exactly.
+EXACT_BITS = 53
+
 _ALWAYS_WHOLE = 2.0**52
+_BITS_IN_BYTE = np.array([byte.bit_count() for byte in range(256)], dtype=np.uint8)
 
 
 def fixed_point(value: Numbers, decimals: int = DECIMALS) -> Numbers:
@@ -49,6 +53,15 @@ def magnitude(value: Numbers) -> Numbers:
     return np.abs(value) if isinstance(value, np.ndarray) else F.abs(value)
 
 
+def common_bits(first: Numbers, second: Numbers) -> Numbers:
+    """How many bits are set in both of two whole numbers of at most ``EXACT_BITS`` bits."""
+    if isinstance(first, np.ndarray):
+        both = first.astype(np.int64) & second.astype(np.int64)
+        # Modulo 255, a number is the sum of its bytes.
+        return _BITS_IN_BYTE.take(both.view(np.uint8)).view(np.int64) % 255
+    return F.bit_count(first.bitwiseAND(second))
+
+
 def keep_if(condition: Numbers, value: Numbers) -> Numbers:
     """``value`` where the condition holds, missing elsewhere."""
     if isinstance(condition, np.ndarray):

@@ -3,7 +3,11 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from math import floor, sqrt
+from random import Random
 
+import pytest
+
+from basketrank.operators import close_pairs
 from basketrank.operators.attribution import credit_lookups
 from basketrank.operators.close_pairs import nearest_customers
 from basketrank.queries import campaigns, inputs, sql
@@ -19,6 +23,16 @@ def similarities(histories, customer):
     }
 
 
+def assert_nearest_are_exact(spark, histories, k=20, **options):
+    bought = table(spark, [(u, i) for u, own in histories.items() for i in own], PAIRS)
+    found = nearest_customers(bought, bought.select("customer_id").distinct(), k, **options)
+    expected = []
+    for customer in histories:
+        near = sorted(similarities(histories, customer).items(), key=lambda n: (-n[1], n[0]))
+        expected += [(customer, *peer) for peer in near[:k]]
+    assert rows(found) == sorted(expected)
+
+
 def test_lists_follow_from_the_most_similar_customers(spark, awkward_shop):
     histories = sets_by("u", "i", awkward_shop)
     found = rows(campaigns.recommend_from_similar_customers(spark, awkward_shop))
@@ -42,6 +56,29 @@ def test_few_witnesses_still_find_nearly_the_best_peers(spark, data_root):
     assert sum(similarity for *_, similarity in rows(peers)) > 0.9 * best
 
 
+def test_twins_are_found_behind_crowds_without_pairing_the_crowds(spark, monkeypatch):
+    terms, top_cells = [], close_pairs.top_cells
+
+    def recording(left, right, *args, **kwargs):
+        terms.append(left.select("key").join(right.select("key"), "key").count())
+        return top_cells(left, right, *args, **kwargs)
+
+    monkeypatch.setattr(close_pairs, "top_cells", recording)
+    histories = {n: {"AB"[n % 2]} for n in range(1200)} | {1200: {"A", "B"}, 1201: {"A", "B"}}
+    assert_nearest_are_exact(spark, histories)
+    assert sum(terms) < 30 * len(histories)
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_peers_are_exact_when_most_products_have_more_buyers_than_witnesses(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    random, codes = Random(0), [f"P{n}" for n in range(90)]
+    weights = [1 / (n + 1) for n in range(len(codes))]
+    histories = {u: set(random.choices(codes, weights, k=1 + u % 15)) for u in range(150)}
+    assert_nearest_are_exact(spark, histories | {150: set(codes), 151: {"X"}}, k=3, witnesses=2)
+
+
 def test_audiences_are_the_same_on_the_route_for_huge_input(spark, awkward_shop, as_if_huge):
     found = campaigns.product_audiences(spark, awkward_shop).toArrow()
     assert_same_table(found, run_sql(campaigns.PRODUCT_AUDIENCES_SQL, awkward_shop))
