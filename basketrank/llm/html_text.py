@@ -97,9 +97,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     mostly_high = np.bincount(regions, np.where(smoothed >= threshold, prose, -prose)) >= 0
     # A region needs one high line of its own; else it only borrows from the content beside it.
     is_content = mostly_high & (np.bincount(regions, ratios >= threshold) > 0)
-    chosen = [line for line in lines if line.prose and is_content[line.region]]
-    in_article = [line for line in chosen if line.in_article]
-    return "\n\n".join(line.text for line in in_article or chosen)
+    return "\n\n".join(line.text for line in lines if line.prose and is_content[line.region])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:

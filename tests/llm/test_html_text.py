@@ -74,6 +74,14 @@ def test_a_teaser_with_its_own_headline_does_not_replace_the_story():
     assert main_text(f"{teaser('Read on.')}<div><p>{FIRST}</p></div>") == FIRST
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("text", ["Read about the harvest next week.", OTHER])
+def test_a_story_is_kept_beside_a_teaser_outside_any_furniture(tag, text):
+    story, teaser = f"<div>{STORY}</div>", f"<{tag}><p>{text}</p></{tag}>"
+    assert main_text(story + teaser) == f"{STORY_TEXT}\n\n{text}"
+    assert main_text(teaser + story) == f"{text}\n\n{STORY_TEXT}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
