@@ -3,7 +3,8 @@
 Each signal of each language and source is summarised in a DDSketch (Masson et al., VLDB 2019):
 counts in logarithmic buckets. Sketches merge by adding counts, so they are the same however the
 corpus is partitioned, and those of several deliveries can be stored and combined. A group's
-quartiles give its fences, which are joined back to its documents.
+quartiles give its fences, which are joined back to its documents. Where a signal is 0 in most of a
+group's texts, the quartiles say little about its spread, so that is taken up to the ninth decile.
 
 Only built-in functions are used, and no text is shuffled.
 """
@@ -26,14 +27,17 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 _GROWTH = 1.01 / 0.99
 # Smaller values, 0 among them, share one bucket.
 _SMALLEST = 1e-6
+# The spread of a signal whose median is 0 ends at this quantile. Any higher, and a few poor texts
+# would widen the fence that is meant to stop them.
+_TAIL = 0.9
 
 
 @dataclass(frozen=True)
 class Signal:
     """A ratio of two text counts that is suspicious when high, or also when low.
 
-    ``min_spread`` stands in for a smaller interquartile range. Without it, a group in which most
-    texts hold no symbol at all would lose every text that holds one.
+    ``min_spread`` stands in for a smaller spread. Without it, a group in which nearly all texts
+    hold no symbol at all would lose every text that holds one.
     """
 
     name: str
@@ -61,7 +65,8 @@ class QualityRules:
     group like any other. A value on a fence is kept. Every row is judged and counted, repeated
     ones and those without an id too. Other columns are not read; an empty table gives no rows.
 
-    :param reach: how many interquartile ranges the fences lie outside the quartiles.
+    :param reach: how many spreads the fences lie outside the quartiles. The spread is the
+        interquartile range, or the ninth decile where the median is 0.
     :param min_group: a source with fewer texts that pass the base rules takes the merged sketch
         of its language, and such a language that of the corpus.
     :param min_words: base rule; shorter texts fail.
@@ -134,7 +139,7 @@ class QualityRules:
 
     def _fence(self) -> Column:
         def of(signal: Signal) -> Column:
-            margin = self.reach * F.greatest(F.col("q3") - F.col("q1"), F.lit(signal.min_spread))
+            margin = self.reach * F.greatest("spread", F.lit(signal.min_spread))
             low = F.col("q1") - margin if signal.two_sided else F.lit(0.0)
             fence = F.struct(low.alias("low"), (F.col("q3") + margin).alias("high"))
             return F.when(F.col("signal") == signal.name, fence)
@@ -170,7 +175,7 @@ def _scopes(group: Column) -> Column:
 
 
 def _quartiles(sketches: DataFrame) -> DataFrame:
-    """``scope, signal, n_docs, q1, q3``. A sketch has under 2,000 buckets whatever it counts."""
+    """``scope, signal, n_docs, q1, q3, spread``. A sketch always has under 2,000 buckets."""
     sketch = Window.partitionBy("scope", "signal")
     share = F.sum("n_docs").over(sketch.orderBy("bucket")) / F.sum("n_docs").over(sketch)
 
@@ -178,9 +183,11 @@ def _quartiles(sketches: DataFrame) -> DataFrame:
         bucket = F.min(F.when(F.col("share") >= q, F.col("bucket")))
         return 2 * F.pow(F.lit(_GROWTH), bucket) / (_GROWTH + 1)
 
+    q1, q3 = quantile(0.25), quantile(0.75)
+    mostly_zero = quantile(0.5) < _SMALLEST * _GROWTH
     return (
         sketches.withColumn("share", share)
         .groupBy("scope", "signal")
-        .agg(F.sum("n_docs"), quantile(0.25), quantile(0.75))
-        .toDF("scope", "signal", "n_docs", "q1", "q3")
+        .agg(F.sum("n_docs"), q1, q3, F.when(mostly_zero, quantile(_TAIL)).otherwise(q3) - q1)
+        .toDF("scope", "signal", "n_docs", "q1", "q3", "spread")
     )

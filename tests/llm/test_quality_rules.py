@@ -62,6 +62,20 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     ]
 
 
+def test_the_fence_of_a_mostly_zero_signal_follows_its_source(spark):
+    def text(seed, n_symbols):
+        return prose(100, seed).replace(" ", "$ ", n_symbols)
+
+    symbols = {"prices": [0] * 32 + [10] * 6 + [20, 60], "news": [0] * 38 + [20, 60]}
+    texts = [
+        (start + n, text(n, count), "en", source)
+        for start, source in ((0, "prices"), (100, "news"))
+        for n, count in enumerate(symbols[source])
+    ]
+    judged = QualityRules(min_group=10).judge(documents(spark, texts))
+    assert rows(judged.where("NOT kept").select("doc_id")) == [(39,), (138,), (139,)]
+
+
 def test_merged_sketches_give_the_quartiles_of_all_rows_within_one_percent(spark):
     texts = [(n, prose(60, n, 1 + n % 12)) for n in range(200)]
     rules = QualityRules([Signal("length", "word_chars", "n_words", 0, two_sided=True)], reach=0)
