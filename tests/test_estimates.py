@@ -134,3 +134,20 @@ def test_customers_who_share_only_staples_are_not_all_compared(spark, monkeypatc
     monkeypatch.setattr(close_pairs, "_count_shared", recording)
     assert_finds_close_customers(rows(close_customers(bought)), histories)
     assert compared[0] < 0.01 * 1_500**2 / 2
+
+
+def test_customers_who_meet_by_chance_are_ruled_out_before_any_lookup(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    histories = {u: {f"p{n}" for n in rng.choice(60, 12, replace=False)} for u in range(400)}
+    histories |= {400 + u: histories[u] | {"extra"} for u in range(40)}
+    bought = table(spark, [(u, i) for u, history in histories.items() for i in history], PAIRS)
+    compared, count_shared = [], close_pairs._count_shared
+
+    def recording(pairs, sets):
+        compared.append(pairs.count())
+        return count_shared(pairs, sets)
+
+    monkeypatch.setattr(close_pairs, "_count_shared", recording)
+    found = rows(close_customers(bought))
+    assert_finds_close_customers(found, histories)
+    assert compared[0] < 3 * len(found)
