@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -43,3 +44,25 @@ def test_a_result_outlives_the_tables_it_was_made_from(spark):
 
     assert keep_only_result(spark, compute).count() == 2
     assert not file_of(made[0]).exists()
+
+
+def shuffle_files_left_by(spark, write) -> set[Path]:
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {file for top in manager.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before = files()
+    write(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return files() - before
+
+
+def test_stored_tables_leave_no_shuffle_files_and_no_changed_setting(spark):
+    def store_side_by_side(frame):
+        run_each(spark, materialize, [frame] * 5)
+
+    assert not shuffle_files_left_by(spark, store_side_by_side)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

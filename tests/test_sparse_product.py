@@ -105,3 +105,16 @@ def test_long_lists_are_copied_by_many_tasks_and_stay_exact(spark, configure, mo
     shipped = spy.call_args.args[1].where("key = 0").withColumn("task", F.spark_partition_id())
     written = [n for _, n in rows(shipped.groupBy("task").agg(F.sum(F.size("column"))))]
     assert sum(written) > 6_000 > 3 * max(written)
+
+
+def test_rows_that_need_the_same_rare_lists_share_their_copies(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 500})
+    right = {(key, 1_000 + key + n): float(1 + n) for key in range(120) for n in range(6)}
+    left = {(row, row % 40 * 3 + n): 1.0 for row in range(240) for n in range(3)}
+    frames = (
+        table(spark, [(*at, x) for at, x in left.items()], "row long, key long, x double"),
+        table(spark, [(*at, y) for at, y in right.items()], "key long, column long, y double"),
+    )
+    with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
+        assert rows(top_cells(*frames, RULE, 3)) == brute_force(left, right, 3, set())
+    assert spy.call_args.args[1].count() == 120
