@@ -10,6 +10,7 @@ import pytest
 from basketrank.operators import close_pairs
 from basketrank.operators.attribution import credit_lookups
 from basketrank.operators.close_pairs import nearest_customers
+from basketrank.plans import limits
 from basketrank.queries import campaigns, inputs, sql
 from tests.support import PAIRS, assert_same_table, rows, run_sql, sets_by, sql_rows, table
 
@@ -79,6 +80,19 @@ def test_peers_are_exact_when_most_products_have_more_buyers_than_witnesses(spar
     assert_nearest_are_exact(spark, histories | {150: set(codes), 151: {"X"}}, k=3, witnesses=2)
 
 
+@pytest.mark.parametrize("k", [3, 20])
+def test_crowds_around_many_products_are_searched_without_sending_their_buyers(
+    spark, configure, monkeypatch, k
+):
+    configure({limits.BLOCK_ENTRIES.key: 20_000})
+    monkeypatch.setattr(close_pairs, "top_cells", lambda *_, **__: pytest.fail("buyers were sent"))
+    random, codes = Random(0), [f"P{n}" for n in range(300)]
+    histories = {u: set(random.sample(codes[:70], 1 + u % 20)) for u in range(1_000)}
+    histories |= {u: {"P0", f"own{u}"} for u in range(1_000, 1_700)}
+    histories |= {-1: set(codes), -2: set(codes[1:]), -3: {"X"}}
+    assert_nearest_are_exact(spark, histories, k)
+
+
 def test_audiences_are_the_same_on_the_route_for_huge_input(spark, awkward_shop, as_if_huge):
     found = campaigns.product_audiences(spark, awkward_shop).toArrow()
     assert_same_table(found, run_sql(campaigns.PRODUCT_AUDIENCES_SQL, awkward_shop))
