@@ -7,6 +7,7 @@ import pytest
 
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.scratch import keep_only_result, materialize, scratch_scope, shared_folder
+from basketrank.sources.outputs import Outputs
 
 
 def file_of(frame) -> Path:
@@ -66,3 +67,9 @@ def test_stored_tables_leave_no_shuffle_files_and_no_changed_setting(spark):
 
     assert not shuffle_files_left_by(spark, store_side_by_side)
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+@pytest.mark.parametrize("write", [Outputs.table, Outputs.csv])
+def test_results_leave_no_shuffle_files(spark, tmp_path, write):
+    outputs = Outputs(str(tmp_path))
+    assert not shuffle_files_left_by(spark, lambda frame: write(outputs, "result", frame))
