@@ -1,11 +1,15 @@
 """The best products for each query vector, exactly, skipping hopeless parts of the catalogue.
 
-Product vectors are grouped into cells by direction. A query first visits the few cells that point
-its way, which gives it a score to beat. It then visits every other cell that could beat that score,
-judged by the cell's angular radius and the lengths of its vectors.
+A dot product is at most the product of the two lengths. So products are visited longest first, and
+a query stops where no further one can beat its list (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+
+Spark cuts that order into large shards. Every query visits the first, which gives it a score to
+beat, and then the others that could beat it. A task walks through its shard in small cells, so a
+query is sent once per shard and only its best products come back. Vectors of equal length rule
+nothing out: all their pairs are scored, in tiles of bounded size.
 """
 
-from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -16,157 +20,141 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketrank.columns import PRODUCT, RANK, SCORE
-from basketrank.functions.hashing import uniform_draw
-from basketrank.plans.cogroups import apply_to_cogroups
-from basketrank.plans.joins import TILE, lookup_join, tile
-from basketrank.plans.ranking import top_per_group
+from basketrank.plans.cogroups import SHARD, apply_to_cogroups, search_tiles
+from basketrank.plans.joins import lookup_join
+from basketrank.plans.limits import TILE_ROWS, cores
+from basketrank.plans.ranking import number_rows, top_per_group
 from basketrank.plans.scratch import materialize
 
 QUERY, VECTOR = "query", "vector"
 
-_CELL, _WANTED = "cell", "wanted"
+_LENGTH, _POSITION, _BLOCKED, _BAR, _DEPTH = "length", "position", "blocked", "bar", "depth"
 
-# Bounds the directions that are collected and sent to every task.
-_MAX_CELLS = 4_096
-_CENTRING_PASSES = 2
-_SCORES_PER_TILE = 4_000_000
+# The scores of this many queries for one cell fit the processor's cache.
+_BATCH_QUERIES = 512
 
 # Widens every bound by more than rounding can take from it.
 _SLACK = 1e-6
 
 
 def best_matches(
-    queries: DataFrame,
-    products: DataFrame,
-    excluded: DataFrame,
-    k: int,
-    cell_size: int = 500,
-    first_cells: int = 2,
+    queries: DataFrame, products: DataFrame, excluded: DataFrame, k: int, cell_size: int = 500
 ) -> DataFrame:
     """``query, product_id, score, rank``: the ``k`` products with the largest dot product.
 
-    ``cell_size`` and ``first_cells`` change the work, never the result.
-
     :param queries: ``query, vector``.
     :param products: ``product_id, vector``.
     :param excluded: ``query, product_id`` pairs that must not be returned.
+    :param cell_size: products that a task scores at once. It changes the work, never the result.
     """
     schema = StructType([queries.schema[QUERY], products.schema[PRODUCT]]).add(SCORE, "double")
-    directions = _cell_directions(products, min(ceil(products.count() / cell_size), _MAX_CELLS))
-    placed = materialize(products.withColumn(_CELL, _nearest_cells(directions, 1)[0]))
-    # Asking a cell for one more product per exclusion leaves k after the exclusions are removed.
-    blocked = materialize(
-        lookup_join(excluded, placed.drop(VECTOR), PRODUCT).groupBy(QUERY, _CELL).count()
-    )
-
-    def search(asking: DataFrame, cells: Column) -> DataFrame:
-        visits = materialize(
-            asking.withColumn(_CELL, F.explode_outer(cells))
-            .dropna(subset=_CELL)
-            .join(blocked, [QUERY, _CELL], "left")
-            .select(QUERY, VECTOR, _CELL, (F.zeroifnull("count") + k).alias(_WANTED))
+    side, length = TILE_ROWS.of(products), _length(F.col(VECTOR).cast("array<double>"))
+    measured = products.select(PRODUCT, VECTOR, length.alias(_LENGTH))
+    placed = number_rows(measured, [F.desc(_LENGTH), PRODUCT], _POSITION, start=0)
+    placed = placed.withColumn(SHARD, F.floor(F.col(_POSITION) / side))
+    blocked = lookup_join(excluded, placed.select(PRODUCT, _POSITION), PRODUCT)
+    blocked = blocked.groupBy(QUERY).agg(F.collect_list(_POSITION).alias(_BLOCKED))
+    everyone = materialize(queries.join(blocked, QUERY, "left"))
+
+    def search(asking: DataFrame, first: int) -> DataFrame:
+        """Each query's best in every shard from ``first`` to its ``depth``."""
+        n_asking, last = asking.agg(F.count("*"), F.greatest(F.max(_DEPTH), F.lit(first))).first()
+        shards = last - first + 1
+        tiles = search_tiles(
+            asking.withColumn(SHARD, F.explode(F.sequence(F.lit(first), _DEPTH))),
+            placed.where(F.col(SHARD).between(first, last)),
+            QUERY,
+            strips=max(ceil(n_asking / side), ceil(cores(asking) / shards)),
+            shards=shards,
         )
-        tiles = tile(visits, placed, [_CELL], _SCORES_PER_TILE)
-        sides = (side.groupBy(_CELL, *TILE) for side in tiles)
-        scored = apply_to_cogroups(*sides, _score_tile, schema)
-        return scored.join(excluded, [QUERY, PRODUCT], "left_anti")
+        return apply_to_cogroups(*tiles, partial(_search_tile, k, cell_size), schema)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, [QUERY], [F.desc(SCORE), PRODUCT], k)
 
-    near = materialize(best(search(queries, _nearest_cells(directions, first_cells))))
+    near = best(search(everyone.withColumns({_BAR: F.lit(-np.inf), _DEPTH: F.lit(0)}), first=0))
+    leaders = placed.where((F.col(_POSITION) % side == 0) & (F.col(SHARD) > 0))
+    if not (longest := [row[_LENGTH] for row in leaders.select(_LENGTH).collect()]):
+        return near
+    near = materialize(near)
     bars = near.where(F.col(RANK) == k).select(QUERY, SCORE)
-    promising = _promising_cells(directions, _cell_extents(placed, directions), first_cells)
-    further = search(queries.join(bars, QUERY, "left"), promising(VECTOR, SCORE))
-    return best(near.drop(RANK).union(further))
+    bar = F.coalesce(SCORE, F.lit(-np.inf))
+    depth = F.size(F.filter(F.lit(longest), lambda other: other * length * (1 + _SLACK) >= bar))
+    rest = everyone.join(bars, QUERY, "left").withColumns({_BAR: bar, _DEPTH: depth}).drop(SCORE)
+    return best(near.drop(RANK).union(search(materialize(rest.where(F.col(_DEPTH) > 0)), first=1)))
 
 
 def unit_length(vector: Column) -> Column:
     """The vector scaled to length 1; a zero vector stays as it is."""
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
-    lengths = F.array_repeat(length, F.size(vector))
+    lengths = F.array_repeat(_length(vector), F.size(vector))
     return F.zip_with(vector, lengths, lambda part, whole: F.zeroifnull(F.try_divide(part, whole)))
 
 
-def _cell_directions(products: DataFrame, cells: int) -> np.ndarray:
-    """Sampled products' directions, evened out by a few passes of spherical k-means."""
-    sample = products.orderBy(uniform_draw([PRODUCT]), PRODUCT).take(cells)
-    directions = np.array([row[VECTOR] for row in sample], ndmin=2)
-    for _ in range(_CENTRING_PASSES):
-        cell = _nearest_cells(_unit_rows(directions), 1)[0].alias(_CELL)
-        parts = products.select(cell, VECTOR).select(_CELL, F.posexplode(VECTOR))
-        for number, axis, total in parts.groupBy(_CELL, "pos").sum("col").collect():
-            directions[number, axis] = total
-    return _unit_rows(directions)
-
-
-def _nearest_cells(directions: np.ndarray, n: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(-_as_matrix(vectors) @ directions.T, axis=1, kind="stable")
-        return pa.array(order[:, :n].tolist(), pa.list_(pa.int32()))
-
-    return nearest(VECTOR)
-
-
-def _cell_extents(placed: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """For each cell, its widest angle, and its shortest and longest vector's length."""
-
-    @F.arrow_udf("array<double>")
-    def angle_and_length(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        matrix = _as_matrix(vectors)
-        cosines = (_unit_rows(matrix) * directions[cells.to_numpy()]).sum(axis=1)
-        both = np.arccos(cosines.clip(-1, 1)), np.linalg.norm(matrix, axis=1)
-        return pa.array(np.column_stack(both).tolist())
-
-    measured = placed.select(_CELL, angle_and_length(VECTOR, _CELL).alias("measures"))
-    angle, length = F.col("measures")[0], F.col("measures")[1]
-    extremes = measured.groupBy(_CELL).agg(F.max(angle), F.min(length), F.max(length))
-    extents = np.zeros((len(directions), 3))
-    for cell, *extent in extremes.collect():
-        extents[cell] = extent
-    return extents
-
-
-def _promising_cells(directions: np.ndarray, extents: np.ndarray, visited: int) -> Callable:
-    """Gives the cells, after the ``visited`` nearest, in which a vector may reach its bar."""
-    radius, shortest, longest = extents.T
-
-    @F.arrow_udf("array<int>")
-    def promising(vectors: pa.Array, bars: pa.Array, seen: pa.Array) -> pa.Array:
-        matrix = _as_matrix(vectors)
-        angles = np.arccos((_unit_rows(matrix) @ directions.T).clip(-1, 1))
-        cosines = np.cos(np.maximum(angles - radius, 0)) + _SLACK
-        reach = np.maximum(cosines * shortest, cosines * longest)
-        bounds = np.linalg.norm(matrix, axis=1, keepdims=True) * reach
-        is_open = bounds >= bars.fill_null(-np.inf).to_numpy()[:, None]
-        np.put_along_axis(is_open, _as_matrix(seen).astype(int), False, axis=1)
-        return pa.array([np.flatnonzero(row) for row in is_open], pa.list_(pa.int32()))
-
-    return lambda vector, bar: promising(vector, bar, _nearest_cells(directions, visited))
-
-
-def _score_tile(visits: pa.Table, products: pa.Table) -> pa.Table:
-    """Each visit's ``wanted`` best products of one tile."""
-    products = products.sort_by(PRODUCT)
-    scores = np.zeros((visits.num_rows, products.num_rows))
-    if scores.size:
-        scores = _as_matrix(visits[VECTOR]) @ _as_matrix(products[VECTOR]).T
-    order = np.argsort(-scores, axis=1, kind="stable")
-    visit, place = np.nonzero(np.arange(products.num_rows) < visits[_WANTED].to_numpy()[:, None])
-    product = order[visit, place]
-    best = {
-        QUERY: visits[QUERY].take(visit),
-        PRODUCT: products[PRODUCT].take(product),
-        SCORE: scores[visit, product],
-    }
-    return pa.table(best)
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
+
+
+def _search_tile(k: int, cell_size: int, asking: pa.Table, products: pa.Table) -> pa.Table:
+    """Each query's ``k`` best products of one shard, as far as they reach its bar."""
+    if not asking.num_rows or not products.num_rows or k < 1:
+        return pa.table({QUERY: [], PRODUCT: [], SCORE: []})
+    shard = _Shard(products, cell_size)
+    batches = asking.combine_chunks().to_batches(_BATCH_QUERIES)
+    return pa.concat_tables(shard.best(batch, k) for batch in batches)
+
+
+class _Shard:
+    """Products, longest first. A product's code is its place among the sorted ids."""
+
+    def __init__(self, products: pa.Table, cell_size: int):
+        products = products.sort_by(_POSITION)
+        by_id = pc.sort_indices(products[PRODUCT])
+        self.ids, self.codes = products[PRODUCT].take(by_id), np.argsort(by_id)
+        self.vectors, self.lengths = _as_matrix(products[VECTOR]), products[_LENGTH].to_numpy()
+        self.first_position, self.cell_size = products[_POSITION][0].as_py(), cell_size
+
+    def best(self, asking: pa.RecordBatch, k: int) -> pa.Table:
+        """Walk through the cells, raising each query's bar to the end of its list so far."""
+        vectors, bar = _as_matrix(asking[VECTOR]), asking[_BAR].to_numpy().copy()
+        reach = np.linalg.norm(vectors, axis=1) * (1 + _SLACK)
+        n_blocked = pc.list_value_length(asking[_BLOCKED]).fill_null(0).to_numpy()
+        owner = np.repeat(np.arange(len(bar)), n_blocked)
+        blocked = asking[_BLOCKED].flatten().to_numpy() - self.first_position
+        scores, codes = np.full((len(bar), k), -np.inf), np.zeros((len(bar), k), dtype=np.int64)
+
+        for start in range(0, len(self.codes), self.cell_size):
+            end = min(start + self.cell_size, len(self.codes))
+            is_open = reach * self.lengths[start] >= bar
+            if not len(visitors := np.flatnonzero(is_open)):
+                break
+            cell = vectors[visitors] @ self.vectors[start:end].T
+            here = (start <= blocked) & (blocked < end) & is_open[owner]
+            cell[np.searchsorted(visitors, owner[here]), blocked[here] - start] = -np.inf
+            gains = cell.max(axis=1) >= bar[visitors]
+            own = visitors[gains]
+            offers = cell[gains], self.codes[start:end]
+            scores[own], codes[own] = _merge(scores[own], codes[own], *offers, bar[own])
+            bar[own] = np.maximum(bar[own], scores[own, -1])
+
+        found = np.nonzero(scores > -np.inf)
+        columns = asking[QUERY].take(found[0]), self.ids.take(codes[found]), scores[found]
+        return pa.table(list(columns), [QUERY, PRODUCT, SCORE])
+
+
+def _merge(
+    scores: np.ndarray, codes: np.ndarray, cell: np.ndarray, cell_codes: np.ndarray, bar: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's list after taking in the scores of a cell; ties go to the smaller code."""
+    rows, k = np.arange(len(scores)), scores.shape[1]
+    if cell.shape[1] > k:
+        bar = np.maximum(bar, np.partition(cell, -k, axis=1)[:, -k])
+    row, column = np.nonzero(cell >= bar[:, None])
+    scores, codes = np.append(scores, cell[row, column]), np.append(codes, cell_codes[column])
+    row = np.append(np.repeat(rows, k), row)
+    order = np.lexsort((codes, -scores, row))
+    kept = order[np.searchsorted(row[order], rows)[:, None] + np.arange(k)]
+    return scores[kept], codes[kept]
 
 
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths == 0, 1, lengths)

@@ -7,7 +7,7 @@ import pytest
 
 from basketrank import ItemSimilarity
 from basketrank.models.blend import Blend, blend_features
-from basketrank.operators import least_squares
+from basketrank.operators import least_squares, vector_search
 from basketrank.operators.holdout import mark_holdout, separate
 from basketrank.operators.least_squares import ImplicitAls
 from basketrank.operators.ratings import Ratings
@@ -158,6 +158,36 @@ def test_the_search_finds_the_true_best_matches_even_with_negative_scores(spark,
     assert lists_of(found) == {query: ranked[7:17] for query, ranked in enumerate(order)}
 
 
+def assert_exact_without_a_copy_per_cell(spark, monkeypatch, queries, products):
+    stored = []
+
+    def recording(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(vector_search, "materialize", recording)
+    order = np.argsort(-queries @ products.T, axis=1, kind="stable").tolist()
+    excluded = [(query, code) for query, ranked in enumerate(order) for code in ranked[: query % 3]]
+    found = best_matches(
+        table(spark, list(enumerate(queries.tolist())), "query long, vector array<double>"),
+        table(spark, list(enumerate(products.tolist())), "product_id long, vector array<double>"),
+        table(spark, excluded, "query long, product_id long"),
+        k=3,
+        cell_size=20,
+    )
+    assert lists_of(found) == {query: ranked[query % 3 :][:3] for query, ranked in enumerate(order)}
+    assert max(frame.count() for frame in stored) <= 3 * len(queries)
+
+
+def test_tastes_of_any_length_are_matched_without_a_copy_per_cell(spark, configure, monkeypatch):
+    configure({TILE_ROWS.key: 730})
+    rng = np.random.default_rng(0)
+    queries, products = (
+        1.0 * rng.integers(-1, 2, (n, 24)) * rng.integers(0, 4, (n, 1)) for n in (2_000, 1_600)
+    )
+    assert_exact_without_a_copy_per_cell(spark, monkeypatch, queries, products)
+
+
 def test_vectors_solve_their_least_squares_when_hot_ids_are_summed_in_parts(spark, configure):
     counts = [(customer + 2**40, code, n) for customer, code, n in skewed_counts(0)]
     ratings = Ratings.of(table(spark, counts, COUNTS)).rows
