@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 
 from basketrank import ItemSimilarity
-from basketrank.models.blend import Blend, blend_features
-from basketrank.operators import least_squares, vector_search
+from basketrank.models.blend import FEATURES, Blend, blend_features
+from basketrank.operators import least_squares, scoring, vector_search
 from basketrank.operators.holdout import mark_holdout, separate
 from basketrank.operators.least_squares import ImplicitAls
 from basketrank.operators.ratings import Ratings
 from basketrank.operators.vector_search import best_matches
 from basketrank.plans.concurrency import run_each
-from basketrank.plans.limits import TILE_ROWS
+from basketrank.plans.limits import BLOCK_ENTRIES, TILE_ROWS
 from basketrank.plans.scratch import materialize
 from basketrank.queries import inputs, learned, sql
 from tests.shops import skewed_counts
@@ -142,6 +142,31 @@ def test_blend_features_are_the_members_real_scores(spark):
         assert (scored.prediction > 0).sum() == model.candidates(k=1000).count()
 
 
+def test_the_blend_ranks_every_candidate_but_stores_only_the_best(spark, configure, monkeypatch):
+    counts = materialize(table(spark, skewed_counts(0), COUNTS))
+    blend = Blend(dict(zip(FEATURES, (0.4, 1.0, 2.0, 0.5, 1.5))), -1.0)
+    expected = blend_features(Ratings.of(counts), counts, 3).toPandas()
+    odds = sum((expected[name] * own for name, own in blend.weights.items()), blend.intercept)
+    expected["score"] = 1 / (1 + np.exp(-odds))
+    order = ["customer_id", "score", "popularity", "product_id"]
+    expected = expected.sort_values(order, ascending=[True, False, False, True])
+    expected = expected.groupby("customer_id").head(3)
+    kept, top_cells = [], scoring.top_cells
+
+    def with_heavy_rows(left, right, rule, k, **options):
+        kept.append(k)
+        loads = left.join(right, "key").groupBy("row").count().toPandas()["count"]
+        configure({BLOCK_ENTRIES.key: min(4 * int(loads.median()), right.count() - 1)})
+        return top_cells(left, right, rule, k, **options)
+
+    monkeypatch.setattr(scoring, "top_cells", with_heavy_rows)
+    found = blend.recommend(counts, counts, 3).toPandas().sort_values(["customer_id", "rank"])
+    assert found.customer_id.tolist() == expected.customer_id.tolist()
+    assert found.product_id.tolist() == expected.product_id.tolist()
+    np.testing.assert_allclose(found.score, expected.score, rtol=1e-12)
+    assert kept == [3]
+
+
 @pytest.mark.parametrize(("size", "centre"), [(4, 0), (24, 0), (4, -3)])
 def test_the_search_finds_the_true_best_matches_even_with_negative_scores(spark, size, centre):
     rng = np.random.default_rng(0)
