@@ -213,6 +213,13 @@ def test_tastes_of_any_length_are_matched_without_a_copy_per_cell(spark, configu
     assert_exact_without_a_copy_per_cell(spark, monkeypatch, queries, products)
 
 
+def test_directions_are_matched_without_a_copy_per_cell(spark, configure, monkeypatch):
+    configure({TILE_ROWS.key: 250})
+    directions = np.random.default_rng(0).normal(size=(900, 24))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    assert_exact_without_a_copy_per_cell(spark, monkeypatch, directions, directions)
+
+
 def test_vectors_solve_their_least_squares_when_hot_ids_are_summed_in_parts(spark, configure):
     counts = [(customer + 2**40, code, n) for customer, code, n in skewed_counts(0)]
     ratings = Ratings.of(table(spark, counts, COUNTS)).rows
