@@ -66,7 +66,7 @@ class QualityRules:
     ones and those without an id too. Other columns are not read; an empty table gives no rows.
 
     :param reach: how many spreads the fences lie outside the quartiles. The spread is the
-        interquartile range, or the ninth decile where the median is 0.
+        interquartile range, or the ninth decile where the median of ten or more texts is 0.
     :param min_group: a source with fewer texts that pass the base rules takes the merged sketch
         of its language, and such a language that of the corpus.
     :param min_words: base rule; shorter texts fail.
@@ -185,9 +185,12 @@ def _quartiles(sketches: DataFrame) -> DataFrame:
 
     q1, q3 = quantile(0.25), quantile(0.75)
     mostly_zero = quantile(0.5) < _SMALLEST * _GROWTH
+    # Among a handful of texts the tail is the worst one, which must not set its own fence.
+    has_tail = (F.sum("n_docs") - 1) / F.sum("n_docs") >= _TAIL
+    spread = F.when(mostly_zero & has_tail, quantile(_TAIL)).otherwise(q3) - q1
     return (
         sketches.withColumn("share", share)
         .groupBy("scope", "signal")
-        .agg(F.sum("n_docs"), q1, q3, F.when(mostly_zero, quantile(_TAIL)).otherwise(q3) - q1)
+        .agg(F.sum("n_docs"), q1, q3, spread)
         .toDF("scope", "signal", "n_docs", "q1", "q3", "spread")
     )
