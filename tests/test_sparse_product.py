@@ -1,9 +1,11 @@
 """The block product against a product worked out cell by cell."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -118,3 +120,32 @@ def test_rows_that_need_the_same_rare_lists_share_their_copies(spark, configure)
     with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
         assert rows(top_cells(*frames, RULE, 3)) == brute_force(left, right, 3, set())
     assert spy.call_args.args[1].count() == 120
+
+
+def test_a_task_holds_few_bytes_per_entry_however_wide_the_entries_are():
+    n_batches, n_keys, length = 100, 200, 100
+    codes = pa.array([f"a rather long product code {n}" for n in range(1_000)])
+
+    def batch(number):
+        """Some keys' lists, then one entry of the left matrix for each key."""
+        keys = np.tile(np.arange(n_keys) + number * n_keys, 2)
+        column = np.arange(n_keys * length) % len(codes)
+        offsets = np.arange(len(keys) + 1).clip(max=n_keys) * length
+        values = {"column": codes.take(column), "y": column + 1.0}
+        values |= {f"attribute{n}": column / 2 for n in range(9)}
+        lists = {name: pa.ListArray.from_arrays(offsets, own) for name, own in values.items()}
+        none = pa.nulls(len(keys), pa.string())
+        left = {"row": keys, "key": keys, "x": np.ones(len(keys)), "excluded": none, "wanted": none}
+        return pa.record_batch(left | lists)
+
+    arrow_before, arrow_held, n_cells = pa.total_allocated_bytes(), 0, 0
+    tracemalloc.start()
+    try:
+        for cells in block_kernel.multiply_stream(map(batch, range(n_batches)), RULE, None):
+            arrow_held = max(arrow_held, pa.total_allocated_bytes() - arrow_before)
+            n_cells += cells.num_rows
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_cells == n_batches * n_keys * length
+    assert peak + arrow_held < 32 * n_cells
