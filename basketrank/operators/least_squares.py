@@ -1,50 +1,83 @@
 """Alternating least squares for implicit feedback (Hu, Koren and Volinsky, ICDM 2008).
 
 Given one side's vectors, each vector of the other side solves a small linear system whose terms are
-sums over its ratings. So a best seller's ratings, or a walk-in account's, are cut into parts of
-bounded size. Tasks sum the parts and only those sums meet. No rating is left out, and ids of any
-type are used as they are.
+sums over its ratings. The ratings are dealt into blocks of bounded size once, and a half step sends
+each block one copy of the vectors that it needs.
+
+An owner with few ratings has them all in one block. A best seller's ratings, or a walk-in
+account's, are cut into parts by their other side, so all such owners share a single copy of each
+vector and only their sums meet. No rating is left out, and ids of any type are used as they are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from basketrank.columns import CUSTOMER, PRODUCT, VALUE
 from basketrank.functions.hashing import DEFAULT_SEED, bucket
 from basketrank.operators.vector_search import VECTOR, unit_length
+from basketrank.plans.cogroups import apply_to_cogroups
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.joins import lookup_join
-from basketrank.plans.limits import TILE_ROWS
+from basketrank.plans.limits import BLOCK_ENTRIES, TILE_ROWS, cores
+from basketrank.plans.parcels import BLOCK, pack_rows, positions_by_value, unseal
 from basketrank.plans.scratch import keep_only_result, materialize
 
 _OWNER, _OTHER, _PART, _N_PARTS = "owner", "other", "part", "n_parts"
-_NUMBERS, _PLACE = "numbers", "place"
+_SUMS, _PLACE = "sums", "place"
+
+# In a task, a rating with its share of the vectors takes the memory of this many matrix entries.
+_RATING_WEIGHT = 8
+
+# A part's sums are stored and then shuffled, which costs as much as sending some fifty vectors.
+# Cutting an owner pays once each part has clearly more ratings than that.
+_MIN_PART = 100
+
+# Parts are summed in batches of about this many ratings, and of at most this many parts.
+_BATCH_RATINGS, _BATCH_PARTS = 1 << 14, 512
 
 
 @dataclass(frozen=True)
 class _Side:
-    """The ratings as ``owner, n_parts, part, other, value``, and whether any owner is cut."""
+    """The ratings, dealt into ``blocks`` for solving the vectors of their owners.
+
+    :param rows: ``owner, n_parts, part, other, value, block``.
+    :param parcels: the same rows, packed and stored.
+    :param needs: each ``other`` with the list of blocks that need its vector.
+    :param has_parts: whether any owner is cut.
+    """
 
+    blocks: int
     rows: DataFrame
+    parcels: DataFrame
+    needs: DataFrame
     has_parts: bool
 
     @classmethod
     def of(cls, ratings: DataFrame, owner: str, other: str) -> "_Side":
         rows = ratings.select(owner, other, VALUE).toDF(_OWNER, _OTHER, VALUE)
-        n_parts = F.ceil(F.count("*") / TILE_ROWS.of(rows)).alias(_N_PARTS)
-        hot = materialize(rows.groupBy(_OWNER).agg(n_parts).where(F.col(_N_PARTS) > 1))
-        if hot.isEmpty():
-            return cls(rows.withColumns({_N_PARTS: F.lit(1), _PART: F.lit(0)}), False)
+        blocks = max(ceil(rows.count() * _RATING_WEIGHT / BLOCK_ENTRIES.of(rows)), cores(rows))
+        size, largest = F.col("count"), TILE_ROWS.of(rows)
+        hot = rows.groupBy(_OWNER).count().where(size > min(largest, _MIN_PART * blocks))
+        # With a multiple of the blocks, a part's ratings all hash to the same block.
+        n_parts = blocks * F.ceil(size / (largest * blocks))
+        hot = materialize(hot.select(_OWNER, n_parts.cast("int").alias(_N_PARTS)))
+
         sized = lookup_join(rows, hot, _OWNER, "left").fillna({_N_PARTS: 1})
-        return cls(materialize(sized.withColumn(_PART, bucket([_OTHER], F.col(_N_PARTS)))), True)
+        part = bucket([_OTHER], F.col(_N_PARTS))
+        block = F.when(F.col(_N_PARTS) > 1, part % blocks).otherwise(bucket([_OWNER], blocks))
+        rows = sized.withColumns({_PART: part, BLOCK: block})
+        needs = materialize(rows.groupBy(_OTHER).agg(F.collect_set(BLOCK).alias(BLOCK)))
+        parcels = materialize(pack_rows(rows.dropna(subset=_OTHER)))
+        return cls(blocks, rows, parcels, needs, not hot.isEmpty())
 
 
 @dataclass(frozen=True)
@@ -85,20 +118,21 @@ class ImplicitAls:
     def _refit(self, side: _Side, given: DataFrame) -> DataFrame:
         """The best ``owner, vector`` for the ``given`` vectors of the other side."""
         equations = _Equations(_gram(given, self.rank), self.regularisation, self.confidence)
-        parts = (
-            lookup_join(side.rows, given.toDF(_OTHER, VECTOR), _OTHER)
-            .repartition(_OWNER, _PART)
-            .groupBy(_OWNER, _N_PARTS, _PART)
-            .agg(F.collect_list(F.struct(VALUE, VECTOR)).alias("ratings"))
+        copies = side.needs.join(given.toDF(_OTHER, VECTOR), _OTHER)
+        copies = copies.withColumn(BLOCK, F.explode(BLOCK))
+        blocks = (
+            rows.repartitionById(side.blocks, BLOCK).groupBy(BLOCK)
+            for rows in (side.parcels, copies)
         )
-        schema = parts.schema[:2].add(_NUMBERS, ArrayType(DoubleType()))
-        found = parts.mapInArrow(equations.sum_or_solve, schema)
-        if side.has_parts:
-            found, is_whole = materialize(found), F.col(_N_PARTS) == 1
-            totals = _add_arrays(found.where(~is_whole), _OWNER, _N_PARTS)
-            solved = totals.mapInArrow(equations.solve_totals, schema)
-            found = found.where(is_whole).union(solved)
-        return found.select(_OWNER, F.col(_NUMBERS).cast("array<float>").alias(VECTOR))
+        vectors = StructType([side.rows.schema[_OWNER]]).add(VECTOR, ArrayType(FloatType()))
+        with_sums = vectors[:].add(_SUMS, ArrayType(DoubleType()))
+        found = apply_to_cogroups(*blocks, equations.sum_or_solve, with_sums)
+        if not side.has_parts:
+            return found.drop(_SUMS)
+        found, is_whole = materialize(found), F.size(_SUMS) == 0
+        parts = found.where(~is_whole).groupBy(_OWNER).agg(F.collect_list(_SUMS).alias(_SUMS))
+        solved = parts.mapInArrow(equations.solve_parts, vectors)
+        return found.where(is_whole).drop(_SUMS).union(solved)
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,28 +143,44 @@ class _Equations:
     regularisation: float
     confidence: float
 
-    def sum_or_solve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_or_solve(self, parcels: pa.Table, given: pa.Table) -> pa.Table:
         """The vector of an owner whose ratings are all here, and the sums of any other part."""
+        ratings, given = pa.Table.from_batches(unseal(parcels)), given.sort_by(_OTHER)
+        vectors = np.asarray(pc.list_flatten(given[VECTOR])).reshape(-1, len(self.gram))
+        other = pc.index_in(ratings[_OTHER], given[_OTHER].combine_chunks()).to_numpy()
+        owners = ratings[_OWNER].combine_chunks().dictionary_encode("encode")
+        part = owners.indices.to_numpy().astype(np.int64) << 32 | ratings[_PART].to_numpy()
+        weights, n_parts = self.confidence * ratings[VALUE].to_numpy(), ratings[_N_PARTS].to_numpy()
+
+        # Taking a part's ratings in the order of their ids makes floating-point sums repeatable.
+        found = []
+        for own in _parts_of_equal_size(part, np.lexsort((other, part))):
+            sums, first = _normal_sums(vectors[other[own]], weights[own]), own[:, 0]
+            is_whole = n_parts[first] == 1
+            columns = {
+                _OWNER: owners.take(first).dictionary_decode(),
+                VECTOR: _as_lists(self._solve(sums[is_whole]), is_whole),
+                _SUMS: _as_lists(sums[~is_whole], ~is_whole),
+            }
+            found.append(pa.record_batch(columns))
+        return pa.Table.from_batches(found)
+
+    def solve_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of owners who come with the sums of all their parts."""
         for batch in batches:
-            ratings, offsets = batch["ratings"].values, batch["ratings"].offsets.to_pylist()
-            vectors = _as_matrix(ratings.field(VECTOR), len(self.gram))
-            weights = self.confidence * ratings.field(VALUE).to_numpy()
-            numbers = []
-            for (start, end), n_parts in zip(pairwise(offsets), batch[_N_PARTS].to_pylist()):
-                sums = _normal_sums(vectors[start:end], weights[start:end])
-                numbers.append(self._solve(sums) if n_parts == 1 else sums)
-            yield _with_numbers(batch, numbers)
-
-    def solve_totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The vectors of owners whose parts have been added up."""
-        for batch in batches:
-            totals = batch[_NUMBERS].to_numpy(zero_copy_only=False)
-            yield _with_numbers(batch, [self._solve(sums) for sums in totals])
+            parts, n_parts = batch[_SUMS].flatten(), pc.list_value_length(batch[_SUMS]).to_numpy()
+            totals = np.add.reduceat(_as_matrix(parts, len(parts[0])), n_parts.cumsum() - n_parts)
+            vectors = _as_lists(self._solve(totals), n_parts > 0)
+            yield batch.select([_OWNER]).append_column(VECTOR, vectors)
 
     def _solve(self, sums: np.ndarray) -> np.ndarray:
-        system = self.gram + sums[: self.gram.size].reshape(self.gram.shape)
-        system.flat[:: len(system) + 1] += self.regularisation * sums[-1]
-        return np.linalg.solve(system, sums[self.gram.size : -1])
+        rank = len(self.gram)
+        (row, column), diagonal = np.triu_indices(rank), np.arange(rank)
+        place = np.empty((rank, rank), dtype=np.int64)
+        place[row, column] = place[column, row] = np.arange(len(row))
+        systems = self.gram + sums.take(place, axis=1)
+        systems[:, diagonal, diagonal] += self.regularisation * sums[:, -1:]
+        return np.linalg.solve(systems, sums[:, len(row) : -1, None])[:, :, 0].astype(np.float32)
 
 
 def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -153,20 +203,25 @@ def _as_matrix(vectors: pa.ListArray, rank: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, rank)
 
 
-def _normal_sums(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What some ratings add to the system's matrix and to its right side, and their number."""
-    matrix, right_side = (vectors.T * weights) @ vectors, (1 + weights) @ vectors
-    return np.concatenate([matrix.ravel(), right_side, [len(weights)]])
-
-
-def _with_numbers(batch: pa.RecordBatch, numbers: list[np.ndarray]) -> pa.RecordBatch:
-    column = pa.array(numbers, pa.list_(pa.float64()))
-    return batch.select([_OWNER, _N_PARTS]).append_column(_NUMBERS, column)
+def _parts_of_equal_size(part: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
+    """Matrices of bounded size with one part's positions in each row; ``order`` sorts ``part``."""
+    _, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
+    for size, own in positions_by_value(sizes):
+        step = min(ceil(_BATCH_RATINGS / size), _BATCH_PARTS)
+        for first in range(0, len(own), step):
+            yield order[starts[own[first : first + step], None] + np.arange(size)]
 
 
-def _add_arrays(rows: DataFrame, *keys: str) -> DataFrame:
-    """Each key's ``numbers`` added place by place, by a partial aggregate."""
-    places = rows.select(*keys, F.posexplode(_NUMBERS).alias(_PLACE, VALUE))
-    totals = places.groupBy(*keys, _PLACE).agg(F.sum(VALUE).alias(VALUE))
-    in_order = F.sort_array(F.collect_list(F.struct(_PLACE, VALUE)))
-    return totals.groupBy(*keys).agg(in_order[VALUE].alias(_NUMBERS))
+def _normal_sums(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each part adds to the system's upper triangle and to its right side, and its size."""
+    n_parts, size, rank = vectors.shape
+    vectors, weights = vectors.astype(np.float64), weights[:, None, :]
+    matrices = (vectors.transpose(0, 2, 1) * weights) @ vectors
+    right_sides, sizes = ((1 + weights) @ vectors)[:, 0], np.full((n_parts, 1), size)
+    return np.hstack([matrices[:, *np.triu_indices(rank)], right_sides, sizes])
+
+
+def _as_lists(matrix: np.ndarray, is_filled: np.ndarray) -> pa.ListArray:
+    """The matrix's rows in the filled places, and empty lists in the others."""
+    offsets = np.append(0, np.cumsum(is_filled)) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
