@@ -149,3 +149,17 @@ def test_a_task_holds_few_bytes_per_entry_however_wide_the_entries_are():
         tracemalloc.stop()
     assert n_cells == n_batches * n_keys * length
     assert peak + arrow_held < 32 * n_cells
+
+
+def test_bulky_rows_do_not_pile_up_in_one_block(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 400})
+    right = {(key, 1_000 + n): float(1 + (key + n) % 7) for key in range(80) for n in range(100)}
+    left = {(row, row): 1.0 for row in range(80)}
+    frames = (
+        table(spark, [(*at, x) for at, x in left.items()], "row long, key long, x double"),
+        table(spark, [(*at, y) for at, y in right.items()], "key long, column long, y double"),
+    )
+    with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
+        assert rows(top_cells(*frames, RULE, 3)) == brute_force(left, right, 3, set())
+    held = spy.call_args.args[1].groupBy("block").agg(F.sum(F.size("column")))
+    assert max(entries for _, entries in rows(held)) <= 400
