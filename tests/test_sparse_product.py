@@ -16,6 +16,7 @@ from basketrank.functions.numeric import keep_if
 from basketrank.plans import block_kernel, limits, sparse_product
 from basketrank.plans.cells import CellRule
 from basketrank.plans.sparse_product import top_cells
+from tests.shuffles import bytes_shuffled
 from tests.support import rows, table
 
 # Uses a sum, the row size and a missing score.
@@ -163,3 +164,21 @@ def test_bulky_rows_do_not_pile_up_in_one_block(spark, configure):
         assert rows(top_cells(*frames, RULE, 3)) == brute_force(left, right, 3, set())
     held = spy.call_args.args[1].groupBy("block").agg(F.sum(F.size("column")))
     assert max(entries for _, entries in rows(held)) <= 400
+
+
+def test_many_blocks_shuffle_few_bytes_per_term(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 20_000})
+    rng = np.random.default_rng(0)
+    matrix = rng.integers(1, 4, (400, 200)) * (rng.random((400, 200)) < 0.3)
+    codes = sorted(rng.bytes(8).hex() for _ in matrix.T)
+    bought = [(codes[n], key, float(matrix[key, n])) for key, n in np.argwhere(matrix).tolist()]
+    left = table(spark, bought, "row string, key long, x double")
+    rule, found = CellRule(RULE.terms, lambda cell: cell["xy"]), []
+
+    def multiply():
+        found.extend(rows(top_cells(left, left.toDF("column", "key", "y"), rule, 1, exclude="row")))
+
+    assert 0 < bytes_shuffled(spark, multiply) < 4 * ((matrix > 0).sum(axis=1) ** 2).sum()
+    sums = matrix.T @ matrix * (1 - np.eye(len(codes)))
+    best = [(code, codes[own.argmax()], own.max()) for code, own in zip(codes, sums)]
+    assert [cell[:3] for cell in found] == best
