@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from basketrank.operators import least_squares
 from basketrank.operators.least_squares import ImplicitAls
 from basketrank.plans.scratch import materialize
 from tests.shuffles import bytes_shuffled
+from tests.support import rows
 
 
 def test_a_half_step_shuffles_far_less_than_a_vector_per_rating(spark, configure):
@@ -15,3 +17,10 @@ def test_a_half_step_shuffles_far_less_than_a_vector_per_rating(spark, configure
     shuffled = bytes_shuffled(spark, lambda: ImplicitAls(rank=24, iterations=1).fit(ratings))
     half_steps, vector_bytes = 2, 4 * 24
     assert 0 < shuffled < half_steps * ratings.count() * vector_bytes / 3
+
+
+def test_best_sellers_share_one_copy_of_each_buyers_vector(spark):
+    pairs = spark.range(20_000).select(F.floor(F.col("id") / 10), F.col("id") % 10, F.lit(1.0))
+    ratings = materialize(pairs.toDF("customer_id", "product_id", "value"))
+    needs = least_squares._Side.of(ratings, "product_id", "customer_id").needs
+    assert rows(needs.select("other", F.size("block"))) == [(buyer, 1) for buyer in range(2_000)]
