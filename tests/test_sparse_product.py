@@ -182,3 +182,16 @@ def test_many_blocks_shuffle_few_bytes_per_term(spark, configure):
     sums = matrix.T @ matrix * (1 - np.eye(len(codes)))
     best = [(code, codes[own.argmax()], own.max()) for code, own in zip(codes, sums)]
     assert [cell[:3] for cell in found] == best
+
+
+def test_a_parcel_names_each_column_and_its_attributes_once():
+    rng = np.random.default_rng(0)
+    codes, weights = pa.array([rng.bytes(8).hex() for _ in range(200)]), rng.random(200)
+    column = np.concatenate([rng.permutation(200)[:20] for _ in range(1_000)])
+    values = {"column": codes.take(column), "y": column % 3 + 1.0, "weight": weights[column]}
+    offsets = np.arange(0, len(column) + 1, 20)
+    lists = {name: pa.ListArray.from_arrays(offsets, own) for name, own in values.items()}
+    batch = pa.record_batch(lists | {"key": np.arange(1_000), "blocks": [[0, 2]] * 1_000})
+    parcels = pa.Table.from_batches(block_kernel.pack_lists([batch])).to_pydict()
+    assert parcels["block"] == [0, 2]
+    assert max(map(len, parcels["parcel"])) < 3 * len(column)
