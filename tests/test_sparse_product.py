@@ -195,3 +195,35 @@ def test_a_parcel_names_each_column_and_its_attributes_once():
     parcels = pa.Table.from_batches(block_kernel.pack_lists([batch])).to_pydict()
     assert parcels["block"] == [0, 2]
     assert max(map(len, parcels["parcel"])) < 3 * len(column)
+
+
+def frames_of(spark, left, right):
+    return (
+        table(spark, [(*at, x) for at, x in left.items()], "row long, key long, x double"),
+        table(spark, [(*at, y) for at, y in right.items()], "key long, column long, y double"),
+    )
+
+
+def test_no_block_gets_a_row_whose_entries_outweigh_it(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 4_000})
+    left = {(row, key): float(1 + (row + key) % 3) for row in range(5) for key in range(900)}
+    left |= {(row, row): 1.0 for row in range(5, 50)}
+    right = {(key, 1_000 + key % 37): float(1 + key % 5) for key in range(900)}
+    with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
+        found = rows(top_cells(*frames_of(spark, left, right), RULE, 3))
+    assert found == brute_force(left, right, 3, set())
+    held = rows(spy.call_args.args[0].groupBy("block").count())
+    assert max(entries for _, entries in held) * sparse_product._LEFT_WEIGHT <= 4_000
+
+
+@pytest.mark.parametrize("k", [None, 3])
+def test_heavy_rows_stay_exact_over_bands_strips_and_spread_lists(spark, configure, monkeypatch, k):
+    configure({limits.BLOCK_ENTRIES.key: 1})
+    cut = sparse_product._Cut(capacity=100, rows=400, blocks=5, bands=2, strips=3)
+    monkeypatch.setattr(sparse_product._Cut, "of", lambda *_: cut)
+    left = skewed_matrix(1, 300) | {(row, row % 7): 2.0 for row in range(60, 400)}
+    right, wanted = skewed_matrix(2, 300), {*skewed_matrix(3, 200), (999, 0)}
+    wishes = table(spark, list(wanted), "row long, column long")
+    found = top_cells(*frames_of(spark, left, right), RULE, k, exclude="key", wanted=wishes)
+    expected = brute_force(left, right, k, wanted)
+    assert rows(found) == [cell[: len(found.columns)] for cell in expected]
