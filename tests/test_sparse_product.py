@@ -227,3 +227,26 @@ def test_heavy_rows_stay_exact_over_bands_strips_and_spread_lists(spark, configu
     found = top_cells(*frames_of(spark, left, right), RULE, k, exclude="key", wanted=wishes)
     expected = brute_force(left, right, k, wanted)
     assert rows(found) == [cell[: len(found.columns)] for cell in expected]
+
+
+def test_heavy_rows_shuffle_few_bytes_per_cell(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 39_000})
+    rng = np.random.default_rng(0)
+    x, y = rng.integers(1, 4, (60, 100)), rng.integers(1, 4, (400, 100))
+    left = {at: float(value) for at, value in np.ndenumerate(x)}
+    right = {(key, 1_000 + 100 * key + n): float(value) for (key, n), value in np.ndenumerate(y)}
+    frames, found = frames_of(spark, left, right), []
+    shuffled = bytes_shuffled(spark, lambda: found.extend(rows(top_cells(*frames, RULE, 1))))
+    cells = (x[:, :, None] * y[:100]).reshape(len(x), -1)
+    assert [cell[:2] for cell in found] == list(enumerate(1_000 + cells.argmax(axis=1)))
+    assert 0 < shuffled < 3 * cells.size
+
+
+def test_lists_that_all_rows_need_do_not_multiply_the_blocks(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 4_000})
+    right = {(key, 1_000 + key + n): float(1 + n % 9) for key in range(50) for n in range(100)}
+    left = {(row, key): float(1 + (row + key) % 3) for row in range(300) for key in range(4)}
+    with mock.patch.object(sparse_product, "_by_blocks", wraps=sparse_product._by_blocks) as spy:
+        found = rows(top_cells(*frames_of(spark, left, right), RULE, 3))
+    assert found == brute_force(left, right, 3, set())
+    assert spy.call_args.args[1].where("key = 0").count() == 5
