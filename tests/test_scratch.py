@@ -73,3 +73,8 @@ def test_stored_tables_leave_no_shuffle_files_and_no_changed_setting(spark):
 def test_results_leave_no_shuffle_files(spark, tmp_path, write):
     outputs = Outputs(str(tmp_path))
     assert not shuffle_files_left_by(spark, lambda frame: write(outputs, "result", frame))
+
+
+def test_a_stored_table_packs_codes_that_never_repeat(spark):
+    codes = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS code")
+    assert file_of(materialize(codes)).stat().st_size < 24 * codes.count()
