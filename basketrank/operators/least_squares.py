@@ -2,17 +2,19 @@
 
 Given one side's vectors, each vector of the other side solves a small linear system whose terms are
 sums over its ratings. The ratings are dealt into blocks of bounded size once, and a half step sends
-each block one copy of the vectors that it needs.
+each block one copy of the vectors that it needs. A vector is stored with its *route*, the list of
+those blocks, so sending it takes no join.
 
-An owner with few ratings has them all in one block. A best seller's ratings, or a walk-in
-account's, are cut into parts by their other side, so all such owners share a single copy of each
-vector and only their sums meet. No rating is left out, and ids of any type are used as they are.
+An owner with few ratings has them all in one block, which it shares with owners who need the same
+rare vectors. A best seller's ratings, or a walk-in account's, are cut into parts by their other
+side, so all such owners share a single copy of each vector and only their sums meet. No rating is
+left out, and ids of any type are used as they are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,20 @@ from basketrank.plans.cogroups import apply_to_cogroups
 from basketrank.plans.concurrency import run_each
 from basketrank.plans.joins import lookup_join
 from basketrank.plans.limits import BLOCK_ENTRIES, TILE_ROWS, cores
-from basketrank.plans.parcels import BLOCK, pack_rows, positions_by_value, unseal
-from basketrank.plans.scratch import keep_only_result, materialize
+from basketrank.plans.parcels import BLOCK, PARCELS, pack_rows, positions_by_value, seal, unseal
+from basketrank.plans.scratch import materialize
 
 _OWNER, _OTHER, _PART, _N_PARTS = "owner", "other", "part", "n_parts"
-_SUMS, _PLACE = "sums", "place"
+_SUMS, _PLACE, _ROUTE, _ANCHOR = "sums", "place", "route", "anchor"
 
 # In a task, a rating with its share of the vectors takes the memory of this many matrix entries.
-_RATING_WEIGHT = 8
+_RATING_WEIGHT = 4
+
+# A vector with more ratings than this per block goes to every block, wherever their owners are.
+_MAX_RARE = 8
+
+# Owners share a block only if together they are sure to fill at most this share of it.
+_SHARED_ROOM = 0.25
 
 # A part's sums are stored and then shuffled, which costs as much as sending some fifty vectors.
 # Cutting an owner pays once each part has clearly more ratings than that.
@@ -45,17 +53,26 @@ _MIN_PART = 100
 _BATCH_RATINGS, _BATCH_PARTS = 1 << 14, 512
 
 
+class _Routes(NamedTuple):
+    """``owner, route`` of all owners, and those of the whole owners as parcels for their blocks."""
+
+    rows: DataFrame
+    parcels: DataFrame
+
+
 @dataclass(frozen=True)
 class _Side:
     """The ratings, dealt into ``blocks`` for solving the vectors of their owners.
 
+    :param homes: ``owner, n_parts, block`` of the owners who are cut or are not placed by hash.
     :param rows: ``owner, n_parts, part, other, value, block``.
-    :param parcels: the same rows, packed and stored.
+    :param parcels: the same rows, stored as one parcel per block.
     :param needs: each ``other`` with the list of blocks that need its vector.
     :param has_parts: whether any owner is cut.
     """
 
     blocks: int
+    homes: DataFrame
     rows: DataFrame
     parcels: DataFrame
     needs: DataFrame
@@ -70,14 +87,64 @@ class _Side:
         # With a multiple of the blocks, a part's ratings all hash to the same block.
         n_parts = blocks * F.ceil(size / (largest * blocks))
         hot = materialize(hot.select(_OWNER, n_parts.cast("int").alias(_N_PARTS)))
+        homes = hot.withColumn(BLOCK, F.lit(None).cast("int"))
+        if blocks > cores(rows):
+            homes = materialize(hot.join(_shared_homes(rows, blocks), _OWNER, "full"))
 
-        sized = lookup_join(rows, hot, _OWNER, "left").fillna({_N_PARTS: 1})
         part = bucket([_OTHER], F.col(_N_PARTS))
-        block = F.when(F.col(_N_PARTS) > 1, part % blocks).otherwise(bucket([_OWNER], blocks))
-        rows = sized.withColumns({_PART: part, BLOCK: block})
-        needs = materialize(rows.groupBy(_OTHER).agg(F.collect_set(BLOCK).alias(BLOCK)))
-        parcels = materialize(pack_rows(rows.dropna(subset=_OTHER)))
-        return cls(blocks, rows, parcels, needs, not hot.isEmpty())
+        block = F.when(F.col(_N_PARTS) > 1, part % blocks).otherwise(F.col(BLOCK))
+        rows = _at_home(rows, homes, blocks).withColumns({_PART: part, BLOCK: block})
+        packed = pack_rows(rows.dropna(subset=_OTHER)).repartitionById(blocks, BLOCK)
+        parcels = materialize(packed.groupBy(BLOCK).applyInArrow(_arrange, PARCELS))
+        named = parcels.mapInArrow(_others_named, rows.select(_OTHER, BLOCK).schema)
+        needs = materialize(named.groupBy(_OTHER).agg(F.collect_list(BLOCK).alias(BLOCK)))
+        return cls(blocks, homes, rows, parcels, needs, not hot.isEmpty())
+
+    def routes_to(self, opposite: "_Side") -> _Routes:
+        """Where the ``opposite`` side needs the vectors of this one."""
+        routes = opposite.needs.toDF(_OWNER, _ROUTE)
+        whole = _at_home(routes, self.homes, self.blocks).where(F.col(_N_PARTS) == 1)
+        return _Routes(routes, materialize(pack_rows(whole.drop(_N_PARTS))))
+
+
+def _shared_homes(rows: DataFrame, blocks: int) -> DataFrame:
+    """``owner, block``, the same for owners whose most needed rare vector is the same."""
+    size, is_rare = F.col("count"), F.col("count").between(2, _MAX_RARE * blocks)
+    rare = materialize(rows.groupBy(_OTHER).count().where(is_rare))
+    owners = (
+        lookup_join(rows.select(_OWNER, _OTHER), rare, _OTHER, "left")
+        .groupBy(_OWNER)
+        .agg(F.max(size * blocks + bucket([_OTHER], blocks)), F.count("*"))
+        .toDF(_OWNER, _ANCHOR, "count")
+    )
+    room = BLOCK_ENTRIES.of(rows) / _RATING_WEIGHT * _SHARED_ROOM
+    fitting = owners.where(F.floor(F.col(_ANCHOR) / blocks) * size <= room)
+    return fitting.select(_OWNER, (F.col(_ANCHOR) % blocks).cast("int").alias(BLOCK))
+
+
+def _at_home(rows: DataFrame, homes: DataFrame, blocks: int) -> DataFrame:
+    """Add the owner's ``n_parts``, and the ``block`` that it has if it is whole."""
+    placed = lookup_join(rows, homes, _OWNER, "left").fillna({_N_PARTS: 1})
+    return placed.withColumn(BLOCK, F.coalesce(BLOCK, bucket([_OWNER], blocks)))
+
+
+def _arrange(parcels: pa.Table) -> pa.Table:
+    """A block's ratings as one parcel, part by part, with each id and value spelled out once."""
+    ratings = pa.Table.from_batches(unseal(parcels))
+    columns = {name: ratings[name].combine_chunks() for name in ratings.column_names}
+    columns |= {name: columns[name].dictionary_encode("encode") for name in (_OWNER, _OTHER, VALUE)}
+    # Taking a part's ratings in the order of their ids makes floating-point sums repeatable.
+    other = pc.rank(columns[_OTHER].dictionary).take(columns[_OTHER].indices)
+    order = np.lexsort([own.to_numpy() for own in (other, columns[_PART], columns[_OWNER].indices)])
+    return pa.table(seal(parcels[BLOCK][0].as_py(), pa.record_batch(columns).take(order)))
+
+
+def _others_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``other, block`` for every vector that an arranged parcel needs."""
+    for batch in batches:
+        for block, ratings in zip(batch[BLOCK], unseal(batch), strict=True):
+            others = ratings[_OTHER].dictionary
+            yield pa.record_batch({_OTHER: others, BLOCK: pa.repeat(block, len(others))})
 
 
 @dataclass(frozen=True)
@@ -102,37 +169,42 @@ class ImplicitAls:
         spark = ratings.sparkSession
         roles = [(PRODUCT, CUSTOMER), (CUSTOMER, PRODUCT)]
         by_product, by_customer = run_each(spark, lambda names: _Side.of(ratings, *names), roles)
-        customers = materialize(self._start(by_customer))
+        of_products = by_product.routes_to(by_customer)
+        of_customers = by_customer.routes_to(by_product)
+        customers = materialize(self._start(of_customers.rows))
         for _ in range(self.iterations):
-            products = keep_only_result(spark, partial(self._refit, by_product, customers))
-            customers = keep_only_result(spark, partial(self._refit, by_customer, products))
-        return customers.toDF(CUSTOMER, VECTOR), products.toDF(PRODUCT, VECTOR)
+            products = self._refit(by_product, of_products, customers)
+            customers = self._refit(by_customer, of_customers, products)
+        return tuple(
+            materialize(vectors.select(F.col(_OWNER).alias(name), VECTOR))
+            for vectors, name in ((customers, CUSTOMER), (products, PRODUCT))
+        )
 
-    def _start(self, side: _Side) -> DataFrame:
+    def _start(self, owners: DataFrame) -> DataFrame:
         """Directions that look random but follow from the ids, so that a retry repeats them."""
         places = F.sequence(F.lit(1), F.lit(self.rank))
         draws = F.transform(places, lambda n: F.xxhash64(F.lit(DEFAULT_SEED), _OWNER, n) / 2.0**63)
-        drawn = side.rows.select(_OWNER).distinct().withColumn(VECTOR, draws)
+        drawn = owners.withColumn(VECTOR, draws)
         return drawn.withColumn(VECTOR, unit_length(F.col(VECTOR)).cast("array<float>"))
 
-    def _refit(self, side: _Side, given: DataFrame) -> DataFrame:
-        """The best ``owner, vector`` for the ``given`` vectors of the other side."""
+    def _refit(self, side: _Side, routes: _Routes, given: DataFrame) -> DataFrame:
+        """The best ``owner, vector, route``, stored, for those ``given`` of the other side."""
         equations = _Equations(_gram(given, self.rank), self.regularisation, self.confidence)
-        copies = side.needs.join(given.toDF(_OTHER, VECTOR), _OTHER)
-        copies = copies.withColumn(BLOCK, F.explode(BLOCK))
+        copies = given.select(F.col(_OWNER).alias(_OTHER), VECTOR, F.explode(_ROUTE).alias(BLOCK))
         blocks = (
-            rows.repartitionById(side.blocks, BLOCK).groupBy(BLOCK)
-            for rows in (side.parcels, copies)
+            parcels.repartitionById(side.blocks, BLOCK).groupBy(BLOCK)
+            for parcels in (side.parcels.union(routes.parcels), pack_rows(copies))
         )
         vectors = StructType([side.rows.schema[_OWNER]]).add(VECTOR, ArrayType(FloatType()))
-        with_sums = vectors[:].add(_SUMS, ArrayType(DoubleType()))
-        found = apply_to_cogroups(*blocks, equations.sum_or_solve, with_sums)
+        with_sums = vectors[:].add(routes.rows.schema[_ROUTE]).add(_SUMS, ArrayType(DoubleType()))
+        found = materialize(apply_to_cogroups(*blocks, equations.sum_or_solve, with_sums))
         if not side.has_parts:
             return found.drop(_SUMS)
-        found, is_whole = materialize(found), F.size(_SUMS) == 0
+        is_whole = F.size(VECTOR) > 0
         parts = found.where(~is_whole).groupBy(_OWNER).agg(F.collect_list(_SUMS).alias(_SUMS))
-        solved = parts.mapInArrow(equations.solve_parts, vectors)
-        return found.where(is_whole).drop(_SUMS).union(solved)
+        solved = materialize(parts.mapInArrow(equations.solve_parts, vectors))
+        routed = materialize(solved.join(routes.rows, _OWNER))
+        return found.where(is_whole).drop(_SUMS).union(routed)
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,23 +215,27 @@ class _Equations:
     regularisation: float
     confidence: float
 
-    def sum_or_solve(self, parcels: pa.Table, given: pa.Table) -> pa.Table:
+    def sum_or_solve(self, parcels: pa.Table, copies: pa.Table) -> pa.Table:
         """The vector of an owner whose ratings are all here, and the sums of any other part."""
-        ratings, given = pa.Table.from_batches(unseal(parcels)), given.sort_by(_OTHER)
+        contents = list(unseal(parcels))
+        (ratings,) = (parcel for parcel in contents if _ROUTE not in parcel.column_names)
+        given = pa.Table.from_batches(unseal(copies))
         vectors = np.asarray(pc.list_flatten(given[VECTOR])).reshape(-1, len(self.gram))
-        other = pc.index_in(ratings[_OTHER], given[_OTHER].combine_chunks()).to_numpy()
-        owners = ratings[_OWNER].combine_chunks().dictionary_encode("encode")
+        owners, others = ratings[_OWNER], ratings[_OTHER]
+        other = pc.index_in(others.dictionary, given[_OTHER].combine_chunks())
+        other, routes = other.take(others.indices).to_numpy(), _routes(owners.dictionary, contents)
         part = owners.indices.to_numpy().astype(np.int64) << 32 | ratings[_PART].to_numpy()
-        weights, n_parts = self.confidence * ratings[VALUE].to_numpy(), ratings[_N_PARTS].to_numpy()
+        weights = self.confidence * ratings[VALUE].dictionary_decode().to_numpy()
+        n_parts = ratings[_N_PARTS].to_numpy()
 
-        # Taking a part's ratings in the order of their ids makes floating-point sums repeatable.
         found = []
-        for own in _parts_of_equal_size(part, np.lexsort((other, part))):
+        for own in _parts_of_equal_size(part):
             sums, first = _normal_sums(vectors[other[own]], weights[own]), own[:, 0]
             is_whole = n_parts[first] == 1
             columns = {
                 _OWNER: owners.take(first).dictionary_decode(),
                 VECTOR: _as_lists(self._solve(sums[is_whole]), is_whole),
+                _ROUTE: routes.take(owners.indices.take(first)),
                 _SUMS: _as_lists(sums[~is_whole], ~is_whole),
             }
             found.append(pa.record_batch(columns))
@@ -183,6 +259,16 @@ class _Equations:
         return np.linalg.solve(systems, sums[:, len(row) : -1, None])[:, :, 0].astype(np.float32)
 
 
+def _routes(owners: pa.Array, parcels: list[pa.RecordBatch]) -> pa.ListArray:
+    """Each owner's route, or null if no parcel has it."""
+    found = [parcel for parcel in parcels if _ROUTE in parcel.column_names]
+    if not found:
+        return pa.nulls(len(owners), pa.list_(pa.int32()))
+    routes = pa.Table.from_batches(found)
+    place = pc.index_in(owners, routes[_OWNER].combine_chunks())
+    return routes[_ROUTE].combine_chunks().take(place)
+
+
 def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of every vector's outer product with itself."""
 
@@ -203,13 +289,13 @@ def _as_matrix(vectors: pa.ListArray, rank: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, rank)
 
 
-def _parts_of_equal_size(part: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
-    """Matrices of bounded size with one part's positions in each row; ``order`` sorts ``part``."""
-    _, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
+def _parts_of_equal_size(part: np.ndarray) -> Iterator[np.ndarray]:
+    """Matrices of bounded size with one part's positions in each row; ``part`` is sorted."""
+    _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
     for size, own in positions_by_value(sizes):
         step = min(ceil(_BATCH_RATINGS / size), _BATCH_PARTS)
         for first in range(0, len(own), step):
-            yield order[starts[own[first : first + step], None] + np.arange(size)]
+            yield starts[own[first : first + step], None] + np.arange(size)
 
 
 def _normal_sums(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """What learning tastes sends through the cluster."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from basketrank.operators import least_squares
 from basketrank.operators.least_squares import ImplicitAls
+from basketrank.plans.limits import BLOCK_ENTRIES
 from basketrank.plans.scratch import materialize
 from tests.shuffles import bytes_shuffled
 from tests.support import rows
@@ -24,3 +26,17 @@ def test_best_sellers_share_one_copy_of_each_buyers_vector(spark):
     ratings = materialize(pairs.toDF("customer_id", "product_id", "value"))
     needs = least_squares._Side.of(ratings, "product_id", "customer_id").needs
     assert rows(needs.select("other", F.size("block"))) == [(buyer, 1) for buyer in range(2_000)]
+
+
+def test_owners_who_need_the_same_rare_vectors_share_their_copies(spark, configure):
+    buyer = F.floor(F.col("id") / 3)
+    pairs = spark.range(1_800).select(buyer, buyer % 100 * 3 + F.col("id") % 3, buyer % 7 + 1.0)
+    ratings = materialize(pairs.toDF("customer_id", "product_id", "value"))
+    by_hash = ImplicitAls(rank=4, iterations=1).fit(ratings)
+    configure({BLOCK_ENTRIES.key: 1_000})
+    needs = least_squares._Side.of(ratings, "customer_id", "product_id").needs
+    assert rows(needs.select("other", F.size("block"))) == [(code, 1) for code in range(300)]
+    for found, expected in zip(ImplicitAls(rank=4, iterations=1).fit(ratings), by_hash):
+        (ids, vectors), (expected_ids, expected_vectors) = zip(*rows(found)), zip(*rows(expected))
+        assert ids == expected_ids
+        np.testing.assert_allclose(vectors, expected_vectors, atol=1e-6)
