@@ -250,3 +250,15 @@ def test_lists_that_all_rows_need_do_not_multiply_the_blocks(spark, configure):
         found = rows(top_cells(*frames_of(spark, left, right), RULE, 3))
     assert found == brute_force(left, right, 3, set())
     assert spy.call_args.args[1].where("key = 0").count() == 5
+
+
+def test_lists_that_no_row_needs_are_not_shuffled(spark, configure):
+    configure({limits.BLOCK_ENTRIES.key: 10_000})
+    entries = spark.range(200_000).select(F.floor(F.col("id") / 50), F.xxhash64("id"), F.lit(1.0))
+    right = entries.toDF("key", "column", "y")
+    left = {(row, 7 * row + n): 1.0 + n for row in range(20) for n in range(2)}
+    frame, found = frames_of(spark, left, {})[0], []
+    shuffled = bytes_shuffled(spark, lambda: found.extend(rows(top_cells(frame, right, RULE, 3))))
+    lists = {(key, column): y for key, column, y in rows(right.where("key < 140"))}
+    assert found == brute_force(left, lists, 3, set())
+    assert 0 < shuffled < right.count()
