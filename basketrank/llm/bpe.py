@@ -10,19 +10,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketrank.llm.arrays import small_batches
+from basketrank.llm.arrays import portions, small_batches
 from basketrank.llm.bpe_trees import ForestEncoder, merge_table
-from basketrank.llm.chunk_cache import BATCH_BYTES, SPLIT_PATTERN, ChunkCache
+from basketrank.llm.chunk_cache import SPLIT_PATTERN, ChunkCache
 from basketrank.llm.documents import DOC_ID, TEXT, doc_id, text_bytes
 
 IDS = "ids"
 
 _LEAF_IDS = 4096
 
+# Text to encode, and ids to decode, at a time. A task that does both has a worker for each.
+_BATCH_BYTES, _BATCH_IDS = 1 << 20, 1 << 18
+
 
 class BytePairCodec:
     """Encodes and decodes tables of texts by a rank file, without special tokens.
@@ -49,7 +53,7 @@ class BytePairCodec:
         """
         ranks, merges, pattern = self._ranks, self._merges, self._pattern
 
-        def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             forest, split = ForestEncoder(ranks.value, merges.value), regex.compile(pattern).findall
 
             def encode_all(texts: list[str]) -> pa.ListArray:
@@ -61,10 +65,15 @@ class BytePairCodec:
                 return pa.ListArray.from_arrays(offsets[firsts], ids.astype(np.int32))
 
             cache = ChunkCache(encode_all, may_cut=pattern == SPLIT_PATTERN)
-            for batch in small_batches(batches, TEXT, BATCH_BYTES):
+            for batch in small_batches(batches, TEXT, _BATCH_BYTES):
                 ids = cache.encode(batch[TEXT].to_pylist())
                 yield pa.record_batch({DOC_ID: batch[DOC_ID], IDS: ids})
 
+        def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from encode_batches(batches)
+            # Spark reuses the worker, perhaps to decode beside another one that encodes.
+            pa.default_memory_pool().release_unused()
+
         texts = docs.select(doc_id(), text_bytes())
         return texts.mapInArrow(encode_partition, f"{DOC_ID} long, {IDS} array<int>")
 
@@ -77,9 +86,11 @@ class BytePairCodec:
             by_id = {rank: token for token, rank in ranks.value.items()}
             tokens = pa.array([by_id.get(n) for n in range(max(by_id) + 1)], pa.binary())
             for batch in batches:
-                lists = (row.values for row in batch)
-                texts = [None if own is None else _concatenate(tokens, own) for own in lists]
-                yield pa.array(texts, pa.binary())
+                sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
+                for rows in portions(sizes, _BATCH_IDS):
+                    lists = (row.values for row in batch[rows])
+                    texts = [None if own is None else _concatenate(tokens, own) for own in lists]
+                    yield pa.array(texts, pa.binary())
 
         return decode_partition(ids)
 

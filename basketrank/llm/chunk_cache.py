@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from basketrank.llm.arrays import offsets_of
+from basketrank.llm.arrays import offsets_of, portions
 
 Encode = Callable[[list[str]], list[list[int]] | pa.ListArray]
 
@@ -20,7 +21,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Text to hand to a cache at a time.
 BATCH_BYTES = 4 << 20
 
-_MAX_CHUNKS = 1_000_000
+# A cache is full with this many chunks, or once they and their ids take this many bytes.
+_MAX_CHUNKS, _MAX_BYTES = 1_000_000, 32 << 20
+
+# A tokenizer takes about a hundred times the room of its input, so it gets this much at a time.
+_ENCODED_BYTES = 128 << 10
+
 _IDS = pa.list_(pa.int32())
 
 # For each byte, whether some white-space character ends with it in UTF-8. U+3000 is the last one.
@@ -46,15 +52,29 @@ class ChunkCache:
         if not self._may_cut:
             return pa.array(self._encode_chunks([text.decode() for text in texts]), _IDS)
         chunks, first_chunks = _split(texts)
-        n_known = len(self._chunks)
-        # A dictionary lists values by first appearance, so the known chunks keep their places.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        unseen = coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist()
-        known = pa.concat_arrays([self._ids, pa.array(self._encode_chunks(unseen), _IDS)])
-        self._chunks, self._ids = coded.dictionary[:_MAX_CHUNKS], known[:_MAX_CHUNKS]
-        ids = known.take(coded.indices[n_known:])
+        coded = chunks.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
+    def _ids_of(self, chunks: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each of the distinct ``chunks``."""
+        # Remembered chunks are sought among the given ones, so no hash table grows with the cache.
+        places = pc.index_in(self._chunks, chunks)
+        seen, seen_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        unseen = np.delete(np.arange(len(chunks)), seen)
+        ids = pa.concat_arrays([seen_ids, *self._learn(chunks.take(unseen))])
+        return ids.take(np.argsort(np.append(seen, unseen)))
+
+    def _learn(self, chunks: pa.LargeStringArray) -> list[pa.ListArray]:
+        """Encode new chunks in portions, and remember them while there is room."""
+        parts = portions(pc.binary_length(chunks).to_numpy(), _ENCODED_BYTES)
+        texts = (chunks[part].to_numpy(zero_copy_only=False).tolist() for part in parts)
+        ids = [pa.array(self._encode_chunks(own), _IDS) for own in texts]
+        if len(self._chunks) < _MAX_CHUNKS and self._chunks.nbytes + self._ids.nbytes < _MAX_BYTES:
+            self._chunks = pa.concat_arrays([self._chunks, chunks])[:_MAX_CHUNKS]
+            self._ids = pa.concat_arrays([self._ids, *ids])[:_MAX_CHUNKS]
+        return ids
+
 
 def _split(texts: Sequence[bytes]) -> tuple[pa.LargeStringArray, np.ndarray]:
     """All chunks, and the offsets of each text's chunks among them."""

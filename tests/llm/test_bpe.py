@@ -5,6 +5,7 @@ import hashlib
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -99,6 +100,35 @@ def test_a_full_cache_still_encodes_every_chunk(monkeypatch):
         assert cache.encode([text.encode() for text in texts]).to_pylist() == match_lengths(texts)
 
 
+def test_new_chunks_reach_the_tokenizer_once_and_in_portions():
+    sizes = []
+
+    def as_numbers(chunks):
+        sizes.append(sum(map(len, chunks)))
+        return [[int(chunk)] for chunk in chunks]
+
+    cache, numbers = chunk_cache.ChunkCache(as_numbers, may_cut=True), list(range(100_000))
+    for own in (numbers[::2], numbers[::-1]):
+        assert cache.encode([b"".join(b" %09d" % n for n in own)]).to_pylist() == [own]
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 200_000
+
+
+def test_texts_without_spaces_do_not_pile_up_in_the_cache():
+    cache = chunk_cache.ChunkCache(lambda chunks: [[int(own[:4])] for own in chunks], may_cut=True)
+    before = pa.total_allocated_bytes()
+    for n in range(80):
+        assert cache.encode([b"%04d" % n * 250_000]).to_pylist() == [[n]]
+    assert pa.total_allocated_bytes() - before < 40_000_000
+
+
+def test_rows_decoded_in_portions_keep_their_places(spark):
+    codec = BytePairCodec(spark, vocabulary_file(RANKS))
+    texts = [(doc, f"{doc} ," * 100_000 * (doc % 3)) for doc in range(7)]
+    encoded = codec.encode(documents(spark, texts).coalesce(1))
+    assert rows(encoded.select("doc_id", codec.decode("ids").cast("string"))) == texts
+
+
 def test_decoding_keeps_null_and_refuses_an_unknown_id(spark):
     codec = BytePairCodec(spark, vocabulary_file(RANKS))
     known = table(spark, [(None,), ([],)], "ids array<int>")
